@@ -102,6 +102,16 @@ def plus_hours(time: str, hours: str) -> str:
     return f"({time} + try_multiply(INTERVAL '1:00:00' HOUR TO SECOND, {hours}))"
 
 
+def as_instant(utc_time: str) -> str:
+    """A UTC time as the zoned TIMESTAMP that watermarks require."""
+    return f"timestamp_seconds(CAST({utc_time} - {EPOCH} AS DECIMAL(18, 6)))"
+
+
+def from_instant(instant: str) -> str:
+    """The reverse of `as_instant`."""
+    return f"({EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({instant}))"
+
+
 def in_dst_season(date: str, seasons: Seasons = US_DST_SEASONS) -> str:
     """Whether `date` lies in one of the seasons, both ends included; null for a null date."""
     tests = [f"{date} BETWEEN DATE {literal(first)} AND DATE {literal(last)}" for first, last in seasons]

@@ -42,13 +42,13 @@ class StoredTable:
             return rows.where("false")
         return self._scan(state, [row.part for row in rows.selectExpr(self.partition).distinct().collect()])
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions into which they go."""
-        self._commit(rows, keep_stored=False)
+    def replace_partitions(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole content of the partitions into which they go, and return them as stored."""
+        return self._commit(rows, keep_stored=False)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows` to the table."""
-        self._commit(rows, keep_stored=True)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` to the table, and return them as stored."""
+        return self._commit(rows, keep_stored=True)
 
     def _state(self, version: int) -> dict:
         if not version:
@@ -59,21 +59,20 @@ class StoredTable:
     def _scan(self, state: dict, parts: Iterable[str]) -> DataFrame:
         stored, schema = state["partitions"], StructType.fromJson(state["schema"])
         paths = [f"{self.folder.address}/{data}/part={part}" for part in parts for data in stored.get(part, [])]
-        if not paths:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-            return self.spark.range(0).selectExpr(*nulls).where("false")
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, keep_stored: bool) -> None:
+    def _commit(self, rows: DataFrame, keep_stored: bool) -> DataFrame:
         version, data = self.version(), f"data-{uuid.uuid4().hex}"
         divided = rows.selectExpr("*", self.partition).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(f"{self.folder.address}/{data}")
-        partitions = self._state(version)["partitions"]
-        for entry in self.folder.entries(data):
-            if entry.base_name.startswith("part="):
-                part = entry.base_name.removeprefix("part=")
-                partitions[part] = [*partitions.get(part, []), data] if keep_stored else [data]
+        names = [entry.base_name for entry in self.folder.entries(data)]
+        written = {name.removeprefix("part="): [data] for name in names if name.startswith("part=")}
+
+        schema, partitions = rows.schema.jsonValue(), self._state(version)["partitions"]
+        for part in written:
+            partitions[part] = [*partitions.get(part, []), data] if keep_stored else [data]
         if self.version() != version:
             raise RuntimeError(f"Another writer changed {self.folder.address} in the meantime")
         with self.folder.create(f"version-{version + 1:06d}.json") as stream:
-            stream.write(json.dumps({"schema": rows.schema.jsonValue(), "partitions": partitions}).encode())
+            stream.write(json.dumps({"schema": schema, "partitions": partitions}).encode())
+        return self._scan({"schema": schema, "partitions": written}, written)

@@ -1,0 +1,35 @@
+"""Every query that has a plain SQL statement returns what that statement returns."""
+
+import pyarrow as pa
+import pytest
+
+from aeroclime.plans.catalog import named_queries
+from aeroclime.plans.statements import FILES
+from tests.comparing import assert_same_rows, expected
+
+QUERIES = named_queries()
+STATED = [name for name in QUERIES if name in FILES]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(spark, data_dir, name):
+    wanted = expected(data_dir, name)
+    assert wanted.num_rows > 0
+    assert_same_rows(QUERIES[name](spark, data_dir), wanted)
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"key": ["a", "b"], "value": [1.0, 2.01]},
+        {"key": ["a", "b"], "value": [1.0, None]},
+        {"key": ["a", "c"], "value": [1.0, 2.0]},
+        {"key": ["a", "b"], "value": [1, 2]},
+        {"key": ["a", "b", "b"], "value": [1.0, 2.0, 2.0]},
+    ],
+)
+def test_comparison_notices_a_difference(other):
+    table = pa.table({"key": ["b", "a"], "value": [2.0, 1.0]})
+    assert_same_rows(table, pa.table({"key": ["a", "b"], "value": [1.0, 2.0]}))
+    with pytest.raises(AssertionError):
+        assert_same_rows(table, pa.table(other))
