@@ -9,8 +9,13 @@ NOISE = 1e-9
 
 
 def reading(field: Field) -> str:
-    """The integer in a field's raw text column; null where it is garbled or the field's own sentinel."""
-    return f"nullif({whole_number(field.source)}, {field.sentinel})"
+    """The integer in a field's raw text column; null where it is garbled or the field's own sentinel.
+
+    Naming the number twice makes it a common subexpression, which Spark compiles into a method of its own. With
+    `nullif`, all fields share one method that is too long for the JVM to optimize.
+    """
+    number = whole_number(field.source)
+    return f"({number} + if({number} = {field.sentinel}, NULL, 0))"
 
 
 def scaled(value: str, field: Field) -> str:
@@ -28,13 +33,16 @@ def rounded_mean(field: Field) -> str:
 
 
 def rounded_decimal_mean(value: str) -> str:
-    """Aggregate: the exact mean of doubles that were read from decimal text, rounded half to even to two places.
+    """Aggregate: like `rounded_mean`, for doubles that were read from decimal text with up to fifteen places.
 
-    A double too large for the decimal type has no fraction, so its group takes the plain mean.
+    Each value is summed as whole hundredths plus a whole-numbered rest. Only the rare value that has a rest pays for
+    decimal arithmetic, which is ten times slower.
     """
-    exact = f"try_cast({value} AS DECIMAL(34, 18))"
-    mean = f"CASE WHEN max(abs({value})) < 1e16 THEN CAST(bround(try_avg({exact}), 2) AS DOUBLE) END"
-    return f"coalesce({mean}, avg({value}))"
+    hundredths = f"rint({value} * 100)"
+    gap = f"try_cast({value} AS DECIMAL(30, 15)) - try_cast({hundredths} / 100 AS DECIMAL(30, 15))"
+    rest = f"CASE WHEN {hundredths} / 100 <> {value} THEN rint(double({gap}) * 1e15) END"
+    total = f"sum({hundredths}) + coalesce(sum({rest}), 0) / 1e13"
+    return f"rint(try_divide({total}, count({value}))) / 100 + 0D"
 
 
 def if_complete(value: str, aggregate: str) -> str:

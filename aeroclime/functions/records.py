@@ -3,6 +3,8 @@
 A record is one line: 105 characters of fixed fields, then optional groups after 'ADD', then free text.
 """
 
+from aeroclime.functions.text import digits
+
 FIXED_WIDTH = 105
 
 # Start, counted from 1, and length of each fixed field.
@@ -41,8 +43,7 @@ def is_record(line: str) -> str:
 
 def has_stated_length(line: str) -> str:
     """Whether the first four characters are digits that count the characters after the fixed fields."""
-    stated = rf"CASE WHEN left({line}, 4) RLIKE r'^\d{{4}}' THEN try_cast(left({line}, 4) AS INT) END"
-    return f"({stated} <=> length({line}) - {FIXED_WIDTH})"
+    return f"({digits(f'substr({line}, 1, 4)', 4, 4)} <=> length({line}) - {FIXED_WIDTH})"
 
 
 def fixed_field(line: str, name: str) -> str:

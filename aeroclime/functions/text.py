@@ -26,9 +26,26 @@ def listed(items: Iterable[object]) -> str:
     return ", ".join(str(item) for item in items)
 
 
+def _is_bare(text: str, lowest_start: str) -> str:
+    """Whether `text` starts with a character from `lowest_start` to '9' and ends in a digit.
+
+    A cast judges such text correctly, as there is no padding for it to forgive. The test costs a third of a pattern
+    match, and it keeps most garbage away from the cast, which is slow to fail.
+    """
+    last = f"substr(binary({text}), -1)"
+    return f"{text} >= '{lowest_start}' AND {text} < ':' AND {last} >= binary('0') AND {last} <= binary('9')"
+
+
+def digits(text: str, fewest: int, most: int) -> str:
+    """The value of `fewest` to `most` ASCII digits with nothing around them."""
+    fits = f"octet_length({text}) >= {fewest} AND octet_length({text}) <= {most}"
+    return f"try_cast(if({fits} AND {_is_bare(text, '0')}, {text}, NULL) AS INT)"
+
+
 def whole_number(text: str) -> str:
     """The value of an optional sign and one to nine ASCII digits, outer spaces ignored."""
-    return f"CASE WHEN {text} RLIKE r'{WHOLE_NUMBER}' THEN try_cast({text} AS INT) END"
+    is_usual = f"octet_length({text}) <= 9 AND {_is_bare(text, '+')}"
+    return f"try_cast(if({is_usual} OR {text} RLIKE r'{WHOLE_NUMBER}', {text}, NULL) AS INT)"
 
 
 def decimal_number(text: str) -> str:

@@ -1,15 +1,18 @@
 """Dates, clock times and time zones.
 
-Every timestamp is a TIMESTAMP_NTZ. Built-ins such as `date_trunc` and `timestampdiff` pass these through the
-session's time zone, so the functions here use interval arithmetic and give the same result in any session.
+Reports are timed to the minute, so between parsing and output a time is a *minute*: whole minutes since 1970. Integer
+arithmetic is several times faster than that on timestamps. Published times are TIMESTAMP_NTZ, and nothing here goes
+through the session's time zone, as `date_trunc` or `timestampdiff` would.
 """
 
 import zoneinfo
 from collections.abc import Sequence
 from functools import cache
 
-from aeroclime.functions.text import listed, literal
+from aeroclime.functions.text import digits, literal
 
+HOUR = 60
+DAY = 24 * HOUR
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 # First and last day of daylight saving in the United States. The classic tables apply them to every zone.
@@ -18,15 +21,13 @@ US_DST_SEASONS = (("2023-03-12", "2023-11-05"), ("2024-03-10", "2024-11-03"))
 Seasons = Sequence[tuple[str, str]]
 
 
-def _moment(date_text: str, hour: str, minute: str) -> str:
-    day = f"try_cast({date_text} AS INT)"
-    moment = f"try_make_timestamp_ntz({day} div 10000, {day} div 100 % 100, {day} % 100, {hour}, {minute}, 0)"
-    return rf"CASE WHEN {date_text} RLIKE r'^(?!0000)\d{{8}}\z' THEN {moment} END"
-
-
-def compact_date(text: str) -> str:
-    """The date written as exactly eight digits, YYYYMMDD; null if there is no such day."""
-    return f"CAST({_moment(text, '0', '0')} AS DATE)"
+def compact_date(number: str) -> str:
+    """The date that an integer spells as YYYYMMDD; null if there is no such day."""
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100) % 100", f"{number} % 100"
+    return f"""
+        CASE WHEN least({year}, {month}, {day}) < 1 OR {month} > 12 THEN NULL
+             WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+             THEN make_date({year}, {month}, {day}) END"""
 
 
 def iso_date(text: str) -> str:
@@ -34,11 +35,10 @@ def iso_date(text: str) -> str:
     return rf"CASE WHEN {text} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d\z' THEN try_cast({text} AS DATE) END"
 
 
-def report_time(date_text: str, time_text: str) -> str:
-    """The moment given by YYYYMMDD and HHMM, whose leading zeros may be lacking; null unless both are real."""
-    clock = f"try_cast({time_text} AS INT)"
-    moment = _moment(date_text, f"{clock} div 100", f"{clock} % 100")
-    return rf"CASE WHEN {time_text} RLIKE r'^\d{{1,4}}\z' THEN {moment} END"
+def report_minute(date: str, clock: str) -> str:
+    """The minute given by a date and an integer that spells HHMM; null unless that is a real time."""
+    of_day = f"CASE WHEN {clock} < 2400 AND {clock} % 100 < 60 THEN {clock} div 100 * {HOUR} + {clock} % 100 END"
+    return f"({first_minute(date)} + {of_day})"
 
 
 def padded_time(text: str) -> str:
@@ -48,8 +48,7 @@ def padded_time(text: str) -> str:
 
 def hour_digits(text: str) -> str:
     """The number in the hour place of HHMM, even above 23; null unless both characters there are digits."""
-    padded = padded_time(text)
-    return rf"CASE WHEN {padded} RLIKE r'^\d\d' THEN try_cast(left({padded}, 2) AS INT) END"
+    return digits(f"substr({padded_time(text)}, 1, 2)", 2, 2)
 
 
 def hour_label(hour: str) -> str:
@@ -57,78 +56,73 @@ def hour_label(hour: str) -> str:
     return f"concat(coalesce(lpad(CAST({hour} AS STRING), 2, '0'), 'NA'), ':00')"
 
 
-def at_hour(date: str, hour: str) -> str:
-    """The start of an hour of a day; null unless the hour is 0 to 23."""
-    return f"CASE WHEN {hour} BETWEEN 0 AND 23 THEN CAST({date} AS TIMESTAMP_NTZ) + INTERVAL 1 HOUR * {hour} END"
-
-
-def seconds_between(earlier: str, later: str) -> str:
-    """Whole seconds from one timestamp to another."""
-    return f"CAST({later} - {earlier} AS BIGINT)"
+def first_minute(date: str) -> str:
+    """The minute at which a date begins."""
+    return f"unix_date({date}) * {DAY}L"
 
 
-def minutes_between(earlier: str, later: str) -> str:
-    """Whole minutes from one timestamp to another."""
-    return f"({seconds_between(earlier, later)} div 60)"
+def period_of(minute: str, length: int) -> str:
+    """The number, counted from 1970, of the period of `length` minutes that holds the minute."""
+    return f"floor(({minute}) / {length})"
 
 
-def period_number(time: str, minutes: int) -> str:
-    """Which period of so many minutes holds `time`, counting from 1970."""
-    return f"floor({seconds_between(EPOCH, time)} / {minutes * 60})"
+def hour_start(minute: str) -> str:
+    """The minute cut back to the full hour."""
+    return f"{period_of(minute, HOUR)} * {HOUR}"
 
 
-def hour_number(time: str) -> str:
-    """Which hour holds `time`, counting from 1970."""
-    return period_number(time, 60)
+def date_of(minute: str) -> str:
+    """The date on which a minute, or a fraction of one, falls."""
+    return f"date_from_unix_date(int({period_of(minute, DAY)}))"
 
 
-def numbered_hour(number: str) -> str:
-    """The start of the hour that `hour_number` calls `number`."""
-    return f"({EPOCH} + INTERVAL 1 HOUR * ({number}))"
+def month_of(date: str) -> str:
+    """The first day of a date's month."""
+    return f"trunc({date}, 'month')"
 
 
-def hour_start(time: str) -> str:
-    """`time` cut back to the full hour."""
-    return numbered_hour(hour_number(time))
+def timestamp_of(minute: str) -> str:
+    """A minute as a timestamp."""
+    return f"({EPOCH} + INTERVAL 60 SECONDS * ({minute}))"
 
 
-def month_start(time: str) -> str:
-    """The first day of the month of a date or timestamp."""
-    return f"trunc(CAST({time} AS DATE), 'month')"
+def seconds_of(timestamp: str) -> str:
+    """The exact seconds, fractions included, from 1970 to a timestamp."""
+    return f"CAST({timestamp} - {EPOCH} AS DECIMAL(18, 6))"
 
 
-def plus_hours(time: str, hours: str) -> str:
-    """`time` moved by a number of hours, fractions included."""
-    return f"({time} + try_multiply(INTERVAL '1:00:00' HOUR TO SECOND, {hours}))"
+def minute_of(timestamp: str) -> str:
+    """The reverse of `timestamp_of`."""
+    return f"(CAST({timestamp} - {EPOCH} AS BIGINT) div 60)"
 
 
-def as_instant(utc_time: str) -> str:
-    """A UTC time as the zoned TIMESTAMP that watermarks require."""
-    return f"timestamp_seconds(CAST({utc_time} - {EPOCH} AS DECIMAL(18, 6)))"
+def instant_of(minute: str) -> str:
+    """A UTC minute as the zoned TIMESTAMP that watermarks and zone conversions require."""
+    return f"timestamp_seconds(({minute}) * 60)"
 
 
-def from_instant(instant: str) -> str:
-    """The reverse of `as_instant`."""
-    return f"({EPOCH} + INTERVAL 1 MICROSECOND * unix_micros({instant}))"
+def minute_of_instant(instant: str) -> str:
+    """The reverse of `instant_of`."""
+    return f"(unix_seconds({instant}) div 60)"
 
 
 def in_dst_season(date: str, seasons: Seasons = US_DST_SEASONS) -> str:
     """Whether `date` lies in one of the seasons, both ends included; null for a null date."""
-    tests = [f"{date} BETWEEN DATE {literal(first)} AND DATE {literal(last)}" for first, last in seasons]
+    tests = [f"{date} >= DATE {literal(first)} AND {date} <= DATE {literal(last)}" for first, last in seasons]
     return f"({' OR '.join(tests)})" if tests else f"({date} <> {date})"
 
 
 @cache
 def _iana_zones() -> str:
-    return listed(literal(zone) for zone in sorted(zoneinfo.available_timezones()))
+    return f"split({literal(' '.join(sorted(zoneinfo.available_timezones())))}, ' ')"
 
 
 def known_zone(name: str) -> str:
     """`name` if it is an exactly spelled IANA zone whose rules Spark has, else null."""
     has_rules = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {name}) IS NOT NULL"
-    return f"CASE WHEN {name} IN ({_iana_zones()}) AND {has_rules} THEN {name} END"
+    return f"CASE WHEN array_contains({_iana_zones()}, {name}) AND {has_rules} THEN {name} END"
 
 
-def wall_clock(utc_time: str, zone: str) -> str:
-    """The local time in `zone`, which must have passed `known_zone`; null for a null zone."""
-    return f"convert_timezone('UTC', {zone}, {utc_time})"
+def wall_clock(utc_minute: str, zone: str) -> str:
+    """The minute that clocks show in `zone`, which must have passed `known_zone`; null for a null zone."""
+    return f"(unix_seconds(from_utc_timestamp({instant_of(utc_minute)}, {zone})) / 60)"

@@ -37,11 +37,12 @@ def load_archive_folder(
     verdicts = report_archives(archives.verify(spread(list_files(spark, archive_dir)), archive_dir), output_dir)
     partition = f"concat(year, '-', pmod(xxhash64(usaf, wban), {buckets}))"
     table = StoredTable(spark, f"{output_dir}/observations", partition)
-    rows = archive_observations(verdicts, archive_dir)
+    rows, touched = archive_observations(verdicts, archive_dir), []
     if table.version():
-        loaded = Lookup(verdicts.where("status = 'sound'").selectExpr(*archives.KEYS_FROM_NAME))
+        loaded = Lookup(verdicts.where("status IN ('sound', 'empty')").selectExpr(*archives.KEYS_FROM_NAME))
         rows = rows.unionByName(loaded.join(table.read_around(loaded.rows), archives.FILE_KEYS, "left_anti"))
-    table.replace_partitions(rows)
+        touched = table.partitions_of(loaded.rows)
+    table.replace_partitions(rows, vacated=touched)
     return table.read()
 
 

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.functions.times import hour_start
+from aeroclime.functions.times import date_of, hour_start
 from aeroclime.measures import MEASURE_NAMES, STATION, WEATHER
 from aeroclime.operators import corrected
-from aeroclime.operators.cleaning import UTC_TIME, in_units, timed_readings
-from aeroclime.operators.frames import derive, last_per_key, summarize
+from aeroclime.operators.cleaning import in_units, timed_readings, with_times
+from aeroclime.operators.frames import derive, filter_after, last_per_key, summarize
 from aeroclime.operators.lookup import join_matching_nulls
 from aeroclime.session import materialize
 from aeroclime.sources.stored import StoredTable
@@ -24,10 +24,10 @@ GRAIN_SETTING = "spark.aeroclime.table.grain"
 REPORT_SLOT = (*STATION, "utc_time", "report_type")
 
 
-def table_by_time(spark: SparkSession, folder: str, column: str) -> StoredTable:
-    """A stored table divided by the year, month or day of `column`, as the session's `GRAIN_SETTING` says."""
+def table_by_time(spark: SparkSession, folder: str, time: str) -> StoredTable:
+    """A stored table divided by the year, month or day of `time`, as the session's `GRAIN_SETTING` says."""
     width = GRAINS[spark.conf.get(GRAIN_SETTING, "month")]
-    return StoredTable(spark, folder, f"left(CAST(CAST({column} AS DATE) AS STRING), {width})")
+    return StoredTable(spark, folder, f"left(CAST(CAST({time} AS DATE) AS STRING), {width})")
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -60,13 +60,13 @@ def merge_hourly(reports: DataFrame, folder: str) -> StoredTable:
     Whether a report repeats an earlier one cannot be told from a mean, so the distinct readings are stored too, and
     the hours that a load touches are averaged afresh from them.
     """
-    readings = table_by_time(reports.sparkSession, f"{folder}/readings", "utc_time")
+    readings = table_by_time(reports.sparkSession, f"{folder}/readings", date_of("utc_minute"))
     means = table_by_time(reports.sparkSession, f"{folder}/means", "utc_hour")
     pooled = load = materialize(corrected.pooled_readings(reports))
     if readings.version():
-        hours = load.selectExpr("icao", f"{hour_start('utc_time')} AS utc_hour").distinct()
-        stored = derive(readings.read_around(load), utc_hour=hour_start("utc_time"))
-        known = materialize(stored.join(hours, ["icao", "utc_hour"], "left_semi").drop("utc_hour"))
+        hours = load.selectExpr("icao", f"{hour_start('utc_minute')} AS hour").distinct()
+        stored = derive(readings.read_around(load), hour=hour_start("utc_minute"))
+        known = materialize(stored.join(hours, ["icao", "hour"], "left_semi").drop("hour"))
         load = join_matching_nulls(load, known, load.columns, "left_anti")
         pooled = load.unionByName(known)
     readings.append(load)
@@ -93,7 +93,7 @@ def merge_report_versions(raw: DataFrame, folder: str) -> StoredTable:
     go to the table `untimed`.
     """
     spark = raw.sparkSession
-    untimed = raw.where(f"{UTC_TIME} IS NULL")
+    untimed = filter_after(with_times(raw), "utc_minute IS NULL").selectExpr(*raw.columns)
     insert_absent(table_by_time(spark, f"{folder}/untimed", "received_at"), untimed, ["report_id"])
 
     timed = timed_readings(raw, [*STATION, "report_type", "report_id", "received_at"], WEATHER)

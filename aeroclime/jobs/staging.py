@@ -16,8 +16,8 @@ from aeroclime.sources.stored import StoredTable
 
 def stage_archives(status: DataFrame, archive_dir: str, staging_dir: str) -> None:
     """Decode, clean and deduplicate the station-years that `status` marks as staged, into one file each."""
-    units = status.where("staged")
-    reports = classic.clean(raw_reports(units, archive_dir, ["icao", "year"]), ["icao", "year"])
+    units, keep = status.where("staged"), ["icao", "year", "n_records"]
+    reports = classic.clean(raw_reports(units, archive_dir, keep), keep)
     staging.write_files(classic.as_table(classic.without_repeats(reports)), units, staging_dir)
 
 

@@ -5,11 +5,10 @@ import math
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.text import listed
-from aeroclime.functions.times import hour_number
+from aeroclime.functions.times import HOUR
 from aeroclime.measures import STATION
 from aeroclime.operators.frames import derive
-from aeroclime.operators.sequences import in_overlapping_stretches
-from aeroclime.operators.series import STRETCH_MINUTES
+from aeroclime.operators.series import hours_in_stretches
 
 # Models learn from the hours before this moment unless they are given another.
 TRAINING_END = "2024-01-01 00:00:00"
@@ -38,12 +37,10 @@ def summer(latitude: str) -> str:
 
 def with_earlier_hours(hours: DataFrame, **lags: tuple[int, str]) -> DataFrame:
     """Add columns, given as `name=(hours_back, expression)`, from the same station's row of that much earlier."""
-    reach = 60 * max(hours_back for hours_back, _ in lags.values())
-    numbered = derive(hours, hour_number=hour_number("utc_hour"))
-    series = f"PARTITION BY {listed(STATION)}, stretch ORDER BY hour_number"
+    series = f"PARTITION BY {listed(STATION)}, stretch ORDER BY utc_minute"
     columns = {
-        name: f"first({value}) OVER ({series} RANGE BETWEEN {back} PRECEDING AND {back} PRECEDING)"
+        name: f"first({value}) OVER ({series} RANGE BETWEEN {back * HOUR} PRECEDING AND {back * HOUR} PRECEDING)"
         for name, (back, value) in lags.items()
     }
-    lagged = derive(in_overlapping_stretches(numbered, "utc_hour", STRETCH_MINUTES, reach, 0), **columns)
-    return lagged.where("is_own").drop("hour_number", "stretch", "is_own")
+    lagged = derive(hours_in_stretches(hours, hours_back=max(back for back, _ in lags.values())), **columns)
+    return lagged.where("is_own").drop("utc_minute", "stretch", "is_own")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroclime.functions.text import listed
-from aeroclime.functions.times import seconds_between
 from aeroclime.measures import STATION, TEMPERATURE
 from aeroclime.operators.frames import derive, summarize
 from aeroclime.operators.rollups import station_hours
@@ -43,7 +42,7 @@ def fit_seasonal_cycles(raw: DataFrame, min_hours: int = 48, min_spread: int = 4
 
     hours = derive(
         station_hours(raw, [TEMPERATURE]).where("temperature IS NOT NULL"),
-        year_angle=f"{seconds_between(ORIGIN, 'utc_hour')} * {2 * math.pi / (365.25 * 86400)}D",
+        year_angle=f"CAST(utc_hour - {ORIGIN} AS BIGINT) * {2 * math.pi / (365.25 * 86400)}D",
         day_angle="radians(hour(utc_hour) * 15)",
     )
     stations = summarize(

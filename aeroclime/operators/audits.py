@@ -5,14 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.text import listed, literal, whole_number
-from aeroclime.functions.times import (
-    US_DST_SEASONS,
-    Seasons,
-    hour_number,
-    in_dst_season,
-    plus_hours,
-    wall_clock,
-)
+from aeroclime.functions.times import HOUR, US_DST_SEASONS, Seasons, date_of, hour_start, in_dst_season, wall_clock
 from aeroclime.measures import MEASURES, STATION, WEATHER, YEARS
 from aeroclime.operators.classic import HOUR_KEYS, IS_FRACTIONAL, STATION_YEAR
 from aeroclime.operators.cleaning import fetched_in, readings, timed_readings, with_optional_columns
@@ -41,7 +34,7 @@ def station_year_coverage(raw: DataFrame, stations: DataFrame, years: Sequence[i
     wanted = Lookup(stations.selectExpr(*AS_REPORT_IDS)).join(fetched_in(raw, years), STATION, "left_semi")
     reports = readings(wanted, ["usaf_station AS usaf", "wban_station AS wban", "source_year AS year"], [])
     unit = ["usaf", "wban", "year"]
-    hour_in_year = f"CASE WHEN year(utc_time) = year THEN {hour_number('utc_time')} END AS hour"
+    hour_in_year = f"CASE WHEN year({date_of('utc_minute')}) = year THEN {hour_start('utc_minute')} END AS hour"
     hours = summarize(reports, [*unit, hour_in_year], "count(*) AS n_rows")
     found = summarize(hours, unit, "sum(n_rows) AS n_rows", "count(hour) AS n_hours")
     return (
@@ -130,24 +123,22 @@ def daily_losses(reports: DataFrame, offsets: DataFrame, seasons: Seasons = US_D
 
 
 def local_time_errors(reports: DataFrame, zone_offsets: DataFrame, seasons: Seasons = US_DST_SEASONS) -> DataFrame:
-    """Per zone, how often fixed daylight-saving dates misplace raw reports that are tagged with their zone.
-
-    Reports are first counted per zone and minute, so the zone rules are consulted once for each.
-    """
+    """Per zone, how often fixed daylight-saving dates misplace raw reports that are tagged with their zone."""
     timed = timed_readings(reports.where("iana_zone IS NOT NULL"), ["iana_zone AS timezone"], [])
-    minutes = derive(
-        summarize(timed, ["timezone", "utc_time"], "count(*) AS n"),
-        is_dst=in_dst_season("CAST(utc_time AS DATE)", seasons),
-        true_time=wall_clock("utc_time", "timezone"),
-    )
     offsets = Lookup(summarize(zone_offsets, ["tz_name AS timezone", "is_dst"], "min(utc_offset_h) AS offset_h"))
+    flagged = derive(timed, is_dst=in_dst_season(date_of("utc_minute"), seasons))
+    compared = derive(
+        offsets.join(flagged, ["timezone", "is_dst"], "left"),
+        true_time=wall_clock("utc_minute", "timezone"),
+        fixed_time=f"utc_minute + offset_h * {HOUR}",
+    )
     return summarize(
-        derive(offsets.join(minutes, ["timezone", "is_dst"], "left"), fixed_time=plus_hours("utc_time", "offset_h")),
+        compared,
         ["timezone"],
-        "sum(n) AS n_rows",
-        "sum(if(offset_h IS NULL, n, 0)) AS n_no_offset",
-        "sum(if(fixed_time <> true_time, n, 0)) AS n_wrong_time",
-        "sum(if(CAST(fixed_time AS DATE) <> CAST(true_time AS DATE), n, 0)) AS n_wrong_date",
+        "count(*) AS n_rows",
+        "count_if(offset_h IS NULL) AS n_no_offset",
+        "count_if(fixed_time <> true_time) AS n_wrong_time",
+        f"count_if({date_of('fixed_time')} <> {date_of('true_time')}) AS n_wrong_date",
     )
 
 
@@ -174,7 +165,7 @@ def duplicate_reports(raw: DataFrame) -> DataFrame:
 
     Each level is a plain aggregate of the one before, so any number of copies or resends collapses on the map side.
     """
-    slot = [*STATION, "utc_time", "report_type"]
+    slot = [*STATION, "utc_minute", "report_type"]
     version = [*slot, *(field.name for field in WEATHER)]
     rows = timed_readings(raw, [*STATION, "report_type", "report_id"], WEATHER)
     n_rows, n_reports = "sum(n_rows) AS n_rows", "sum(n_reports) AS n_reports"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import denoised, scaled
 from aeroclime.functions.text import listed
-from aeroclime.functions.times import hour_number, hour_start, month_start
+from aeroclime.functions.times import date_of, hour_start, month_of, timestamp_of
 from aeroclime.measures import (
     CEILING,
     PRECIPITATION,
@@ -14,10 +14,11 @@ from aeroclime.measures import (
     WIND_DIRECTION,
     WIND_SPEED,
 )
-from aeroclime.operators.cleaning import in_units, timed_readings, unique_reports
-from aeroclime.operators.corrected import dated_readings
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.cleaning import timed_readings, unique_reports
+from aeroclime.operators.corrected import with_local_date
+from aeroclime.operators.frames import derive, filter_after, summarize
 from aeroclime.operators.quality import MAX_GAP_MINUTES
+from aeroclime.operators.rollups import per_hour
 from aeroclime.operators.sequences import find_runs
 
 # The flight-rule categories from worst to best. Limits in metres: 500, 1,000 and 3,000 feet; 1, 3 and 5 miles.
@@ -35,15 +36,14 @@ SPEED_CLASS_LIMITS = (3, 6, 10)
 
 def low_visibility_episodes(raw: DataFrame, limit_m: int = 1000, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """Each station's unbroken runs of report times with a visibility under `limit_m`."""
-    times = summarize(
-        timed_readings(raw, STATION, [VISIBILITY]), [*STATION, "utc_time"], "min(visibility_distance) AS visibility"
-    )
-    judged = derive(times.where("visibility IS NOT NULL"), is_low=f"visibility < {limit_m}")
+    seen = timed_readings(raw, STATION, [VISIBILITY], required=[VISIBILITY])
+    times = summarize(seen, [*STATION, "utc_minute"], "min(visibility_distance) AS visibility")
+    judged = derive(times, is_low=f"visibility < {limit_m}")
     runs = find_runs(judged, STATION, ["is_low"], max_gap_minutes=max_gap_minutes, lowest=["visibility"])
     return runs.where("is_low").selectExpr(
         *STATION,
-        "run_start AS episode_start",
-        "run_end AS episode_end",
+        f"{timestamp_of('run_start')} AS episode_start",
+        f"{timestamp_of('run_end')} AS episode_end",
         "n_rows AS n_times",
         f"{scaled('visibility', VISIBILITY)} AS min_visibility_m",
     )
@@ -53,22 +53,23 @@ def flight_category_hours(reports: DataFrame) -> DataFrame:
     """Per airport and UTC month, the hours in each flight category, judged by the hour's worst readings."""
     hours = summarize(
         timed_readings(reports, ["icao"], [CEILING, VISIBILITY]),
-        ["icao", f"{hour_start('utc_time')} AS utc_hour"],
+        ["icao", f"{hour_start('utc_minute')} AS hour"],
         "min(ceiling_height) AS ceiling",
         "min(visibility_distance) AS visibility",
     )
     cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in FLIGHT_CATEGORIES.items())
     return summarize(
         derive(hours, category=f"CASE {cases} END").where("category IS NOT NULL"),
-        ["icao", f"{month_start('utc_hour')} AS month"],
+        ["icao", f"{month_of(date_of('hour'))} AS month"],
         *(f"count_if(category = '{name}') AS {name}_hours" for name in FLIGHT_CATEGORIES),
     )
 
 
 def _winds(raw: DataFrame) -> DataFrame:
-    """Each report that is calm, or has both a speed and a direction, once."""
-    usable = "CASE sign(wind_speed) WHEN 0 THEN true WHEN 1 THEN wind_direction BETWEEN 0 AND 360 END"
-    return in_units(unique_reports(raw, [WIND_SPEED, WIND_DIRECTION]).where(usable), [WIND_SPEED])
+    """Each report that is calm, or has both a speed and a direction, once, with its speed in metres per second."""
+    usable = "wind_speed = 0 OR (wind_speed > 0 AND wind_direction BETWEEN 0 AND 360)"
+    winds = filter_after(unique_reports(raw, [WIND_SPEED, WIND_DIRECTION]), usable)
+    return derive(winds, wind_speed=scaled("wind_speed", WIND_SPEED))
 
 
 def wind_rose(raw: DataFrame) -> DataFrame:
@@ -90,9 +91,9 @@ def wind_rose(raw: DataFrame) -> DataFrame:
 def hourly_vector_wind(raw: DataFrame) -> DataFrame:
     """Per station and hour, the mean wind as a vector and its length, beside the plain mean speed."""
     towards = "radians(coalesce(wind_direction, 0))"
-    hours = summarize(
+    hours = per_hour(
         _winds(raw),
-        [*STATION, f"{hour_start('utc_time')} AS utc_hour"],
+        STATION,
         "count(*) AS n_reports",
         f"{denoised(f'avg(-wind_speed * sin({towards}))')} AS east_ms",
         f"{denoised(f'avg(-wind_speed * cos({towards}))')} AS north_ms",
@@ -106,10 +107,11 @@ def daily_precipitation(reports: DataFrame) -> DataFrame:
 
     Only one-hour accumulations count, and as those within an hour overlap, only the greatest of each hour.
     """
-    dated = dated_readings(reports, fields=[PRECIPITATION, PRECIPITATION_PERIOD]).where("precip_period_hours = 1")
-    hours = summarize(dated, ["icao", "date", f"{hour_number('utc_time')} AS hour"], "max(precip_mm) AS depth")
+    timed = timed_readings(reports, ["icao", "iana_zone"], [PRECIPITATION, PRECIPITATION_PERIOD], [PRECIPITATION])
+    dated = with_local_date(filter_after(timed, "precip_period_hours = 1"))
+    hours = summarize(dated, ["icao", "date", f"{hour_start('utc_minute')} AS hour"], "max(precip_mm) AS depth")
     return summarize(
-        hours.where("depth IS NOT NULL"),
+        hours,
         ["icao", "date"],
         "CAST(count(*) AS INT) AS n_hours",
         "CAST(count_if(depth > 0) AS INT) AS wet_hours",

@@ -19,14 +19,15 @@ from pyspark.sql import DataFrame
 from aeroclime.functions.numbers import if_complete, rounded_mean
 from aeroclime.functions.text import listed
 from aeroclime.functions.times import (
+    HOUR,
     US_DST_SEASONS,
     Seasons,
-    at_hour,
-    compact_date,
+    date_of,
+    first_minute,
     hour_digits,
     hour_label,
     in_dst_season,
-    plus_hours,
+    timestamp_of,
 )
 from aeroclime.measures import CLASSIC_MEASURES, MEASURE_NAMES, STATION, YEARS
 from aeroclime.operators.cleaning import fetched_in, in_units, readings
@@ -37,6 +38,7 @@ from aeroclime.operators.stations import last_station_per_airport, report_source
 
 STATION_YEAR = (*STATION, "year")
 IS_FRACTIONAL = "utc_offset_h % 1 <> 0"
+LOCAL_MINUTE = f"utc_minute + utc_offset_h * {HOUR}"
 HOUR_KEYS = ("year", "date", "icao", hour_digits("nullif(time, '')") + " AS time_utc")
 
 
@@ -45,8 +47,8 @@ def _by_year(raw: DataFrame, years: Sequence[int]) -> DataFrame:
 
 
 def clean(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Raw reports as their `keep` columns, UTC `date`, `time` text, `utc_time` and eight integer readings."""
-    return readings(raw, [*keep, f"{compact_date('obs_date')} AS date", "obs_time AS time"])
+    """Raw reports as their `keep` columns, UTC `date`, `time` text, `utc_minute` and eight integer readings."""
+    return readings(raw, [*keep, "utc_date AS date", "obs_time AS time"])
 
 
 def airport_reports(raw: DataFrame, stations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -68,12 +70,12 @@ def distinct_reports(raw: DataFrame, stations: DataFrame, years: Sequence[int] =
 
 def without_repeats(reports: DataFrame) -> DataFrame:
     """Cleaned reports with those equal in keys, date, time text and all eight readings counted once."""
-    return reports.drop("utc_time").distinct()
+    return reports.drop("utc_minute").distinct()
 
 
 def as_table(reports: DataFrame) -> DataFrame:
     """Cleaned reports as they are published, with the measures in their classic units."""
-    return in_units(reports.drop("utc_time"), CLASSIC_MEASURES)
+    return in_units(reports.drop("utc_minute"), CLASSIC_MEASURES)
 
 
 def hourly_means(reports: DataFrame) -> DataFrame:
@@ -112,22 +114,23 @@ def hourly_with_local_time(
     states = _stations_per_zone(zoned_stations).selectExpr("*", "explode(array(true, false, NULL)) AS is_dst")
     offsets = Lookup(states.join(_by_timezone(zone_offsets), ["timezone", "is_dst"], "left"))
     timed = derive(
-        hourly, is_dst=in_dst_season("date", seasons), utc_date_time=at_hour("date", hour_digits("time_utc"))
+        derive(hourly, hour=hour_digits("time_utc")),
+        is_dst=in_dst_season("date", seasons),
+        utc_minute=f"CASE WHEN hour < 24 THEN {first_minute('date')} + hour * {HOUR} END",
     )
     return _once_per_station(offsets.join(timed, ["icao", "is_dst"], "left")).selectExpr(
-        f"{plus_hours('utc_date_time', 'utc_offset_h')} AS local_date_time",
+        f"{timestamp_of(LOCAL_MINUTE)} AS local_date_time",
         "icao",
         *MEAN_COLUMNS,
         "is_dst",
         "timezone",
         "utc_offset_h",
-        "utc_date_time",
+        f"{timestamp_of('utc_minute')} AS utc_date_time",
     )
 
 
-def _at_local_time(reports: DataFrame, offsets: Lookup, seasons: Seasons) -> DataFrame:
-    matched = offsets.join(derive(reports, is_dst=in_dst_season("date", seasons)), ["icao", "is_dst"])
-    return derive(matched, local_date_time=plus_hours("utc_time", "utc_offset_h"))
+def _with_offsets(reports: DataFrame, offsets: Lookup, seasons: Seasons) -> DataFrame:
+    return offsets.join(derive(reports, is_dst=in_dst_season("date", seasons)), ["icao", "is_dst"])
 
 
 def localized_reports(reports: DataFrame, offsets: DataFrame, seasons: Seasons = US_DST_SEASONS) -> DataFrame:
@@ -135,12 +138,12 @@ def localized_reports(reports: DataFrame, offsets: DataFrame, seasons: Seasons =
 
     `offsets` comes from `airport_offsets`. In the result `date` is local, while `hour` stays in UTC.
     """
-    local = _at_local_time(reports, Lookup(offsets), seasons)
+    local = _with_offsets(reports, Lookup(offsets), seasons)
     failed = Lookup(local.where(IS_FRACTIONAL).selectExpr(*STATION_YEAR).distinct())
     kept = _once_per_station(failed.join(local, STATION_YEAR, "left_anti")).selectExpr(
         "report_id",
-        "local_date_time",
-        "CAST(local_date_time AS DATE) AS date",
+        f"{timestamp_of(LOCAL_MINUTE)} AS local_date_time",
+        f"{date_of(LOCAL_MINUTE)} AS date",
         *STATION_YEAR,
         "icao",
         *MEASURE_NAMES,
@@ -148,7 +151,7 @@ def localized_reports(reports: DataFrame, offsets: DataFrame, seasons: Seasons =
         "is_dst",
         "timezone",
         "utc_offset_h",
-        "utc_time AS utc_date_time",
+        f"{timestamp_of('utc_minute')} AS utc_date_time",
     )
     return in_units(kept, CLASSIC_MEASURES)
 
@@ -161,10 +164,10 @@ def daily_extremes(
     Station-years that meet a fractional offset are dropped after the aggregation, where a window over one of them
     holds only its days. The reports are therefore read once and shuffled only as partial aggregates.
     """
-    local = _at_local_time(reports, Lookup(offsets.selectExpr("icao", "is_dst", "utc_offset_h").distinct()), seasons)
+    local = _with_offsets(reports, Lookup(offsets.selectExpr("icao", "is_dst", "utc_offset_h").distinct()), seasons)
     days = summarize(
         local,
-        [*unit, "CAST(local_date_time AS DATE) AS date", "icao"],
+        [*unit, f"{date_of(LOCAL_MINUTE)} AS date", "icao"],
         *extremes(CLASSIC_MEASURES),
         f"bool_or({IS_FRACTIONAL}) AS failed",
     )

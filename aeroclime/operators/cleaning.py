@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import reading, scaled
-from aeroclime.functions.text import listed
-from aeroclime.functions.times import report_time
+from aeroclime.functions.text import digits, identifier, listed
+from aeroclime.functions.times import compact_date, report_minute, timestamp_of
 from aeroclime.measures import MEASURES, POSITION, STATION, WEATHER, Field
-from aeroclime.operators.frames import derive
+from aeroclime.operators.frames import derive, filter_after
 
 # Columns that a delivery leaves out altogether when its stations never report them.
 OPTIONAL_COLUMNS = ("aa1_depth", "aa1_period_hours", "ga1_coverage_code")
-UTC_TIME = report_time("obs_date", "obs_time")
 
 
 def with_optional_columns(raw: DataFrame) -> DataFrame:
@@ -27,31 +26,43 @@ def fetched_in(raw: DataFrame, years: Sequence[int]) -> DataFrame:
     return raw.where(f"source_year IN ({listed(years) or 'NULL'})")
 
 
+def with_times(raw: DataFrame) -> DataFrame:
+    """Add each raw report's `utc_date`, null for a bad date, and `utc_minute`, null for a bad date or time."""
+    numbers = derive(raw, utc_date=digits("obs_date", 8, 8), utc_minute=digits("obs_time", 1, 4))
+    dated = derive(numbers, utc_date=compact_date("utc_date"))
+    return derive(dated, utc_minute=report_minute("utc_date", "utc_minute"))
+
+
 def readings(raw: DataFrame, keep: Sequence[str], fields: Sequence[Field] = MEASURES) -> DataFrame:
-    """Every report as its `keep` expressions, its `utc_time` and the integer readings of `fields`.
+    """Every report as its `keep` expressions, its `utc_minute` and the integer readings of `fields`.
 
     A bad value becomes null and never costs the row.
     """
     numbers = [f"{reading(field)} AS {field.name}" for field in fields]
-    return with_optional_columns(raw).selectExpr(*keep, f"{UTC_TIME} AS utc_time", *numbers)
+    return with_times(with_optional_columns(raw)).selectExpr(*keep, "utc_minute", *numbers)
 
 
-def timed_readings(raw: DataFrame, keep: Sequence[str], fields: Sequence[Field] = MEASURES) -> DataFrame:
-    """The `readings` of the reports that have a real date and time."""
-    return readings(raw, keep, fields).where("utc_time IS NOT NULL")
+def timed_readings(
+    raw: DataFrame, keep: Sequence[str], fields: Sequence[Field] = MEASURES, required: Sequence[Field] = ()
+) -> DataFrame:
+    """The `readings` of the reports that have a real date and time, and a value for each `required` field."""
+    present = " AND ".join(f"{name} IS NOT NULL" for name in ["utc_minute", *(field.name for field in required)])
+    return filter_after(readings(raw, keep, fields), present)
 
 
-def unique_reports(raw: DataFrame, fields: Sequence[Field] = MEASURES) -> DataFrame:
+def unique_reports(raw: DataFrame, fields: Sequence[Field] = MEASURES, required: Sequence[Field] = ()) -> DataFrame:
     """The timed readings by station, with a report that was delivered twice counted once.
 
     Rows with one report_id are copies, so `distinct` removes them, and does so on the map side first.
     """
-    return timed_readings(raw, ["report_id", *STATION], fields).distinct()
+    return timed_readings(raw, ["report_id", *STATION], fields, required).distinct()
 
 
 def in_units(rows: DataFrame, fields: Sequence[Field] = MEASURES) -> DataFrame:
-    """Turn the integer readings of `fields` into doubles in their units."""
-    return derive(rows, **{field.name: scaled(field.name, field) for field in fields})
+    """Turn the readings of `fields` into doubles in their units, and any utc_minute into the timestamp `utc_time`."""
+    published = {field.name: f"{scaled(field.name, field)} AS {field.name}" for field in fields}
+    published["utc_minute"] = f"{timestamp_of('utc_minute')} AS utc_time"
+    return rows.selectExpr(*(published.get(name, identifier(name)) for name in rows.columns))
 
 
 def typed_observations(raw: DataFrame) -> DataFrame:

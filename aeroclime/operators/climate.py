@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from aeroclime.functions.numbers import denoised
 from aeroclime.functions.text import listed, literal
-from aeroclime.functions.times import month_start
+from aeroclime.functions.times import month_of
 from aeroclime.measures import YEARS
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.frames import derive, filter_after, summarize
 
 DEGREE_DAY_BASE = 18.0
 
@@ -28,7 +28,7 @@ def monthly_summary(daily: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFram
     """Per airport and month: mean and absolute extremes, frost days, and degree days against `base`."""
     return summarize(
         _with_midpoint(daily),
-        ["icao", f"{month_start('date')} AS month"],
+        ["icao", f"{month_of('date')} AS month"],
         "CAST(count(*) AS INT) AS n_days",
         f"{denoised('avg(min_temperature)')} AS mean_min",
         f"{denoised('avg(max_temperature)')} AS mean_max",
@@ -43,7 +43,7 @@ def monthly_summary(daily: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFram
 def diurnal_profile(local_hourly: DataFrame) -> DataFrame:
     """Typical temperature and wind per airport, month of the year and local hour of the day."""
     return summarize(
-        local_hourly.where("local_date_time IS NOT NULL"),
+        filter_after(local_hourly, "local_date_time IS NOT NULL"),
         ["icao", "month(local_date_time) AS local_month", "hour(local_date_time) AS local_hour"],
         "count(*) AS n_hours",
         f"{denoised('avg(temperature_c)')} AS mean_temperature",
@@ -109,7 +109,7 @@ def extreme_days(daily: DataFrame, places: int = 5) -> DataFrame:
 def country_rollup(daily: DataFrame, countries: DataFrame) -> DataFrame:
     """Daily extremes rolled up to country and month, to country, and to one row for the whole network."""
     widest = [f"{name[:3]}({name}) AS {name}" for name in ("min_temperature", "max_temperature", "max_wind_speed")]
-    months = summarize(daily, ["icao", f"{month_start('date')} AS month"], "count(*) AS n_days", *widest)
+    months = summarize(daily, ["icao", f"{month_of('date')} AS month"], "count(*) AS n_days", *widest)
     placed = derive(months.join(countries, "icao", "left"), country="coalesce(country, 'unknown')")
     # A rollup of no rows is empty, so one row of nulls keeps the network total in the result.
     blank = daily.sparkSession.range(1).selectExpr("0L AS n_days")

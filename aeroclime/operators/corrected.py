@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import rounded_mean
-from aeroclime.functions.times import hour_label, hour_start, seconds_between, wall_clock
-from aeroclime.measures import MEASURE_NAMES, MEASURES, STATION, YEARS, Field
+from aeroclime.functions.times import HOUR, date_of, hour_label, minute_of, timestamp_of, wall_clock
+from aeroclime.measures import MEASURE_NAMES, MEASURES, STATION, YEARS
 from aeroclime.operators.cleaning import fetched_in, in_units, timed_readings
 from aeroclime.operators.frames import derive, summarize
 from aeroclime.operators.lookup import Lookup
-from aeroclime.operators.rollups import MEAN_COLUMNS, extremes
+from aeroclime.operators.rollups import MEAN_COLUMNS, extremes, per_hour
 from aeroclime.operators.stations import report_sources
 from aeroclime.operators.zones import airport_zones
 
+LOCAL_MINUTE = wall_clock("utc_minute", "iana_zone")
 MEANS = tuple(f"{rounded_mean(measure)} AS {measure.hourly}" for measure in MEASURES)
 
 
@@ -39,7 +40,7 @@ def pooled_readings(reports: DataFrame) -> DataFrame:
 
 def hourly_means(pooled: DataFrame) -> DataFrame:
     """Average `pooled_readings` per icao and `utc_hour`."""
-    return summarize(pooled, ["icao", f"{hour_start('utc_time')} AS utc_hour"], *MEANS)
+    return per_hour(pooled, ["icao"], *MEANS)
 
 
 def hourly_table(hourly: DataFrame, *extra: str) -> DataFrame:
@@ -50,13 +51,13 @@ def hourly_table(hourly: DataFrame, *extra: str) -> DataFrame:
 
 def hourly_with_local_time(hourly: DataFrame, zones: Lookup) -> DataFrame:
     """`hourly_means` with the wall-clock time in their `airport_zones`; it is null where the zone is unknown."""
-    local = derive(zones.join(hourly, ["icao"], "left"), local_date_time=wall_clock("utc_hour", "iana_zone"))
-    return local.selectExpr(
-        "local_date_time",
+    zoned = derive(zones.join(hourly, ["icao"], "left"), utc_minute=minute_of("utc_hour"))
+    return derive(zoned, local_minute=LOCAL_MINUTE).selectExpr(
+        f"{timestamp_of('local_minute')} AS local_date_time",
         "icao",
         *MEAN_COLUMNS,
         "timezone",
-        f"{seconds_between('utc_hour', 'local_date_time')} / 3600D AS utc_offset_h",
+        f"(local_minute - utc_minute) / {HOUR} AS utc_offset_h",
         "utc_hour AS utc_date_time",
     )
 
@@ -64,25 +65,25 @@ def hourly_with_local_time(hourly: DataFrame, zones: Lookup) -> DataFrame:
 def localized_reports(reports: DataFrame) -> DataFrame:
     """Every timed report, tagged with its zone, in true local time and units. An unknown zone gives null times."""
     timed = timed_readings(reports, ["report_id", "icao", "timezone", "iana_zone"])
-    return in_units(derive(timed, local_date_time=wall_clock("utc_time", "iana_zone"))).selectExpr(
+    return in_units(derive(timed, local_minute=LOCAL_MINUTE)).selectExpr(
         "report_id",
         "icao",
         "timezone",
         "utc_time AS utc_date_time",
-        "local_date_time",
-        "CAST(local_date_time AS DATE) AS date",
+        f"{timestamp_of('local_minute')} AS local_date_time",
+        f"{date_of('local_minute')} AS date",
         *MEASURE_NAMES,
     )
 
 
 def with_local_date(timed: DataFrame) -> DataFrame:
     """The timed readings whose airport's zone is known, with their local `date`."""
-    return derive(timed.where("iana_zone IS NOT NULL"), date=f"CAST({wall_clock('utc_time', 'iana_zone')} AS DATE)")
+    return derive(timed.where("iana_zone IS NOT NULL"), date=date_of(LOCAL_MINUTE))
 
 
-def dated_readings(reports: DataFrame, keep: Sequence[str] = (), fields: Sequence[Field] = MEASURES) -> DataFrame:
-    """The readings of `fields` by airport and local date, from raw reports tagged with their zone."""
-    return with_local_date(timed_readings(reports, [*keep, "icao", "iana_zone"], fields))
+def dated_readings(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Readings by airport and local date, from raw reports tagged with their zone."""
+    return with_local_date(timed_readings(reports, [*keep, "icao", "iana_zone"]))
 
 
 def daily_extremes(dated: DataFrame, *extra: str) -> DataFrame:

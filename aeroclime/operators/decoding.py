@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions import records
-from aeroclime.functions.times import compact_date, report_time
 from aeroclime.measures import STATION, WEATHER
-from aeroclime.operators.cleaning import in_units, readings
+from aeroclime.operators.cleaning import in_units, readings, with_times
 from aeroclime.operators.frames import derive, summarize
 from aeroclime.operators.lookup import Lookup
 from aeroclime.operators.stations import AS_REPORT_IDS
@@ -28,9 +27,9 @@ def decode(lines: DataFrame, keep: Sequence[str], fields: Sequence[str] = ALL_FI
 
 
 def typed_records(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, `utc_time` and weather, in true units, of every line that is a record."""
-    fields = [name for name in ALL_FIELDS if name not in keep]
-    return in_units(readings(decode(lines, keep, fields), keep, WEATHER), WEATHER)
+    """Every record's `utc_time` and weather in true units, after the line columns or text fields named in `keep`."""
+    own = [name for name in keep if name not in ALL_FIELDS]
+    return in_units(readings(decode(lines, own), keep, WEATHER), WEATHER)
 
 
 def catalogued_stations(catalog: DataFrame) -> Lookup:
@@ -39,17 +38,17 @@ def catalogued_stations(catalog: DataFrame) -> Lookup:
 
 
 def with_status(lines: DataFrame, stations: Lookup) -> DataFrame:
-    """Add each line's station ids and its `status`: 'valid', or the first check that it fails."""
-    identified = stations.join(derive(lines, **{name: _fixed(name) for name in STATION}), STATION, "left")
+    """Add each line's `status`: 'valid', or the first check that it fails."""
+    fields = derive(lines, **{name: _fixed(name) for name in (*STATION, "obs_date", "obs_time")})
     status = f"""
         CASE WHEN coalesce(record_text, '') = '' THEN 'missing'
              WHEN NOT {records.is_record("record_text")} THEN 'too_short'
              WHEN NOT {records.has_stated_length("record_text")} THEN 'bad_length'
-             WHEN {compact_date(_fixed("obs_date"))} IS NULL THEN 'bad_date'
-             WHEN {report_time(_fixed("obs_date"), _fixed("obs_time"))} IS NULL THEN 'bad_time'
+             WHEN utc_date IS NULL THEN 'bad_date'
+             WHEN utc_minute IS NULL THEN 'bad_time'
              WHEN is_catalogued IS NULL THEN 'unknown_station'
-             ELSE 'valid' END"""
-    return derive(identified, status=status).drop("is_catalogued")
+             ELSE 'valid' END AS status"""
+    return stations.join(with_times(fields), STATION, "left").selectExpr(*lines.columns, status)
 
 
 def with_copy_counts(feed: DataFrame) -> DataFrame:

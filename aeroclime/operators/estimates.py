@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
-from aeroclime.functions.times import hour_number, month_start
+from aeroclime.functions.times import DAY, date_of, hour_start, month_of, seconds_of
 from aeroclime.measures import MEASURES, STATION, TEMPERATURE
 from aeroclime.operators.cleaning import readings, timed_readings
 from aeroclime.operators.frames import derive, summarize
 from aeroclime.operators.quality import temperature_series
-from aeroclime.operators.sequences import DAY_MINUTES
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
+UTC_DATE = date_of("utc_minute")
 
 
 def measure_quantiles(raw: DataFrame, accuracy: int = 500) -> DataFrame:
@@ -37,10 +37,10 @@ def network_coverage(raw: DataFrame) -> DataFrame:
     """Estimated distinct stations and station-hours per month; the row 'all' merges the months' sketches."""
     months = summarize(
         timed_readings(raw, STATION, []),
-        [f"{month_start('utc_time')} AS month"],
+        [f"{month_of(UTC_DATE)} AS month"],
         "count(*) AS n_rows",
         f"hll_sketch_agg(xxhash64({listed(STATION)}), {SKETCH_BITS}) AS stations",
-        f"hll_sketch_agg(xxhash64({listed(STATION)}, {hour_number('utc_time')}), {SKETCH_BITS}) AS station_hours",
+        f"hll_sketch_agg(xxhash64({listed(STATION)}, {hour_start('utc_minute')}), {SKETCH_BITS}) AS station_hours",
     )
     periods = months.selectExpr("*", "explode(array(left(CAST(month AS STRING), 7), 'all')) AS period")
     # The total is reported even when there are no reports.
@@ -56,12 +56,12 @@ def network_coverage(raw: DataFrame) -> DataFrame:
 
 def arrival_delays(raw: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Per month, the reports that came over a day late and the quantiles of the delay in minutes."""
-    delays = derive(timed_readings(raw, ["received_at"], []), delay="(received_at - utc_time)")
+    delay = f"CAST({seconds_of('received_at')} - utc_minute * 60 AS DOUBLE) / 60"
     return summarize(
-        derive(delays, minutes="CAST(CAST(delay AS DECIMAL(18, 6)) AS DOUBLE) / 60"),
-        [f"{month_start('utc_time')} AS month"],
+        derive(timed_readings(raw, ["received_at"], []), minutes=delay),
+        [f"{month_of(UTC_DATE)} AS month"],
         "count(*) AS n_rows",
-        f"count_if(minutes > {DAY_MINUTES}) AS n_over_day",
+        f"count_if(minutes > {DAY}) AS n_over_day",
         f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {accuracy}) AS p",
     ).selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
 
@@ -88,7 +88,8 @@ def clipped_normals(raw: DataFrame, deviations: int = 3) -> DataFrame:
         groups = [survivors(list(zip(value.tolist(), count.tolist()))) for value, count in zip(values, counts)]
         return pd.DataFrame(groups, columns=["n_kept", "mean", "sd", "lowest", "highest"])
 
-    bins = summarize(temperature_series(raw), [*STATION, "month(utc_time) AS month", "temperature"], "count(*) AS n")
+    month = f"month({UTC_DATE}) AS month"
+    bins = summarize(temperature_series(raw), [*STATION, month, "temperature"], "count(*) AS n")
     groups = summarize(bins, [*STATION, "month"], "sum(n) AS n_values", "collect_list((temperature, n)) AS bins")
     statistics = {"mean": "mean", "sd": "sd", "min": "lowest", "max": "highest"}
     return groups.withColumn("kept", clip("bins.temperature", "bins.n")).selectExpr(

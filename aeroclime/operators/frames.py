@@ -22,6 +22,15 @@ def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr(*columns.values())
 
 
+def filter_after(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on costly derived columns without computing them twice.
+
+    Spark pushes a plain filter below the projection, together with a copy of its expressions. It cannot push one
+    below the generator that produces its input.
+    """
+    return rows.selectExpr("*", f"explode(array({condition})) AS _passes").where("_passes").drop("_passes")
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that sorts last by `order`. As an aggregate, it shrinks a hot key before the shuffle."""
     carried = [name for name in rows.columns if name not in (*keys, *order)]

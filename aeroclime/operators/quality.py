@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
-from aeroclime.functions.times import minutes_between, period_number
+from aeroclime.functions.times import DAY, HOUR, period_of, timestamp_of
 from aeroclime.measures import DEWPOINT, POSITION, PRESSURE, STATION, TEMPERATURE, WIND_SPEED
 from aeroclime.operators.cleaning import in_units, readings, timed_readings, unique_reports
 from aeroclime.operators.frames import derive, summarize
-from aeroclime.operators.sequences import DAY_MINUTES, chain_runs, find_runs, in_overlapping_stretches
+from aeroclime.operators.sequences import chain_runs, find_runs, in_overlapping_stretches
 
 # Synoptic stations report every three hours, so only a longer silence breaks a series.
 MAX_GAP_MINUTES = 180
@@ -26,7 +26,7 @@ PLAUSIBILITY_RULES = {
 
 def temperature_series(raw: DataFrame) -> DataFrame:
     """Each timed report that has a temperature, once, with that reading in tenths of a degree."""
-    return unique_reports(raw, [TEMPERATURE]).where("temperature IS NOT NULL")
+    return unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE])
 
 
 def reporting_gaps(raw: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
@@ -36,26 +36,30 @@ def reporting_gaps(raw: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Da
     """
     periods = summarize(
         timed_readings(raw, STATION, []),
-        [*STATION, f"{period_number('utc_time', max_gap_minutes)} AS period"],
-        "min(utc_time) AS first_time",
-        "max(utc_time) AS last_time",
+        [*STATION, f"{period_of('utc_minute', max_gap_minutes)} AS period"],
+        "min(utc_minute) AS first_minute",
+        "max(utc_minute) AS last_minute",
+    )
+    paired = derive(periods, heard=f"lag(last_minute) OVER (PARTITION BY {listed(STATION)} ORDER BY period)")
+    return paired.where(f"first_minute - heard > {max_gap_minutes}").selectExpr(
+        *STATION,
+        f"{timestamp_of('heard')} AS gap_start",
+        f"{timestamp_of('first_minute')} AS gap_end",
+        "first_minute - heard AS gap_minutes",
     )
-    previous = f"lag(last_time) OVER (PARTITION BY {listed(STATION)} ORDER BY period)"
-    gaps = periods.selectExpr(*STATION, f"{previous} AS gap_start", "first_time AS gap_end")
-    return derive(gaps, gap_minutes=minutes_between("gap_start", "gap_end")).where(f"gap_minutes > {max_gap_minutes}")
 
 
 def position_history(raw: DataFrame) -> DataFrame:
     """The successive positions that each station reported, numbered by `version`, with the time each was valid."""
     names = [field.name for field in POSITION]
-    placed = unique_reports(raw, POSITION).dropna(subset=names)
+    placed = unique_reports(raw, POSITION, required=POSITION)
     stays = chain_runs(find_runs(placed, STATION, names, ties=["report_id"]), STATION)
     return in_units(stays, POSITION).selectExpr(
         *STATION,
         "run_number AS version",
         *names,
-        "run_start AS valid_from",
-        "next_start AS valid_to",
+        f"{timestamp_of('run_start')} AS valid_from",
+        f"{timestamp_of('next_start')} AS valid_to",
         "n_rows AS n_reports",
     )
 
@@ -73,27 +77,30 @@ def implausible_values(raw: DataFrame) -> DataFrame:
 
 def temperature_spikes(raw: DataFrame, jump: float = 8.0, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The readings that lie over `jump` degrees above both their neighbours in time, or below both."""
-    limit, reach = round(jump * TEMPERATURE.divisor, 6), f"INTERVAL {max_gap_minutes} MINUTES"
-    series = in_overlapping_stretches(
-        temperature_series(raw), "utc_time", 2 * DAY_MINUTES, max_gap_minutes, max_gap_minutes
-    )
-    around = f"OVER (PARTITION BY {listed(STATION)}, stretch ORDER BY utc_time, report_id)"
+    limit = round(jump * TEMPERATURE.divisor, 6)
+    series = in_overlapping_stretches(temperature_series(raw), 2 * DAY, max_gap_minutes, max_gap_minutes)
+    around = f"OVER (PARTITION BY {listed(STATION)}, stretch ORDER BY utc_minute, report_id)"
     compared = derive(
         series,
         previous_temperature=f"lag(temperature) {around}",
         next_temperature=f"lead(temperature) {around}",
-        is_close=f"utc_time - lag(utc_time) {around} <= {reach} AND lead(utc_time) {around} - utc_time <= {reach}",
+        follows_closely=f"utc_minute - lag(utc_minute) {around} <= {max_gap_minutes}",
+        is_followed_closely=f"lead(utc_minute) {around} - utc_minute <= {max_gap_minutes}",
     )
     above = f"temperature - greatest(previous_temperature, next_temperature) > {limit}"
     below = f"least(previous_temperature, next_temperature) - temperature > {limit}"
     values = ("temperature", "previous_temperature", "next_temperature")
-    return compared.where(f"is_own AND is_close AND ({above} OR {below})").selectExpr(
-        "report_id", *STATION, "utc_time", *(f"{scaled(name, TEMPERATURE)} AS {name}" for name in values)
+    return compared.where(f"is_own AND follows_closely AND is_followed_closely AND ({above} OR {below})").selectExpr(
+        "report_id",
+        *STATION,
+        f"{timestamp_of('utc_minute')} AS utc_time",
+        *(f"{scaled(name, TEMPERATURE)} AS {name}" for name in values),
     )
 
 
 def stuck_sensor_runs(raw: DataFrame, min_hours: int = 12, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The unbroken runs in which a station repeats one temperature for at least `min_hours`."""
     runs = find_runs(temperature_series(raw), STATION, ["temperature"], ["report_id"], max_gap_minutes)
-    stuck = in_units(runs.where(f"run_end - run_start >= INTERVAL {min_hours} HOURS"), [TEMPERATURE])
-    return stuck.selectExpr(*STATION, "run_start", "run_end", "temperature", "n_rows AS n_reports")
+    stuck = in_units(runs.where(f"run_end - run_start >= {min_hours * HOUR}"), [TEMPERATURE])
+    ends = [f"{timestamp_of(end)} AS {end}" for end in ("run_start", "run_end")]
+    return stuck.selectExpr(*STATION, *ends, "temperature", "n_rows AS n_reports")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import scaled
-from aeroclime.functions.times import hour_start
+from aeroclime.functions.times import hour_start, timestamp_of
 from aeroclime.measures import MEASURES, STATION, Field, Measure
 from aeroclime.operators.cleaning import unique_reports
-from aeroclime.operators.frames import summarize
+from aeroclime.operators.frames import derive, summarize
 
 MEAN_COLUMNS = tuple(measure.hourly for measure in MEASURES)
 EXTREME_COLUMNS = tuple(f"{extreme}_{measure.daily}" for measure in MEASURES for extreme in ("min", "max"))
@@ -23,11 +23,13 @@ def extremes(measures: Sequence[Measure]) -> list[str]:
     ]
 
 
+def per_hour(timed: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """Aggregate timed readings by `keys` and `utc_hour`, the timestamp at which their hour starts."""
+    hours = summarize(timed, [*keys, f"{hour_start('utc_minute')} AS utc_hour"], *aggregates)
+    return derive(hours, utc_hour=timestamp_of("utc_hour"))
+
+
 def station_hours(raw: DataFrame, fields: Sequence[Field] = MEASURES) -> DataFrame:
     """Per station and `utc_hour`, the number of reports and the unrounded mean of each field, skipping nulls."""
-    return summarize(
-        unique_reports(raw, fields),
-        [*STATION, f"{hour_start('utc_time')} AS utc_hour"],
-        "count(*) AS n_reports",
-        *(f"{scaled(f'avg({field.name})', field)} AS {field.name}" for field in fields),
-    )
+    means = (f"{scaled(f'avg({field.name})', field)} AS {field.name}" for field in fields)
+    return per_hour(unique_reports(raw, fields), STATION, "count(*) AS n_reports", *means)

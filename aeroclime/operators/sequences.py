@@ -9,23 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.text import listed
-from aeroclime.functions.times import period_number
+from aeroclime.functions.times import DAY, period_of
 from aeroclime.operators.frames import derive, summarize
 from aeroclime.session import materialize
 
-DAY_MINUTES = 24 * 60
 
-
-def in_overlapping_stretches(rows: DataFrame, time: str, length: int, look_back: int, look_ahead: int) -> DataFrame:
+def in_overlapping_stretches(rows: DataFrame, length: int, look_back: int, look_ahead: int) -> DataFrame:
     """Put rows into numbered `stretch`es of time, lending each to the neighbouring stretches that need to see it.
 
     A window partitioned by stretch then gives the right answer for the rows marked `is_own`, as long as it looks no
     further back or ahead than stated. All spans are in minutes.
     """
-    first = period_number(f"({time} - INTERVAL {look_ahead} MINUTES)", length)
-    last = period_number(f"({time} + INTERVAL {look_back} MINUTES)", length)
+    first, last = period_of(f"utc_minute - {look_ahead}", length), period_of(f"utc_minute + {look_back}", length)
     lent = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS stretch")
-    return derive(lent, is_own=f"stretch = {period_number(time, length)}")
+    return derive(lent, is_own=f"stretch = {period_of('utc_minute', length)}")
 
 
 def find_runs(
@@ -38,14 +35,14 @@ def find_runs(
 ) -> DataFrame:
     """The longest runs of a key's successive rows that agree in the `state` columns and leave no longer gap.
 
-    Rows follow each other by utc_time and then `ties`. A run has its keys and state, run_start, run_end, n_rows and
-    the minimum of each `lowest` column. Its `first_piece` orders the runs that start on the same day.
+    Rows follow each other by utc_minute and then `ties`. A run has its keys and state, the minutes run_start and
+    run_end, n_rows and the minimum of each `lowest` column. Its `first_piece` orders the runs of one day.
     """
 
     def continues(window: str, start: str, end: str) -> str:
         tests = [f"lag({end}) OVER ({window}) IS NOT NULL", *(f"{s} <=> lag({s}) OVER ({window})" for s in state)]
         if max_gap_minutes is not None:
-            tests.append(f"{start} - lag({end}) OVER ({window}) <= INTERVAL {max_gap_minutes} MINUTES")
+            tests.append(f"{start} - lag({end}) OVER ({window}) <= {max_gap_minutes}")
         return " AND ".join(tests)
 
     def count_breaks(window: str) -> str:
@@ -53,17 +50,17 @@ def find_runs(
 
     minima = [f"min({name}) AS {name}" for name in lowest]
 
-    in_day = f"PARTITION BY {listed(keys)}, day ORDER BY {listed(['utc_time', *ties])}"
+    in_day = f"PARTITION BY {listed(keys)}, day ORDER BY {listed(['utc_minute', *ties])}"
     marked = derive(
-        derive(rows, day="CAST(utc_time AS DATE)"),
-        continues=continues(in_day, "utc_time", "utc_time"),
-        ends_day=f"lead(utc_time) OVER ({in_day}) IS NULL",
+        derive(rows, day=period_of("utc_minute", DAY)),
+        continues=continues(in_day, "utc_minute", "utc_minute"),
+        ends_day=f"lead(utc_minute) OVER ({in_day}) IS NULL",
     )
     pieces = summarize(
         derive(marked, piece=count_breaks(in_day)),
         [*keys, "day", "piece", *state],
-        "min(utc_time) AS run_start",
-        "max(utc_time) AS run_end",
+        "min(utc_minute) AS run_start",
+        "max(utc_minute) AS run_end",
         "count(*) AS n_rows",
         "bool_or(ends_day) AS ends_day",
         *minima,
@@ -88,7 +85,7 @@ def find_runs(
 
 def chain_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each run from `find_runs` its `run_number` within its key, from 1, and the `next_start` after it."""
-    runs = materialize(derive(runs, day="CAST(run_start AS DATE)"))
+    runs = materialize(derive(runs, day=period_of("run_start", DAY)))
     over_days = f"OVER (PARTITION BY {listed(keys)} ORDER BY day)"
     days = summarize(runs, [*keys, "day"], "count(*) AS n_runs", "min(run_start) AS first_start").selectExpr(
         *keys, "day", f"sum(n_runs) {over_days} - n_runs AS runs_before", f"lead(first_start) {over_days} AS next_day"

@@ -3,27 +3,28 @@
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import denoised
-from aeroclime.functions.times import hour_number, minutes_between, numbered_hour
-from aeroclime.measures import MEASURE_NAMES, STATION
+from aeroclime.functions.times import DAY, HOUR, minute_of, period_of, timestamp_of
+from aeroclime.measures import MEASURE_NAMES, STATION, TEMPERATURE
 from aeroclime.operators.cleaning import in_units, timed_readings
 from aeroclime.operators.frames import derive, last_per_key
-from aeroclime.operators.sequences import DAY_MINUTES, in_overlapping_stretches
+from aeroclime.operators.sequences import in_overlapping_stretches
 
-STRETCH_MINUTES = 90 * DAY_MINUTES
-BY_HOUR = "PARTITION BY icao, stretch ORDER BY hour"
+STRETCH_MINUTES = 90 * DAY
+BY_HOUR = "PARTITION BY icao, stretch ORDER BY utc_minute"
 
 
-def _in_stretches(hourly: DataFrame, hours_back: int = 0, hours_ahead: int = 0) -> DataFrame:
-    numbered = derive(hourly, hour=hour_number("utc_hour"))
-    return in_overlapping_stretches(numbered, "utc_hour", STRETCH_MINUTES, 60 * hours_back, 60 * hours_ahead)
+def hours_in_stretches(hourly: DataFrame, hours_back: int = 0, hours_ahead: int = 0) -> DataFrame:
+    """An hourly table, with the utc_minute of each utc_hour, `in_overlapping_stretches` of a season's length."""
+    numbered = derive(hourly, utc_minute=minute_of("utc_hour"))
+    return in_overlapping_stretches(numbered, STRETCH_MINUTES, hours_back * HOUR, hours_ahead * HOUR)
 
 
 def fill_temperature_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Each airport's known hourly temperatures, plus linear estimates for gaps of up to `max_gap_hours`."""
     known = hourly.selectExpr("icao", "utc_hour", "temperature_c").where("temperature_c IS NOT NULL")
     paired = derive(
-        _in_stretches(known, hours_ahead=max_gap_hours + 1),
-        span=f"lead(hour) OVER ({BY_HOUR}) - hour",
+        hours_in_stretches(known, hours_ahead=max_gap_hours + 1),
+        span=f"(lead(utc_minute) OVER ({BY_HOUR}) - utc_minute) div {HOUR}",
         rise=f"lead(temperature_c) OVER ({BY_HOUR}) - temperature_c",
     )
     steps = f"explode(sequence(0L, if(span - 1 <= {max_gap_hours}, span - 1, 0L))) AS step"
@@ -32,7 +33,7 @@ def fill_temperature_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFram
         .selectExpr("*", steps)
         .selectExpr(
             "icao",
-            f"{numbered_hour('hour + step')} AS utc_hour",
+            "utc_hour + INTERVAL 1 HOUR * step AS utc_hour",
             f"if(step = 0, temperature_c, {denoised('temperature_c + rise * step / span')}) AS temperature_c",
             "step > 0 AS is_filled",
         )
@@ -44,10 +45,10 @@ def trailing_statistics(hourly: DataFrame) -> DataFrame:
 
     The frames go by clock time, so absent hours shrink them instead of stretching them.
     """
-    last_day = f"OVER ({BY_HOUR} RANGE BETWEEN 23 PRECEDING AND CURRENT ROW)"
-    three_hours_ago = f"OVER ({BY_HOUR} RANGE BETWEEN 3 PRECEDING AND 3 PRECEDING)"
+    last_day = f"OVER ({BY_HOUR} RANGE BETWEEN {23 * HOUR} PRECEDING AND CURRENT ROW)"
+    three_hours_ago = f"OVER ({BY_HOUR} RANGE BETWEEN {3 * HOUR} PRECEDING AND {3 * HOUR} PRECEDING)"
     trailing = derive(
-        _in_stretches(hourly, hours_back=23),
+        hours_in_stretches(hourly, hours_back=23),
         n_hours=f"CAST(count(*) {last_day} AS INT)",
         mean=f"avg(temperature_c) {last_day}",
         max_wind_24h=f"max(wind_speed_ms) {last_day}",
@@ -64,17 +65,18 @@ def conditions_on_the_hour(raw: DataFrame, max_age_minutes: int = 90) -> DataFra
     the latest report of each.
     """
     reports = derive(
-        timed_readings(raw, [*STATION, "report_id", "received_at"]).where("temperature IS NOT NULL"),
-        first_hour=hour_number("(utc_time + INTERVAL 59 MINUTES)"),
-        last_hour=hour_number(f"(utc_time + INTERVAL {max_age_minutes} MINUTES)"),
+        timed_readings(raw, [*STATION, "report_id", "received_at"], required=[TEMPERATURE]),
+        first_hour=period_of(f"utc_minute + {HOUR - 1}", HOUR),
+        last_hour=period_of(f"utc_minute + {max_age_minutes}", HOUR),
     )
     served = "explode(CASE WHEN first_hour <= last_hour THEN sequence(first_hour, last_hour) END) AS hour"
     offers = reports.selectExpr("* EXCEPT (first_hour, last_hour)", served)
-    latest = last_per_key(offers, [*STATION, "hour"], ["utc_time", "received_at", "report_id"])
-    return in_units(latest).selectExpr(
+    latest = last_per_key(offers, [*STATION, "hour"], ["utc_minute", "received_at", "report_id"])
+    conditions = latest.selectExpr(
         *STATION,
-        f"{numbered_hour('hour')} AS utc_hour",
+        f"{timestamp_of(f'hour * {HOUR}')} AS utc_hour",
         "report_id",
-        f"CAST({minutes_between('utc_time', numbered_hour('hour'))} AS INT) AS age_minutes",
+        f"CAST(hour * {HOUR} - utc_minute AS INT) AS age_minutes",
         *MEASURE_NAMES,
     )
+    return in_units(conditions)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroclime.functions.text import identifier
-from aeroclime.functions.times import known_zone, seconds_between, wall_clock
+from aeroclime.functions.times import DAY, HOUR, first_minute, known_zone, timestamp_of, wall_clock
 from aeroclime.measures import YEARS
 from aeroclime.operators.frames import derive, last_per_key, summarize
 
@@ -75,29 +75,31 @@ def offsets_in_use(zoned_stations: DataFrame, zone_offsets: DataFrame) -> DataFr
     return zone_offsets.join(zones, "tz_name").selectExpr("tz_name", "is_dst", "utc_offset_h", "n_stations")
 
 
-def _offset_at(time: str) -> str:
-    return f"{seconds_between(f'({time})', wall_clock(time, 'tz_name'))} / 3600D"
+def _offset_at(minute: str) -> str:
+    return f"({wall_clock(minute, 'tz_name')} - ({minute})) / {HOUR}"
 
 
 def offset_periods(zones: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """The periods of constant UTC offset of every IANA zone named in `tz_name`, from the first year to the last.
 
-    Each zone is probed hour by hour, and minute by minute only within the hours in which its offset changes. An
-    offset above the zone's smallest counts as daylight saving.
+    Each zone is probed day by day, and minute by minute only within the days on which its offset changes. An offset
+    above the zone's smallest counts as daylight saving.
     """
-    start, end = (f"TIMESTAMP_NTZ '{year:04d}-01-01 00:00:00'" for year in (min(years), max(years) + 1))
+    start, end = (first_minute(f"make_date({year}, 1, 1)") for year in (min(years), max(years) + 1))
     names = zones.selectExpr(f"{known_zone('tz_name')} AS tz_name").where("tz_name IS NOT NULL").distinct()
-    hours = names.selectExpr("tz_name", f"explode(sequence({start}, {end}, INTERVAL 1 HOUR)) AS hour")
-    hours = hours.where(f"hour = {start} OR {_offset_at('hour')} <> {_offset_at('hour - INTERVAL 1 HOUR')}")
-    minutes = hours.selectExpr(
-        "tz_name", "explode(sequence(hour - INTERVAL 59 MINUTES, hour, INTERVAL 1 MINUTE)) AS utc_start"
+    days = names.selectExpr("tz_name", f"explode(sequence({start}, {end}, {DAY})) AS midnight")
+    days = days.where(f"midnight = {start} OR {_offset_at('midnight')} <> {_offset_at(f'midnight - {DAY}')}")
+    minutes = days.selectExpr("tz_name", f"explode(sequence(midnight - {DAY - 1}, midnight)) AS minute")
+    changed = f"{_offset_at('minute')} <> {_offset_at('minute - 1')}"
+    periods = derive(
+        minutes.where(f"minute = {start} OR (minute > {start} AND minute < {end} AND {changed})"),
+        utc_offset_h=_offset_at("minute"),
+        next_minute=f"lead(minute, 1, {end}) OVER (PARTITION BY tz_name ORDER BY minute)",
     )
-    changed = f"{_offset_at('utc_start')} <> {_offset_at('utc_start - INTERVAL 1 MINUTE')}"
-    starts = minutes.where(f"utc_start = {start} OR (utc_start > {start} AND utc_start < {end} AND {changed})")
-    return derive(starts, utc_offset_h=_offset_at("utc_start")).selectExpr(
+    return periods.selectExpr(
         "tz_name",
-        "utc_start",
-        f"lead(utc_start, 1, {end}) OVER (PARTITION BY tz_name ORDER BY utc_start) AS utc_end",
+        f"{timestamp_of('minute')} AS utc_start",
+        f"{timestamp_of('next_minute')} AS utc_end",
         "utc_offset_h",
         "utc_offset_h > min(utc_offset_h) OVER (PARTITION BY tz_name) AS is_dst",
     )

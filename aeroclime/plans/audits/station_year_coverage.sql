@@ -1,8 +1,13 @@
+WITH reported AS (
+    SELECT usaf_station AS usaf, wban_station AS wban, source_year AS year, count(*) AS reports,
+           count(DISTINCT date_trunc('hour', utc_time)) FILTER (year(utc_time) = source_year) AS hours
+    FROM typed_reports
+    GROUP BY ALL
+)
 SELECT station_order, usaf, wban, icao, year,
-       count(report_id) AS n_rows,
+       coalesce(reports, 0) AS n_rows,
        if(n_rows = 0, 'empty', 'present') AS status,
-       count(DISTINCT date_trunc('hour', utc_time)) FILTER (year(utc_time) = year) AS n_hours,
+       coalesce(hours, 0) AS n_hours,
        n_hours / if(year = 2023, 8760, 8784) AS coverage
 FROM (SELECT *, unnest([2023, 2024]) AS year FROM select_stations)
-LEFT JOIN typed_reports ON usaf = usaf_station AND wban = wban_station AND source_year = year
-GROUP BY station_order, usaf, wban, icao, year
+LEFT JOIN reported USING (usaf, wban, year)

@@ -30,7 +30,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for landed in deliveries(data.table("station_archives"), "landed_at", RUNS):
         unpack(landed, "file_bytes", archive_dir)
         finish(ingest.start_archive_ingest(spark, archive_dir, folder))
-    return StoredTable(spark, f"{folder}/inventory").read()
+    return ingest.read_inventory(spark, folder)
 
 
 def stream_record_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from aeroclime.functions.records import FIXED_WIDTH
 from aeroclime.sources.fileio import Folder, inflate, whole_lines
-from aeroclime.sources.folders import TASK_BYTES, task_count
+from aeroclime.sources.folders import task_count
 
+LARGE_BYTES = 4 << 20
 ARCHIVE_NAME = "concat(usaf, '-', wban, '-', year, '.gz')"
 HAS_ARCHIVE_NAME = r"file_name RLIKE r'^[A-Z0-9]{6}-\d{5}-\d{4}\.gz\z'"
 FILE_KEYS = ("usaf", "wban", "year")
@@ -82,7 +83,7 @@ def _blocks(files: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
     return files.selectExpr(*dict.fromkeys(["file_name", *keep])).mapInArrow(read, schema)
 
 
-def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_bytes: int = TASK_BYTES) -> DataFrame:
+def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_bytes: int = LARGE_BYTES) -> DataFrame:
     """Every line of the verified archives in `files`, as `record_text` beside its file's `keep` columns.
 
     Gzip cannot be split, so one task inflates each file. The blocks of a file above `large_bytes` are then dealt out

@@ -11,10 +11,14 @@ import re
 import sys
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -102,3 +106,11 @@ def rest_of_line(stream: BinaryIO, offset: int) -> bytes:
     while not line.endswith(b"\n") and (piece := stream.read(4096)):
         line += b"".join(piece.partition(b"\n")[:2])
     return bytes(line)
+
+
+def slices_by(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut batches wherever one of the non-null `keys` changes, and give each slice with its keys' values."""
+    for batch in filter(len, batches):
+        changes = np.any([pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys], axis=0)
+        for start, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]):
+            yield tuple(batch[key][start].as_py() for key in keys), batch[start:end]

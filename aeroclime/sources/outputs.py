@@ -16,6 +16,7 @@ CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "nullValue": MISSING,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -1,23 +1,29 @@
 """The staging folder: one CSV file of cleaned reports per airport and year, named `<icao>_<year>.csv`."""
 
+import itertools
+import operator
 import shutil
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.functions.text import MISSING
+from aeroclime.functions.text import MISSING, listed, literal
 from aeroclime.measures import MEASURE_NAMES
 from aeroclime.operators.staged import IS_CSV, STAGED_COLUMNS
 from aeroclime.session import scratch_folder
-from aeroclime.sources.fileio import BLOCK_BYTES, Folder, qualified, rest_of_line
+from aeroclime.sources.fileio import BLOCK_BYTES, Folder, qualified, rest_of_line, slices_by
 from aeroclime.sources.folders import list_files, run_for_effect, spread
 from aeroclime.sources.outputs import CSV_OPTIONS
 
 RANGE_BYTES = 4 * BLOCK_BYTES
+PART_ROWS = 250_000
+WHOLE = -1
+HEADER = (",".join(STAGED_COLUMNS) + "\n").encode()
 
-# A code is percent-encoded, so that no catalog entry can name a path outside the folder.
-STAGED_NAME = f"concat(coalesce(url_encode(icao), '{MISSING}'), '_', year, '.csv')"
+# A code is percent-encoded, so that no catalog entry can name a hidden file or a path outside the folder.
+_SAFE_CODE = r"regexp_replace(regexp_replace(url_encode(icao), r'^\.', '%2E'), '^_', '%5F')"
+STAGED_NAME = f"concat(coalesce({_SAFE_CODE}, '{MISSING}'), '_', year, '.csv')"
 
 
 def _read_ranges(ranges: DataFrame, folder: str) -> DataFrame:
@@ -71,35 +77,57 @@ def read_own_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(qualified(folder)).selectExpr("icao", year, "date", "time", *MEASURE_NAMES)
 
 
-def write_files(rows: DataFrame, units: DataFrame, folder: str) -> None:
-    """Stage `rows` as one file per icao and year in `units`, replacing older versions and touching nothing else.
+def _write_parts(lines: DataFrame, target: Folder, parts: Folder) -> None:
+    """Stream lines, grouped by file_name and part, into files. A file in one piece goes straight to the target."""
 
-    Spark first writes the rows as parts, splitting a large airport-year over many tasks. Each file is then joined
-    from its parts by a plain byte copy and renamed into place, so a stop never leaves half a file under its name.
-    """
-    parts, target = Folder(scratch_folder(rows.sparkSession, "staged-parts")), Folder(folder)
-    target.system.create_dir(target.path)
-    unit, header = f"hex({STAGED_NAME}) AS unit", (",".join(STAGED_COLUMNS) + "\n").encode()
-    (
-        rows.selectExpr(unit, *STAGED_COLUMNS)
-        .hint("rebalance", "unit")
-        .sortWithinPartitions("unit", *STAGED_COLUMNS)
-        .write.partitionBy("unit")
-        .options(**{**CSV_OPTIONS, "header": False})
-        .csv(parts.address)
-    )
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, part), group in itertools.groupby(slices_by(batches, ["file_name", "part"]), operator.itemgetter(0)):
+            with target.create(name) if part == WHOLE else parts.create(f"{name}.{part}") as stream:
+                stream.write(HEADER if part == WHOLE else b"")
+                for _, rows in group:
+                    stream.write(b"".join(rows["line"].to_pylist()))
+            yield pa.record_batch({"file_name": [name]})
 
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    run_for_effect(lines.mapInArrow(write, "file_name string"))
+
+
+def _join_parts(files: DataFrame, target: Folder, parts: Folder) -> None:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file in batch.to_pylist():
-                subfolder = f"unit={file['unit']}"
                 with target.create(file["file_name"]) as staged:
-                    staged.write(header)
-                    for part in parts.entries(subfolder):
-                        if part.base_name.startswith("part-"):
-                            with parts.open(f"{subfolder}/{part.base_name}") as stream:
-                                shutil.copyfileobj(stream, staged, BLOCK_BYTES)
+                    staged.write(HEADER)
+                    for part in filter(parts.has, (f"{file['file_name']}.{n}" for n in range(file["n_parts"]))):
+                        with parts.open(part) as stream:
+                            shutil.copyfileobj(stream, staged, BLOCK_BYTES)
             yield batch.select(["file_name"])
 
-    files = spread(units.selectExpr(f"{STAGED_NAME} AS file_name", unit, "n_bytes"))
-    run_for_effect(files.mapInArrow(join_parts, "file_name string"))
+    run_for_effect(files.mapInArrow(join, "file_name string"))
+
+
+def write_files(rows: DataFrame, units: DataFrame, folder: str, part_rows: int = PART_ROWS) -> None:
+    """Stage `rows` as one file per icao and year, replacing older versions and touching nothing else.
+
+    `units` lists the airport-years. It and the rows carry `n_records`, which bounds the airport-year's rows. One
+    above `part_rows` is formatted, sorted and written by several tasks, and its parts are then joined by a plain byte
+    copy. A file gets its name only once it is complete, so a stop never leaves half of one.
+    """
+    spark, target = rows.sparkSession, Folder(folder)
+    parts = Folder(scratch_folder(spark, "staged-parts"))
+    target.system.create_dir(target.path)
+    file_name, n_parts = f"{STAGED_NAME} AS file_name", f"ceil(n_records / {part_rows})"
+    n_rows, n_large = units.selectExpr("coalesce(sum(n_records), 0)", f"count_if({n_parts} > 1)").first()
+
+    options = listed(literal(str(item)) for option in CSV_OPTIONS.items() for item in option)
+    cells = listed(STAGED_COLUMNS)
+    part = f"if({n_parts} > 1, pmod(xxhash64({cells}), {n_parts}), {WHOLE}) AS part"
+    lines = (
+        rows.selectExpr(file_name, part, *STAGED_COLUMNS)
+        .repartition(max(spark.sparkContext.defaultParallelism, n_rows // PART_ROWS), "file_name", "part")
+        .sortWithinPartitions("file_name", "part", *STAGED_COLUMNS)
+        .selectExpr("file_name", "part", rf"binary(concat(to_csv(struct({cells}), map({options})), '\n')) AS line")
+    )
+    _write_parts(lines, target, parts)
+    if n_large:
+        large = units.selectExpr(file_name, f"{n_parts} AS n_parts").where("n_parts > 1")
+        _join_parts(large.repartition(n_large), target, parts)

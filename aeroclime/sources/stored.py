@@ -35,20 +35,22 @@ class StoredTable:
             raise FileNotFoundError(f"No table is stored in {self.folder.address}")
         return self._scan(state, state["partitions"])
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions into which `rows` would go."""
+        return [row.part for row in rows.selectExpr(self.partition).distinct().collect()]
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which `rows` would go. A new table has the columns of `rows`."""
         state = self._state(self.version())
-        if state["schema"] is None:
-            return rows.where("false")
-        return self._scan(state, [row.part for row in rows.selectExpr(self.partition).distinct().collect()])
+        return rows.where("false") if state["schema"] is None else self._scan(state, self.partitions_of(rows))
 
-    def replace_partitions(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content of the partitions into which they go, and return them as stored."""
-        return self._commit(rows, keep_stored=False)
+    def replace_partitions(self, rows: DataFrame, vacated: Iterable[str] = ()) -> DataFrame:
+        """Make `rows` the whole content of their partitions and of the `vacated` ones, and return them as stored."""
+        return self._commit(rows, keep_stored=False, vacated=set(vacated))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._commit(rows, keep_stored=True)
+        return self._commit(rows, keep_stored=True, vacated=set())
 
     def _state(self, version: int) -> dict:
         if not version:
@@ -61,14 +63,15 @@ class StoredTable:
         paths = [f"{self.folder.address}/{data}/part={part}" for part in parts for data in stored.get(part, [])]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _commit(self, rows: DataFrame, keep_stored: bool) -> DataFrame:
+    def _commit(self, rows: DataFrame, keep_stored: bool, vacated: set[str]) -> DataFrame:
         version, data = self.version(), f"data-{uuid.uuid4().hex}"
         divided = rows.selectExpr("*", self.partition).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(f"{self.folder.address}/{data}")
         names = [entry.base_name for entry in self.folder.entries(data)]
         written = {name.removeprefix("part="): [data] for name in names if name.startswith("part=")}
 
-        schema, partitions = rows.schema.jsonValue(), self._state(version)["partitions"]
+        schema = rows.schema.jsonValue()
+        partitions = {part: held for part, held in self._state(version)["partitions"].items() if part not in vacated}
         for part in written:
             partitions[part] = [*partitions.get(part, []), data] if keep_stored else [data]
         if self.version() != version:

@@ -13,9 +13,12 @@ from aeroclime.sources import archives
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.folders import list_files, spread
 from aeroclime.sources.stored import StoredTable
-from aeroclime.streaming.runner import ANY_AGE, launch
+from aeroclime.streaming.runner import ANY_AGE, each_batch, launch
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+INVENTORY_SCHEMA = """
+    usaf string, wban string, year int, utc_date date, n_records bigint, min_temperature double,
+    max_temperature double"""
 
 
 def start_archive_ingest(
@@ -42,7 +45,13 @@ def start_archive_ingest(
 
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE, pathGlobFilter="*.gz")
     names = files.load(qualified(archive_dir)).selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
-    return [launch(names.writeStream.foreachBatch(ingest), folder, "archives", interval)]
+    return [launch(each_batch(names, ingest), folder, "archives", interval)]
+
+
+def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily inventory that `start_archive_ingest` keeps; it has no rows until an archive has landed."""
+    inventory = StoredTable(spark, f"{folder}/inventory")
+    return inventory.read() if inventory.version() else spark.createDataFrame([], INVENTORY_SCHEMA)
 
 
 def start_record_feed(
@@ -62,4 +71,4 @@ def start_record_feed(
         rows = typed.selectExpr("line_id", *STATION, "utc_time", "received_at", *(field.name for field in WEATHER))
         insert_absent(table_by_time(session, f"{folder}/observations", "received_at"), rows, ["line_id"])
 
-    return [launch(decoding.with_status(lines, stations).writeStream.foreachBatch(ingest), folder, "records", interval)]
+    return [launch(each_batch(decoding.with_status(lines, stations), ingest), folder, "records", interval)]

@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.functions.times import as_instant, from_instant
+from aeroclime.functions.times import instant_of, minute_of_instant, timestamp_of
 from aeroclime.jobs.loading import STATION_BUCKETS
 from aeroclime.jobs.merges import merge_daily, table_by_time, upsert
-from aeroclime.measures import MEASURE_NAMES, STATION, WEATHER, YEARS
+from aeroclime.measures import MEASURE_NAMES, STATION, TEMPERATURE, WEATHER, YEARS
 from aeroclime.operators import corrected
-from aeroclime.operators.cleaning import UTC_TIME, in_units, readings, timed_readings
-from aeroclime.operators.frames import derive, last_per_key, summarize
+from aeroclime.operators.cleaning import in_units, readings, timed_readings, with_times
+from aeroclime.operators.frames import filter_after, last_per_key, summarize
 from aeroclime.operators.lookup import Lookup
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.stored import StoredTable
-from aeroclime.streaming.runner import launch
+from aeroclime.streaming.runner import each_batch, launch
 
 
 def start_hourly_means(
@@ -32,28 +32,30 @@ def start_hourly_means(
     Reports that are 'late', 'early' or 'untimed' go to the Parquet table `set_aside` with that reason. State is
     kept only for the hours that can still change, allowing for files that land `disorder_hours` out of order.
     """
+    reports = corrected.at_airports(raw, stations, years)
+    delay = f"received_at - {timestamp_of('utc_minute')}"
     reason = f"""
-        CASE WHEN delay IS NULL THEN 'untimed'
-             WHEN delay < INTERVAL 0 HOURS THEN 'early'
-             WHEN delay > INTERVAL {max_delay_hours} HOURS THEN 'late' END"""
-    delayed = derive(corrected.at_airports(raw, stations, years), delay=f"received_at - {UTC_TIME}")
-    judged = derive(delayed, reason=reason).drop("delay")
-    set_aside = judged.where("reason IS NOT NULL").writeStream.format("parquet")
+        CASE WHEN utc_minute IS NULL THEN 'untimed'
+             WHEN {delay} < INTERVAL 0 HOURS THEN 'early'
+             WHEN {delay} > INTERVAL {max_delay_hours} HOURS THEN 'late' END"""
+    judged = with_times(reports).selectExpr(*reports.columns, f"{reason} AS reason")
+    set_aside = filter_after(judged, "reason IS NOT NULL").writeStream.format("parquet")
 
     accepted = (
-        readings(judged.where("reason IS NULL"), ["icao"])
-        .selectExpr("icao", f"{as_instant('utc_time')} AS instant", *MEASURE_NAMES)
+        filter_after(readings(reports, ["icao", "received_at"]), f"{reason} IS NULL")
+        .selectExpr("icao", f"{instant_of('utc_minute')} AS instant", *MEASURE_NAMES)
         .withWatermark("instant", f"{max_delay_hours + disorder_hours} hours 1 minute")
         .dropDuplicates()
     )
     hours = summarize(accepted, ["icao", "window(instant, '1 hour')"], *corrected.MEANS)
-    means = hours.selectExpr("icao", f"{from_instant('window.start')} AS utc_hour", "* EXCEPT (icao, window)")
+    utc_hour = f"{timestamp_of(minute_of_instant('window.start'))} AS utc_hour"
+    means = hours.selectExpr("icao", utc_hour, "* EXCEPT (icao, window)")
 
     def store(changed: DataFrame, _: int) -> None:
         upsert(table_by_time(changed.sparkSession, f"{folder}/means", "utc_hour"), changed, ["icao", "utc_hour"])
 
     return [
-        launch(means.writeStream.outputMode("update").foreachBatch(store), folder, "means", interval),
+        launch(each_batch(means, store, "update"), folder, "means", interval),
         launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),
     ]
 
@@ -70,7 +72,7 @@ def start_daily_extremes(
         merge_daily(corrected.daily_extremes(dated, "max(received_at) AS last_received_at"), f"{folder}/extremes")
 
     dated = corrected.dated_readings(corrected.at_airports(raw, stations, years), ["received_at"])
-    return [launch(dated.writeStream.foreachBatch(store), folder, "extremes", interval)]
+    return [launch(each_batch(dated, store), folder, "extremes", interval)]
 
 
 def start_latest_conditions(
@@ -81,12 +83,12 @@ def start_latest_conditions(
     Newest means by time of observation, so an old report that arrives last replaces nothing. The state is one row
     per station.
     """
-    order = ["utc_time", "received_at", "report_id"]
-    reports = timed_readings(raw, [*STATION, "received_at", "report_id"], WEATHER).where("temperature IS NOT NULL")
+    order = ["utc_minute", "received_at", "report_id"]
+    reports = timed_readings(raw, [*STATION, "received_at", "report_id"], WEATHER, required=[TEMPERATURE])
     latest = last_per_key(reports.selectExpr(*STATION, *order, *(field.name for field in WEATHER)), STATION, order)
 
     def store(changed: DataFrame, _: int) -> None:
         bucket = f"pmod(xxhash64(usaf_station, wban_station), {buckets})"
         upsert(StoredTable(changed.sparkSession, f"{folder}/conditions", bucket), in_units(changed, WEATHER), STATION)
 
-    return [launch(latest.writeStream.outputMode("update").foreachBatch(store), folder, "conditions", interval)]
+    return [launch(each_batch(latest, store, "update"), folder, "conditions", interval)]

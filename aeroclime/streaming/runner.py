@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.tables import SCHEMAS
 
@@ -17,6 +18,19 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE).parquet(qualified(inbox))
 
 
+def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+    """A writer that hands each micro-batch to `handle`.
+
+    Stateful streams switch adaptive execution off, but the handler's own joins and writes need it against skew.
+    """
+
+    def adaptively(batch: DataFrame, number: int) -> None:
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            handle(batch, number)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
+
+
 def launch(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
     """Start a stream that runs every `interval` or, without one, works off what has arrived and then stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.functions.times import as_instant
+from aeroclime.functions.times import seconds_of
 from aeroclime.measures import STATION
 from aeroclime.operators.frames import summarize
 from aeroclime.session import setting
@@ -25,7 +25,7 @@ def start_delivery_sessions(
     these are brought together, so the busiest station never passes through one task report by report.
     """
     arrivals = (
-        raw.selectExpr("report_id", *STATION, "received_at", f"{as_instant('received_at')} AS instant")
+        raw.selectExpr("report_id", *STATION, "received_at", f"timestamp_seconds({seconds_of('received_at')}) AS instant")
         .withWatermark("instant", f"{disorder_hours} hours 1 minute")
         .dropDuplicates(["report_id", "instant"])
     )

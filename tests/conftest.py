@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from aeroclime.session import build_session
+from tests import hostile
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,8 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("hostile"), **hostile.tables())
