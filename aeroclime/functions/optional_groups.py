@@ -4,8 +4,6 @@ A group is a tag of two letters and a digit followed by fields of fixed width. G
 safe way through a record is to step from tag to tag by these widths.
 """
 
-from collections import defaultdict
-
 # The published format's groups: letters, the digits that may follow them, and the fields as name:width.
 # A trailing + stands for a one-character quality code after the field.
 _FAMILIES = (
@@ -99,10 +97,8 @@ GROUPS = {letters + digit: _fields(layout) for letters, digits, layout in _FAMIL
 
 def groups_of(section: str) -> str:
     """The complete groups of an optional section as an array, up to the first text that is not one."""
-    tags_by_width = defaultdict(list)
-    for tag, fields in GROUPS.items():
-        tags_by_width[sum(fields.values())].append(tag)
-    group = "|".join(f"(?:{'|'.join(tags)}).{{{width}}}" for width, tags in tags_by_width.items())
+    widths = ((letters, digits, sum(_fields(layout).values())) for letters, digits, layout in _FAMILIES)
+    group = "|".join(f"{letters}[{digits}].{{{width}}}" for letters, digits, width in widths)
     return rf"regexp_extract_all({section}, r'(?s)\G({group})')"
 
 

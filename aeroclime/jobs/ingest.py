@@ -19,6 +19,11 @@ STATUS_COLUMNS = ("station_order", "usaf", "wban", "icao", "year", "status", "re
 IS_SAVED = "status = 'saved'"
 
 
+def wanted_archives(stations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """The download list: every station-year with the file_name of its archive."""
+    return derive(station_years(stations, years), file_name=archives.ARCHIVE_NAME)
+
+
 def report_station_years(
     stations: DataFrame, archive_dir: str, output_dir: str, years: Sequence[int] = YEARS
 ) -> DataFrame:
@@ -30,19 +35,17 @@ def report_station_years(
     """
     if not Folder(archive_dir).has():
         raise FileNotFoundError(f"There is no download folder at {archive_dir}")
-    wanted = derive(station_years(stations, years), file_name=archives.ARCHIVE_NAME)
-    units = materialize(wanted.join(list_files(stations.sparkSession, archive_dir), "file_name", "left"))
-    present = units.where("n_bytes IS NOT NULL").selectExpr("file_name", "n_bytes").distinct()
-    verdicts = archives.verify(spread(present), archive_dir, is_archive="true")
-    checked = derive(
-        units.join(verdicts.selectExpr("file_name", "status AS verdict", "n_records"), "file_name", "left"),
-        status="CASE verdict WHEN 'sound' THEN 'saved' WHEN 'empty' THEN 'empty' ELSE 'failed' END",
-        reason="CASE WHEN verdict IS NULL THEN 'absent' WHEN verdict = 'damaged' THEN 'damaged' END",
+    files = list_files(stations.sparkSession, archive_dir)
+    units = materialize(wanted_archives(stations, years).join(files, "file_name", "left"))
+    outcomes = derive(
+        materialize(archives.verify(spread(units), archive_dir, is_archive="n_bytes IS NOT NULL")),
+        status="CASE status WHEN 'sound' THEN 'saved' WHEN 'empty' THEN 'empty' ELSE 'failed' END",
+        reason="CASE status WHEN 'ignored' THEN 'absent' WHEN 'damaged' THEN 'damaged' END",
         n_records="coalesce(n_records, 0)",
     )
-    checked = materialize(checked)
-    last = summarize(checked.where(IS_SAVED), ["icao", "year"], "max(station_order) AS last_saved")
-    status = derive(join_matching_nulls(checked, last, ["icao", "year"], "left"), staged="station_order <=> last_saved")
+    last = summarize(outcomes.where(IS_SAVED), ["icao", "year"], "max(station_order) AS last_saved")
+    status = join_matching_nulls(outcomes, last, ["icao", "year"], "left")
+    status = derive(status, staged="station_order <=> last_saved")
     columns = [*STATUS_COLUMNS, "file_name", "n_bytes", "modified_ns"]
     return publish_table(status.selectExpr(*columns), f"{output_dir}/ingest_status")
 

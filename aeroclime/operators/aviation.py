@@ -19,7 +19,7 @@ from aeroclime.operators.corrected import with_local_date
 from aeroclime.operators.frames import derive, filter_after, summarize
 from aeroclime.operators.quality import MAX_GAP_MINUTES
 from aeroclime.operators.rollups import per_hour
-from aeroclime.operators.sequences import find_runs
+from aeroclime.operators.sequences import find_runs, in_day_slices
 
 # The flight-rule categories from worst to best. Limits in metres: 500, 1,000 and 3,000 feet; 1, 3 and 5 miles.
 FLIGHT_CATEGORIES = {
@@ -38,9 +38,9 @@ def low_visibility_episodes(raw: DataFrame, limit_m: int = 1000, max_gap_minutes
     """Each station's unbroken runs of report times with a visibility under `limit_m`."""
     seen = timed_readings(raw, STATION, [VISIBILITY], required=[VISIBILITY])
     times = summarize(seen, [*STATION, "utc_minute"], "min(visibility_distance) AS visibility")
-    judged = derive(times, is_low=f"visibility < {limit_m}")
-    runs = find_runs(judged, STATION, ["is_low"], max_gap_minutes=max_gap_minutes, lowest=["visibility"])
-    return runs.where("is_low").selectExpr(
+    judged = in_day_slices(derive(times, is_low=f"visibility < {limit_m}"))
+    runs = find_runs(judged, STATION, ["is_low"], [], max_gap_minutes, lowest=["visibility"], wanted="is_low")
+    return runs.selectExpr(
         *STATION,
         f"{timestamp_of('run_start')} AS episode_start",
         f"{timestamp_of('run_end')} AS episode_end",

@@ -31,10 +31,10 @@ from aeroclime.functions.times import (
 )
 from aeroclime.measures import CLASSIC_MEASURES, MEASURE_NAMES, STATION, YEARS
 from aeroclime.operators.cleaning import fetched_in, in_units, readings
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.frames import derive, last_per_key, summarize
 from aeroclime.operators.lookup import Lookup
 from aeroclime.operators.rollups import MEAN_COLUMNS, extremes
-from aeroclime.operators.stations import last_station_per_airport, report_sources
+from aeroclime.operators.stations import report_sources
 
 STATION_YEAR = (*STATION, "year")
 IS_FRACTIONAL = "utc_offset_h % 1 <> 0"
@@ -57,14 +57,18 @@ def airport_reports(raw: DataFrame, stations: DataFrame, years: Sequence[int] =
     return clean(tagged, ["report_id", *STATION_YEAR, "icao"])
 
 
+def hourly_stations(raw: DataFrame, stations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
+    """For each icao and year, the station that supplies the hourly series: the last in the catalog with reports."""
+    reporting = _by_year(raw, years).selectExpr(*STATION_YEAR).distinct().join(report_sources(stations), list(STATION))
+    return last_per_key(reporting, ["icao", "year"], ["station_order"])
+
+
 def distinct_reports(raw: DataFrame, stations: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """The readings that the hourly means rest on: one station per airport and year, without repeats.
 
     A first pass over just the three key columns picks the stations, so the others are never parsed or shuffled.
     """
-    reports = _by_year(raw, years)
-    reporting = reports.selectExpr(*STATION_YEAR).distinct().join(report_sources(stations), list(STATION))
-    tagged = Lookup(last_station_per_airport(reporting)).join(reports, STATION_YEAR)
+    tagged = Lookup(hourly_stations(raw, stations, years)).join(_by_year(raw, years), STATION_YEAR)
     return without_repeats(clean(tagged, ["icao", "year"]))
 
 

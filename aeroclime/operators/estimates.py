@@ -8,9 +8,8 @@ from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
 from aeroclime.functions.times import DAY, date_of, hour_start, month_of, seconds_of
 from aeroclime.measures import MEASURES, STATION, TEMPERATURE
-from aeroclime.operators.cleaning import readings, timed_readings
+from aeroclime.operators.cleaning import readings, timed_readings, unique_reports
 from aeroclime.operators.frames import derive, summarize
-from aeroclime.operators.quality import temperature_series
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -88,8 +87,8 @@ def clipped_normals(raw: DataFrame, deviations: int = 3) -> DataFrame:
         groups = [survivors(list(zip(value.tolist(), count.tolist()))) for value, count in zip(values, counts)]
         return pd.DataFrame(groups, columns=["n_kept", "mean", "sd", "lowest", "highest"])
 
-    month = f"month({UTC_DATE}) AS month"
-    bins = summarize(temperature_series(raw), [*STATION, month, "temperature"], "count(*) AS n")
+    reports = unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE])
+    bins = summarize(reports, [*STATION, f"month({UTC_DATE}) AS month", "temperature"], "count(*) AS n")
     groups = summarize(bins, [*STATION, "month"], "sum(n) AS n_values", "collect_list((temperature, n)) AS bins")
     statistics = {"mean": "mean", "sd": "sd", "min": "lowest", "max": "highest"}
     return groups.withColumn("kept", clip("bins.temperature", "bins.n")).selectExpr(

@@ -34,6 +34,7 @@ class Lookup:
         size = Observation()
         self.rows = materialize(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")))
         self.n_bytes = size.get["n_bytes"]
+        self.is_empty = self.n_bytes == 0
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join `facts`, on the left, to the dimension. Null keys match each other.

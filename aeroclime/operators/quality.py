@@ -1,14 +1,16 @@
 """Faults in station series: outages, moves, impossible values, spikes and stuck sensors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
-from aeroclime.functions.times import DAY, HOUR, period_of, timestamp_of
-from aeroclime.measures import DEWPOINT, POSITION, PRESSURE, STATION, TEMPERATURE, WIND_SPEED
-from aeroclime.operators.cleaning import in_units, readings, timed_readings, unique_reports
+from aeroclime.functions.times import HOUR, period_of, timestamp_of
+from aeroclime.measures import DEWPOINT, POSITION, PRESSURE, STATION, TEMPERATURE, WIND_SPEED, Field
+from aeroclime.operators.cleaning import in_units, readings, timed_readings
 from aeroclime.operators.frames import derive, summarize
-from aeroclime.operators.sequences import chain_runs, find_runs, in_overlapping_stretches
+from aeroclime.operators.sequences import between_neighbours, chain_runs, find_runs, in_bounded_slices
 
 # Synoptic stations report every three hours, so only a longer silence breaks a series.
 MAX_GAP_MINUTES = 180
@@ -24,9 +26,9 @@ PLAUSIBILITY_RULES = {
 }
 
 
-def temperature_series(raw: DataFrame) -> DataFrame:
-    """Each timed report that has a temperature, once, with that reading in tenths of a degree."""
-    return unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE])
+def _series(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Each timed report that has all of `fields`, once, in the slices of its station's series."""
+    return in_bounded_slices(timed_readings(raw, ["report_id", *STATION], fields, required=fields), STATION)
 
 
 def reporting_gaps(raw: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
@@ -52,8 +54,7 @@ def reporting_gaps(raw: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> Da
 def position_history(raw: DataFrame) -> DataFrame:
     """The successive positions that each station reported, numbered by `version`, with the time each was valid."""
     names = [field.name for field in POSITION]
-    placed = unique_reports(raw, POSITION, required=POSITION)
-    stays = chain_runs(find_runs(placed, STATION, names, ties=["report_id"]), STATION)
+    stays = chain_runs(find_runs(_series(raw, POSITION), STATION, names, ties=["report_id"]), STATION)
     return in_units(stays, POSITION).selectExpr(
         *STATION,
         "run_number AS version",
@@ -78,29 +79,24 @@ def implausible_values(raw: DataFrame) -> DataFrame:
 def temperature_spikes(raw: DataFrame, jump: float = 8.0, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The readings that lie over `jump` degrees above both their neighbours in time, or below both."""
     limit = round(jump * TEMPERATURE.divisor, 6)
-    series = in_overlapping_stretches(temperature_series(raw), 2 * DAY, max_gap_minutes, max_gap_minutes)
-    around = f"OVER (PARTITION BY {listed(STATION)}, stretch ORDER BY utc_minute, report_id)"
-    compared = derive(
-        series,
-        previous_temperature=f"lag(temperature) {around}",
-        next_temperature=f"lead(temperature) {around}",
-        follows_closely=f"utc_minute - lag(utc_minute) {around} <= {max_gap_minutes}",
-        is_followed_closely=f"lead(utc_minute) {around} - utc_minute <= {max_gap_minutes}",
+    above = f"temperature - greatest(previous.temperature, next.temperature) > {limit}"
+    below = f"least(previous.temperature, next.temperature) - temperature > {limit}"
+    close = f"greatest(utc_minute - previous.utc_minute, next.utc_minute - utc_minute) <= {max_gap_minutes}"
+    spikes = between_neighbours(
+        _series(raw, [TEMPERATURE]), STATION, ["report_id"], "temperature", f"{close} AND ({above} OR {below})"
     )
-    above = f"temperature - greatest(previous_temperature, next_temperature) > {limit}"
-    below = f"least(previous_temperature, next_temperature) - temperature > {limit}"
-    values = ("temperature", "previous_temperature", "next_temperature")
-    return compared.where(f"is_own AND follows_closely AND is_followed_closely AND ({above} OR {below})").selectExpr(
+    return in_units(spikes, [TEMPERATURE]).selectExpr(
         "report_id",
         *STATION,
-        f"{timestamp_of('utc_minute')} AS utc_time",
-        *(f"{scaled(name, TEMPERATURE)} AS {name}" for name in values),
+        "utc_time",
+        "temperature",
+        *(f"{scaled(f'{row}.temperature', TEMPERATURE)} AS {row}_temperature" for row in ("previous", "next")),
     )
 
 
 def stuck_sensor_runs(raw: DataFrame, min_hours: int = 12, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The unbroken runs in which a station repeats one temperature for at least `min_hours`."""
-    runs = find_runs(temperature_series(raw), STATION, ["temperature"], ["report_id"], max_gap_minutes)
-    stuck = in_units(runs.where(f"run_end - run_start >= {min_hours * HOUR}"), [TEMPERATURE])
+    series, is_long = _series(raw, [TEMPERATURE]), f"run_end - run_start >= {min_hours * HOUR}"
+    runs = find_runs(series, STATION, ["temperature"], ["report_id"], max_gap_minutes, wanted=is_long)
     ends = [f"{timestamp_of(end)} AS {end}" for end in ("run_start", "run_end")]
-    return stuck.selectExpr(*STATION, *ends, "temperature", "n_rows AS n_reports")
+    return in_units(runs, [TEMPERATURE]).selectExpr(*STATION, *ends, "temperature", "n_rows AS n_reports")

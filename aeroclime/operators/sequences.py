@@ -1,7 +1,8 @@
 """Order-dependent work on station series, without ever sorting a whole station in one task.
 
-One station may send a third of all reports, so every window over reports covers one station and one stretch of
-time. What crosses the ends of a stretch is settled in a second step that sees a row or two per day.
+One station may send a third of all reports, and one report may be sent again millions of times. So a series is cut
+into consecutive *slices* of bounded size and every window over reports covers one slice. What crosses the ends of
+the slices is settled in a second window, which sees at most two rows of each.
 """
 
 from collections.abc import Sequence
@@ -11,18 +12,64 @@ from pyspark.sql import DataFrame
 from aeroclime.functions.text import listed
 from aeroclime.functions.times import DAY, period_of
 from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.lookup import Lookup
 from aeroclime.session import materialize
 
+SLICE = ("slice_start", "slice_block")
+SLICE_ROWS_SETTING = "spark.aeroclime.slice.rows"
+DEFAULT_SLICE_ROWS = 100_000
 
-def in_overlapping_stretches(rows: DataFrame, length: int, look_back: int, look_ahead: int) -> DataFrame:
-    """Put rows into numbered `stretch`es of time, lending each to the neighbouring stretches that need to see it.
 
-    A window partitioned by stretch then gives the right answer for the rows marked `is_own`, as long as it looks no
-    further back or ahead than stated. All spans are in minutes.
+def in_day_slices(rows: DataFrame) -> DataFrame:
+    """Add the `SLICE` columns for one slice per day, which is enough for a series with one row per minute."""
+    return derive(rows, slice_start=f"{period_of('utc_minute', DAY)} * {DAY}", slice_block="0L")
+
+
+def in_bounded_slices(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct timed readings of `reports`, with `SLICE` columns that follow utc_minute and then report_id.
+
+    A slice is a day. A first pass counts the rows: a crowded day is cut into its minutes, and a crowded minute into
+    ranges of report_id.
     """
-    first, last = period_of(f"utc_minute - {look_ahead}", length), period_of(f"utc_minute + {look_back}", length)
-    lent = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS stretch")
-    return derive(lent, is_own=f"stretch = {period_of('utc_minute', length)}")
+    is_crowded = f"n > {int(reports.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))}"
+    day, minute, by_day = [*keys, "slice_start"], [*keys, "utc_minute"], in_day_slices(reports)
+    sliced = in_day_slices(reports.distinct())
+    days = Lookup(summarize(by_day, day, "count(*) AS n").where(is_crowded).selectExpr(*day, "true AS by_minute"))
+    if days.is_empty:
+        return sliced
+    sizes = ("count(*) AS n", "min(report_id) AS first_id", "max(report_id) AS last_id")
+    minutes = Lookup(summarize(days.join(by_day, day), minute, *sizes).where(is_crowded))
+    return derive(
+        minutes.join(days.join(sliced, day, "left"), minute, "left"),
+        slice_start="if(by_minute, utc_minute, slice_start)",
+        slice_block="coalesce(width_bucket(report_id, first_id, last_id, ceil(sqrt(n))), 0)",
+    ).selectExpr(*sliced.columns)
+
+
+def _in_slice(keys: Sequence[str], ties: Sequence[str]) -> str:
+    return f"PARTITION BY {listed([*keys, *SLICE])} ORDER BY {listed(['utc_minute', *ties])}"
+
+
+def _with_section(rows: DataFrame, at_slice_end: str) -> DataFrame:
+    """The rows at the ends of all a key's slices share the null `section`; the others stay with their slice."""
+    return derive(rows, section=f"if({at_slice_end}, NULL, xxhash64({listed(SLICE)}))")
+
+
+def between_neighbours(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], value: str, test: str) -> DataFrame:
+    """The sliced rows that have a row before and after them and pass `test`.
+
+    The test, like the result, has those two rows' utc_minute and `value` as the structs `previous` and `next`.
+    """
+    seen, in_slice = f"struct(utc_minute, {value})", f"OVER ({_in_slice(keys, ties)})"
+    at_end = "previous IS NULL OR next IS NULL"
+    within = derive(rows, previous=f"lag({seen}) {in_slice}", next=f"lead({seen}) {in_slice}")
+    across = f"OVER (PARTITION BY {listed(keys)}, section ORDER BY {listed(['utc_minute', *ties])})"
+    completed = derive(
+        _with_section(within.where(f"{at_end} OR ({test})"), at_end),
+        previous=f"coalesce(previous, lag({seen}) {across})",
+        next=f"coalesce(next, lead({seen}) {across})",
+    )
+    return completed.where(f"NOT ({at_end}) AND ({test})").drop("section")
 
 
 def find_runs(
@@ -32,11 +79,13 @@ def find_runs(
     ties: Sequence[str] = (),
     max_gap_minutes: int | None = None,
     lowest: Sequence[str] = (),
+    wanted: str = "true",
 ) -> DataFrame:
-    """The longest runs of a key's successive rows that agree in the `state` columns and leave no longer gap.
+    """The longest runs of a key's successive sliced rows that agree in `state` and leave no longer gap.
 
     Rows follow each other by utc_minute and then `ties`. A run has its keys and state, the minutes run_start and
-    run_end, n_rows and the minimum of each `lowest` column. Its `first_piece` orders the runs of one day.
+    run_end, n_rows, the minimum of each `lowest` column, and the slice and the `piece` of it in which it starts.
+    Runs that are not `wanted` are dropped, most of them before the second shuffle.
     """
 
     def continues(window: str, start: str, end: str) -> str:
@@ -49,50 +98,49 @@ def find_runs(
         return f"count_if(NOT continues) OVER ({window} ROWS UNBOUNDED PRECEDING)"
 
     minima = [f"min({name}) AS {name}" for name in lowest]
-
-    in_day = f"PARTITION BY {listed(keys)}, day ORDER BY {listed(['utc_minute', *ties])}"
+    in_slice = _in_slice(keys, ties)
     marked = derive(
-        derive(rows, day=period_of("utc_minute", DAY)),
-        continues=continues(in_day, "utc_minute", "utc_minute"),
-        ends_day=f"lead(utc_minute) OVER ({in_day}) IS NULL",
+        rows,
+        continues=continues(in_slice, "utc_minute", "utc_minute"),
+        is_last=f"lead(utc_minute) OVER ({in_slice}) IS NULL",
     )
     pieces = summarize(
-        derive(marked, piece=count_breaks(in_day)),
-        [*keys, "day", "piece", *state],
+        derive(marked, piece=count_breaks(in_slice)),
+        [*keys, *SLICE, "piece", *state],
         "min(utc_minute) AS run_start",
         "max(utc_minute) AS run_end",
         "count(*) AS n_rows",
-        "bool_or(ends_day) AS ends_day",
+        "piece = 1 OR bool_or(is_last) AS at_end",
         *minima,
     )
 
-    # Only a day's first and last piece can join another day's. They share the null section; the rest stay apart.
-    in_section = f"PARTITION BY {listed(keys)}, section ORDER BY day, piece"
+    across = f"PARTITION BY {listed(keys)}, section ORDER BY {listed(SLICE)}, piece"
     linked = derive(
-        derive(pieces, section="CASE WHEN piece > 1 AND NOT ends_day THEN day END"),
-        continues=f"piece = 1 AND {continues(in_section, 'run_start', 'run_end')}",
+        _with_section(pieces.where(f"at_end OR ({wanted})"), "at_end"),
+        continues=f"piece = 1 AND {continues(across, 'run_start', 'run_end')}",
     )
-    return summarize(
-        derive(linked, run=count_breaks(in_section)),
+    runs = summarize(
+        derive(linked, run=count_breaks(across)),
         [*keys, "section", "run", *state],
         "min(run_start) AS run_start",
         "max(run_end) AS run_end",
         "sum(n_rows) AS n_rows",
-        "min_by(piece, day) AS first_piece",
         *minima,
-    ).drop("section", "run")
+        *(f"max(if(continues, NULL, {name})) AS {name}" for name in (*SLICE, "piece")),
+    )
+    return runs.where(wanted).drop("section", "run")
 
 
 def chain_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each run from `find_runs` its `run_number` within its key, from 1, and the `next_start` after it."""
-    runs = materialize(derive(runs, day=period_of("run_start", DAY)))
-    over_days = f"OVER (PARTITION BY {listed(keys)} ORDER BY day)"
-    days = summarize(runs, [*keys, "day"], "count(*) AS n_runs", "min(run_start) AS first_start").selectExpr(
-        *keys, "day", f"sum(n_runs) {over_days} - n_runs AS runs_before", f"lead(first_start) {over_days} AS next_day"
+    runs, slice_keys = materialize(runs), [*keys, *SLICE]
+    across = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(SLICE)})"
+    slices = summarize(runs, slice_keys, "count(*) AS n_runs", "min(run_start) AS first_start").selectExpr(
+        *slice_keys, f"sum(n_runs) {across} - n_runs AS runs_before", f"lead(first_start) {across} AS later_start"
     )
-    in_day = f"OVER (PARTITION BY {listed(keys)}, day ORDER BY first_piece)"
+    in_slice = f"OVER (PARTITION BY {listed(slice_keys)} ORDER BY piece)"
     return derive(
-        runs.join(days, [*keys, "day"]),
-        run_number=f"runs_before + row_number() {in_day}",
-        next_start=f"coalesce(lead(run_start) {in_day}, next_day)",
-    ).drop("day", "runs_before", "next_day")
+        runs.join(slices, slice_keys),
+        run_number=f"runs_before + row_number() {in_slice}",
+        next_start=f"coalesce(lead(run_start) {in_slice}, later_start)",
+    ).drop("runs_before", "later_start")

@@ -7,16 +7,21 @@ from aeroclime.functions.times import DAY, HOUR, minute_of, period_of, timestamp
 from aeroclime.measures import MEASURE_NAMES, STATION, TEMPERATURE
 from aeroclime.operators.cleaning import in_units, timed_readings
 from aeroclime.operators.frames import derive, last_per_key
-from aeroclime.operators.sequences import in_overlapping_stretches
 
 STRETCH_MINUTES = 90 * DAY
 BY_HOUR = "PARTITION BY icao, stretch ORDER BY utc_minute"
 
 
 def hours_in_stretches(hourly: DataFrame, hours_back: int = 0, hours_ahead: int = 0) -> DataFrame:
-    """An hourly table, with the utc_minute of each utc_hour, `in_overlapping_stretches` of a season's length."""
-    numbered = derive(hourly, utc_minute=minute_of("utc_hour"))
-    return in_overlapping_stretches(numbered, STRETCH_MINUTES, hours_back * HOUR, hours_ahead * HOUR)
+    """Put hourly rows into numbered `stretch`es of time, lending each to the neighbouring stretches that need it.
+
+    A window per stretch, ordered by the added utc_minute, then gives the right answer for the rows marked `is_own`,
+    as long as it looks no further back or ahead than stated. So a long record never has to fit one task.
+    """
+    first = period_of(f"utc_minute - {hours_ahead * HOUR}", STRETCH_MINUTES)
+    last = period_of(f"utc_minute + {hours_back * HOUR}", STRETCH_MINUTES)
+    lent = derive(derive(hourly, utc_minute=minute_of("utc_hour")), stretch=f"explode(sequence({first}, {last}))")
+    return derive(lent, is_own=f"stretch = {period_of('utc_minute', STRETCH_MINUTES)}")
 
 
 def fill_temperature_gaps(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:

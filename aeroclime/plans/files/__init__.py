@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.jobs import loading, staging, weather
-from aeroclime.jobs.ingest import STATUS_COLUMNS, report_station_years
+from aeroclime.jobs.ingest import STATUS_COLUMNS, raw_reports, report_station_years
 from aeroclime.measures import YEARS
 from aeroclime.plans.dataset import Dataset
 from aeroclime.sources import archives
@@ -13,7 +13,8 @@ from aeroclime.sources.staging import read_own_files
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every downloaded file for a proper name, intact compression and records; quarantine the damaged."""
     data = Dataset(spark, data_dir)
-    files = data.table("station_archives").selectExpr("*", "octet_length(file_bytes) AS n_bytes")
+    packed = data.table("station_archives")
+    files = packed.selectExpr("file_name", "file_bytes", "bigint(octet_length(file_bytes)) AS n_bytes")
     return loading.report_archives(archives.verify(files), data.new_folder("output"))
 
 
@@ -31,6 +32,14 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.selectExpr(*STATUS_COLUMNS)
 
 
+def scan_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the wanted station-years that arrived whole, cut into text fields but not yet cleaned."""
+    data = Dataset(spark, data_dir)
+    archive_dir = data.restore_archives()
+    status = report_station_years(data.stations(), archive_dir, data.new_folder("output"))
+    return raw_reports(status, archive_dir, ["station_order", "icao", "year"])
+
+
 def stage_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the wanted archives into an empty folder, one CSV file per airport and year, and read it back."""
     data = Dataset(spark, data_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.operators import classic, cleaning, corrected, rollups
 from aeroclime.plans.dataset import Dataset
+from aeroclime.sources.outputs import publish_csv
 
 
 def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,12 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return classic.as_table(Dataset(spark, data_dir).classic_reports())
 
 
+def last_station_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the stations that share an airport supplies its classic hourly series in each year."""
+    data = Dataset(spark, data_dir)
+    return classic.hourly_stations(data.raw(), data.stations())
+
+
 def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the classic hourly means: one station per airport and year, repeats removed."""
     return classic.as_table(Dataset(spark, data_dir).classic_distinct_reports())
@@ -45,6 +52,18 @@ def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return classic.daily_extremes(data.classic_reports(), data.classic_offsets())
 
 
+def write_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the classic hourly table as ordered CSV, and return what a reader finds in the files."""
+    table = hourly_weather(spark, data_dir).orderBy("icao", "year", "date", "time_utc").drop("year")
+    return publish_csv(table, Dataset(spark, data_dir).new_folder("output"))
+
+
+def write_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the classic daily table as ordered CSV, and return what a reader finds in the files."""
+    table = daily_weather(spark, data_dir).orderBy(*classic.STATION_YEAR, "date").drop(*classic.STATION_YEAR)
+    return publish_csv(table, Dataset(spark, data_dir).new_folder("output"))
+
+
 def localize_observations_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the wanted airports in true units and true local time."""
     return corrected.localized_reports(Dataset(spark, data_dir).zoned_reports())

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroclime.jobs.ingest import wanted_archives
 from aeroclime.jobs.inputs import STATION_LISTS, InputFolder
 from aeroclime.operators import stations, zones
 from aeroclime.plans.dataset import Dataset
@@ -14,12 +15,22 @@ def destination_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.destinations(read_list(spark, folder, "airport_dim"), read_list(spark, folder, "airports"))
 
 
+def scan_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station catalog as the jobs read it from CSV: columns found by header, ids kept as text."""
+    return read_list(spark, Dataset(spark, data_dir).restore_lists("station_catalog"), "station_catalog")
+
+
 def select_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations with real ids at the wanted airports, read from the CSV lists, each with its time zone."""
     inputs = InputFolder(spark, Dataset(spark, data_dir).restore_lists(*STATION_LISTS), zone_folder=data_dir)
     return zones.with_timezone(inputs.stations(), inputs.zone_polygons())
 
 
+def station_year_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives to download: one for each selected station and year."""
+    return wanted_archives(Dataset(spark, data_dir).stations())
+
+
 def lookup_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time zone of every station in the catalog, from its coordinates."""
     data = Dataset(spark, data_dir)

@@ -33,6 +33,7 @@ def verify(files: DataFrame, folder: str | None = None, is_archive: str = HAS_AR
     rather than condemning the file.
     """
     source = None if folder is None else Folder(folder)
+    carried = [name for name in files.columns if name != "file_bytes"]
     counts = pa.struct([("n_records", pa.int64()), ("n_short_lines", pa.int64())])
 
     def count_lines(batch: pa.RecordBatch, row: int) -> dict[str, int] | None:
@@ -53,19 +54,17 @@ def verify(files: DataFrame, folder: str | None = None, is_archive: str = HAS_AR
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = pa.array([count_lines(batch, row) for row in range(batch.num_rows)], counts)
-            yield batch.select(["file_name", "n_bytes", "is_archive"]).append_column("found", found)
+            yield batch.select([*carried, "is_archive"]).append_column("found", found)
 
-    described = ["file_name", "CAST(n_bytes AS BIGINT) AS n_bytes", f"{is_archive} AS is_archive"]
-    inspected = files.selectExpr(*described, *([] if source else ["file_bytes"])).mapInArrow(
-        inspect,
-        "file_name string, n_bytes bigint, is_archive boolean, found struct<n_records: bigint, n_short_lines: bigint>",
-    )
+    marked = files.selectExpr("*", f"{is_archive} AS is_archive")
+    no_counts = "CAST(NULL AS STRUCT<n_records: BIGINT, n_short_lines: BIGINT>) AS found"
+    inspected = marked.mapInArrow(inspect, marked.selectExpr(*carried, "is_archive", no_counts).schema)
     status = """
         CASE WHEN NOT is_archive THEN 'ignored'
              WHEN found IS NULL THEN 'damaged'
              WHEN found.n_records = 0 THEN 'empty'
              ELSE 'sound' END AS status"""
-    return inspected.selectExpr("file_name", status, "n_bytes", "found.n_records", "found.n_short_lines")
+    return inspected.selectExpr("file_name", status, "* EXCEPT (file_name, is_archive, found)", "found.*")
 
 
 def _blocks(files: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:

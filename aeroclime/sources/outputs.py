@@ -39,20 +39,19 @@ def current_run(folder: str) -> str | None:
     return next((f"{results.address}/{run}" for run in complete), None)
 
 
-def _publish(rows: DataFrame, folder: str, file_format: str, **options: object) -> str:
+def _publish(rows: DataFrame, folder: str, file_format: str, **options: object) -> DataFrame:
     results = Folder(folder)
-    address = f"{results.address}/{_run_name(max(_runs(results), default=0) + 1)}"
-    rows.write.format(file_format).options(**options).save(address)
-    run = Folder(address)
-    run.system.open_output_stream(f"{run.path}/{COMPLETE_MARKER}").close()
-    return address
+    run = _run_name(max(_runs(results), default=0) + 1)
+    rows.write.save(f"{results.address}/{run}", file_format, **options)
+    results.system.open_output_stream(f"{results.path}/{run}/{COMPLETE_MARKER}").close()
+    return rows.sparkSession.read.load(f"{results.address}/{run}", file_format, rows.schema, **options)
 
 
-def publish_csv(rows: DataFrame, folder: str) -> str:
-    """Write `rows` as CSV parts that sort by name in row order, and return their folder. No rows give a header."""
+def publish_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as CSV parts that sort by name in row order, and return the written table. No rows give a header."""
     return _publish(rows, folder, "csv", **CSV_OPTIONS)
 
 
 def publish_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as Parquet and return the written table, so that later steps do not compute them again."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_publish(rows, folder, "parquet"))
+    return _publish(rows, folder, "parquet")

@@ -94,6 +94,13 @@ def archive_results(data_dir: str) -> dict[str, pa.Table]:
            FROM (SELECT *, unnest([2023, 2024]) AS year FROM stations)
            LEFT JOIN check_archives a ON file_name = format('{}-{}-{}.gz', usaf, wban, year)""",
     )
+    keep(
+        "scan_station_years",
+        f"""SELECT station_order, icao, year, fixed.* EXCLUDE (line_id), optional.* EXCLUDE (line_id)
+            FROM ingest_status JOIN record_feed ON file_name = concat_ws('-', usaf, wban, year) || '.gz'
+            JOIN ({statement("decode_mandatory_fields")}) fixed USING (line_id)
+            JOIN ({statement("decode_optional_groups")}) optional USING (line_id)""",
+    )
     keep(
         "daily_weather_job",
         f"""SELECT row_number() OVER (ORDER BY station_order, year, date NULLS LAST) AS position, station_order,

@@ -17,6 +17,7 @@ READING_ARCHIVES = [
     "check_archives",
     "load_archives",
     "ingest_status",
+    "scan_station_years",
     "stage_station_years",
     "refresh_staging_folder",
     "hourly_weather_job",

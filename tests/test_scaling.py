@@ -9,7 +9,7 @@ import pytest
 
 from aeroclime.operators.frames import in_order
 from aeroclime.operators.lookup import Lookup
-from aeroclime.operators.sequences import chain_runs, find_runs
+from aeroclime.operators.sequences import SLICE, SLICE_ROWS_SETTING, chain_runs, find_runs, in_bounded_slices
 from aeroclime.plans.catalog import named_queries
 from aeroclime.session import materialize, setting, shared_folder
 from tests.comparing import assert_same_rows, expected, rows
@@ -74,8 +74,21 @@ def test_positions_run_through_all_partitions(spark):
         assert [tuple(row) for row in ordered.collect()] == [*((n, n) for n in range(1, 5000)), (5000, None)]
 
 
-@pytest.mark.parametrize("max_gap", [None, 900])
-def test_runs_are_stitched_across_days(spark, max_gap):
+@pytest.mark.parametrize("name", ["temperature_spikes", "stuck_sensor_runs", "station_position_history"])
+def test_results_do_not_depend_on_slicing(spark, hostile_dir, name):
+    with setting(spark, SLICE_ROWS_SETTING, "2"):
+        assert_same_rows(QUERIES[name](spark, hostile_dir), expected(hostile_dir, name))
+
+
+@pytest.mark.parametrize("report_id", ["id", "xxhash64(id)"])
+def test_a_report_sent_again_and_again_is_cut_into_small_slices(spark, report_id):
+    resends = spark.range(400_000).selectExpr("0 AS key", "5L AS utc_minute", f"{report_id} AS report_id")
+    sizes = [size for (size,) in rows(in_bounded_slices(resends, ["key"]).groupBy(*SLICE).count(), "count")]
+    assert sum(sizes) == 400_000 and max(len(sizes), *sizes) < 1000
+
+
+@pytest.mark.parametrize(("max_gap", "slice_rows"), [(None, "1000"), (900, "1000"), (None, "5"), (900, "5")])
+def test_runs_are_stitched_across_slices(spark, max_gap, slice_rows):
     dice, series, wanted = random.Random(4), [], []
     for key, restlessness in enumerate([0.01, 0.2, 0.9]):
         minute, state, runs = -5000, 0, []
@@ -88,8 +101,9 @@ def test_runs_are_stitched_across_days(spark, max_gap):
             runs[-1].append(minute)
         starts = [run[0] for run in runs[1:]] + [None]
         wanted += [(key, number + 1, run[0], run[-1], len(run), starts[number]) for number, run in enumerate(runs)]
-    table = spark.createDataFrame(series, "key int, utc_minute bigint, tie int, state int")
-    found = chain_runs(find_runs(table, ["key"], ["state"], ["tie"], max_gap), ["key"])
+    table = spark.createDataFrame(series * 2, "key int, utc_minute bigint, report_id bigint, state int")
+    with setting(spark, SLICE_ROWS_SETTING, slice_rows):
+        found = chain_runs(find_runs(in_bounded_slices(table, ["key"]), ["key"], ["state"], ["report_id"], max_gap), ["key"])
     assert rows(found, "key", "run_number", "run_start", "run_end", "n_rows", "next_start") == wanted
 
 
