@@ -109,5 +109,8 @@ def changes_since(table: StoredTable, version: int, keys: Sequence[str]) -> Data
     now = table.read()
     values = ", ".join(name for name in now.columns if name not in keys)
     before = table.read(version).selectExpr(*keys, f"struct({values}) AS before")
-    change = f"CASE WHEN before IS NULL THEN 'inserted' WHEN before = struct({values}) THEN 'unchanged' ELSE 'updated' END"
+    change = f"""
+        CASE WHEN before IS NULL THEN 'inserted'
+             WHEN before = struct({values}) THEN 'unchanged'
+             ELSE 'updated' END"""
     return derive(now.join(before, list(keys), "left"), change=change).drop("before")

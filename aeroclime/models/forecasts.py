@@ -85,7 +85,8 @@ def forecast_low_visibility(
     cases = with_earlier_hours(hours, known=(lead_hours, known)).where("known IS NOT NULL")
     cases = materialize(cases.selectExpr(*KEYS, f"visibility_distance < {limit_m} AS is_low", *_named(predictors)))
     model = fit_logistic(cases.where(before(training_end)), "is_low", list(predictors))
-    return cases.where(f"NOT {before(training_end)}").selectExpr(*KEYS, "is_low", f"{model.probability()} AS probability")
+    probability = f"{model.probability()} AS probability"
+    return cases.where(f"NOT {before(training_end)}").selectExpr(*KEYS, "is_low", probability)
 
 
 def impute_dewpoint(raw: DataFrame, training_end: str = TRAINING_END) -> DataFrame:

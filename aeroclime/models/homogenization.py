@@ -82,7 +82,8 @@ def _cut_once(differences: DataFrame, test: StepTest) -> DataFrame:
     is_eligible = f"least(k, n - k) >= {test.min_days} AND abs(step) >= {test.min_step}"
     scored = derive(sized, score=f"CASE WHEN {is_eligible} THEN {score} END")
     cut = derive(scored, cut=f"CASE WHEN max(score) {whole} >= {test.min_score} THEN max_by(date, score) {whole} END")
-    return cut.selectExpr(*PAIR, "date", "difference", "if(date >= cut, cut, segment) AS segment", "date = cut AS is_cut")
+    new_segment = "if(date >= cut, cut, segment) AS segment"
+    return cut.selectExpr(*PAIR, "date", "difference", new_segment, "date = cut AS is_cut")
 
 
 def _segments(differences: DataFrame, test: StepTest) -> DataFrame:
@@ -135,10 +136,10 @@ def adjust_series(days: DataFrame, steps: DataFrame) -> DataFrame:
 
     Every day stays. `segment` counts the steps up to that day, and a station without steps is unchanged.
     """
-    by_station = summarize(steps, STATION, "collect_list(struct(step_date, step)) AS steps")
+    by_station = summarize(steps, STATION, "sort_array(collect_list(struct(step_date, step))) AS steps")
     shifted = derive(
         days.join(by_station, list(STATION), "left"),
         segment="coalesce(array_size(filter(steps, s -> s.step_date <= date)), 0)",
-        adjustment="coalesce(aggregate(sort_array(steps), 0D, (sum, s) -> sum + if(s.step_date > date, s.step, 0D)), 0D)",
+        adjustment="coalesce(aggregate(steps, 0D, (sum, s) -> sum + if(s.step_date > date, s.step, 0D)), 0D)",
     )
     return derive(shifted.drop("steps"), adjusted_temperature="temperature + adjustment")

@@ -59,25 +59,27 @@ def airport_coverage(
 ) -> DataFrame:
     """For every wanted airport code, whether it gets weather or the step at which it is lost."""
     reporting = fetched_in(raw, years).selectExpr("usaf_station AS usaf", "wban_station AS wban", "true AS reports")
-    entries = catalog.join(reporting.distinct(), ["usaf", "wban"], "left").selectExpr(
-        "icao", f"CASE WHEN {HAS_REAL_IDS} THEN struct(usaf, wban) END AS station", "reports", "true AS in_catalog"
+    by_icao = summarize(
+        catalog.join(reporting.distinct(), ["usaf", "wban"], "left"),
+        ["icao"],
+        f"count_if({HAS_REAL_IDS}) AS n_stations",
+        f"count_if({HAS_REAL_IDS} AND reports) AS n_reporting",
     )
-    directory = airport_directory(airports).selectExpr("code", "icao", "true AS in_directory").distinct()
+    directory = airport_directory(airports).selectExpr("code", "icao", "true AS is_listed").distinct()
     codes = wanted_airports(airport_dim).select("code").where("code IS NOT NULL").distinct()
-    reached = ["max(in_directory) AS in_directory", "max(icao) AS icao", "max(in_catalog) AS in_catalog"]
-    trails = codes.join(directory, "code", "left").join(entries, "icao", "left")
-    stations = summarize(trails, ["code", "station"], *reached, "max(reports) AS reports")
     totals = summarize(
-        stations,
+        codes.join(directory, "code", "left").join(by_icao, "icao", "left"),
         ["code"],
-        *reached,
-        "count(station) AS n_stations",
-        "count_if(reports AND station IS NOT NULL) AS n_reporting",
+        "count(is_listed) AS n_listed",
+        "count(icao) AS n_icao",
+        "count(n_stations) AS n_catalogued",
+        "coalesce(sum(n_stations), 0) AS n_stations",
+        "coalesce(sum(n_reporting), 0) AS n_reporting",
     )
     status = """
-        CASE WHEN in_directory IS NULL THEN 'unknown_code'
-             WHEN icao IS NULL THEN 'no_icao'
-             WHEN in_catalog IS NULL THEN 'no_station'
+        CASE WHEN n_listed = 0 THEN 'unknown_code'
+             WHEN n_icao = 0 THEN 'no_icao'
+             WHEN n_catalogued = 0 THEN 'no_station'
              WHEN n_stations = 0 THEN 'placeholder_only'
              WHEN n_reporting = 0 THEN 'no_reports'
              ELSE 'covered' END AS status"""
@@ -177,7 +179,7 @@ def duplicate_reports(raw: DataFrame) -> DataFrame:
         STATION,
         n_rows,
         n_reports,
-        "count(*) AS n_slots",
         "sum(versions) AS n_versions",
+        "count(*) AS n_slots",
         "count_if(versions > 1) AS n_conflicts",
     )

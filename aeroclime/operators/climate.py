@@ -21,7 +21,8 @@ RANKINGS = {"hottest": ("max_temperature", 1), "coldest": ("min_temperature", -1
 
 def _with_midpoint(daily: DataFrame) -> DataFrame:
     """The days that have temperatures. Adding whole tenths makes midpoints that are equal as decimals equal."""
-    return derive(daily.where("min_temperature IS NOT NULL"), midpoint="rint((min_temperature + max_temperature) * 10) / 20")
+    measured = daily.where("min_temperature IS NOT NULL")
+    return derive(measured, midpoint="rint((min_temperature + max_temperature) * 10) / 20")
 
 
 def monthly_summary(daily: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFrame:
@@ -42,14 +43,17 @@ def monthly_summary(daily: DataFrame, base: float = DEGREE_DAY_BASE) -> DataFram
 
 def diurnal_profile(local_hourly: DataFrame) -> DataFrame:
     """Typical temperature and wind per airport, month of the year and local hour of the day."""
-    return summarize(
+    profile = summarize(
         filter_after(local_hourly, "local_date_time IS NOT NULL"),
         ["icao", "month(local_date_time) AS local_month", "hour(local_date_time) AS local_hour"],
         "count(*) AS n_hours",
         f"{denoised('avg(temperature_c)')} AS mean_temperature",
-        "median(temperature_c) AS median_temperature",
+        # A group has a value per day of the month. For so few, a sorted list is much cheaper than `median`.
+        "sort_array(collect_list(temperature_c)) AS ranked",
         f"{denoised('avg(wind_speed_ms)')} AS mean_wind_speed",
     )
+    median = "(get(ranked, int((size(ranked) - 1) / 2)) + get(ranked, int(size(ranked) / 2))) / 2"
+    return derive(profile, ranked=median).withColumnRenamed("ranked", "median_temperature")
 
 
 def temperature_anomalies(daily: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroclime.session import materialize
@@ -31,9 +31,8 @@ class Lookup:
     def __init__(self, rows: DataFrame):
         text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
         row_bytes = " + ".join([f"{SLOT_BYTES * (len(rows.columns) + 1)}L", *text_bytes])
-        size = Observation()
-        self.rows = materialize(rows.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS n_bytes")))
-        self.n_bytes = size.get["n_bytes"]
+        self.rows = materialize(rows)
+        (self.n_bytes,) = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
         self.is_empty = self.n_bytes == 0
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

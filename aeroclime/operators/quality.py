@@ -70,7 +70,7 @@ def implausible_values(raw: DataFrame) -> DataFrame:
     fields = [TEMPERATURE, DEWPOINT, WIND_SPEED, PRESSURE]
     reports = in_units(readings(raw, ["report_id", *STATION, "temperature_quality"], fields), fields)
     verdicts = listed(
-        f"{literal(rule)}, CASE WHEN {broken} THEN {column} END" for rule, (column, broken) in PLAUSIBILITY_RULES.items()
+        f"{literal(rule)}, if({broken}, {column}, NULL)" for rule, (column, broken) in PLAUSIBILITY_RULES.items()
     )
     judged = reports.selectExpr("*", f"stack({len(PLAUSIBILITY_RULES)}, {verdicts}) AS (rule, value)")
     return judged.where("value IS NOT NULL").selectExpr("report_id", "rule", *STATION, "utc_time", "value").distinct()

@@ -59,8 +59,8 @@ def trailing_statistics(hourly: DataFrame) -> DataFrame:
         max_wind_24h=f"max(wind_speed_ms) {last_day}",
         pressure_change_3h=f"air_pressure_ - max(air_pressure_) {three_hours_ago}",
     )
-    mean = f"{denoised('mean')} AS mean_temperature_24h"
-    return trailing.where("is_own").selectExpr("icao", "utc_hour", "n_hours", mean, "max_wind_24h", "pressure_change_3h")
+    statistics = ["n_hours", f"{denoised('mean')} AS mean_temperature_24h", "max_wind_24h", "pressure_change_3h"]
+    return trailing.where("is_own").selectExpr("icao", "utc_hour", *statistics)
 
 
 def conditions_on_the_hour(raw: DataFrame, max_age_minutes: int = 90) -> DataFrame:

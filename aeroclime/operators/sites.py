@@ -24,14 +24,15 @@ def _neighbouring_cells(cells: DataFrame, link_km: float) -> DataFrame:
     return close.selectExpr("a", "b", "cell_a", "cell_b", linked, *grid.BOX)
 
 
-def _links_between_cells(spots: DataFrame, cells: DataFrame, side_km: float, link_km: float, capacity: int) -> DataFrame:
+def _cell_links(spots: DataFrame, cells: DataFrame, side_km: float, link_km: float, capacity: int) -> DataFrame:
     """One link for each pair of cells that has two spots within `link_km`.
 
     Usually the anchors show it. Otherwise each spot of one cell looks for its nearest in the other.
     """
     pairs = materialize(_neighbouring_cells(cells, link_km))
     own = spots.selectExpr("cell AS cell_a", "lat AS lat_a", "lon AS lon_a", *AXES)
-    probes = own.join(pairs.where("NOT anchors_linked"), "cell_a").where(f"{grid.least_distance_to_box()} <= {link_km}D")
+    undecided = own.join(pairs.where("NOT anchors_linked"), "cell_a")
+    probes = undecided.where(f"{grid.least_distance_to_box()} <= {link_km}D")
     search = ["a", "b", "lat_a", "lon_a"]
     index = grid.PointGrid(spots.selectExpr("lat", "lon", *AXES), side_km, capacity)
     nearest = index.candidates(probes.selectExpr(*search, *AXES, "cell_b AS cell"), search, 1, link_km)
@@ -46,16 +47,17 @@ def site_groups(catalog: DataFrame, link_km: float = 5.0, capacity: int = grid.C
     the entries of one code, or of a grid cell too small to hold an unlinked pair, are all tied to the first of them.
     """
     side_km = 0.999 * link_km / math.sqrt(3)
-    placed = catalog.where(is_position("lat", "lon")).selectExpr("station_order", "lat", "lon", *cartesian("lat", "lon"))
+    spot = ("lat", "lon")
+    placed = catalog.where(is_position(*spot)).selectExpr("station_order", *spot, *cartesian(*spot))
     placed = derive(placed, cell=grid.cell_of(side_km))
-    anchor_position = [f"min_by({name}, station_order) AS {name}" for name in ("lat", "lon", *AXES)]
-    cells = materialize(summarize(placed, ["cell"], "min(station_order) AS anchor", *anchor_position, *grid.bounding_box()))
+    anchor = ["min(station_order) AS anchor", *(f"min_by({name}, station_order) AS {name}" for name in (*spot, *AXES))]
+    cells = materialize(summarize(placed, ["cell"], *anchor, *grid.bounding_box()))
     coded = catalog.where("icao <> ''").selectExpr("station_order", "icao")
     codes = Lookup(summarize(coded, ["icao"], "min(station_order) AS anchor"))
 
     to_anchor = ("station_order AS a", "anchor AS b")
     links = (
-        _links_between_cells(placed.drop("station_order").distinct(), cells, side_km, link_km, capacity)
+        _cell_links(placed.drop("station_order").distinct(), cells, side_km, link_km, capacity)
         .union(placed.join(cells.select("cell", "anchor"), "cell").selectExpr(*to_anchor))
         .union(codes.join(coded, ["icao"]).selectExpr(*to_anchor))
     )

@@ -7,6 +7,6 @@ WITH slots AS (
     GROUP BY usaf_station, wban_station, utc_time, report_type
 )
 SELECT usaf_station, wban_station, sum(n_rows)::BIGINT AS n_rows, sum(n_reports)::BIGINT AS n_reports,
-       count(*) AS n_slots, sum(versions)::BIGINT AS n_versions, count(*) FILTER (versions > 1) AS n_conflicts
+       sum(versions)::BIGINT AS n_versions, count(*) AS n_slots, count(*) FILTER (versions > 1) AS n_conflicts
 FROM slots
 GROUP BY ALL

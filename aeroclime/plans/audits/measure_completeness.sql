@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT usaf_station, wban_station, source_year,
            unnest(['temperature', 'temperature_dewpoint', 'wind_speed', 'ceiling_height',
-                   'visibility_distance', 'air_pressure', 'aa1_depth', 'ga1_coverage_code', 'wind_direction']) AS measure,
+                   'visibility_distance', 'air_pressure', 'aa1_depth', 'ga1_coverage_code',
+                   'wind_direction']) AS measure,
            unnest([temperature, temperature_dewpoint, wind_speed, ceiling_height, visibility_distance,
                    air_pressure, aa1_depth, ga1_coverage_code, wind_direction]) AS cell,
            unnest([9999, 9999, 9999, 99999, 999999, 99999, 9999, 99, 999]) AS sentinel

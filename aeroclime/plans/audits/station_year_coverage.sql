@@ -9,5 +9,5 @@ SELECT station_order, usaf, wban, icao, year,
        if(n_rows = 0, 'empty', 'present') AS status,
        coalesce(hours, 0) AS n_hours,
        n_hours / if(year = 2023, 8760, 8784) AS coverage
-FROM (SELECT *, unnest([2023, 2024]) AS year FROM select_stations)
+FROM (SELECT *, 2023 AS year FROM select_stations UNION ALL SELECT *, 2024 FROM select_stations)
 LEFT JOIN reported USING (usaf, wban, year)

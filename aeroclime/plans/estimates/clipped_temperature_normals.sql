@@ -11,7 +11,8 @@ WITH RECURSIVE passes AS (
         FROM passes
         WINDOW peers AS (PARTITION BY usaf_station, wban_station, month)
     )
-    WHERE n IS DISTINCT FROM n_before AND (n * tenths - total) * (n * tenths - total) <= 9 * (n * squares - total * total)
+    WHERE n IS DISTINCT FROM n_before
+      AND (n * tenths - total) * (n * tenths - total) <= 9 * (n * squares - total * total)
 ), last_passes AS (
     SELECT *, count(*) FILTER (pass = 0) OVER peers AS n_values
     FROM passes

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, [latitude, longitude, elevation] IS DISTINCT FROM lag([latitude, longitude, elevation]) OVER series AS moved
+    SELECT *, [latitude, longitude, elevation]
+              IS DISTINCT FROM lag([latitude, longitude, elevation]) OVER series AS moved
     FROM unique_timed_reports
     WHERE latitude + longitude + elevation IS NOT NULL
     WINDOW series AS (PARTITION BY usaf_station, wban_station ORDER BY utc_time, report_id)

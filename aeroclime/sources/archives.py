@@ -89,7 +89,8 @@ def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_bytes:
     over the cluster, since decoding them costs far more than inflating.
     """
     spark, is_large = files.sparkSession, f"n_bytes > {large_bytes}"
-    n_files, n_bytes, n_large = files.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", f"count_if({is_large})").first()
+    sizes = files.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", f"count_if({is_large})")
+    n_files, n_bytes, n_large = sizes.first()
     n_tasks = task_count(spark, n_files, n_bytes)
     blocks = _blocks(files.where(f"NOT {is_large}").repartition(n_tasks), folder, keep)
     if n_large:

@@ -21,8 +21,8 @@ PART_ROWS = 250_000
 WHOLE = -1
 HEADER = (",".join(STAGED_COLUMNS) + "\n").encode()
 
-# A code is percent-encoded, so that no catalog entry can name a hidden file or a path outside the folder.
-_SAFE_CODE = r"regexp_replace(regexp_replace(url_encode(icao), r'^\.', '%2E'), '^_', '%5F')"
+# A code that would name a hidden file or a path outside the folder is percent-encoded.
+_SAFE_CODE = r"if(icao RLIKE r'^[._]|[/:%\p{Cntrl}]', regexp_replace(hex(icao), '..', '%$0'), icao)"
 STAGED_NAME = f"concat(coalesce({_SAFE_CODE}, '{MISSING}'), '_', year, '.csv')"
 
 

@@ -17,11 +17,13 @@ class StoredTable:
     A change writes its partitions to a new folder and then commits by adding one small file that lists the folders
     now in force. A stop before that leaves the table as it was, other partitions are never read or rewritten, and
     earlier versions stay readable. `partition` is a SQL expression over the table's columns that gives short text.
+    It is recorded when the table is created; an existing table keeps its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, partition: str = "'all'"):
         self.spark, self.folder = spark, Folder(folder)
-        self.partition = f"coalesce(CAST({partition} AS STRING), 'none') AS part"
+        self.partition = self._state(self.version()).get("partition", partition)
+        self._part = f"coalesce(CAST({self.partition} AS STRING), 'none') AS part"
 
     def version(self) -> int:
         """How many changes were committed; 0 for a table that does not exist yet."""
@@ -37,7 +39,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which `rows` would go."""
-        return [row.part for row in rows.selectExpr(self.partition).distinct().collect()]
+        return [row.part for row in rows.selectExpr(self._part).distinct().collect()]
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which `rows` would go. A new table has the columns of `rows`."""
@@ -65,7 +67,7 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, keep_stored: bool, vacated: set[str]) -> DataFrame:
         version, data = self.version(), f"data-{uuid.uuid4().hex}"
-        divided = rows.selectExpr("*", self.partition).hint("rebalance", "part")
+        divided = rows.selectExpr("*", self._part).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(f"{self.folder.address}/{data}")
         names = [entry.base_name for entry in self.folder.entries(data)]
         written = {name.removeprefix("part="): [data] for name in names if name.startswith("part=")}
@@ -77,5 +79,5 @@ class StoredTable:
         if self.version() != version:
             raise RuntimeError(f"Another writer changed {self.folder.address} in the meantime")
         with self.folder.create(f"version-{version + 1:06d}.json") as stream:
-            stream.write(json.dumps({"schema": schema, "partitions": partitions}).encode())
+            stream.write(json.dumps({"schema": schema, "partition": self.partition, "partitions": partitions}).encode())
         return self._scan({"schema": schema, "partitions": written}, written)

@@ -7,6 +7,7 @@ from aeroclime.jobs.loading import archive_observations
 from aeroclime.jobs.merges import insert_absent, table_by_time
 from aeroclime.measures import STATION, WEATHER
 from aeroclime.operators import decoding
+from aeroclime.operators.frames import derive
 from aeroclime.operators.lookup import Lookup
 from aeroclime.session import materialize
 from aeroclime.sources import archives
@@ -31,27 +32,28 @@ def start_archive_ingest(
     """
 
     def ingest(landed: DataFrame, batch: int) -> None:
-        session, own_partition = landed.sparkSession, f"concat(year, '-batch-{batch}')"
+        session, by_batch = landed.sparkSession, "concat(year, '-', batch)"
         # Spark's file source passes over files of zero bytes, which are damaged downloads too.
         hollow = list_files(session, archive_dir).where("n_bytes = 0").select(landed.columns)
         verdicts = materialize(archives.verify(spread(landed.union(hollow)), archive_dir))
         damaged = verdicts.where("status = 'damaged'")
         insert_absent(StoredTable(session, f"{folder}/damaged_archives"), damaged, ["file_name"])
 
-        observations = StoredTable(session, f"{folder}/observations", own_partition)
-        loaded = observations.replace_partitions(archive_observations(verdicts, archive_dir))
-        inventory = StoredTable(session, f"{folder}/inventory", own_partition)
-        inventory.replace_partitions(decoding.daily_inventory(loaded, archives.FILE_KEYS))
+        records = derive(archive_observations(verdicts, archive_dir), batch=f"{batch}L")
+        loaded = StoredTable(session, f"{folder}/observations", by_batch).replace_partitions(records)
+        days = decoding.daily_inventory(loaded, [*archives.FILE_KEYS, "batch"])
+        StoredTable(session, f"{folder}/inventory", by_batch).replace_partitions(days)
 
-    files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE, pathGlobFilter="*.gz")
-    names = files.load(qualified(archive_dir)).selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
+    watch = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE, pathGlobFilter="*.gz")
+    files = watch.load(qualified(archive_dir))
+    names = files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
     return [launch(each_batch(names, ingest), folder, "archives", interval)]
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The daily inventory that `start_archive_ingest` keeps; it has no rows until an archive has landed."""
     inventory = StoredTable(spark, f"{folder}/inventory")
-    return inventory.read() if inventory.version() else spark.createDataFrame([], INVENTORY_SCHEMA)
+    return inventory.read().drop("batch") if inventory.version() else spark.createDataFrame([], INVENTORY_SCHEMA)
 
 
 def start_record_feed(

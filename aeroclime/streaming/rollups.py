@@ -15,7 +15,7 @@ from aeroclime.operators.frames import filter_after, last_per_key, summarize
 from aeroclime.operators.lookup import Lookup
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.stored import StoredTable
-from aeroclime.streaming.runner import each_batch, launch
+from aeroclime.streaming.runner import each_batch, launch, sized_state
 
 
 def start_hourly_means(
@@ -54,10 +54,11 @@ def start_hourly_means(
     def store(changed: DataFrame, _: int) -> None:
         upsert(table_by_time(changed.sparkSession, f"{folder}/means", "utc_hour"), changed, ["icao", "utc_hour"])
 
-    return [
-        launch(each_batch(means, store, "update"), folder, "means", interval),
-        launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),
-    ]
+    with sized_state(raw.sparkSession):
+        return [
+            launch(each_batch(means, store, "update"), folder, "means", interval),
+            launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),
+        ]
 
 
 def start_daily_extremes(
@@ -91,4 +92,5 @@ def start_latest_conditions(
         bucket = f"pmod(xxhash64(usaf_station, wban_station), {buckets})"
         upsert(StoredTable(changed.sparkSession, f"{folder}/conditions", bucket), in_units(changed, WEATHER), STATION)
 
-    return [launch(each_batch(latest, store, "update"), folder, "conditions", interval)]
+    with sized_state(raw.sparkSession):
+        return [launch(each_batch(latest, store, "update"), folder, "conditions", interval)]

@@ -1,6 +1,7 @@
 """Starting streams, and feeding them from stored history."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +12,7 @@ from aeroclime.sources.tables import SCHEMAS
 
 # Spark ignores a new file that is a week older than the newest it has seen, but copies keep their old dates.
 ANY_AGE = {"maxFileAge": "36500d"}
+STATE_PARTITIONS_SETTING = "spark.aeroclime.stream.partitions"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -37,6 +39,16 @@ def launch(writer: DataStreamWriter, folder: str, name: str, interval: str | Non
     return writer.option("checkpointLocation", checkpoint_of(folder, name)).trigger(**trigger).start()
 
 
+def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a new stateful stream gets one state partition per core, or as many as the setting says.
+
+    The number is fixed for the stream's life, and every partition writes files in every batch, so the generous
+    shuffle setting of a batch session does not suit it.
+    """
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return setting(spark, "spark.sql.shuffle.partitions", partitions)
+
+
 def checkpoint_of(folder: str, name: str) -> str:
     """Where the stream with that name records its progress and state."""
     return f"{qualified(folder)}/checkpoints/{name}"

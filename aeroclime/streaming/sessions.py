@@ -8,7 +8,7 @@ from aeroclime.measures import STATION
 from aeroclime.operators.frames import summarize
 from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
-from aeroclime.streaming.runner import checkpoint_of, launch
+from aeroclime.streaming.runner import checkpoint_of, launch, sized_state
 
 SESSION_SCHEMA = """
     usaf_station string, wban_station string, first_received_at timestamp_ntz, last_received_at timestamp_ntz,
@@ -19,13 +19,14 @@ MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.loca
 def start_delivery_sessions(
     raw: DataFrame, folder: str, gap_hours: int = 6, disorder_hours: int = 24, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append to `closed_sessions` each run of a station's arrivals once it is followed by over `gap_hours` of silence.
+    """Append to `closed_sessions` each run of a station's arrivals once over `gap_hours` of silence end it.
 
     Removing repeats spreads a station's reports over all tasks, and each task merges its share into sessions before
     these are brought together, so the busiest station never passes through one task report by report.
     """
+    instant = f"timestamp_seconds({seconds_of('received_at')}) AS instant"
     arrivals = (
-        raw.selectExpr("report_id", *STATION, "received_at", f"timestamp_seconds({seconds_of('received_at')}) AS instant")
+        raw.selectExpr("report_id", *STATION, "received_at", instant)
         .withWatermark("instant", f"{disorder_hours} hours 1 minute")
         .dropDuplicates(["report_id", "instant"])
     )
@@ -37,7 +38,7 @@ def start_delivery_sessions(
         "count(*) AS n_reports",
     ).drop("session_window")
     writer = sessions.writeStream.format("parquet").option("path", f"{qualified(folder)}/closed_sessions")
-    with setting(raw.sparkSession, MERGE_BEFORE_SHUFFLE, "true"):
+    with sized_state(raw.sparkSession), setting(raw.sparkSession, MERGE_BEFORE_SHUFFLE, "true"):
         return [launch(writer, folder, "sessions", interval)]
 
 

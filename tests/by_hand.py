@@ -3,8 +3,6 @@
 SQL cannot open gzip, so plain Python unpacks the archives into the tables that the SQL statements start from.
 """
 
-import csv
-import io
 import re
 import zlib
 
@@ -33,7 +31,8 @@ def lines_of(content: bytes) -> list[str] | None:
 
 
 def _verdict(name: str, content: bytes) -> dict:
-    verdict = {"file_name": name, "status": "ignored", "n_bytes": len(content), "n_records": None, "n_short_lines": None}
+    verdict = {"file_name": name, "status": "ignored", "n_bytes": len(content)}
+    verdict |= {"n_records": None, "n_short_lines": None}
     if not re.fullmatch(r"[A-Z0-9]{6}-[0-9]{5}-[0-9]{4}\.gz", name):
         return verdict
     if (lines := lines_of(content)) is None:
@@ -43,10 +42,9 @@ def _verdict(name: str, content: bytes) -> dict:
 
 
 def _csv_text(rows: list[tuple]) -> str:
-    text = io.StringIO()
     # The SQL statement cannot read quoted cells. A time that needs quotes has no hour, with or without them.
-    csv.writer(text).writerows([re.sub('[,"]', "?", "NA" if cell is None else str(cell)) for cell in row] for row in rows)
-    return f"{STAGED_HEADER}\n{text.getvalue()}"
+    lines = [",".join(re.sub('[,"]', "?", "NA" if cell is None else str(cell)) for cell in row) for row in rows]
+    return "\n".join([STAGED_HEADER, *lines])
 
 
 def archive_results(data_dir: str) -> dict[str, pa.Table]:

@@ -45,7 +45,7 @@ def _dimensions() -> dict[str, list[dict]]:
     polygons[5] = [ring((50, 0), (60, 0), (60, 10), (55, 12), (50, 10))]
     return {
         "airport_dim": [
-            {"airport_code": code, "city_name": f'Town "{index}", É\nUpper\\', "country": ["XB", " XA", "NA"][index % 3]}
+            {"airport_code": code, "city_name": f'Town "{index}", É\nUp\\', "country": ["XB", " XA", "NA"][index % 3]}
             for index, code in enumerate(codes)
         ],
         "airports": [

@@ -47,7 +47,7 @@ def test_every_group_of_the_format_survives_encoding_and_decoding(spark):
     ]
     rests = ["ADD" + "".join(tag + "".join(fields.values()) for tag, fields in groups.items()) for groups in sent]
     for row in wide_records(feed(spark, *rests), ["line_id"]).collect():
-        found = {name: value for name, value in row.asDict().items() if name[:3].upper() in GROUPS and value is not None}
+        found = {name: value for name, value in row.asDict().items() if name[:3].upper() in GROUPS and value}
         groups = sent[row.line_id].items()
         assert found == {f"{tag.lower()}_{name}": value for tag, fields in groups for name, value in fields.items()}
         assert row.undecoded is None

@@ -37,7 +37,8 @@ def test_measure_quantiles(spark, folder, reports):
 
 def test_arrival_delays(spark, folder, reports):
     timed = reports.dropna(subset="utc_time")
-    delays = ((timed.received_at - timed.utc_time).dt.total_seconds() / 60).groupby(timed.utc_time.dt.strftime("%Y-%m-01"))
+    months = timed.utc_time.dt.strftime("%Y-%m-01")
+    delays = ((timed.received_at - timed.utc_time).dt.total_seconds() / 60).groupby(months)
     found = estimates.approx_arrival_delays(spark, folder).collect()
     assert len(found) == delays.ngroups
     for row in found:

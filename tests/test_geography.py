@@ -86,12 +86,14 @@ def test_nearest_stations_are_exact_in_crowded_places(spark, capacity):
     dice.shuffle(points)
     places = scatter(dice, 150, [0.001, 0.3, 1.0])
     catalog = frame(spark, "station_catalog", [station(n, None, *point) for n, point in enumerate(points)])
-    found = nearest_stations(spark.createDataFrame(places, "latitude double, longitude double"), catalog, 3, 50, capacity)
+    airports = spark.createDataFrame(places, "latitude double, longitude double")
+    found = nearest_stations(airports, catalog, count=3, reach_km=50, capacity=capacity)
+    ranked = {place: sorted((kilometres(place, point), n) for n, point in enumerate(points)) for place in places}
     wanted = [
         (*place, nearness, number)
         for place in places
-        for nearness, (distance, number) in enumerate(sorted((kilometres(place, p), n) for n, p in enumerate(points)), 1)
-        if nearness <= 3 and distance <= 50
+        for nearness, (distance, number) in enumerate(ranked[place][:3], 1)
+        if distance <= 50
     ]
     assert rows(found, "latitude", "longitude", "nearness", "station_order") == sorted(wanted)
 

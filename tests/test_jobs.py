@@ -57,7 +57,8 @@ def staging_dir(tmp_path) -> Path:
 
 
 def csv_lines(folder: Path) -> list[str]:
-    parts = [part.read_text().splitlines() for part in sorted(Path(Folder(current_run(str(folder))).path).glob("*.csv"))]
+    run = Path(Folder(current_run(str(folder))).path)
+    parts = [part.read_text().splitlines() for part in sorted(run.glob("*.csv"))]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 
@@ -116,7 +117,8 @@ def test_totals_count_the_written_lines(inputs, tmp_path):
 def test_corrected_job_writes_local_time_and_metres(inputs, tmp_path):
     cli.main(["corrected", "--input", inputs.folder, "--output", str(tmp_path), "--years", "2024"])
     assert csv_lines(tmp_path / "hourly_weather_corrected")[1:] == [
-        "2024-07-01 05:00:00,KSEA,10.0,7.2,4.6,610.0,16093.0,1013.2,0.5,7.0,America/Los_Angeles,-7.0,2024-07-01 12:00:00"
+        "2024-07-01 05:00:00,KSEA,10.0,7.2,4.6,610.0,16093.0,1013.2,0.5,7.0,"
+        "America/Los_Angeles,-7.0,2024-07-01 12:00:00"
     ]
 
 
@@ -155,7 +157,7 @@ def test_refresh_resumes_after_a_stop_and_skips_what_is_current(inputs, staging_
 def test_an_airport_code_cannot_name_a_path(inputs, tmp_path):
     stations = inputs.stations().replace("KSEA", "../x", "icao")
     stage_archives(report_station_years(stations, inputs.archives, str(tmp_path)), inputs.archives, str(tmp_path / "s"))
-    assert sorted(contents(tmp_path / "s")) == ["%2E.%2Fx_2023.csv", "%2E.%2Fx_2024.csv"]
+    assert sorted(contents(tmp_path / "s")) == ["%2E%2E%2F%78_2023.csv", "%2E%2E%2F%78_2024.csv"]
 
 
 def test_a_large_airport_year_is_staged_in_parts_and_joined(spark, tmp_path):

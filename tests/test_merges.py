@@ -40,7 +40,8 @@ def test_hourly_merge_survives_a_stop_between_its_two_tables(spark, tmp_path, mo
 def test_daily_merge_only_widens(spark, tmp_path):
     loads = [report_at(1, NOON, 100), report_at(1, NOON, 9999), report_at(1, NOON, -50), report_at(1, NOON, -50)]
     for load in loads:
-        table = merges.merge_daily(corrected.daily_extremes(corrected.dated_readings(tagged(spark, load))), str(tmp_path))
+        days = corrected.daily_extremes(corrected.dated_readings(tagged(spark, load)))
+        table = merges.merge_daily(days, str(tmp_path))
     assert rows(table.read(), "min_temperature", "max_temperature") == [(-5.0, 10.0)]
 
 

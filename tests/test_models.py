@@ -67,7 +67,7 @@ def test_clusters_explain_half_of_the_variance(spark, folder, hours):
 
 
 def test_equal_climates_share_a_cluster_even_with_fewer_climates_than_classes(spark):
-    climates = spark.range(6).selectExpr("id % 2 * 1D AS mean_temperature", *(f"0.1D AS {n}" for n in [*clusters.TRAITS][1:]))
+    climates = derive(spark.range(6), **{**dict.fromkeys(clusters.TRAITS, "0.1D"), "mean_temperature": "id % 2 * 1D"})
     assert len(set(rows(clusters.cluster_climates(climates), "mean_temperature", "cluster"))) == 2
 
 
@@ -76,7 +76,8 @@ def test_temperature_forecast_beats_persistence(spark, folder, hours):
     found = result(models.temperature_forecast(spark, folder))
     np.testing.assert_allclose(found[["actual", "earlier_temperature"]], cases.drop(columns=KEYS), atol=1e-9)
     assert np.isfinite(found.predicted).all()
-    assert (found.predicted - found.actual).abs().mean() <= 0.9 * (found.earlier_temperature - found.actual).abs().mean()
+    persistence_error = (found.earlier_temperature - found.actual).abs().mean()
+    assert (found.predicted - found.actual).abs().mean() <= 0.9 * persistence_error
 
 
 def test_visibility_forecast_ranks_and_beats_the_base_rate(spark, folder, hours):
@@ -97,7 +98,8 @@ def test_dewpoint_estimates_beat_a_constant_gap(spark, folder, hours):
     np.testing.assert_allclose(found.observed, known.temperature_dewpoint, atol=1e-9)
     assert np.isfinite(found.estimate).all() and found.filled.equals(found.observed.fillna(found.estimate))
     gap, later = known.temperature - known.temperature_dewpoint, known.utc_hour >= SECOND_YEAR
-    assert (found.estimate - found.observed)[later].abs().mean() <= 0.85 * (gap[later] - gap[~later].mean()).abs().mean()
+    constant_gap_error = (gap[later] - gap[~later].mean()).abs().mean()
+    assert (found.estimate - found.observed)[later].abs().mean() <= 0.85 * constant_gap_error
 
 
 @pytest.mark.parametrize(
@@ -131,10 +133,13 @@ def test_planted_steps_are_found_blamed_on_the_right_station_and_removed(spark,
     def bias(number, day):
         return {1: 20 * (day >= 60) - 12 * (day >= 130), 6: 30 * (day >= 90)}.get(number, 0)
 
+    def measure(number, day):
+        return int(weather[day] + 7 * number + bias(number, day) + dice.gauss(0, 5))
+
     reports = [
-        report_at(number, start + timedelta(day, hours=hour), int(tenths + 7 * number + bias(number, day) + dice.gauss(0, 5)))
+        report_at(number, start + timedelta(day, hours=hour), measure(number, day))
         for number in range(1, 7)
-        for day, tenths in enumerate(weather)
+        for day in range(len(weather))
         for hour in range(0, 24, 6)
     ]
     catalog = [station(number, None, 47 + number / 10, 8.0 if number < 6 else 80.0) for number in range(1, 7)]

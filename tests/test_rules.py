@@ -39,7 +39,7 @@ HOURS = [
 ]
 HOUR_COLUMNS = ("icao", "left(utc_date_time, 16)", "temperature_c", "left(local_date_time, 16)")
 DAY_COLUMNS = ("icao", "string(date)", "min_temperature", "max_temperature")
-DAYS_UNDER_BOTH = [("KSEA", "2023-01-15", -5.0, 11.1), ("KSEA", "2023-11-05", 12.0, 12.0), ("KPHX", "2023-01-15", 18, 18)]
+DAYS_UNDER_BOTH = [("KSEA", "2023-01-15", -5.0, 11.1), ("KSEA", "2023-11-05", 12, 12), ("KPHX", "2023-01-15", 18, 18)]
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,13 @@ from tests.comparing import assert_same_rows, expected, rows
 
 QUERIES = named_queries()
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
-CORE = ["hourly_weather", "hourly_weather_local", "daily_weather", "hourly_weather_corrected", "daily_weather_corrected"]
+CORE = [
+    "hourly_weather",
+    "hourly_weather_local",
+    "daily_weather",
+    "hourly_weather_corrected",
+    "daily_weather_corrected",
+]
 
 
 @pytest.fixture
@@ -103,7 +109,8 @@ def test_runs_are_stitched_across_slices(spark, max_gap, slice_rows):
         wanted += [(key, number + 1, run[0], run[-1], len(run), starts[number]) for number, run in enumerate(runs)]
     table = spark.createDataFrame(series * 2, "key int, utc_minute bigint, report_id bigint, state int")
     with setting(spark, SLICE_ROWS_SETTING, slice_rows):
-        found = chain_runs(find_runs(in_bounded_slices(table, ["key"]), ["key"], ["state"], ["report_id"], max_gap), ["key"])
+        sliced = in_bounded_slices(table, ["key"])
+    found = chain_runs(find_runs(sliced, ["key"], ["state"], ["report_id"], max_gap), ["key"])
     assert rows(found, "key", "run_number", "run_start", "run_end", "n_rows", "next_start") == wanted
 
 

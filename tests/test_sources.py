@@ -132,7 +132,8 @@ def test_a_stored_table_changes_only_the_touched_partitions(spark, tmp_path):
     table.append(spark.range(30))
     untouched = set(table.read_around(spark.range(10, 30)).inputFiles())
     table.replace_partitions(spark.range(2))
-    table.append(spark.range(1))
+    StoredTable(spark, str(tmp_path), partition="id + 7").append(spark.range(1))
+    assert table.read_around(spark.range(5, 6)).count() == 3
     with pytest.raises(Exception, match="lost"):
         table.replace_partitions(spark.range(30).selectExpr("if(id = 29, raise_error('lost'), id) AS id"))
     assert [row[0] for row in rows(table.read())] == [0, 0, 1, *range(10, 30)]

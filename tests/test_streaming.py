@@ -70,10 +70,11 @@ def test_a_line_is_stored_once_however_late_its_copy_comes(spark, tmp_path, arri
 def test_hourly_means_accept_a_day_of_delay_and_set_the_rest_aside(spark, tmp_path, arrive):
     stations = corrected.station_lookup(frame(spark, "station_catalog", [station(1, "KSEA")]))
     tomorrow = NOON + 24 * HOUR
+    stragglers = [(100, tomorrow), (200, tomorrow), (9, tomorrow + TICK)]
     batches = [
         [report_at(1, NOON, 100), report_at(1, NOON, 500, received_at=NOON - TICK), report(1, "20230115", "2400")],
         [report_at(1, tomorrow, 50), report(9, "20230115", "2400")],
-        [report_at(1, NOON, tenths, received_at=tomorrow + delay * TICK) for tenths, delay in [(100, 0), (200, 0), (9, 1)]],
+        [report_at(1, NOON, tenths, received_at=arrival) for tenths, arrival in stragglers],
     ]
     for batch in batches:
         finish(rollups.start_hourly_means(arrive(*batch), stations, str(tmp_path)))
