@@ -10,14 +10,19 @@ from aeroclime.jobs import loading, staging, weather
 from aeroclime.jobs.ingest import report_station_years
 from aeroclime.jobs.inputs import InputFolder
 from aeroclime.measures import YEARS
+from aeroclime.operators.decoding import catalogued_stations
 from aeroclime.plans.catalog import named_queries
+from aeroclime.plans.dataset import Dataset
 from aeroclime.session import build_session
 from aeroclime.sources.outputs import publish_table
+from aeroclime.streaming import ingest, rollups, sessions
+from aeroclime.streaming.runner import finish, read_arrivals
 
 FOLDERS = {
     "input": "folder with the CSV lists, the zone tables and the download folder 'archives'",
     "archives": "download folder of gzip archives",
     "staging": "staging folder of CSV files per airport and year",
+    "inbox": "folder in which Parquet files of new rows land",
     "data": "data folder of Parquet tables",
     "output": "folder for the results",
 }
@@ -63,6 +68,29 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
     loading.load_archive_folder(spark, given.archives, given.output)
 
 
+def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Decode archives as they land in the download folder."""
+    finish(ingest.start_archive_ingest(spark, given.archives, given.output, given.interval))
+
+
+def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Keep one table current from the reports, or record lines, that land in the inbox."""
+    data, options = Dataset(spark, given.data), {"folder": given.output, "interval": given.interval}
+    arrivals = read_arrivals(spark, given.inbox, "record_feed" if given.table == "records" else "raw_observations")
+    if given.table == "records":
+        finish(ingest.start_record_feed(arrivals, catalogued_stations(data.table("station_catalog")), **options))
+    elif given.table == "hourly":
+        stations = data.station_lookup(with_zones=False)
+        finish(rollups.start_hourly_means(arrivals, stations, years=given.years, **options))
+    elif given.table == "daily":
+        stations = data.station_lookup(with_zones=True)
+        finish(rollups.start_daily_extremes(arrivals, stations, years=given.years, **options))
+    elif given.table == "latest":
+        finish(rollups.start_latest_conditions(arrivals, **options))
+    else:
+        finish(sessions.start_delivery_sessions(arrivals, **options))
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a named query on a data folder and write its result as Parquet."""
     publish_table(named_queries()[given.name](spark, given.data), f"{given.output}/{given.name}").show()
@@ -76,6 +104,8 @@ COMMANDS = {
     "refresh": (_refresh, ["input", "staging", "output"]),
     "compact": (_compact, ["staging", "output"]),
     "load": (_load, ["archives", "output"]),
+    "watch": (_watch, ["archives", "output"]),
+    "stream": (_stream, ["inbox", "data", "output"]),
     "query": (_query, ["data", "output"]),
 }
 
@@ -88,9 +118,13 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         if name == "query":
             command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command 'list'")
+        if name == "stream":
+            command.add_argument("table", choices=["records", "hourly", "daily", "latest", "sessions"])
+        if name in ("watch", "stream"):
+            command.add_argument("--interval", help="such as '5 minutes'; without it, catch up once and stop")
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
-        if "input" in folders:
+        if "input" in folders or name == "stream":
             command.add_argument("--years", type=int, nargs="+", default=YEARS, help="default: %(default)s")
     return parser
 

@@ -23,17 +23,35 @@ def scaled(value: str, field: Field) -> str:
     return f"({value}) / {field.divisor}D"
 
 
-def rounded_mean(field: Field) -> str:
-    """Aggregate: the exact mean of a column of readings in its unit, rounded half to even to two places.
+def _two_places(hundredths: str) -> str:
+    """Whole hundredths add up without error, so a tie arrives here as an exact half, which `rint` takes to even.
 
-    Whole hundredths add up without error, so a tie reaches `rint` as an exact half. Adding zero clears the sign of
-    a negative zero.
+    Adding zero clears the sign of a negative zero.
     """
-    return f"rint(avg({field.name} * {100 // field.divisor}D)) / 100D + 0D"
+    return f"rint({hundredths}) / 100 + 0D"
+
+
+def _hundredths(field: Field) -> str:
+    return f"{field.name} * {100 // field.divisor}D"
+
+
+def _sum_if_complete(value: str) -> str:
+    """A null turns into NaN, which voids the sum; that shuffles one number per group instead of a sum and a count."""
+    return f"nanvl(sum(coalesce({value}, double('NaN'))), NULL)"
+
 
+def rounded_mean(field: Field) -> str:
+    """Aggregate: the exact mean of the non-null readings of `field` in its unit, half to even at two places."""
+    return _two_places(f"avg({_hundredths(field)})")
+
+
+def complete_mean(field: Field) -> str:
+    """Aggregate: like `rounded_mean`, but null if any reading of the group is null."""
+    return _two_places(f"{_sum_if_complete(_hundredths(field))} / count(*)")
 
-def rounded_decimal_mean(value: str) -> str:
-    """Aggregate: like `rounded_mean`, for doubles that were read from decimal text with up to fifteen places.
+
+def complete_decimal_mean(value: str) -> str:
+    """Aggregate: like `complete_mean`, for doubles that were read from decimal text with up to fifteen places.
 
     Each value is summed as whole hundredths plus a whole-numbered rest. Only the rare value that has a rest pays for
     decimal arithmetic, which is ten times slower.
@@ -41,13 +59,7 @@ def rounded_decimal_mean(value: str) -> str:
     hundredths = f"rint({value} * 100)"
     gap = f"try_cast({value} AS DECIMAL(30, 15)) - try_cast({hundredths} / 100 AS DECIMAL(30, 15))"
     rest = f"CASE WHEN {hundredths} / 100 <> {value} THEN rint(double({gap}) * 1e15) END"
-    total = f"sum({hundredths}) + coalesce(sum({rest}), 0) / 1e13"
-    return f"rint(try_divide({total}, count({value}))) / 100 + 0D"
-
-
-def if_complete(value: str, aggregate: str) -> str:
-    """Aggregate: `aggregate` where no `value` of the group is null, else null."""
-    return f"CASE WHEN count({value}) = count(*) THEN {aggregate} END"
+    return _two_places(f"({_sum_if_complete(hundredths)} + coalesce(sum({rest}), 0) / 1e13) / count(*)")
 
 
 def last_by(order: Sequence[str], carried: Sequence[str]) -> str:

@@ -11,7 +11,6 @@ from aeroclime.operators.lookup import join_matching_nulls
 from aeroclime.operators.stations import station_years
 from aeroclime.session import materialize
 from aeroclime.sources import archives
-from aeroclime.sources.fileio import Folder
 from aeroclime.sources.folders import list_files, spread
 from aeroclime.sources.outputs import publish_table
 
@@ -33,8 +32,6 @@ def report_station_years(
     saved one that supplies its airport's hourly series. Archives that nobody wants are never opened. Besides
     `STATUS_COLUMNS`, the table has each archive's file_name, n_bytes and modified_ns.
     """
-    if not Folder(archive_dir).has():
-        raise FileNotFoundError(f"There is no download folder at {archive_dir}")
     files = list_files(stations.sparkSession, archive_dir)
     units = materialize(wanted_archives(stations, years).join(files, "file_name", "left"))
     outcomes = derive(

@@ -22,7 +22,7 @@ def report_archives(verdicts: DataFrame, output_dir: str) -> DataFrame:
 
 def archive_observations(verdicts: DataFrame, archive_dir: str) -> DataFrame:
     """The typed records of the sound archives, under the usaf, wban and year in their file's name."""
-    sound = verdicts.where("status = 'sound'").selectExpr("file_name", "n_bytes", *archives.KEYS_FROM_NAME)
+    sound = verdicts.where("status = 'sound'").selectExpr("*", *archives.KEYS_FROM_NAME)
     return decoding.typed_records(archives.read_lines(sound, archive_dir, archives.FILE_KEYS), archives.FILE_KEYS)
 
 

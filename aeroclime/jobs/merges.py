@@ -17,8 +17,8 @@ from aeroclime.operators.lookup import join_matching_nulls
 from aeroclime.session import materialize
 from aeroclime.sources.stored import StoredTable
 
-# How finely stored tables are divided in time, as the length of the leading part of an ISO date.
-GRAINS = {"year": 4, "month": 7, "day": 10}
+# How finely stored tables are divided in time, as the divisor that shortens a date written YYYYMMDD.
+GRAINS = {"year": 10000, "month": 100, "day": 1}
 GRAIN_SETTING = "spark.aeroclime.table.grain"
 
 REPORT_SLOT = (*STATION, "utc_time", "report_type")
@@ -26,8 +26,8 @@ REPORT_SLOT = (*STATION, "utc_time", "report_type")
 
 def table_by_time(spark: SparkSession, folder: str, time: str) -> StoredTable:
     """A stored table divided by the year, month or day of `time`, as the session's `GRAIN_SETTING` says."""
-    width = GRAINS[spark.conf.get(GRAIN_SETTING, "month")]
-    return StoredTable(spark, folder, f"left(CAST(CAST({time} AS DATE) AS STRING), {width})")
+    date, divisor = f"CAST({time} AS DATE)", GRAINS[spark.conf.get(GRAIN_SETTING, "month")]
+    return StoredTable(spark, folder, f"(year({date}) * 10000 + month({date}) * 100 + day({date})) div {divisor}")
 
 
 def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -38,12 +38,21 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
     table.replace_partitions(rows)
 
 
-def insert_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the distinct `rows` whose `keys` the table does not hold yet."""
+def insert_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], arrival: str | None = None) -> None:
+    """Append the distinct `rows` whose non-null `keys` the table does not hold yet.
+
+    If copies share an `arrival` timestamp, only the stored files that overlap the rows' span of it are searched.
+    """
     rows = rows.distinct()
     if table.version():
         rows = materialize(rows)
-        rows = join_matching_nulls(rows, table.read_around(rows).selectExpr(*keys), keys, "left_anti")
+        stored = table.read_around(rows)
+        if arrival:
+            first, last = rows.selectExpr(f"string(min({arrival}))", f"string(max({arrival}))").first()
+            if first is None:
+                return
+            stored = stored.where(f"{arrival} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
+        rows = rows.join(stored, list(keys), "left_anti").selectExpr(*rows.columns)
     table.append(rows)
 
 
@@ -94,7 +103,7 @@ def merge_report_versions(raw: DataFrame, folder: str) -> StoredTable:
     """
     spark = raw.sparkSession
     untimed = filter_after(with_times(raw), "utc_minute IS NULL").selectExpr(*raw.columns)
-    insert_absent(table_by_time(spark, f"{folder}/untimed", "received_at"), untimed, ["report_id"])
+    insert_absent(table_by_time(spark, f"{folder}/untimed", "received_at"), untimed, ["report_id"], "received_at")
 
     timed = timed_readings(raw, [*STATION, "report_type", "report_id", "received_at"], WEATHER)
     columns = [*REPORT_SLOT, "report_id", "received_at", *MEASURE_NAMES, "wind_direction"]

@@ -9,6 +9,7 @@ from aeroclime.operators import classic, staged
 from aeroclime.operators.frames import derive
 from aeroclime.session import materialize
 from aeroclime.sources import staging
+from aeroclime.sources.fileio import Folder
 from aeroclime.sources.folders import list_files
 from aeroclime.sources.outputs import current_run, publish_table
 from aeroclime.sources.stored import StoredTable
@@ -52,6 +53,7 @@ class StagingRefresh:
         self.spark, self.archive_dir, self.staging_dir = status.sparkSession, archive_dir, staging_dir
         self.units = derive(status.where("staged"), staged_name=staging.STAGED_NAME)
         self.finished = StoredTable(self.spark, f"{journal_dir}/finished")
+        Folder(staging_dir).make()
         before = current_run(f"{journal_dir}/before")
         if before:
             self.before = self.spark.read.parquet(before)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from aeroclime.functions.numbers import if_complete, rounded_mean
+from aeroclime.functions.numbers import complete_mean
 from aeroclime.functions.text import listed
 from aeroclime.functions.times import (
     HOUR,
@@ -84,7 +84,7 @@ def as_table(reports: DataFrame) -> DataFrame:
 
 def hourly_means(reports: DataFrame) -> DataFrame:
     """Average `distinct_reports` by source year, UTC date, airport and hour. Bad dates and times form groups."""
-    means = [f"{if_complete(m.name, rounded_mean(m))} AS {m.hourly}" for m in CLASSIC_MEASURES]
+    means = [f"{complete_mean(m)} AS {m.hourly}" for m in CLASSIC_MEASURES]
     return derive(summarize(reports, HOUR_KEYS, *means), time_utc=hour_label("time_utc"))
 
 

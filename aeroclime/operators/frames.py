@@ -17,9 +17,10 @@ def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 def derive(rows: DataFrame, **expressions: str) -> DataFrame:
     """Replace columns in place or add them at the end, all in one projection."""
-    columns = {name: identifier(name) for name in rows.columns}
-    columns.update({name: f"{expression} AS {name}" for name, expression in expressions.items()})
-    return rows.selectExpr(*columns.values())
+    derived = {name: f"{expression} AS {name}" for name, expression in expressions.items()}
+    if derived.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *derived.values())
+    return rows.selectExpr(*({name: identifier(name) for name in rows.columns} | derived).values())
 
 
 def filter_after(rows: DataFrame, condition: str) -> DataFrame:

@@ -11,7 +11,6 @@ from aeroclime.operators.cleaning import unique_reports
 from aeroclime.operators.frames import derive, summarize
 
 MEAN_COLUMNS = tuple(measure.hourly for measure in MEASURES)
-EXTREME_COLUMNS = tuple(f"{extreme}_{measure.daily}" for measure in MEASURES for extreme in ("min", "max"))
 
 
 def extremes(measures: Sequence[Measure]) -> list[str]:

@@ -6,7 +6,7 @@ the file's header line.
 
 from pyspark.sql import DataFrame
 
-from aeroclime.functions.numbers import if_complete, rounded_decimal_mean
+from aeroclime.functions.numbers import complete_decimal_mean
 from aeroclime.functions.text import csv_cells, decimal_number, listed, literal, unless_missing
 from aeroclime.functions.times import hour_digits, hour_label, iso_date, padded_time
 from aeroclime.measures import MEASURE_NAMES, MEASURES
@@ -60,6 +60,6 @@ def typed_rows(texts: DataFrame) -> DataFrame:
 
 def hourly_means(rows: DataFrame) -> DataFrame:
     """Average `typed_rows` per file, date, airport and hour. One missing value voids its hour's mean."""
-    means = [f"{if_complete(m.name, rounded_decimal_mean(m.name))} AS {m.hourly}" for m in MEASURES]
+    means = [f"{complete_decimal_mean(m.name)} AS {m.hourly}" for m in MEASURES]
     hours = summarize(rows, ["file_name", "date", "icao", f"{hour_digits('time')} AS time_utc"], *means)
     return derive(hours, time_utc=hour_label("time_utc"))

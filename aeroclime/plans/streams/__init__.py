@@ -38,7 +38,7 @@ def stream_record_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     stations = catalogued_stations(data.table("station_catalog"))
     folder = _backfilled(data, "record_feed", ingest.start_record_feed, stations)
-    return StoredTable(spark, f"{folder}/observations").read()
+    return StoredTable(spark, f"{folder}/feed_records").read()
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:

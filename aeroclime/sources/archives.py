@@ -14,7 +14,7 @@ from aeroclime.functions.records import FIXED_WIDTH
 from aeroclime.sources.fileio import Folder, inflate, whole_lines
 from aeroclime.sources.folders import task_count
 
-LARGE_BYTES = 4 << 20
+LARGE_RECORDS = 100_000
 ARCHIVE_NAME = "concat(usaf, '-', wban, '-', year, '.gz')"
 HAS_ARCHIVE_NAME = r"file_name RLIKE r'^[A-Z0-9]{6}-\d{5}-\d{4}\.gz\z'"
 FILE_KEYS = ("usaf", "wban", "year")
@@ -75,25 +75,26 @@ def _blocks(files: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
             for row, name in enumerate(batch["file_name"].to_pylist()):
                 keys = batch.select(kept).take([row])
                 with source.open(name) as stream:
-                    for block in whole_lines(inflate(stream)):
-                        yield keys.append_column("block", pa.array([block], pa.binary()))
+                    for number, block in enumerate(whole_lines(inflate(stream))):
+                        yield keys.append_column("block_number", [number]).append_column("block", [block])
 
-    schema = files.selectExpr(*keep, "CAST(NULL AS BINARY) AS block").schema
+    schema = files.selectExpr(*keep, "0L AS block_number", "binary('') AS block").schema
     return files.selectExpr(*dict.fromkeys(["file_name", *keep])).mapInArrow(read, schema)
 
 
-def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_bytes: int = LARGE_BYTES) -> DataFrame:
-    """Every line of the verified archives in `files`, as `record_text` beside its file's `keep` columns.
+def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_records: int = LARGE_RECORDS) -> DataFrame:
+    """Every line of the archives that `verify` found sound, as `record_text` beside its file's `keep` columns.
 
-    Gzip cannot be split, so one task inflates each file. The blocks of a file above `large_bytes` are then dealt out
-    over the cluster, since decoding them costs far more than inflating.
+    Gzip cannot be split, so one task inflates each file. The blocks of a file above `large_records` are then dealt
+    out over the cluster, since decoding them costs far more than inflating.
     """
-    spark, is_large = files.sparkSession, f"n_bytes > {large_bytes}"
-    sizes = files.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)", f"count_if({is_large})")
-    n_files, n_bytes, n_large = sizes.first()
-    n_tasks = task_count(spark, n_files, n_bytes)
-    blocks = _blocks(files.where(f"NOT {is_large}").repartition(n_tasks), folder, keep)
+    spark, is_large = files.sparkSession, f"n_records > {large_records}"
+    n_files, n_bytes, n_large, n_large_records = files.selectExpr(
+        "count(*)", "coalesce(sum(n_bytes), 0)", f"count_if({is_large})", f"sum(n_records) FILTER (WHERE {is_large})"
+    ).first()
+    blocks = _blocks(files.where(f"NOT {is_large}").repartition(task_count(spark, n_files, n_bytes)), folder, keep)
     if n_large:
         large = _blocks(files.where(is_large).repartition(n_large), folder, keep)
-        blocks = blocks.unionByName(large.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "block"))
+        n_shares = max(n_large_records // large_records, spark.sparkContext.defaultParallelism)
+        blocks = blocks.unionByName(large.repartition(n_shares, *keep, "block_number"))
     return blocks.selectExpr(*keep, r"explode(split(decode(block, 'ISO-8859-1'), '\n')) AS record_text")

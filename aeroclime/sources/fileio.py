@@ -45,29 +45,36 @@ class Folder:
         else:
             self.system, self.path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.address))
 
+    def _inside(self, name: str) -> str:
+        return f"{self.path}/{name}" if name else self.path
+
     def entries(self, subfolder: str = "") -> list[fs.FileInfo]:
         """What lies directly in the folder or a subfolder, by name; nothing if that does not exist."""
-        selector = fs.FileSelector(f"{self.path}/{subfolder}".rstrip("/"), allow_not_found=True)
+        selector = fs.FileSelector(self._inside(subfolder), allow_not_found=True)
         return sorted(self.system.get_file_info(selector), key=lambda entry: entry.base_name)
 
     def has(self, name: str = "") -> bool:
         """Whether the named entry, or the folder itself, exists."""
-        return self.system.get_file_info(f"{self.path}/{name}".rstrip("/")).type != fs.FileType.NotFound
+        return self.system.get_file_info(self._inside(name)).type != fs.FileType.NotFound
+
+    def make(self, subfolder: str = "") -> None:
+        """Create the folder, or a subfolder, unless it exists."""
+        self.system.create_dir(self._inside(subfolder))
 
     def open(self, name: str) -> BinaryIO:
         """A file's raw bytes as a seekable stream."""
-        return self.system.open_input_file(f"{self.path}/{name}")
+        return self.system.open_input_file(self._inside(name))
 
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
         """Write a file that takes its name, and the place of any older version, only once it is complete."""
         if "/" in name or name in ("", ".", ".."):
             raise ValueError(f"{name!r} is not a file name")
-        self.system.create_dir(f"{self.path}/{UNFINISHED_FOLDER}")
-        draft = f"{self.path}/{UNFINISHED_FOLDER}/{uuid.uuid4().hex}"
+        self.make(UNFINISHED_FOLDER)
+        draft = self._inside(f"{UNFINISHED_FOLDER}/{uuid.uuid4().hex}")
         with self.system.open_output_stream(draft, compression=None) as stream:
             yield stream
-        self.system.move(draft, f"{self.path}/{name}")
+        self.system.move(draft, self._inside(name))
 
 
 def inflate(stream: BinaryIO) -> Iterator[bytes]:

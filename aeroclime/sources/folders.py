@@ -16,7 +16,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The listing is taken now, so every later step and every retry sees the same files.
     """
-    files = [entry for entry in Folder(folder).entries() if entry.is_file]
+    source = Folder(folder)
+    if not source.has():
+        raise FileNotFoundError(f"There is no folder at {source.address}")
+    files = [entry for entry in source.entries() if entry.is_file]
     listing = {
         "file_name": pa.array([file.base_name for file in files], pa.string()),
         "n_bytes": pa.array([file.size for file in files], pa.int64()),
@@ -45,7 +48,7 @@ def run_for_effect(rows: DataFrame) -> None:
 def unpack(packed: DataFrame, content: str, folder: str) -> str:
     """Restore into `folder` the files of a table that has a file_name and a `content` column, and return it."""
     target = Folder(folder)
-    target.system.create_dir(target.path)
+    target.make()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,6 +18,7 @@ from aeroclime.sources.outputs import CSV_OPTIONS
 
 RANGE_BYTES = 4 * BLOCK_BYTES
 PART_ROWS = 250_000
+# The part number of a file that is written in one piece.
 WHOLE = -1
 HEADER = (",".join(STAGED_COLUMNS) + "\n").encode()
 
@@ -114,7 +115,7 @@ def write_files(rows: DataFrame, units: DataFrame, folder: str, part_rows: int =
     """
     spark, target = rows.sparkSession, Folder(folder)
     parts = Folder(scratch_folder(spark, "staged-parts"))
-    target.system.create_dir(target.path)
+    target.make()
     file_name, n_parts = f"{STAGED_NAME} AS file_name", f"ceil(n_records / {part_rows})"
     n_rows, n_large = units.selectExpr("coalesce(sum(n_records), 0)", f"count_if({n_parts} > 1)").first()
 

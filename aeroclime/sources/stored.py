@@ -35,7 +35,7 @@ class StoredTable:
         state = self._state(self.version() if version is None else version)
         if state["schema"] is None:
             raise FileNotFoundError(f"No table is stored in {self.folder.address}")
-        return self._scan(state, state["partitions"])
+        return self._scan(state)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions into which `rows` would go."""
@@ -54,30 +54,40 @@ class StoredTable:
         """Add `rows` to the table, and return them as stored."""
         return self._commit(rows, keep_stored=True, vacated=set())
 
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that only earlier versions use, and that can go once nobody reads those."""
+        versions = [set(self._paths(self._state(number))) for number in range(self.version() + 1)]
+        return sorted(set.union(*versions) - versions[-1])
+
     def _state(self, version: int) -> dict:
         if not version:
             return {"schema": None, "partitions": {}}
         with self.folder.open(f"version-{version:06d}.json") as stream:
             return json.loads(stream.read())
 
-    def _scan(self, state: dict, parts: Iterable[str]) -> DataFrame:
-        stored, schema = state["partitions"], StructType.fromJson(state["schema"])
-        paths = [f"{self.folder.address}/{data}/part={part}" for part in parts for data in stored.get(part, [])]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _paths(self, state: dict, parts: Iterable[str] | None = None) -> list[str]:
+        stored = state["partitions"]
+        wanted = stored if parts is None else parts
+        return [f"{self.folder.address}/{data}/part={part}" for part in wanted for data in stored.get(part, [])]
+
+    def _scan(self, state: dict, parts: Iterable[str] | None = None) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*self._paths(state, parts))
 
     def _commit(self, rows: DataFrame, keep_stored: bool, vacated: set[str]) -> DataFrame:
         version, data = self.version(), f"data-{uuid.uuid4().hex}"
+        state, schema = self._state(version), rows.schema.jsonValue()
+        if state["schema"] and StructType.fromJson(state["schema"]).simpleString() != rows.schema.simpleString():
+            raise ValueError(f"The table in {self.folder.address} has other columns than {rows.columns}")
         divided = rows.selectExpr("*", self._part).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(f"{self.folder.address}/{data}")
         names = [entry.base_name for entry in self.folder.entries(data)]
         written = {name.removeprefix("part="): [data] for name in names if name.startswith("part=")}
 
-        schema = rows.schema.jsonValue()
-        partitions = {part: held for part, held in self._state(version)["partitions"].items() if part not in vacated}
+        partitions = {part: held for part, held in state["partitions"].items() if part not in vacated}
         for part in written:
             partitions[part] = [*partitions.get(part, []), data] if keep_stored else [data]
         if self.version() != version:
             raise RuntimeError(f"Another writer changed {self.folder.address} in the meantime")
         with self.folder.create(f"version-{version + 1:06d}.json") as stream:
             stream.write(json.dumps({"schema": schema, "partition": self.partition, "partitions": partitions}).encode())
-        return self._scan({"schema": schema, "partitions": written}, written)
+        return self._scan({"schema": schema, "partitions": written})

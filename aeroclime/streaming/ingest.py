@@ -25,7 +25,7 @@ INVENTORY_SCHEMA = """
 def start_archive_ingest(
     spark: SparkSession, archive_dir: str, folder: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append each archive that lands to the tables `observations` and `inventory`, or to `damaged_archives`.
+    """Append each archive that lands to the tables `landed_records` and `inventory`, or to `quarantined_archives`.
 
     A batch writes partitions of its own, so repeating it after a stop replaces them. The stream takes every file
     name once; an archive that is downloaded again is the business of `load_archive_folder`.
@@ -37,10 +37,10 @@ def start_archive_ingest(
         hollow = list_files(session, archive_dir).where("n_bytes = 0").select(landed.columns)
         verdicts = materialize(archives.verify(spread(landed.union(hollow)), archive_dir))
         damaged = verdicts.where("status = 'damaged'")
-        insert_absent(StoredTable(session, f"{folder}/damaged_archives"), damaged, ["file_name"])
+        insert_absent(StoredTable(session, f"{folder}/quarantined_archives"), damaged, ["file_name"])
 
         records = derive(archive_observations(verdicts, archive_dir), batch=f"{batch}L")
-        loaded = StoredTable(session, f"{folder}/observations", by_batch).replace_partitions(records)
+        loaded = StoredTable(session, f"{folder}/landed_records", by_batch).replace_partitions(records)
         days = decoding.daily_inventory(loaded, [*archives.FILE_KEYS, "batch"])
         StoredTable(session, f"{folder}/inventory", by_batch).replace_partitions(days)
 
@@ -59,18 +59,21 @@ def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def start_record_feed(
     lines: DataFrame, stations: Lookup, folder: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append valid lines, typed, to the table `observations`, and the others to `quarantined_lines`, each once.
+    """Append valid lines, typed, to the table `feed_records`, and the others to `quarantined_lines`, each once.
 
     Repeats are recognised in the tables themselves, within the partition of their arrival time. Unlike streaming
     state this neither grows without bound nor needs a watermark that would drop late lines.
     """
 
     def ingest(batch: DataFrame, _: int) -> None:
-        session, judged = batch.sparkSession, materialize(batch)
-        rejected = judged.where("status <> 'valid'").selectExpr("line_id", "status", "received_at", "record_text")
-        insert_absent(table_by_time(session, f"{folder}/quarantined_lines", "received_at"), rejected, ["line_id"])
+        judged = materialize(batch)
         typed = decoding.typed_records(judged.where("status = 'valid'"), ["line_id", *STATION, "received_at"])
-        rows = typed.selectExpr("line_id", *STATION, "utc_time", "received_at", *(field.name for field in WEATHER))
-        insert_absent(table_by_time(session, f"{folder}/observations", "received_at"), rows, ["line_id"])
+        outputs = {
+            "quarantined_lines": judged.where("status <> 'valid'"),
+            "feed_records": typed.select("line_id", *STATION, "utc_time", "received_at", *(f.name for f in WEATHER)),
+        }
+        for name, rows in outputs.items():
+            table = table_by_time(batch.sparkSession, f"{folder}/{name}", "received_at")
+            insert_absent(table, rows, ["line_id"], "received_at")
 
     return [launch(each_batch(decoding.with_status(lines, stations), ingest), folder, "records", interval)]

@@ -13,6 +13,7 @@ from aeroclime.operators import corrected
 from aeroclime.operators.cleaning import in_units, readings, timed_readings, with_times
 from aeroclime.operators.frames import filter_after, last_per_key, summarize
 from aeroclime.operators.lookup import Lookup
+from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming.runner import each_batch, launch, sized_state
@@ -54,7 +55,9 @@ def start_hourly_means(
     def store(changed: DataFrame, _: int) -> None:
         upsert(table_by_time(changed.sparkSession, f"{folder}/means", "utc_hour"), changed, ["icao", "utc_hour"])
 
-    with sized_state(raw.sparkSession):
+    # Changed hours are stored at once, so extra batches that only expire state are not worth running.
+    lazy_expiry = setting(raw.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    with sized_state(raw.sparkSession), lazy_expiry:
         return [
             launch(each_batch(means, store, "update"), folder, "means", interval),
             launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),

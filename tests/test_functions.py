@@ -105,9 +105,9 @@ def test_timestamps_and_minutes_convert_both_ways(spark):
 
 def test_means_of_readings_break_ties_to_even(spark):
     groups = [[total] + [0] * (size - 1) for total in range(-250, 450) for size in (3, 4, 8, 40)]
-    for field in (TEMPERATURE, CEILING):
+    for field, mean in itertools.product((TEMPERATURE, CEILING), (numbers.rounded_mean, numbers.complete_mean)):
         wanted = [float(round(Fraction(sum(group), len(group) * field.divisor), 2)) for group in groups]
-        found = group_means(spark, numbers.rounded_mean(field), groups, f"{field.name} int")
+        found = group_means(spark, mean(field), groups, f"{field.name} int")
         assert list(map(repr, found)) == list(map(repr, wanted))
 
 
@@ -116,7 +116,7 @@ def test_means_of_readings_break_ties_to_even(spark):
 def test_means_of_decimals_are_exact_on_and_beside_ties(spark, cases):
     ties = [(Decimal(hundredths) / 100 + Decimal("0.005"), spread) for hundredths, spread in cases]
     groups = [[tie - spread, tie + spread + Decimal(nudge)] for tie, spread in ties for nudge in ("0", "1e-9", "-1e-9")]
-    found = group_means(spark, numbers.rounded_decimal_mean("v"), [map(float, group) for group in groups], "v double")
+    found = group_means(spark, numbers.complete_decimal_mean("v"), [map(float, group) for group in groups], "v double")
     assert found == [float(round(sum(group) / 2, 2)) for group in groups]
 
 

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from aeroclime import cli
 from aeroclime.jobs import loading, weather
@@ -11,7 +12,7 @@ from aeroclime.jobs.ingest import report_station_years
 from aeroclime.jobs.inputs import STATION_LISTS, InputFolder
 from aeroclime.jobs.staging import StagingRefresh, stage_archives
 from aeroclime.sources import staging
-from aeroclime.sources.fileio import Folder
+from aeroclime.sources.fileio import Folder, slices_by
 from aeroclime.sources.outputs import current_run
 from aeroclime.sources.stored import StoredTable
 from tests.builders import STAGED_HEADER, archive_name, four_airports, packed, record, write_table
@@ -160,7 +161,14 @@ def test_an_airport_code_cannot_name_a_path(inputs, tmp_path):
     assert sorted(contents(tmp_path / "s")) == ["%2E%2E%2F%78_2023.csv", "%2E%2E%2F%78_2024.csv"]
 
 
-def test_a_large_airport_year_is_staged_in_parts_and_joined(spark, tmp_path):
+def test_a_large_airport_year_is_staged_in_parts_even_if_every_task_is_lost_once(spark, tmp_path, monkeypatch):
+    def dying_midway(batches, keys):
+        for piece in slices_by(batches, keys):
+            yield piece
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(staging, "slices_by", dying_midway)
     measures = [f"double(id) AS {name}" for name in STAGED_HEADER.split(",")[3:]]
     keys = ["if(id < 990, 'KBIG', NULL) AS icao", "2023 AS year", "DATE '2023-01-15' AS date", "' 1,\"' AS time"]
     reports = spark.range(1000).selectExpr(*keys, *measures, "if(id < 990, 990, 10) AS n_records")

@@ -21,7 +21,7 @@ def tagged(spark, *reports):
 def test_hourly_merge_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
     first = tagged(spark, report_at(1, NOON, 100), report_at(1, JULY, 250))
     later = tagged(spark, report_at(1, NOON, 100), report_at(1, NOON + timedelta(minutes=30), 200))
-    july_files = {name for name in merges.merge_hourly(first, str(tmp_path)).read().inputFiles() if "2023-07" in name}
+    july_files = {name for name in merges.merge_hourly(first, str(tmp_path)).read().inputFiles() if "=202307" in name}
 
     def stop(*_):
         raise ConnectionError("stopped before the means were stored")

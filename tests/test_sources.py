@@ -51,7 +51,8 @@ def test_a_large_archive_is_decoded_by_several_tasks(spark, tmp_path):
     lines = [record(rest=f"REM{index}") for index in range(60_000)]
     (tmp_path / "large.gz").write_bytes(packed(*lines))
     (tmp_path / "small.gz").write_bytes(SOUND)
-    read = archives.read_lines(list_files(spark, str(tmp_path)), str(tmp_path), ["file_name"], large_bytes=1000)
+    verified = archives.verify(list_files(spark, str(tmp_path)), str(tmp_path), is_archive="true")
+    read = archives.read_lines(verified, str(tmp_path), ["file_name"], large_records=10_000)
     found = rows(read.where("record_text <> ''"), "record_text", "file_name", "spark_partition_id()")
     assert [line for line, _, _ in found] == sorted([*lines, record(), "short"])
     assert len({task for _, name, task in found if name == "large.gz"}) > 1
@@ -139,6 +140,10 @@ def test_a_stored_table_changes_only_the_touched_partitions(spark, tmp_path):
     assert [row[0] for row in rows(table.read())] == [0, 0, 1, *range(10, 30)]
     assert untouched < set(table.read().inputFiles())
     assert table.read(version=1).count() == 30
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(spark.range(1).selectExpr("id", "1 AS extra"))
+    (superseded,) = table.superseded_folders()
+    assert rows(spark.read.parquet(superseded)) == [(number,) for number in range(10)]
 
 
 def test_relative_paths_and_uris_name_the_same_folder(tmp_path):

@@ -5,11 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aeroclime import cli
 from aeroclime.operators import corrected, decoding
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming import ingest, rollups, sessions
 from aeroclime.streaming.runner import deliveries, finish, read_arrivals
-from tests.builders import archive_name, frame, packed, record, report, report_at, station
+from tests.builders import archive_name, four_airports, frame, packed, record, report, report_at, station, write_dataset
 from tests.comparing import rows
 
 NOON = datetime(2023, 1, 15, 12)
@@ -51,8 +52,8 @@ def test_an_archive_batch_that_fails_midway_is_not_counted_twice(spark, tmp_path
 
     inventory = ingest.read_inventory(spark, folder)
     assert rows(inventory, "wban", "utc_date", "n_records") == [("00001", NOON.date(), 2), ("00003", None, 1)]
-    assert StoredTable(spark, f"{folder}/observations").read().count() == 3
-    assert rows(StoredTable(spark, f"{folder}/damaged_archives").read(), "file_name") == [(archive_name(2, 2023),)]
+    assert StoredTable(spark, f"{folder}/landed_records").read().count() == 3
+    assert rows(StoredTable(spark, f"{folder}/quarantined_archives").read(), "file_name") == [(archive_name(2, 2023),)]
 
 
 def test_a_line_is_stored_once_however_late_its_copy_comes(spark, tmp_path, arrive):
@@ -62,7 +63,7 @@ def test_a_line_is_stored_once_however_late_its_copy_comes(spark, tmp_path, arri
     next_year, overdue = {**valid, "line_id": 3, "received_at": datetime(2024, 6, 1)}, {**valid, "line_id": 4}
     for lines in ([valid, valid, stray, next_year], [valid, stray, overdue]):
         finish(ingest.start_record_feed(arrive(*lines, table="record_feed"), known, str(tmp_path)))
-    assert rows(StoredTable(spark, f"{tmp_path}/observations").read(), "line_id") == [(1,), (3,), (4,)]
+    assert rows(StoredTable(spark, f"{tmp_path}/feed_records").read(), "line_id") == [(1,), (3,), (4,)]
     quarantine = StoredTable(spark, f"{tmp_path}/quarantined_lines").read()
     assert rows(quarantine, "record_text", "status") == [(record(9), "unknown_station")]
 
@@ -83,6 +84,19 @@ def test_hourly_means_accept_a_day_of_delay_and_set_the_rest_aside(spark, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/set_aside"), "reason") == [("early",), ("late",), ("untimed",)]
 
 
+def test_daily_extremes_take_a_report_that_is_a_year_late(spark, tmp_path, arrive):
+    data_dir = write_dataset(tmp_path / "data", **four_airports())
+    next_year = NOON + 365 * 24 * HOUR
+    for batch in ([report_at(1, NOON), report_at(1, next_year)], [report_at(1, NOON, -50, received_at=next_year)]):
+        arrive(*batch)
+        cli.main(["stream", "daily", "--inbox", f"{tmp_path}/inbox", "--data", data_dir, "--output", str(tmp_path)])
+    extremes = StoredTable(spark, f"{tmp_path}/extremes").read()
+    assert rows(extremes, "date", "min_temperature", "last_received_at") == [
+        (NOON.date(), -5.0, next_year),
+        (next_year.date(), 10.0, next_year),
+    ]
+
+
 def test_a_late_report_about_an_earlier_time_replaces_nothing(spark, tmp_path, arrive):
     late = report_at(1, NOON - HOUR, 50, received_at=NOON + HOUR)
     for batch in ([report_at(1, NOON, 100)], [late, report_at(1, NOON + HOUR, 9999), report_at(2, NOON, 70)]):
