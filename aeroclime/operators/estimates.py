@@ -1,14 +1,12 @@
-"""Robust and approximate statistics, built from sketches and histograms that merge across tasks."""
+"""Approximate statistics, built from sketches that merge across tasks."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
 from aeroclime.functions.times import DAY, date_of, hour_start, month_of, seconds_of
-from aeroclime.measures import MEASURES, STATION, TEMPERATURE
-from aeroclime.operators.cleaning import readings, timed_readings, unique_reports
+from aeroclime.measures import MEASURES, STATION
+from aeroclime.operators.cleaning import readings, timed_readings
 from aeroclime.operators.frames import derive, summarize
 
 # HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
@@ -63,38 +61,3 @@ def arrival_delays(raw: DataFrame, accuracy: int = 5000) -> DataFrame:
         f"count_if(minutes > {DAY}) AS n_over_day",
         f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {accuracy}) AS p",
     ).selectExpr("* EXCEPT (p)", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
-
-
-def clipped_normals(raw: DataFrame, deviations: int = 3) -> DataFrame:
-    """Each station's temperature per month of the year, after removing outliers until there are none left.
-
-    Spark reduces a group to a histogram of its distinct readings, of which a thermometer has under two thousand
-    however often it reports. The repeated clipping then needs no further pass over the reports.
-    """
-
-    @F.pandas_udf("n_kept bigint, mean double, sd double, lowest int, highest int")
-    def clip(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        def survivors(histogram: list[tuple[int, int]]) -> tuple[int, float, float, int, int]:
-            while True:
-                n, total, squares = (sum(count * value**power for value, count in histogram) for power in range(3))
-                # Whole numbers keep the test exact for a reading that lies right on the limit.
-                spread = n * squares - total**2
-                kept = [pair for pair in histogram if (n * pair[0] - total) ** 2 <= deviations**2 * spread]
-                if len(kept) == len(histogram):
-                    return n, total / n, spread**0.5 / n, min(kept)[0], max(kept)[0]
-                histogram = kept
-
-        groups = [survivors(list(zip(value.tolist(), count.tolist()))) for value, count in zip(values, counts)]
-        return pd.DataFrame(groups, columns=["n_kept", "mean", "sd", "lowest", "highest"])
-
-    reports = unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE])
-    bins = summarize(reports, [*STATION, f"month({UTC_DATE}) AS month", "temperature"], "count(*) AS n")
-    groups = summarize(bins, [*STATION, "month"], "sum(n) AS n_values", "collect_list((temperature, n)) AS bins")
-    statistics = {"mean": "mean", "sd": "sd", "min": "lowest", "max": "highest"}
-    return groups.withColumn("kept", clip("bins.temperature", "bins.n")).selectExpr(
-        *STATION,
-        "month",
-        "n_values",
-        "kept.n_kept",
-        *(f"{scaled(f'kept.{source}', TEMPERATURE)} AS {name}_temperature" for name, source in statistics.items()),
-    )

@@ -30,7 +30,8 @@ class Lookup:
 
     def __init__(self, rows: DataFrame):
         text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-        row_bytes = " + ".join([f"{SLOT_BYTES * (len(rows.columns) + 1)}L", *text_bytes])
+        n_slots = 1 + sum(3 if kind.startswith("decimal") else 1 for _, kind in rows.dtypes)
+        row_bytes = " + ".join([f"{n_slots * SLOT_BYTES}L", *text_bytes])
         self.rows = materialize(rows)
         (self.n_bytes,) = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
         self.is_empty = self.n_bytes == 0

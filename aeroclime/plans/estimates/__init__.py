@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.operators import estimates
+from aeroclime.operators import estimates, normals
 from aeroclime.plans.dataset import Dataset
 
 
@@ -23,4 +23,4 @@ def approx_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_temperature_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's monthly temperature normal and range after repeatedly removing outliers."""
-    return estimates.clipped_normals(Dataset(spark, data_dir).raw())
+    return normals.clipped_normals(Dataset(spark, data_dir).raw())

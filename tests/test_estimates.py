@@ -3,9 +3,11 @@
 import pytest
 
 from aeroclime.measures import MEASURE_NAMES
+from aeroclime.operators.normals import clipped_normals
 from aeroclime.plans import estimates
-from tests.builders import report, write_dataset
-from tests.comparing import expected, rows
+from aeroclime.sources.tables import read_table
+from tests.builders import frame, report
+from tests.comparing import assert_same_rows, expected, rows
 
 STATION = ["usaf_station", "wban_station"]
 
@@ -58,8 +60,14 @@ def test_network_coverage(spark, folder, reports):
             assert estimate == pytest.approx(periods[row.period].groupby(keys).ngroups, rel=0.05, abs=2)
 
 
-def test_clipping_repeats_and_spares_a_reading_on_the_limit(spark, tmp_path):
+@pytest.mark.parametrize("max_bins", [0, 100])
+def test_clipping_repeats_and_spares_a_reading_on_the_limit(spark, max_bins):
     series = {1: [1] * 9 + [8], 2: [0] * 30 + [10, 100, 1000], 3: [5] * 4}
     reports = [report(number, "20230115", "1200", str(value)) for number, values in series.items() for value in values]
-    normals = estimates.clipped_temperature_normals(spark, write_dataset(tmp_path, raw_observations=reports))
+    normals = clipped_normals(frame(spark, "raw_observations", reports), max_bins=max_bins)
     assert rows(normals, "n_values", "n_kept", "max_temperature") == [(4, 4, 0.5), (10, 10, 0.8), (33, 30, 0.0)]
+
+
+def test_wide_histograms_are_clipped_to_the_same_result(spark, data_dir):
+    normals = clipped_normals(read_table(spark, data_dir, "raw_observations"), max_bins=60)
+    assert_same_rows(normals, expected(data_dir, "clipped_temperature_normals"))

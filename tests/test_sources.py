@@ -80,6 +80,12 @@ def test_lists_keep_their_text_through_csv(spark, tmp_path):
     assert_same_rows(read_list(spark, str(tmp_path), "station_catalog"), catalog, tolerance=0)
 
 
+def test_list_rows_that_look_blank_or_like_comments_are_kept(spark, tmp_path):
+    wanted = frame(spark, "airport_dim", [{"airport_code": code} for code in (None, "", " ", "#SEA", "airport_code")])
+    write_list(wanted, str(tmp_path), "airport_dim")
+    assert_same_rows(read_list(spark, str(tmp_path), "airport_dim"), wanted)
+
+
 def test_the_published_catalog_layout_is_read_by_header(spark, tmp_path):
     (tmp_path / "station_catalog.csv").write_bytes(
         b'"WBAN","USAF","STATION NAME","STATE","ICAO","LAT","LON","ELEV(M)","BEGIN"\r\n'
