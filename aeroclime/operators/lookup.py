@@ -15,8 +15,8 @@ SLOT_BYTES = 8
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
 
 

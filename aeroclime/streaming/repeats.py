@@ -1,0 +1,26 @@
+"""Removing repeated rows from a stream."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch of some thousand rows, without a shuffle or any state."""
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema)
+
+
+def first_occurrences(rows: DataFrame, instant: str, memory_hours: int) -> DataFrame:
+    """Each distinct row once, with the event time `instant` added under that name and watermarked.
+
+    Unlike its batch form, streaming deduplication shuffles every row, so all copies of one row would meet in one
+    task. They are thinned out first. A row is remembered until the stream is over `memory_hours` past it.
+    """
+    timed = thin_out_copies(rows).selectExpr("*", f"{instant} AS instant")
+    return timed.withWatermark("instant", f"{memory_hours} hours 1 minute").dropDuplicates()

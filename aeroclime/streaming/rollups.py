@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aeroclime.functions.times import instant_of, minute_of_instant, timestamp_of
 from aeroclime.jobs.loading import STATION_BUCKETS
 from aeroclime.jobs.merges import merge_daily, table_by_time, upsert
-from aeroclime.measures import MEASURE_NAMES, STATION, TEMPERATURE, WEATHER, YEARS
+from aeroclime.measures import STATION, TEMPERATURE, WEATHER, YEARS
 from aeroclime.operators import corrected
 from aeroclime.operators.cleaning import in_units, readings, timed_readings, with_times
 from aeroclime.operators.frames import filter_after, last_per_key, summarize
@@ -16,6 +16,7 @@ from aeroclime.operators.lookup import Lookup
 from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.stored import StoredTable
+from aeroclime.streaming.repeats import first_occurrences
 from aeroclime.streaming.runner import each_batch, launch, sized_state
 
 
@@ -42,12 +43,8 @@ def start_hourly_means(
     judged = with_times(reports).selectExpr(*reports.columns, f"{reason} AS reason")
     set_aside = filter_after(judged, "reason IS NOT NULL").writeStream.format("parquet")
 
-    accepted = (
-        filter_after(readings(reports, ["icao", "received_at"]), f"{reason} IS NULL")
-        .selectExpr("icao", f"{instant_of('utc_minute')} AS instant", *MEASURE_NAMES)
-        .withWatermark("instant", f"{max_delay_hours + disorder_hours} hours 1 minute")
-        .dropDuplicates()
-    )
+    punctual = filter_after(readings(reports, ["icao", "received_at"]), f"{reason} IS NULL").drop("received_at")
+    accepted = first_occurrences(punctual, instant_of("utc_minute"), max_delay_hours + disorder_hours)
     hours = summarize(accepted, ["icao", "window(instant, '1 hour')"], *corrected.MEANS)
     utc_hour = f"{timestamp_of(minute_of_instant('window.start'))} AS utc_hour"
     means = hours.selectExpr("icao", utc_hour, "* EXCEPT (icao, window)")

@@ -8,6 +8,7 @@ from aeroclime.measures import STATION
 from aeroclime.operators.frames import summarize
 from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
+from aeroclime.streaming.repeats import first_occurrences
 from aeroclime.streaming.runner import checkpoint_of, launch, sized_state
 
 SESSION_SCHEMA = """
@@ -24,12 +25,8 @@ def start_delivery_sessions(
     Removing repeats spreads a station's reports over all tasks, and each task merges its share into sessions before
     these are brought together, so the busiest station never passes through one task report by report.
     """
-    instant = f"timestamp_seconds({seconds_of('received_at')}) AS instant"
-    arrivals = (
-        raw.selectExpr("report_id", *STATION, "received_at", instant)
-        .withWatermark("instant", f"{disorder_hours} hours 1 minute")
-        .dropDuplicates(["report_id", "instant"])
-    )
+    instant = f"timestamp_seconds({seconds_of('received_at')})"
+    arrivals = first_occurrences(raw.selectExpr("report_id", *STATION, "received_at"), instant, disorder_hours)
     sessions = summarize(
         arrivals,
         [*STATION, f"session_window(instant, '{gap_hours} hours')"],

@@ -9,6 +9,7 @@ from aeroclime import cli
 from aeroclime.operators import corrected, decoding
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming import ingest, rollups, sessions
+from aeroclime.streaming.repeats import thin_out_copies
 from aeroclime.streaming.runner import deliveries, finish, read_arrivals
 from tests.builders import archive_name, four_airports, frame, packed, record, report, report_at, station, write_dataset
 from tests.comparing import rows
@@ -35,6 +36,12 @@ def test_deliveries_keep_every_row_and_the_arrival_order(spark):
     assert all(slices) and sum(slices, []) == rows(history, "received_at")
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flood = spark.range(0, 200_000, 1, 2).selectExpr("if(id % 1000 = 0, id, NULL) AS reading", "'x' AS station")
+    kept = [reading for reading, _ in rows(thin_out_copies(flood))]
+    assert set(kept) == {None, *range(0, 200_000, 1000)} and kept.count(None) <= 20
+
+
 def test_an_archive_batch_that_fails_midway_is_not_counted_twice(spark, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", str(tmp_path / "stream")
     landing.mkdir()
