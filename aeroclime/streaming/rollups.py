@@ -13,11 +13,10 @@ from aeroclime.operators import corrected
 from aeroclime.operators.cleaning import in_units, readings, timed_readings, with_times
 from aeroclime.operators.frames import filter_after, last_per_key, summarize
 from aeroclime.operators.lookup import Lookup
-from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming.repeats import first_occurrences
-from aeroclime.streaming.runner import each_batch, launch, sized_state
+from aeroclime.streaming.runner import RUN_WITHOUT_DATA, each_batch, launch, stateful_settings
 
 
 def start_hourly_means(
@@ -53,8 +52,7 @@ def start_hourly_means(
         upsert(table_by_time(changed.sparkSession, f"{folder}/means", "utc_hour"), changed, ["icao", "utc_hour"])
 
     # Changed hours are stored at once, so extra batches that only expire state are not worth running.
-    lazy_expiry = setting(raw.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    with sized_state(raw.sparkSession), lazy_expiry:
+    with stateful_settings(raw.sparkSession, {RUN_WITHOUT_DATA: "false"}):
         return [
             launch(each_batch(means, store, "update"), folder, "means", interval),
             launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),
@@ -92,5 +90,5 @@ def start_latest_conditions(
         bucket = f"pmod(xxhash64(usaf_station, wban_station), {buckets})"
         upsert(StoredTable(changed.sparkSession, f"{folder}/conditions", bucket), in_units(changed, WEATHER), STATION)
 
-    with sized_state(raw.sparkSession):
+    with stateful_settings(raw.sparkSession):
         return [launch(each_batch(latest, store, "update"), folder, "conditions", interval)]

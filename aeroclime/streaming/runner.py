@@ -1,7 +1,8 @@
 """Starting streams, and feeding them from stored history."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,9 @@ from aeroclime.sources.tables import SCHEMAS
 # Spark ignores a new file that is a week older than the newest it has seen, but copies keep their old dates.
 ANY_AGE = {"maxFileAge": "36500d"}
 STATE_PARTITIONS_SETTING = "spark.aeroclime.stream.partitions"
+RUN_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+_STARTING = threading.Lock()
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
@@ -39,14 +43,19 @@ def launch(writer: DataStreamWriter, folder: str, name: str, interval: str | Non
     return writer.option("checkpointLocation", checkpoint_of(folder, name)).trigger(**trigger).start()
 
 
-def sized_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, a new stateful stream gets one state partition per core, or as many as the setting says.
+@contextmanager
+def stateful_settings(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Within this block, a new stream takes `settings` and one state partition per core, unless configured otherwise.
 
-    The number is fixed for the stream's life, and every partition writes files in every batch, so the generous
-    shuffle setting of a batch session does not suit it.
+    That number is fixed for the stream's life, and every partition writes files in every batch, so the generous
+    shuffle setting of a batch session does not suit it. Streams copy the session's settings when they start, so
+    threads take turns here.
     """
     partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    return setting(spark, "spark.sql.shuffle.partitions", partitions)
+    with _STARTING, ExitStack() as changes:
+        for name, value in {"spark.sql.shuffle.partitions": partitions, **(settings or {})}.items():
+            changes.enter_context(setting(spark, name, value))
+        yield
 
 
 def checkpoint_of(folder: str, name: str) -> str:

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from aeroclime.functions.times import seconds_of
 from aeroclime.measures import STATION
 from aeroclime.operators.frames import summarize
-from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.streaming.repeats import first_occurrences
-from aeroclime.streaming.runner import checkpoint_of, launch, sized_state
+from aeroclime.streaming.runner import RUN_WITHOUT_DATA, checkpoint_of, launch, stateful_settings
 
 SESSION_SCHEMA = """
     usaf_station string, wban_station string, first_received_at timestamp_ntz, last_received_at timestamp_ntz,
@@ -35,7 +34,7 @@ def start_delivery_sessions(
         "count(*) AS n_reports",
     ).drop("session_window")
     writer = sessions.writeStream.format("parquet").option("path", f"{qualified(folder)}/closed_sessions")
-    with sized_state(raw.sparkSession), setting(raw.sparkSession, MERGE_BEFORE_SHUFFLE, "true"):
+    with stateful_settings(raw.sparkSession, {MERGE_BEFORE_SHUFFLE: "true", RUN_WITHOUT_DATA: "true"}):
         return [launch(writer, folder, "sessions", interval)]
 
 

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from aeroclime.operators import corrected, decoding
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming import ingest, rollups, sessions
 from aeroclime.streaming.repeats import thin_out_copies
-from aeroclime.streaming.runner import deliveries, finish, read_arrivals
+from aeroclime.streaming.runner import RUN_WITHOUT_DATA, deliveries, finish, read_arrivals, stateful_settings
 from tests.builders import archive_name, four_airports, frame, packed, record, report, report_at, station, write_dataset
 from tests.comparing import rows
 
@@ -36,6 +37,18 @@ def test_deliveries_keep_every_row_and_the_arrival_order(spark):
     assert all(slices) and sum(slices, []) == rows(history, "received_at")
 
 
+def test_streams_that_start_together_keep_their_settings_to_themselves(spark):
+    def seen_while_starting(value: str) -> str:
+        with stateful_settings(spark, {RUN_WITHOUT_DATA: value}):
+            spark.range(1).count()
+            return spark.conf.get(RUN_WITHOUT_DATA)
+
+    values = ["false", "true"] * 8
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        assert list(pool.map(seen_while_starting, values)) == values
+    assert spark.conf.get(RUN_WITHOUT_DATA) == "true"
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     flood = spark.range(0, 200_000, 1, 2).selectExpr("if(id % 1000 = 0, id, NULL) AS reading", "'x' AS station")
     kept = [reading for reading, _ in rows(thin_out_copies(flood))]
