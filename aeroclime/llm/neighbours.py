@@ -1,0 +1,25 @@
+"""Bringing each document together with the one that follows it, without a window over the whole table."""
+
+from pyspark.sql import DataFrame
+
+from aeroclime.llm.relations import as_join_side, id_and_text
+from aeroclime.operators.frames import in_order, summarize
+
+BLOCK_BITS = 8
+
+
+def in_overlapping_blocks(docs: DataFrame) -> DataFrame:
+    """The documents by ascending doc_id in blocks of 256 ids: block, row_no, is_guest, doc_id, text and next_text.
+
+    Each block ends with a guest: a copy of the next block's first document, or after the last block of the very first
+    one. A window over `block` in the order of `row_no` therefore finds every document's successor, and needs no further
+    shuffle. Rows with equal ids follow each other by text. A row without an id has no place and is left out.
+    """
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    own = texts.selectExpr(f"shiftright(doc_id, {BLOCK_BITS}) AS block", "false AS is_guest", "doc_id", "text")
+    blocks = in_order(summarize(own, ["block"], "min(doc_id) AS doc_id"), "block")
+    hosts = blocks.selectExpr("block", f"position % {max(blocks.count(), 1)} + 1 AS position")
+    invitations = hosts.join(blocks.drop("block"), "position").selectExpr("block", "true AS is_guest", "doc_id")
+    rows = own.unionByName(texts.join(as_join_side(invitations), "doc_id"))
+    in_block = "OVER (PARTITION BY block ORDER BY is_guest, doc_id, text)"
+    return rows.selectExpr("*", f"row_number() {in_block} AS row_no", f"lead(text) {in_block} AS next_text")
