@@ -9,6 +9,7 @@ Everything is a Spark SQL expression. Counting shuffles one row per bucket and t
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,11 +58,12 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     words = marked.selectExpr("is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
     ngrams = words.selectExpr("is_trusted", f"stack({len(NGRAMS)}, {listed(map('bigint({})'.format, NGRAMS))}) AS ngram")
     bucket = f"int(ngram & {2**bucket_bits - 1}) AS bucket"
-    counts = summarize(ngrams, [bucket], "count(*) AS n_raw", "count(is_trusted) AS n_trusted")
-    expected = "n_raw / sum(n_raw) OVER () * sum(n_trusted) OVER ()"
-    ratio = f"int(round({RATIO_SCALE} * ln((n_trusted + 1) / ({expected} + 1))))"
-    ratios = dict(counts.selectExpr("bucket", ratio).collect())
-    return [ratios.get(bucket, 0) for bucket in range(2**bucket_bits)]
+    counts = summarize(ngrams, [bucket], "count(*) AS n_raw", "count(is_trusted) AS n_trusted").collect()
+    trusted_share = sum(row.n_trusted for row in counts) / max(sum(row.n_raw for row in counts), 1)
+    ratios = [0] * 2**bucket_bits
+    for row in counts:
+        ratios[row.bucket] = round(RATIO_SCALE * math.log((row.n_trusted + 1) / (row.n_raw * trusted_share + 1)))
+    return ratios
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame, ratios: Sequence[int], thresholds: Thresholds) -> DataFrame:
     rows = derive(_with_repeats(_with_words(rows)), lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')")
-    table = f"from_json('{json.dumps(list(ratios))}', 'array<int>')"
-    of_word = " + ".join(f"{table}[int({ngram} & {len(ratios) - 1})]" for ngram in NGRAMS)
+    rows = derive(rows, ratios=f"from_json('{json.dumps(list(ratios))}', 'array<int>')")
+    of_word = " + ".join(f"ratios[int({ngram} & {len(ratios) - 1})]" for ngram in NGRAMS)
     ratio_sum = f"aggregate(transform(words, (word, i) -> {of_word}), 0L, (total, n) -> total + n)"
     measured = derive(
         rows,

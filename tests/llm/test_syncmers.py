@@ -38,7 +38,8 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     text, other, long = prose(1, 600), prose(2, 600), prose(3, 60_000)
-    pairs = [(text, other[:900] + text), (text, text[:3000] + other[3000:]), (text, other), (long, long[:40_000] + prose(4, 54_000))]
+    cut = len(text) * 3 // 4
+    pairs = [(text, other[:900] + text), (text, text[:cut] + other[cut:]), (text, other), (long, long[:40_000] + prose(4, 54_000))]
     shifted, spliced, unrelated, same_opening = likenesses(spark, pairs)
     assert 0.65 < shifted < 1 and 0.4 < spliced < 0.85 and unrelated < 0.05 and same_opening < 0.2
     assert likenesses(spark, [*zip(ODD_TEXTS, ODD_TEXTS), (None, ""), ("", "one")]) == [1] * (len(ODD_TEXTS) + 1) + [0]
