@@ -92,7 +92,7 @@ def _complement(stock: np.ndarray, room: int, random: Random) -> Bin | None:
 
 
 def crossover(receiver: Packing, donor: Packing, capacity: int, random: Random) -> Packing:
-    """Inject some of the donor's fullest bins whole, open the bins that duplicate their items, and best-fit the rest."""
+    """Inject some of the donor's fullest bins whole, open the bins that duplicate their items, best-fit the rest."""
     novel = donor - receiver
     well_filled = sorted(novel, key=lambda kind: (-sum(kind), random.random()))[: (len(novel) + 1) // 2]
     chosen = random.sample(well_filled, min(len(well_filled), random.randint(1, INJECTED_KINDS)))

@@ -45,7 +45,9 @@ def _thresholds(values: np.ndarray, bins: int) -> np.ndarray:
     return between[np.unique(np.minimum(np.searchsorted(between, quantiles), len(between) - 1))]
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, names: Sequence[str], boosting: Boosting) -> list[Split | float]:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, names: Sequence[str], boosting: Boosting
+) -> list[Split | float]:
     """Trees whose values add up to the log-odds of the label, by Newton steps on the logistic loss.
 
     The first is a constant: the smoothed log-odds of the sample, which is 0 without rows.

@@ -12,14 +12,13 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeroclime.llm.arrays import Batches, small_batches
 from aeroclime.llm.lsh_forest import Forest, matched_nodes
 from aeroclime.llm.relations import TEXT, as_join_side, id_and_text, stored, with_group_totals
 from aeroclime.llm.shingles import ShingleSets
 from aeroclime.operators.components import connected_components
-from aeroclime.operators.frames import summarize
+from aeroclime.operators.frames import derive, summarize
 
 SIGNING_BYTES = 512 << 10
 BLOCK_BYTES = 4 << 20
@@ -54,7 +53,7 @@ def _tiles(docs: DataFrame, texts: DataFrame, nodes: DataFrame, block_bytes: int
     paired = seated.selectExpr(
         "*", "int(pmod(xxhash64(text_id), n_blocks)) AS block", "explode(sequence(0, n_blocks - 1)) AS other"
     )
-    return paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("n_blocks", "other")
+    return derive(paired, low="least(block, other)", high="greatest(block, other)").drop("n_blocks", "other")
 
 
 def _owned_pairs(tile: pa.RecordBatch, circle: int, low: int, high: int, n_trees: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,14 +120,15 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float, forest: F
     members = stored(with_group_totals(documents, "content", "doc_id", copies), "members")
     texts = members.where("doc_id = text_id").select("text_id", "content", "weight", "n_copies")
 
-    labelled = signed.selectExpr("doc_id AS text_id", "content", "labels").join(texts, ["text_id", "content"], "left_semi")
-    tiles = _tiles(docs, texts, matched_nodes(labelled.dropDuplicates(["text_id", "content"]), threshold, forest), block_bytes)
+    keys = ["text_id", "content"]
+    labelled = signed.withColumnRenamed("doc_id", "text_id").join(texts, keys, "left_semi").dropDuplicates(keys)
+    tiles = _tiles(docs, texts, matched_nodes(labelled, threshold, forest), block_bytes)
     links = stored(_verified(tiles, shingle_words, threshold, forest.trees), "links")
     classes = connected_components(links.selectExpr("text_id AS a", "reached AS b"))
 
     # What is known of a text joins its copies as further rows of their group, so that a huge group stays salted.
     rows = members.selectExpr("doc_id", "content", "n_rows", "text_id", "text_id AS least", "1L AS n")
-    for facts in (links.selectExpr("text_id", "n_links AS n"), classes.selectExpr("node AS text_id", "component AS least")):
+    for facts in (links.selectExpr("text_id", "n_links AS n"), classes.toDF("text_id", "least")):
         rows = rows.unionByName(facts, allowMissingColumns=True)
     totalled = with_group_totals(rows, "text_id", "doc_id", {"class_id": ("min", "least"), "n_alike": ("sum", "n")})
     return totalled.where("doc_id IS NOT NULL")
@@ -157,8 +157,9 @@ def keep_one_per_class(
 ) -> DataFrame:
     """One row, with all its columns, for the least doc_id of each class. Rows without a doc_id all stay."""
     classified = _classified(docs, shingle_words, threshold, forest, BLOCK_BYTES)
-    special = stored(classified.where("doc_id <> class_id OR n_rows > 1").select("doc_id", "class_id", "content"), "copies")
-    rows = docs.select(F.struct("*").alias("document"), F.expr("bigint(doc_id) AS doc_id"), F.expr(f"{CONTENT} AS content"))
+    is_special = "doc_id <> class_id OR n_rows > 1"
+    special = stored(classified.where(is_special).select("doc_id", "class_id", "content"), "copies")
+    rows = docs.selectExpr("struct(*) AS document", "bigint(doc_id) AS doc_id", f"{CONTENT} AS content")
     kept = rows.join(as_join_side(special.select("doc_id")), "doc_id", "left_anti").select("document")
     repeated = special.where("doc_id = class_id").select("doc_id", "content")
     if not repeated.isEmpty():

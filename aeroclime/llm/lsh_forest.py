@@ -25,7 +25,7 @@ DIGIT_BYTES = 2
 
 @dataclass(frozen=True)
 class Forest:
-    """The number of trees, the longest and shortest prefixes in digits, and the size from which a subtree is crowded."""
+    """The number of trees, the longest and shortest prefixes in digits, and the size of a crowded subtree."""
 
     trees: int = 32
     max_depth: int = 8

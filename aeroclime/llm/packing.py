@@ -106,7 +106,8 @@ def pack(tokens: DataFrame, capacity: int = 1024, search: Search = Search()) ->
     """
     pieces = materialize(cut_pieces(tokens, capacity))
     items = dict(sorted(summarize(pieces, ["length"], "count(*)").collect()))
-    lengths, n_slots, each, first_bins, offsets = _slot_runs(search_packing(tokens.sparkSession, items, capacity, search))
+    best = search_packing(tokens.sparkSession, items, capacity, search)
+    lengths, n_slots, each, first_bins, offsets = _slot_runs(best)
     first_positions = 1 + np.cumsum(n_slots) - n_slots
 
     def seat(batches: Batches) -> Batches:

@@ -56,7 +56,8 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
     marked = _with_words(id_and_text(docs).join(as_join_side(trusted), "doc_id", "left"))
     words = marked.selectExpr("is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
-    ngrams = words.selectExpr("is_trusted", f"stack({len(NGRAMS)}, {listed(map('bigint({})'.format, NGRAMS))}) AS ngram")
+    as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
+    ngrams = words.selectExpr("is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
     bucket = f"int(ngram & {2**bucket_bits - 1}) AS bucket"
     counts = summarize(ngrams, [bucket], "count(*) AS n_raw", "count(is_trusted) AS n_trusted").collect()
     trusted_share = sum(row.n_trusted for row in counts) / max(sum(row.n_raw for row in counts), 1)
@@ -71,7 +72,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
     window = f"xxhash64({listed(f'pairs[i + {step}]' for step in range(1, WINDOW_WORDS, 2))})"
     starts = f"if(size(words) < {WINDOW_WORDS}, array(), sequence(0, size(words) - {WINDOW_WORDS}))"
     keys = f"sort_array(transform(windows, (hash, i) -> hash & ~{POSITION_MASK}L | i))"
-    order = f"if(size(array_distinct(windows)) = size(windows), array(), transform({keys}, key -> int(key & {POSITION_MASK})))"
+    by_hash = f"transform({keys}, key -> int(key & {POSITION_MASK}))"
+    order = f"if(size(array_distinct(windows)) = size(windows), array(), {by_hash})"
     has_twin = "windows[start] IN (windows[get(order, i - 1)], windows[get(order, i + 1)])"
     newly_covered = f"transform(twins, (start, i) -> least({WINDOW_WORDS}, start - get(twins, i - 1)))"
     rows = derive(derive(rows, windows=f"transform({starts}, i -> {window})"), order=order)
@@ -104,7 +106,8 @@ def assess(docs: DataFrame, ratios: Sequence[int], thresholds: Thresholds = Thre
     earlier line), n_repeat_words (words in a window of eight that occurs twice or more), base_failed (too short or too
     repetitive), kept and log_ratio. A null or empty text has zeros throughout and is not kept.
     """
-    return _judged(id_and_text(docs), ratios, thresholds).select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
+    judged = _judged(id_and_text(docs), ratios, thresholds)
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
 
 
 def keep_good(docs: DataFrame, ratios: Sequence[int], thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -116,7 +116,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), FILE_END_ID)
     folder = scratch_folder(spark, "token-files")
     token_files.write_token_files(stored(tokens, "tokens"), folder)
-    return token_files.read_token_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    read_back = token_files.read_token_files(spark, folder)
+    return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ class ShingleSets:
         is_shared = np.bincount(shingle) > 1
         text, bit = text[is_shared[shingle]], bounds_of(is_shared)[shingle[is_shared[shingle]]]
         self.bits = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)
-        np.add.at(self.bits.reshape(-1), text * self.bits.shape[1] + (bit >> 6), np.uint64(1) << (bit & 63).view(np.uint64))
+        masks = np.uint64(1) << (bit & 63).view(np.uint64)
+        np.add.at(self.bits.reshape(-1), text * self.bits.shape[1] + (bit >> 6), masks)
 
     def jaccard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The Jaccard similarity of each pair of texts, given by their numbers."""

@@ -144,7 +144,12 @@ def _common_grams(texts: DataFrame, tree: Tree, min_count: int) -> tuple[np.ndar
 
 
 def _tested_level(
-    grams: np.ndarray, context: np.ndarray, counts: np.ndarray, totals: np.ndarray, inherited: np.ndarray, growth: Growth
+    grams: np.ndarray,
+    context: np.ndarray,
+    counts: np.ndarray,
+    totals: np.ndarray,
+    inherited: np.ndarray,
+    growth: Growth,
 ) -> Level:
     """Test and smooth contexts that occur `totals` times. `inherited` is each gram's probability after the suffix."""
 
@@ -233,7 +238,8 @@ def _rare_word_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
             is_rare = positions_in(words, common) < 0
             rare = words.filter(is_rare).dictionary_encode()
             text, word, times = distinct_pairs(owners(bounds)[is_rare], rare.indices.to_numpy())
-            yield pa.record_batch({"doc_id": batch["doc_id"].take(text), "word": rare.dictionary.take(word), "times": times})
+            doc_ids = batch["doc_id"].take(text)
+            yield pa.record_batch({"doc_id": doc_ids, "word": rare.dictionary.take(word), "times": times})
 
     uses = texts.mapInArrow(find, "doc_id bigint, word string, times bigint")
     chance = f"(coalesce(n, 0) + {ROOT_SMOOTHING}D) / {_root_total(model.n_tokens, model.n_distinct)}D"

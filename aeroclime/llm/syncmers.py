@@ -73,7 +73,8 @@ def likeness(first: str, second: str, drift: int = 256) -> str:
     left, right = f"split({first}, ',')", f"split({second}, ',')"
     position = f"bigint(conv(substring({{}}, {HASH_DIGITS + 1}), 16, 10))".format
     is_shared = f"a <> '' AND left(a, {HASH_DIGITS}) = left(b, {HASH_DIGITS})"
-    shifts = f"array_compact(zip_with({left}, {right}, (a, b) -> if({is_shared}, {position('b')} - {position('a')}, NULL)))"
+    shift = f"CASE WHEN {is_shared} THEN {position('b')} - {position('a')} END"
+    shifts = f"array_compact(zip_with({left}, {right}, (a, b) -> {shift}))"
     nearest = "least(abs(shift), shift - get(shifts, i - 1), get(shifts, i + 1) - shift)"
     matching = f"size(filter(shifts, (shift, i) -> {nearest} <= {drift}))"
     n_matching = f"transform(array(sort_array({shifts})), shifts -> {matching})[0]"

@@ -157,7 +157,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for doc_ids, n_ids, ids in _decoded_segments(stream, file["file_name"]):
                     bounds = bounds_of(n_ids)
                     yield pa.record_batch(
-                        {"doc_id": doc_ids, "start": start + bounds[:-1], "n_tokens": n_ids, "ids": binaries(ids, bounds)}
+                        [doc_ids, start + bounds[:-1], n_ids, binaries(ids, bounds)],
+                        ["doc_id", "start", "n_tokens", "ids"],
                     )
                     start += bounds[-1]
 

@@ -137,7 +137,8 @@ def encode_with(docs: DataFrame, make_encoder: Callable[[], TextEncoder], end_id
         for batch in small_batches(batches):
             encoder = encoder or make_encoder()
             ids, bounds = encoder.encode(batch["text"], end_id)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": binaries(ids, bounds)})
+            packed = binaries(ids, bounds)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": packed})
 
     return id_and_text(docs).mapInArrow(encode, TOKENS_SCHEMA)
 

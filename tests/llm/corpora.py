@@ -35,13 +35,14 @@ def prose(seed: int, n_words: int, vocabulary: int = 3000) -> str:
     draw = random.Random(seed)
     syllables = ["ba", "ke", "li", "mo", "nu", "ra", "se", "ti", "vo", "wen", "dor", "shi", "pla", "gu"]
     numbers = (int(vocabulary ** draw.random()) + 14 for _ in range(n_words))
-    words = ["".join(syllables[number // 14**place % 14] for place in range(3) if number >= 14**place) for number in numbers]
+    words = ["".join(syllables[n // 14**place % 14] for place in range(3) if n >= 14**place) for n in numbers]
     return " ".join(word + draw.choice([""] * 8 + [",", "."]) for word in words)
 
 
 def documents(spark, texts, ids=None, clashing=True):
     """A table of the texts, by default with ids from 0 and with columns whose names might clash."""
-    table = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    doc_ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
+    table = {"doc_id": doc_ids, "text": pa.array(texts, pa.string())}
     table |= {name: pa.array([name] * len(texts), pa.string()) for name in CLASHING_COLUMNS if clashing}
     return spark.createDataFrame(pa.table(table))
 

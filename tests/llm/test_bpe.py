@@ -12,7 +12,7 @@ from aeroclime.llm.tokens import ID, TextEncoder, tokenize, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_table
 
 FILES = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
-FRAGMENTS = [" ", "  ", "\n", "\xa0", "\u2003", "a", "The", "é", "\u0301", "'s", "'", ".", ",", "!", "12", "<|endoftext|>", "<"]
+FRAGMENTS = [*" \n\xa0 aé́'.,!<", "  ", "The", "'s", "12", "<|endoftext|>"]
 
 
 def merged_slowly(symbols, merges):
@@ -68,7 +68,8 @@ def test_null_ids_repeated_rows_unknown_tokens_and_no_rows(spark):
     path = tokenizer_file(queries.BYTE_TOKENIZER)
     round_trip = bpe.decode(bpe.encode(documents(spark, ["a b", "a b", "c"], [1, 1, None]), path), path)
     assert [(row.doc_id, row.text) for row in round_trip.collect()] == [(1, "a b"), (1, "a b"), (None, "c")]
-    tokens = spark.createDataFrame([(1, None), (2, np.array([64, 2**32 - 1, 127], ID).tobytes())], "doc_id long, ids binary")
+    partly_unknown = np.array([64, 2**32 - 1, 127], ID).tobytes()
+    tokens = spark.createDataFrame([(1, None), (2, partly_unknown)], "doc_id long, ids binary")
     assert [row.text for row in bpe.decode(tokens, path).collect()] == ["", "a\ufffd"]
     assert bpe.decode(bpe.encode(documents(spark, []), path), path).count() == 0
 

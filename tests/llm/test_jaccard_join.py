@@ -63,7 +63,8 @@ def test_prefixes_are_shortened_only_as_far_as_the_recall_needs():
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     first, second = prose(1, 300), prose(2, 300)
-    docs = documents(spark, [first, edited(first, 1, 2), first, second, second, "a", "b", first], [5, 3, 9, 4, 4, 6, 6, None])
+    texts = [first, edited(first, 1, 2), first, second, second, "a", "b", first]
+    docs = documents(spark, texts, [5, 3, 9, 4, 4, 6, 6, None])
     kept = keep_one_per_class(docs)
     assert kept.dtypes == docs.dtypes
     rows = kept.collect()

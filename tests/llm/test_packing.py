@@ -56,7 +56,8 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(items):
 def test_every_child_holds_every_item_once(items, seed):
     random = Random(seed)
     first, second, third = founders(items, 40, 3, random)
-    for packing in (second, crossover(first, second, 40, random), crossover(third, first, 40, random), mutate(first, 40, random)):
+    children = crossover(first, second, 40, random), crossover(third, first, 40, random), mutate(first, 40, random)
+    for packing in (second, *children):
         assert_packs(packing, items, 40)
 
 
@@ -85,7 +86,8 @@ def test_islands_beat_best_fit_at_any_scale_and_repeat_themselves(spark):
 
 def test_odd_repeated_and_equally_long_documents(spark):
     path = tokenizer_file(queries.BYTE_TOKENIZER)
-    texts = [*ODD_TEXTS, prose(1, 9000), " a" * 63, " a" * 64, " a" * 127, *["the same length"] * 200, "twice", "twice", "no id"]
+    texts = [*ODD_TEXTS, prose(1, 9000), " a" * 63, " a" * 64, " a" * 127, *["the same length"] * 200]
+    texts += ["twice", "twice", "no id"]
     doc_ids = [*range(len(texts) - 3), -1, -1, None]
     tokens = tokenize(documents(spark, texts, doc_ids), path, 2).selectExpr("*", "0 AS length", "0 AS position")
     encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])
@@ -100,6 +102,7 @@ def test_nothing_to_pack(spark):
 
 def test_the_sample_is_packed_almost_without_waste(spark, data_dir):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
-    wanted = [(row["doc_id"], [*tokenizer.encode(row["text"] or "").ids, 2]) for row in sample_table(data_dir, "documents")]
+    sample = sample_table(data_dir, "documents")
+    wanted = [(row["doc_id"], [*tokenizer.encode(row["text"] or "").ids, 2]) for row in sample]
     n_sequences = assert_sequences(queries.packed_sequences(spark, data_dir).collect(), wanted, 1024)
     assert n_sequences <= 1.005 * sum(len(ids) for _, ids in wanted) / 1024

@@ -9,8 +9,10 @@ from tests.llm.corpora import documents, prose
 def planted_dir(spark, tmp_path):
     """A made-up corpus: ids below 200 are clean, and every later one should go for one reason or another."""
     clean = [prose(seed, 60 + seed) for seed in range(199)] + [prose(199, 30_000)]
-    toxic = [f"{prose(seed, 60)} {'nitwit' if seed < 230 else 'n 1 t w 1 t'} {prose(-seed, 20)}" for seed in range(200, 240)]
-    junk = [prose(seed, 150).upper().replace(" ", "!! ") for seed in range(240, 260)] + [None, "", "too short", "again " * 99]
+    insults = ["nitwit"] * 30 + ["n 1 t w 1 t"] * 10
+    toxic = [f"{prose(seed, 60)} {insult} {prose(1000 + seed, 20)}" for seed, insult in enumerate(insults, 200)]
+    junk = [prose(seed, 150).upper().replace(" ", "!! ") for seed in range(240, 260)]
+    junk += [None, "", "too short", "again " * 99]
     copies = [clean[7]] * 100 + [f"{clean[150]} and more", clean[199].replace(" ", "\n", 5)]
     texts = clean + toxic + junk + copies
     documents(spark, [*texts, clean[3]], [*range(len(texts)), 3]).write.parquet(str(tmp_path / "documents.parquet"))

@@ -22,7 +22,8 @@ def statistics_by_hand(text: str | None) -> tuple:
 def test_statistics_of_odd_and_repetitive_texts(spark):
     passage = " ".join(f"p{number}" for number in range(15))
     unique = " ".join(f"u{number}" for number in range(70))
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a b " * 5, f"{passage} {unique} {passage}", f"{passage} {unique[3:]} {passage}"]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, "a b " * 5]
+    texts += [f"{passage} {unique} {passage}", f"{passage} {unique[3:]} {passage}"]
     texts += [prose(1, 60_000), prose(2, 3000, vocabulary=3), f"{passage}\n" * 4000]
     assessed = quality.assess(documents(spark, texts), [0] * 16)
     assert_native(assessed)

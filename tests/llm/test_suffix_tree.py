@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, prose, sample_t
 def with_memory(seed: int, n_phrases: int = 100) -> str:
     """Noise, except that what follows "x" depends on the word before it."""
     draw = random.Random(seed)
-    return " ".join(draw.choice(["a x p", "b x q", "m", "n", "m", "n", f"rare{draw.random()}"]) for _ in range(n_phrases))
+    phrases = ["a x p", "b x q", "m", "n", "m", "n"]
+    return " ".join(draw.choice([*phrases, f"rare{draw.random()}"]) for _ in range(n_phrases))
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_root_scores_of_odd_texts(spark, max_context):
     found = by_id(suffix_tree.score(documents(spark, texts * 2, [None, *range(1, len(texts))] * 2), trained))
     for doc_id, text in enumerate(texts):
         row = found[doc_id or None]
-        base = sum(math.log10((counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for token in tokens(text))
+        total = counts.total() + 0.5 * (len(counts) + 1)
+        base = sum(math.log10((counts[token] + 0.5) / total) for token in tokens(text))
         assert (row.n_tokens, row.n_known) == (len(tokens(text)), sum(token in counts for token in tokens(text)))
         assert row.base_score == pytest.approx(base) and -math.inf < row.score < 0
         assert max_context or row.score == row.base_score

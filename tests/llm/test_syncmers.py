@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_TEXTS, assert_native, by_id, documents, prose
 def likenesses(spark, pairs):
     found = by_id(fingerprints(documents(spark, [text for pair in pairs for text in pair])))
     rows = [(found[at].fingerprint, found[at + 1].fingerprint) for at in range(0, len(found), 2)]
-    return [row[0] for row in spark.createDataFrame(rows, "a string, b string").selectExpr(likeness("a", "b")).collect()]
+    compared = spark.createDataFrame(rows, "a string, b string").selectExpr(likeness("a", "b"))
+    return [value for (value,) in compared.collect()]
 
 
 @pytest.mark.parametrize("scheme", [Scheme(), Scheme(k=6, s=2), Scheme(k=4, s=3)])
@@ -19,12 +20,13 @@ def test_anchors_are_the_kmers_whose_least_smer_is_at_an_edge(spark, scheme):
     k, s, texts = scheme.k, scheme.s, [text for text in ODD_TEXTS if len(text or "") < 999] + [prose(1, 300)]
     padded = [bytes(k - 1) + (text or "").encode() + bytes(k - 1) for text in texts]
     smers = {(data[at : at + s],) for data in padded for at in range(len(data) - s + 1)}
-    hashes = {bytes(smer): n for smer, n in spark.createDataFrame(list(smers), "s binary").selectExpr("s", "hash(s)").collect()}
+    hashes = dict(spark.createDataFrame(list(smers), "s binary").selectExpr("s", "hash(s)").collect())
     found = defaultdict(list)
     for row in anchors(documents(spark, texts), scheme=scheme).collect():
         found[row.doc_id].append(row.position + k - 1)
     for doc_id, data in enumerate(padded):
-        inner = [[hashes[data[at + step : at + step + s]] for step in range(k - s + 1)] for at in range(len(data) - k + 1)]
+        in_turn = [hashes[data[at : at + s]] for at in range(len(data) - s + 1)]
+        inner = [in_turn[at : at + k - s + 1] for at in range(len(data) - k + 1)]
         assert found[doc_id] == [at for at, values in enumerate(inner) if min(values) in (values[0], values[-1])]
         assert all(later - earlier <= k - s for earlier, later in pairwise(found[doc_id]))
 
@@ -32,21 +34,24 @@ def test_anchors_are_the_kmers_whose_least_smer_is_at_an_edge(spark, scheme):
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     passage, lead = prose(1, 100), prose(2, 33)
     rows = anchors(documents(spark, [passage, lead + passage + prose(3, 50)])).collect()
-    inside = {(row.position + len(lead), row.anchor) for row in rows if row.doc_id == 0 and 0 <= row.position <= len(passage) - 20}
+    alone = [row for row in rows if row.doc_id == 0 and 0 <= row.position <= len(passage) - Scheme().k]
+    inside = {(row.position + len(lead), row.anchor) for row in alone}
     assert len(inside) > 50 and inside <= {(row.position, row.anchor) for row in rows if row.doc_id == 1}
 
 
 def test_likeness_follows_the_shared_part(spark):
     text, other, long = prose(1, 600), prose(2, 600), prose(3, 60_000)
     cut = len(text) * 3 // 4
-    pairs = [(text, other[:900] + text), (text, text[:cut] + other[cut:]), (text, other), (long, long[:40_000] + prose(4, 54_000))]
+    pairs = [(text, other[:900] + text), (text, text[:cut] + other[cut:]), (text, other)]
+    pairs.append((long, long[:40_000] + prose(4, 54_000)))
     shifted, spliced, unrelated, same_opening = likenesses(spark, pairs)
     assert 0.65 < shifted < 1 and 0.4 < spliced < 0.85 and unrelated < 0.05 and same_opening < 0.2
     assert likenesses(spark, [*zip(ODD_TEXTS, ODD_TEXTS), (None, ""), ("", "one")]) == [1] * (len(ODD_TEXTS) + 1) + [0]
 
 
 def test_a_lone_anchor_far_from_its_place_does_not_match(spark):
-    first, second = "0000000a00000010,0000000b00000020,0000000c00000030,", "0000000a00001010,0000000b00001020,0000000c00009000,"
+    first = "0000000a00000010,0000000b00000020,0000000c00000030,"
+    second = "0000000a00001010,0000000b00001020,0000000c00009000,"
     assert spark.sql(f"SELECT {likeness(repr(first), repr(second))}").first()[0] == pytest.approx(2 / 3)
 
 

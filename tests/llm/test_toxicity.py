@@ -34,7 +34,8 @@ def with_word(seed: int, word: str, n_words: int = 80) -> str:
 def model(spark):
     draw = random.Random(0)
     texts = [with_word(seed, draw.choice(INSULTS) if seed % 4 == 0 else "fine") for seed in range(600)]
-    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(600)] + [(0, 1), (4, 0), (5, None), (None, 1), (999, 1)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(600)]
+    labels += [(0, 1), (4, 0), (5, None), (None, 1), (999, 1)]
     training = toxicity.Training(max_examples=500)
     return toxicity.train(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"), training)
 
@@ -57,11 +58,13 @@ def test_disguises_are_undone_and_plain_text_is_left(spark, model):
     plain = "it costs 100 or 3.50, doesn't it? good! ünïcode 日本語2024年"
     texts = [f"So {disguise}, they said." for disguise in DISGUISES]
     found = by_id(restore(documents(spark, [*texts, plain, None]), model.characters))
-    assert [found[at].text for at in range(len(found))] == [*(f"so {word}, they said." for word in DISGUISES.values()), plain, ""]
+    wanted = [f"so {word}, they said." for word in DISGUISES.values()]
+    assert [found[at].text for at in range(len(found))] == [*wanted, plain, ""]
 
 
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
-    toxic = [with_word(1000 + seed, word) for seed, word in enumerate([*DISGUISES, "«Buffoon»"])] + [f"{prose(1, 400_000)} n1twit"]
+    toxic = [with_word(1000 + seed, word) for seed, word in enumerate([*DISGUISES, "«Buffoon»"])]
+    toxic.append(f"{prose(1, 400_000)} n1twit")
     clean = [*ODD_TEXTS, *(with_word(seed, "f1ne") for seed in range(2000, 2050)), "a " * 20_000]
     found = by_id(toxicity.score(documents(spark, toxic + clean), model))
     assert [found[at].predicted for at in range(len(found))] == [1] * len(toxic) + [0] * len(clean)
@@ -84,6 +87,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     found = by_id(queries.toxicity_scores(spark, folder))
     outcomes = Counter(
-        (row["toxic"], found[row["doc_id"]].predicted) for row in sample_table(folder, "labels") if found[row["doc_id"]].held_out
+        (row["toxic"], found[row["doc_id"]].predicted)
+        for row in sample_table(folder, "labels")
+        if found[row["doc_id"]].held_out
     )
     assert outcomes[1, 1] > 0.9 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] < 0.01 * outcomes[0, 0]

@@ -29,7 +29,8 @@ def made_up_url(draw: random.Random, blocked: bool) -> str:
     """Blocked ones are generated hosts, deep tracking links or downloads; some allowed ones look a little like them."""
     word = draw.choice(["garden", "news", "recipes", "library", "weather", "travel"])
     if not blocked:
-        return f"https://www.{word}.{draw.choice(['test', 'example'])}/{word}/{draw.randrange(999)}{draw.choice(['', '.html', '?p=2'])}"
+        suffix, ending = draw.choice(["test", "example"]), draw.choice(["", ".html", "?p=2"])
+        return f"https://www.{word}.{suffix}/{word}/{draw.randrange(999)}{ending}"
     return draw.choice(
         [
             f"https://{draw.getrandbits(48):x}.test/{word}/",

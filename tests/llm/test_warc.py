@@ -60,10 +60,12 @@ def test_each_check_names_its_gap():
 @pytest.mark.parametrize(("compress", "broadcast_ids"), [(True, "1000"), (False, "0")])
 def test_odd_pages_and_a_crowd_of_copies(spark, tmp_path, compress, broadcast_ids):
     imitation = made_up_record(9, b"inner", False).decode()
-    pages = [(1, None, None), (2, "http://a/ b\r\nX: y", ""), (3, "u", "é🙂" * 500_000), (-4, "u", imitation), (None, "u", "")]
+    pages = [(1, None, None), (2, "http://a/ b\r\nX: y", ""), (3, "u", "é🙂" * 500_000)]
+    pages += [(-4, "u", imitation), (None, "u", "")]
     pages += [(5, "u", "twice"), (5, "u", "twice"), *((page_id, "u", "copy") for page_id in range(10, 400))]
     with setting(spark, BROADCAST_IDS_SETTING, broadcast_ids):
-        write_archives(spark.createDataFrame([(*page, 0, "x") for page in pages], PAGES), str(tmp_path), compress=compress)
+        table = spark.createDataFrame([(*page, 0, "x") for page in pages], PAGES)
+        write_archives(table, str(tmp_path), compress=compress)
     records, gaps = read_archives(spark, str(tmp_path))
     found = {row.page_id: row for row in records.collect()}
     assert gaps.count() == 0 and records.count() == len(pages)
