@@ -5,7 +5,7 @@ multinomial over the hash buckets is estimated from the trusted documents and on
 al., "Data Selection for Language Models via Importance Resampling" (2023). A document's score is its mean
 log-likelihood ratio per n-gram, and a fixed threshold decides: nothing is drawn at random.
 
-Everything is a Spark SQL expression. Counting shuffles one row per bucket and task, and judging shuffles nothing.
+Everything is a Spark SQL expression. Counting shuffles digests and one row per bucket and task; judging, nothing.
 """
 
 import json
@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aeroclime.functions.text import listed
-from aeroclime.llm.relations import TEXT, as_join_side, id_and_text
+from aeroclime.llm.relations import TEXT, as_join_side, id_and_text, stored
 from aeroclime.operators.frames import derive, filter_after, summarize
+from aeroclime.operators.lookup import join_matching_nulls
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -51,10 +51,13 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     """Per bucket, the log-ratio of its share in the documents whose doc_id is trusted to its share in all documents.
 
     The corpus is scaled to the size of the trusted part and one is added to both counts, so a ratio without evidence
-    is near 0. Without trusted documents all are 0.
+    is near 0. Without trusted documents all are 0. Copies of a text count once, or a good text with very many copies
+    would make its own n-grams look typical of the raw corpus.
     """
-    trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    marked = _with_words(id_and_text(docs).join(as_join_side(trusted), "doc_id", "left"))
+    texts, trusted = id_and_text(docs), trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted")
+    digests = texts.selectExpr("doc_id", "xxhash64(text) AS digest").join(trusted.distinct(), "doc_id", "left")
+    originals = summarize(digests, ["digest"], "min(doc_id) AS doc_id", "max(is_trusted) AS is_trusted").drop("digest")
+    marked = _with_words(join_matching_nulls(texts, as_join_side(stored(originals, "originals")), ["doc_id"]))
     words = marked.selectExpr("is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
     ngrams = words.selectExpr("is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
@@ -112,5 +115,5 @@ def assess(docs: DataFrame, ratios: Sequence[int], thresholds: Thresholds = Thre
 
 def keep_good(docs: DataFrame, ratios: Sequence[int], thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows of `docs` that `assess` keeps, with all their columns."""
-    rows = docs.select(F.struct("*").alias("document"), F.expr(f"{TEXT} AS text"))
+    rows = docs.selectExpr("struct(*) AS document", f"{TEXT} AS text")
     return filter_after(_judged(rows, ratios, thresholds).select("document", "kept"), "kept").select("document.*")
