@@ -71,6 +71,8 @@ class TextEncoder:
         before, byte, after = data[at - 1] | 0x20, data[at], data[at + 1]
         is_word_start = (byte == ord(" ")) & self.follows_space[after]
         is_cut[at] = is_word_start | (before >= ord("a")) & (before <= ord("z")) & self.follows_letter[byte]
+        # What follows a text's last byte belongs to the next text and says nothing.
+        is_cut[text_bounds[1:] - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries(data, cuts).dictionary_encode()
