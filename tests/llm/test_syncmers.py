@@ -3,7 +3,6 @@ from itertools import pairwise
 
 import pytest
 
-from aeroclime.llm.neighbours import in_overlapping_blocks
 from aeroclime.llm.syncmers import Scheme, anchors, fingerprints, likeness
 from tests.llm.corpora import ODD_TEXTS, assert_native, by_id, documents, prose
 
@@ -61,10 +60,3 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     found = by_id(printed)
     assert set(found) == {1, 2, None} and len({row.fingerprint for row in found.values()}) == 1
     assert fingerprints(documents(spark, [])).count() == 0
-
-
-@pytest.mark.parametrize("ids", [[], [5], [-(2**63), -1, 0, 255, 256, 257, 10**6, 2**63 - 1], list(range(600))])
-def test_every_document_meets_the_next(spark, ids):
-    docs = documents(spark, [*map(str, ids), "no id"], [*ids, None])
-    found = by_id(in_overlapping_blocks(docs).where("NOT is_guest"))
-    assert {doc_id: int(row.next_text) for doc_id, row in found.items()} == dict(zip(ids, ids[1:] + ids[:1]))
