@@ -5,10 +5,14 @@ tables. The three filters hand on whole rows, whatever further columns they have
 texts are taken whole, and an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.llm import jaccard_join, quality, queries, toxicity
 from aeroclime.llm.relations import stored
+from aeroclime.session import build_session
+from aeroclime.sources.outputs import publish_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,3 +49,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder for the table of packed pieces")
+    given = parser.parse_args()
+    publish_table(run(build_session(), given.data), given.output)
