@@ -97,15 +97,10 @@ def minute_of(timestamp: str) -> str:
 
 
 def instant_of(minute: str) -> str:
-    """A UTC minute as the zoned TIMESTAMP that watermarks and zone conversions require."""
+    """A UTC minute as the zoned TIMESTAMP that zone conversions require."""
     return f"timestamp_seconds(({minute}) * 60)"
 
 
-def minute_of_instant(instant: str) -> str:
-    """The reverse of `instant_of`."""
-    return f"(unix_seconds({instant}) div 60)"
-
-
 def in_dst_season(date: str, seasons: Seasons = US_DST_SEASONS) -> str:
     """Whether `date` lies in one of the seasons, both ends included; null for a null date."""
     tests = [f"{date} >= DATE {literal(first)} AND {date} <= DATE {literal(last)}" for first, last in seasons]

@@ -1,16 +1,18 @@
 """Checking and loading deliveries of the whole network, whether or not their stations serve a wanted airport."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.operators import decoding
-from aeroclime.operators.lookup import Lookup
+from aeroclime.operators.frames import summarize
 from aeroclime.session import materialize
 from aeroclime.sources import archives
 from aeroclime.sources.folders import list_files, spread
 from aeroclime.sources.outputs import publish_table
 from aeroclime.sources.stored import StoredTable
 
-STATION_BUCKETS = 8
+BUCKET_BYTES = 16 << 30
 
 
 def report_archives(verdicts: DataFrame, output_dir: str) -> DataFrame:
@@ -20,30 +22,53 @@ def report_archives(verdicts: DataFrame, output_dir: str) -> DataFrame:
     return verdicts
 
 
+def check_folder(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
+    """Verify every file of the download folder, publish the list of the damaged ones and return all verdicts."""
+    return report_archives(archives.verify(spread(list_files(spark, archive_dir)), archive_dir), output_dir)
+
+
 def archive_observations(verdicts: DataFrame, archive_dir: str) -> DataFrame:
     """The typed records of the sound archives, under the usaf, wban and year in their file's name."""
     sound = verdicts.where("status = 'sound'").selectExpr("*", *archives.KEYS_FROM_NAME)
     return decoding.typed_records(archives.read_lines(sound, archive_dir, archives.FILE_KEYS), archives.FILE_KEYS)
 
 
-def load_archive_folder(
-    spark: SparkSession, archive_dir: str, output_dir: str, buckets: int = STATION_BUCKETS
-) -> DataFrame:
+def archive_table(verdicts: DataFrame, folder: str, keys: Sequence[str] = archives.FILE_KEYS) -> StoredTable:
+    """A stored table in which an archive's rows, named by the `keys` for usaf, wban and year, replace its old ones.
+
+    It has a folder per year. A new table splits each into as many buckets of stations as the verified files call for.
+    """
+    usaf, wban, year = keys
+    existing = StoredTable(verdicts.sparkSession, folder)
+    if existing.version():
+        return existing
+    years = summarize(verdicts.selectExpr("n_bytes", *archives.KEYS_FROM_NAME), ["year"], "sum(n_bytes) AS n_bytes")
+    (buckets,) = years.selectExpr(f"coalesce(max(n_bytes), 0) DIV {BUCKET_BYTES} + 1").first()
+    return StoredTable(verdicts.sparkSession, folder, f"pmod(xxhash64({usaf}, {wban}), {buckets})", keys, [year])
+
+
+def emptied(verdicts: DataFrame, keys: Sequence[str] = archives.FILE_KEYS) -> DataFrame:
+    """The keys of the intact archives that hold no record, and whose earlier rows must go."""
+    return verdicts.where("status = 'empty'").selectExpr(*archives.KEYS_FROM_NAME).toDF(*keys)
+
+
+def reload_archives(
+    rows: DataFrame, verdicts: DataFrame, folder: str, keys: Sequence[str] = archives.FILE_KEYS
+) -> StoredTable:
+    """Store the `rows` of the verified archives in place of those that they gave before."""
+    table = archive_table(verdicts, folder, keys)
+    table.add(rows, cleared=emptied(verdicts, keys))
+    return table
+
+
+def load_archive_folder(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
     """Load every sound archive into the stored table `observations`, and return that table.
 
-    An archive that was loaded before has its rows replaced, while a damaged one leaves them alone. The table is
-    divided by year and into `buckets` of stations, and a load rewrites only the divisions that it touches.
+    An archive that was loaded before has its rows replaced, while a damaged one leaves them alone. A load writes its
+    own rows and no others.
     """
-    verdicts = report_archives(archives.verify(spread(list_files(spark, archive_dir)), archive_dir), output_dir)
-    partition = f"concat(year, '-', pmod(xxhash64(usaf, wban), {buckets}))"
-    table = StoredTable(spark, f"{output_dir}/observations", partition)
-    rows, touched = archive_observations(verdicts, archive_dir), []
-    if table.version():
-        loaded = Lookup(verdicts.where("status IN ('sound', 'empty')").selectExpr(*archives.KEYS_FROM_NAME))
-        rows = rows.unionByName(loaded.join(table.read_around(loaded.rows), archives.FILE_KEYS, "left_anti"))
-        touched = table.partitions_of(loaded.rows)
-    table.replace_partitions(rows, vacated=touched)
-    return table.read()
+    verdicts = check_folder(spark, archive_dir, output_dir)
+    return reload_archives(archive_observations(verdicts, archive_dir), verdicts, f"{output_dir}/observations").read()
 
 
 def screen_record_feed(feed: DataFrame, catalog: DataFrame, output_dir: str) -> DataFrame:

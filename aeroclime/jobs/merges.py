@@ -1,19 +1,19 @@
 """Folding new, late and corrected reports into stored tables, so that these equal a full rebuild.
 
-Every merge reads and rewrites only the partitions that its load touches, and is idempotent: running it again, after
-a stop or by mistake, changes nothing.
+Every merge scans only the partitions that its load touches and writes only the keys that it touches. It is idempotent:
+running it again, after a stop or by mistake, changes nothing.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.functions.times import date_of, hour_start
+from aeroclime.functions.times import hour_start, timestamp_of
 from aeroclime.measures import MEASURE_NAMES, STATION, WEATHER
 from aeroclime.operators import corrected
-from aeroclime.operators.cleaning import in_units, timed_readings, with_times
-from aeroclime.operators.frames import derive, filter_after, last_per_key, summarize
-from aeroclime.operators.lookup import join_matching_nulls
+from aeroclime.operators.cleaning import in_units, timed_readings, untimed
+from aeroclime.operators.frames import derive, last_per_key, summarize
+from aeroclime.operators.lookup import Lookup, join_matching_nulls
 from aeroclime.session import materialize
 from aeroclime.sources.stored import StoredTable
 
@@ -24,18 +24,10 @@ GRAIN_SETTING = "spark.aeroclime.table.grain"
 REPORT_SLOT = (*STATION, "utc_time", "report_type")
 
 
-def table_by_time(spark: SparkSession, folder: str, time: str) -> StoredTable:
+def table_by_time(spark: SparkSession, folder: str, time: str, keys: Sequence[str] = ()) -> StoredTable:
     """A stored table divided by the year, month or day of `time`, as the session's `GRAIN_SETTING` says."""
     date, divisor = f"CAST({time} AS DATE)", GRAINS[spark.conf.get(GRAIN_SETTING, "month")]
-    return StoredTable(spark, folder, f"(year({date}) * 10000 + month({date}) * 100 + day({date})) div {divisor}")
-
-
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Store `rows`, which are unique in their non-null `keys`, in place of the stored rows with the same keys."""
-    if table.version():
-        rows = materialize(rows)
-        rows = rows.unionByName(table.read_around(rows).join(rows, list(keys), "left_anti"))
-    table.replace_partitions(rows)
+    return StoredTable(spark, folder, f"(year({date}) * 10000 + month({date}) * 100 + day({date})) div {divisor}", keys)
 
 
 def insert_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], arrival: str | None = None) -> None:
@@ -52,15 +44,30 @@ def insert_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], arri
             if first is None:
                 return
             stored = stored.where(f"{arrival} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-        rows = rows.join(stored, list(keys), "left_anti").selectExpr(*rows.columns)
-    table.append(rows)
+        held = Lookup(rows.select(*keys)).join(stored.select(*keys), keys, "left_semi")
+        rows = rows.join(held, list(keys), "left_anti").selectExpr(*rows.columns)
+    table.add(rows)
 
 
-def _beside_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
+def beside_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
+    """`rows` together with the stored rows that have the same keys as one of them."""
     if not table.version():
         return rows
     rows = materialize(rows)
-    return rows.unionByName(table.read_around(rows))
+    touched = Lookup(rows.select(table.keys).distinct())
+    return rows.unionByName(touched.join(table.read_around(touched.rows), table.keys, "left_semi"))
+
+
+def pool_with_stored(table: StoredTable, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add those of the distinct `rows` that the table lacks, and return all its rows in the groups that they touch."""
+    pooled = rows = materialize(rows)
+    if table.version():
+        touched = Lookup(rows.select(*group).distinct())
+        known = materialize(touched.join(table.read_around(touched.rows), group, "left_semi"))
+        rows = join_matching_nulls(rows, known, rows.columns, "left_anti")
+        pooled = rows.unionByName(known)
+    table.add(rows)
+    return pooled
 
 
 def merge_hourly(reports: DataFrame, folder: str) -> StoredTable:
@@ -69,17 +76,11 @@ def merge_hourly(reports: DataFrame, folder: str) -> StoredTable:
     Whether a report repeats an earlier one cannot be told from a mean, so the distinct readings are stored too, and
     the hours that a load touches are averaged afresh from them.
     """
-    readings = table_by_time(reports.sparkSession, f"{folder}/readings", date_of("utc_minute"))
-    means = table_by_time(reports.sparkSession, f"{folder}/means", "utc_hour")
-    pooled = load = materialize(corrected.pooled_readings(reports))
-    if readings.version():
-        hours = load.selectExpr("icao", f"{hour_start('utc_minute')} AS hour").distinct()
-        stored = derive(readings.read_around(load), hour=hour_start("utc_minute"))
-        known = materialize(stored.join(hours, ["icao", "hour"], "left_semi").drop("hour"))
-        load = join_matching_nulls(load, known, load.columns, "left_anti")
-        pooled = load.unionByName(known)
-    readings.append(load)
-    upsert(means, corrected.hourly_means(pooled), ["icao", "utc_hour"])
+    spark, keys = reports.sparkSession, ["icao", "utc_hour"]
+    load = derive(corrected.pooled_readings(reports), utc_hour=timestamp_of(hour_start("utc_minute")))
+    pooled = pool_with_stored(table_by_time(spark, f"{folder}/readings", "utc_hour"), load, keys)
+    means = table_by_time(spark, f"{folder}/means", "utc_hour", keys)
+    means.add(corrected.hourly_means(pooled.drop("utc_hour")))
     return means
 
 
@@ -88,10 +89,11 @@ def merge_daily(days: DataFrame, folder: str) -> StoredTable:
 
     Columns named min_ keep their least value and all others their greatest.
     """
-    table, keys = table_by_time(days.sparkSession, folder, "date"), ["date", "icao"]
+    keys = ["date", "icao"]
+    table = table_by_time(days.sparkSession, folder, "date", keys)
     values = [name for name in days.columns if name not in keys]
     widest = [f"{'min' if name.startswith('min_') else 'max'}({name}) AS {name}" for name in values]
-    table.replace_partitions(summarize(_beside_stored(table, days), keys, *widest))
+    table.add(summarize(beside_stored(table, days), keys, *widest))
     return table
 
 
@@ -102,14 +104,13 @@ def merge_report_versions(raw: DataFrame, folder: str) -> StoredTable:
     go to the table `untimed`.
     """
     spark = raw.sparkSession
-    untimed = filter_after(with_times(raw), "utc_minute IS NULL").selectExpr(*raw.columns)
-    insert_absent(table_by_time(spark, f"{folder}/untimed", "received_at"), untimed, ["report_id"], "received_at")
+    insert_absent(table_by_time(spark, f"{folder}/untimed", "received_at"), untimed(raw), ["report_id"], "received_at")
 
     timed = timed_readings(raw, [*STATION, "report_type", "report_id", "received_at"], WEATHER)
     columns = [*REPORT_SLOT, "report_id", "received_at", *MEASURE_NAMES, "wind_direction"]
-    current = table_by_time(spark, f"{folder}/current", "utc_time")
-    versions = _beside_stored(current, in_units(timed, WEATHER).selectExpr(*columns))
-    current.replace_partitions(last_per_key(versions, REPORT_SLOT, ["received_at", "report_id"]))
+    current = table_by_time(spark, f"{folder}/current", "utc_time", REPORT_SLOT)
+    versions = beside_stored(current, in_units(timed, WEATHER).selectExpr(*columns))
+    current.add(last_per_key(versions, REPORT_SLOT, ["received_at", "report_id"]))
     return current
 
 

@@ -75,7 +75,7 @@ class StagingRefresh:
         if n_pending:
             stage_archives(pending, self.archive_dir, self.staging_dir)
         if n_pending or not self.finished.version():
-            self.finished.append(self._entries(pending))
+            self.finished.add(self._entries(pending))
         return n_pending
 
     def inventory(self) -> DataFrame:

@@ -33,6 +33,11 @@ def with_times(raw: DataFrame) -> DataFrame:
     return derive(dated, utc_minute=report_minute("utc_date", "utc_minute"))
 
 
+def untimed(raw: DataFrame) -> DataFrame:
+    """The raw reports that lack a real date and time."""
+    return filter_after(with_times(raw), "utc_minute IS NULL").select(raw.columns)
+
+
 def readings(raw: DataFrame, keep: Sequence[str], fields: Sequence[Field] = MEASURES) -> DataFrame:
     """Every report as its `keep` expressions, its `utc_minute` and the integer readings of `fields`.
 

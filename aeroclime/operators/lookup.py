@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType, StringType, StructField, StructType
 
 from aeroclime.session import materialize
 
@@ -20,8 +21,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)
 
 
+def _bytes_of(field: StructField) -> str:
+    """An expression for about the bytes that a value takes in a row."""
+    if isinstance(field.dataType, ArrayType | StructType):
+        return f"{SLOT_BYTES} + coalesce(octet_length(to_json({field.name})), 0)"
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"{SLOT_BYTES} + coalesce(octet_length({field.name}), 0)"
+    return str(3 * SLOT_BYTES if isinstance(field.dataType, DecimalType) else SLOT_BYTES)
+
+
 class Lookup:
-    """A dimension of flat columns that is computed once, measured, and then joined to facts any number of times.
+    """A dimension that is computed once, measured, and then joined to facts any number of times.
 
     Station lists grow with the network, and Spark cannot estimate their size through the joins that build them, so
     it would shuffle the facts before learning that it need not have. A lookup within the broadcast limit is
@@ -29,11 +39,11 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame):
-        text_bytes = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-        n_slots = 1 + sum(3 if kind.startswith("decimal") else 1 for _, kind in rows.dtypes)
-        row_bytes = " + ".join([f"{n_slots * SLOT_BYTES}L", *text_bytes])
+        row_bytes = " + ".join([f"{SLOT_BYTES}L", *map(_bytes_of, rows.schema)])
         self.rows = materialize(rows)
-        (self.n_bytes,) = self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+        # Told that there is only one partition, Spark sums it without a shuffle.
+        measured = self.rows.coalesce(1) if self.rows.rdd.getNumPartitions() == 1 else self.rows
+        (self.n_bytes,) = measured.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
         self.is_empty = self.n_bytes == 0
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from a data folder in several runs, and the tables that they then hold."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,12 +11,12 @@ from aeroclime.plans.dataset import Dataset
 from aeroclime.sources.folders import unpack
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming import ingest, rollups, sessions
-from aeroclime.streaming.runner import backfill, deliveries, finish
+from aeroclime.streaming.runner import backfill, deliveries
 
 RUNS = 3
 
 
-def _backfilled(data: Dataset, table: str, start: Callable[..., Sequence[StreamingQuery]], *arguments: object) -> str:
+def _backfilled(data: Dataset, table: str, start: Callable[..., StreamingQuery], *arguments: object) -> str:
     """The folder of a new stream, started as `start(rows, *arguments, folder)`, after it has read all of `table`."""
     folder = data.new_folder("stream")
     backfill(data.table(table), table, f"{folder}/inbox", lambda rows: start(rows, *arguments, folder), RUNS)
@@ -29,7 +29,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_dir, folder = data.new_folder("archives"), data.new_folder("stream")
     for landed in deliveries(data.table("station_archives"), "landed_at", RUNS):
         unpack(landed, "file_bytes", archive_dir)
-        finish(ingest.start_archive_ingest(spark, archive_dir, folder))
+        ingest.watch_archives(spark, archive_dir, folder)
     return ingest.read_inventory(spark, folder)
 
 

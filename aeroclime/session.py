@@ -20,12 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise a file stream starts one listing task for every new file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Deduplication remembers every recent report, which is more than the heap can hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Checkpoints hold whole intermediate tables, so they are compressed and released once no plan uses them.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

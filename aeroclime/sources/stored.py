@@ -1,93 +1,150 @@
-"""Partitioned Parquet tables that take upserts, for sessions without a table format."""
+"""Partitioned Parquet tables that take appends and upserts, for sessions without a table format."""
 
 import json
-import re
 import uuid
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aeroclime.functions.text import listed
+from aeroclime.operators.frames import summarize
+from aeroclime.operators.lookup import Lookup
 from aeroclime.sources.fileio import Folder
 
+MAX_LAYERS = 8
+
+# Per partition folder, the name and size in bytes of each of its layers, oldest first.
+Layers = dict[str, list[tuple[str, int]]]
+
+
+def _version_file(version: int) -> str:
+    return f"version-{version:06d}.json"
+
 
 class StoredTable:
-    """A table that one writer at a time changes partition by partition.
+    """A table that one writer at a time changes by adding layers of files.
+
+    A change writes only its own rows, to a new folder, and then commits by adding one small file that lists the layers
+    now in force. A stop before that leaves the table as it was, and earlier versions stay readable. If the table has
+    `keys`, a layer's rows hide all older rows with the same keys. A partition that exceeds `MAX_LAYERS` has its small,
+    recent layers merged, so reading and the list stay cheap.
 
-    A change writes its partitions to a new folder and then commits by adding one small file that lists the folders
-    now in force. A stop before that leaves the table as it was, other partitions are never read or rewritten, and
-    earlier versions stay readable. `partition` is a SQL expression over the table's columns that gives short text.
-    It is recorded when the table is created; an existing table keeps its own.
+    Partitions are the values of the `folders` columns, on which filters prune, and of `partition`, a SQL expression
+    that gives short text. Both must follow from the keys. An existing table keeps the layout it was created with.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: str = "'all'"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition: str = "'all'",
+        keys: Sequence[str] = (),
+        folders: Sequence[str] = (),
+    ):
         self.spark, self.folder = spark, Folder(folder)
-        self.partition = self._state(self.version()).get("partition", partition)
-        self._part = f"coalesce(CAST({self.partition} AS STRING), 'none') AS part"
+        self._layout = {"partition": partition, "keys": list(keys), "folders": list(folders)}
+        self._layout = self._state(self.version())["layout"]
+        self.keys, self._folders = self._layout["keys"], self._layout["folders"]
+        self._part = f"coalesce(CAST({self._layout['partition']} AS STRING), 'none')"
 
     def version(self) -> int:
-        """How many changes were committed; 0 for a table that does not exist yet."""
-        names = (re.fullmatch(r"version-(\d+)\.json", entry.base_name) for entry in self.folder.entries())
-        return max((int(name[1]) for name in names if name), default=0)
+        """How many changes were committed; 0 for a table that does not exist yet. Found by bisection, not listing."""
+        known, step = 0, 1
+        while self.folder.has(_version_file(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self.folder.has(_version_file(known + step))
+        return known
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at `version`."""
         state = self._state(self.version() if version is None else version)
         if state["schema"] is None:
             raise FileNotFoundError(f"No table is stored in {self.folder.address}")
-        return self._scan(state)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions into which `rows` would go."""
-        return [row.part for row in rows.selectExpr(self._part).distinct().collect()]
+        return self._current(state, state["layers"])
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which `rows` would go. A new table has the columns of `rows`."""
         state = self._state(self.version())
-        return rows.where("false") if state["schema"] is None else self._scan(state, self.partitions_of(rows))
-
-    def replace_partitions(self, rows: DataFrame, vacated: Iterable[str] = ()) -> DataFrame:
-        """Make `rows` the whole content of their partitions and of the `vacated` ones, and return them as stored."""
-        return self._commit(rows, keep_stored=False, vacated=set(vacated))
-
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
-        return self._commit(rows, keep_stored=True, vacated=set())
+        if state["schema"] is None:
+            return rows.where("false")
+        path = listed([*(f"'{name}=', {name}, '/'" for name in self._folders), "'part='", self._part])
+        touched = {path for (path,) in rows.selectExpr(f"concat({path})").distinct().collect()}
+        return self._current(state, {path: held for path, held in state["layers"].items() if path in touched})
+
+    def add(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        """Add `rows` as a layer and return them as stored. The keys in `cleared` lose their rows and get none."""
+        version, schema = self.version(), rows.schema
+        state = self._state(version)
+        if state["schema"] and StructType.fromJson(state["schema"]).simpleString() != schema.simpleString():
+            raise ValueError(f"The table in {self.folder.address} has other columns than {rows.columns}")
+        if cleared is not None:
+            rows = rows.unionByName(cleared.selectExpr(*self.keys, "true AS is_cleared"), allowMissingColumns=True)
+        state["schema"], written = schema.jsonValue(), self._write(rows, version)
+        for path, layer in written.items():
+            state["layers"].setdefault(path, []).extend(layer)
+        self._merge_layers(state, version)
+        if self.version() != version:
+            raise RuntimeError(f"Another writer changed {self.folder.address} in the meantime")
+        with self.folder.create(_version_file(version + 1)) as stream:
+            stream.write(json.dumps(state).encode())
+        return self._current(state, written)
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders that only earlier versions use, and that can go once nobody reads those."""
-        versions = [set(self._paths(self._state(number))) for number in range(self.version() + 1)]
-        return sorted(set.union(*versions) - versions[-1])
+        """The folders that the current version does not use. They can go while nobody writes or reads older ones."""
+        in_use = set(self._paths(self._state(self.version())["layers"]))
+        return sorted({f"{self.folder.address}/{path}" for path in self._sizes(self.folder.path)} - in_use)
 
     def _state(self, version: int) -> dict:
         if not version:
-            return {"schema": None, "partitions": {}}
-        with self.folder.open(f"version-{version:06d}.json") as stream:
+            return {"schema": None, "layout": self._layout, "layers": {}}
+        with self.folder.open(_version_file(version)) as stream:
             return json.loads(stream.read())
 
-    def _paths(self, state: dict, parts: Iterable[str] | None = None) -> list[str]:
-        stored = state["partitions"]
-        wanted = stored if parts is None else parts
-        return [f"{self.folder.address}/{data}/part={part}" for part in wanted for data in stored.get(part, [])]
-
-    def _scan(self, state: dict, parts: Iterable[str] | None = None) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*self._paths(state, parts))
-
-    def _commit(self, rows: DataFrame, keep_stored: bool, vacated: set[str]) -> DataFrame:
-        version, data = self.version(), f"data-{uuid.uuid4().hex}"
-        state, schema = self._state(version), rows.schema.jsonValue()
-        if state["schema"] and StructType.fromJson(state["schema"]).simpleString() != rows.schema.simpleString():
-            raise ValueError(f"The table in {self.folder.address} has other columns than {rows.columns}")
-        divided = rows.selectExpr("*", self._part).hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(f"{self.folder.address}/{data}")
-        names = [entry.base_name for entry in self.folder.entries(data)]
-        written = {name.removeprefix("part="): [data] for name in names if name.startswith("part=")}
-
-        partitions = {part: held for part, held in state["partitions"].items() if part not in vacated}
-        for part in written:
-            partitions[part] = [*partitions.get(part, []), data] if keep_stored else [data]
-        if self.version() != version:
-            raise RuntimeError(f"Another writer changed {self.folder.address} in the meantime")
-        with self.folder.create(f"version-{version + 1:06d}.json") as stream:
-            stream.write(json.dumps({"schema": schema, "partition": self.partition, "partitions": partitions}).encode())
-        return self._scan({"schema": schema, "partitions": written})
+    def _paths(self, layers: Layers) -> list[str]:
+        return [f"{self.folder.address}/layer={name}/{path}" for path, held in layers.items() for name, _ in held]
+
+    def _sizes(self, root: str) -> Counter[str]:
+        sizes = Counter()
+        for file in self.folder.system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True)):
+            if file.is_file and file.extension == "parquet":
+                sizes[file.path.removeprefix(f"{root}/").rpartition("/")[0]] += file.size
+        return sizes
+
+    def _write(self, rows: DataFrame, version: int) -> Layers:
+        name, folders = f"{version + 1:012d}-{uuid.uuid4().hex}", [*self._folders, "part"]
+        divided = rows.selectExpr("*", f"{self._part} AS part").hint("rebalance", *folders)
+        divided.write.partitionBy(*folders).parquet(f"{self.folder.address}/layer={name}")
+        return {path: [(name, n_bytes)] for path, n_bytes in self._sizes(f"{self.folder.path}/layer={name}").items()}
+
+    def _scan(self, state: dict, layers: Layers) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add("is_cleared", "boolean").add("layer", "string")
+        reader = self.spark.read.schema(schema.add("part", "string")).option("basePath", self.folder.address)
+        return reader.parquet(*self._paths(layers)).select(schema.names).drop("part")
+
+    def _unhidden(self, state: dict, layers: Layers) -> DataFrame:
+        """Only the keys of the upper layers are gathered, so the bulk of a partition is not shuffled for a few."""
+        rows, upper = self._scan(state, layers), {path: held[1:] for path, held in layers.items()}
+        if self.keys and any(upper.values()):
+            newest = Lookup(summarize(self._scan(state, upper), self.keys, "max(layer) AS newest_layer"))
+            rows = newest.join(rows, self.keys, "left").where("newest_layer IS NULL OR newest_layer = layer")
+        return rows.drop("layer", "newest_layer")
+
+    def _current(self, state: dict, layers: Layers) -> DataFrame:
+        return self._unhidden(state, layers).where("is_cleared IS NULL").drop("is_cleared")
+
+    def _merge_layers(self, state: dict, version: int) -> None:
+        """A layer joins a merge only once those above it are half its size, so a row is rewritten few times."""
+        merging = {}
+        for path, held in state["layers"].items():
+            if len(held) > MAX_LAYERS:
+                top = [held.pop(), held.pop()]
+                while held and held[-1][1] <= 2 * sum(n_bytes for _, n_bytes in top):
+                    top.append(held.pop())
+                merging[path] = top[::-1]
+        if merging:
+            for path, layer in self._write(self._unhidden(state, merging), version).items():
+                state["layers"][path].extend(layer)

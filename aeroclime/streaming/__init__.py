@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current as reports, record lines and archives arrive.
 
 Every `start_` function keeps its checkpoint and its tables in one folder. Started again on that folder, it carries on
-where it stopped, without losing a row or counting one twice.
+where it stopped, without losing a row or counting one twice. The tables themselves are the state and there is no
+watermark, so files may land in any order and however late.
 """

@@ -1,71 +1,92 @@
 """Decoding archives and record lines as they arrive."""
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.jobs.loading import archive_observations
+from aeroclime.jobs.loading import archive_observations, archive_table, emptied, reload_archives
 from aeroclime.jobs.merges import insert_absent, table_by_time
 from aeroclime.measures import STATION, WEATHER
 from aeroclime.operators import decoding
-from aeroclime.operators.frames import derive
 from aeroclime.operators.lookup import Lookup
 from aeroclime.session import materialize
 from aeroclime.sources import archives
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.folders import list_files, spread
 from aeroclime.sources.stored import StoredTable
-from aeroclime.streaming.runner import ANY_AGE, each_batch, launch
+from aeroclime.streaming.runner import FILE_SOURCE_OPTIONS, launch
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_VERSION = ["file_name", "n_bytes", "modified_ms"]
 INVENTORY_SCHEMA = """
     usaf string, wban string, year int, utc_date date, n_records bigint, min_temperature double,
     max_temperature double"""
 
 
-def start_archive_ingest(
-    spark: SparkSession, archive_dir: str, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append each archive that lands to the tables `landed_records` and `inventory`, or to `quarantined_archives`.
+def _ingest(files: DataFrame, archive_dir: str, folder: str) -> None:
+    """Judge and load the files, given as FILE_VERSION, that the ledger does not know in that version.
 
-    A batch writes partitions of its own, so repeating it after a stop replaces them. The stream takes every file
-    name once; an archive that is downloaded again is the business of `load_archive_folder`.
+    The ledger is written last, so a stop midway means that the files are loaded again, in place of their own rows.
     """
+    ledger = StoredTable(files.sparkSession, f"{folder}/ledger", keys=["file_name"])
+    files = files.where(archives.HAS_ARCHIVE_NAME)
+    files = materialize(files.join(ledger.read(), FILE_VERSION, "left_anti") if ledger.version() else files)
+    if files.isEmpty():
+        return
+    verdicts = materialize(archives.verify(spread(files), archive_dir))
+    records = archive_table(verdicts, f"{folder}/landed_records")
+    loaded = records.add(archive_observations(verdicts, archive_dir), cleared=emptied(verdicts))
+    reload_archives(decoding.daily_inventory(loaded, archives.FILE_KEYS), verdicts, f"{folder}/inventory")
+    ledger.add(verdicts)
+
+
+def watch_archives(
+    spark: SparkSession, archive_dir: str, folder: str, interval: str | None = None, sweep_seconds: float = 3600
+) -> None:
+    """Load each archive that lands into the stored tables `landed_records` and `inventory`, or quarantine it.
+
+    Without an `interval` this catches up and returns; with one it runs until it fails or is stopped. The stream brings
+    each name once and passes over files of zero bytes. A sweep, at the end and every `sweep_seconds`, finds those and
+    the files whose size or time has changed, so a repaired or renewed download is loaded once more.
+    """
+    writing = threading.Lock()
 
-    def ingest(landed: DataFrame, batch: int) -> None:
-        session, by_batch = landed.sparkSession, "concat(year, '-', batch)"
-        # Spark's file source passes over files of zero bytes, which are damaged downloads too.
-        hollow = list_files(session, archive_dir).where("n_bytes = 0").select(landed.columns)
-        verdicts = materialize(archives.verify(spread(landed.union(hollow)), archive_dir))
-        damaged = verdicts.where("status = 'damaged'")
-        insert_absent(StoredTable(session, f"{folder}/quarantined_archives"), damaged, ["file_name"])
-
-        records = derive(archive_observations(verdicts, archive_dir), batch=f"{batch}L")
-        loaded = StoredTable(session, f"{folder}/landed_records", by_batch).replace_partitions(records)
-        days = decoding.daily_inventory(loaded, [*archives.FILE_KEYS, "batch"])
-        StoredTable(session, f"{folder}/inventory", by_batch).replace_partitions(days)
+    def ingest(files: DataFrame) -> None:
+        with writing:
+            _ingest(files.toDF(*FILE_VERSION), archive_dir, folder)
 
-    watch = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**ANY_AGE, pathGlobFilter="*.gz")
-    files = watch.load(qualified(archive_dir))
-    names = files.selectExpr("substring_index(path, '/', -1) AS file_name", "length AS n_bytes")
-    return [launch(each_batch(names, ingest), folder, "archives", interval)]
+    source = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**FILE_SOURCE_OPTIONS)
+    landed = source.load(qualified(archive_dir), pathGlobFilter="*.gz")
+    versions = landed.selectExpr("substring_index(path, '/', -1)", "length", "unix_millis(modificationTime)")
+    stream, has_ended = launch(versions, ingest, folder, "archives", interval), False
+    try:
+        while not has_ended:
+            has_ended = stream.awaitTermination(sweep_seconds)
+            ingest(list_files(spark, archive_dir).selectExpr("file_name", "n_bytes", "modified_ns DIV 1000000"))
+    finally:
+        stream.stop()
 
 
 def read_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily inventory that `start_archive_ingest` keeps; it has no rows until an archive has landed."""
+    """The daily inventory that `watch_archives` keeps; it has no rows until an archive has landed."""
     inventory = StoredTable(spark, f"{folder}/inventory")
-    return inventory.read().drop("batch") if inventory.version() else spark.createDataFrame([], INVENTORY_SCHEMA)
+    return inventory.read() if inventory.version() else spark.createDataFrame([], INVENTORY_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives whose latest version `watch_archives` found damaged."""
+    return StoredTable(spark, f"{folder}/ledger").read().where("status = 'damaged'").select(FILE_VERSION)
 
 
-def start_record_feed(
-    lines: DataFrame, stations: Lookup, folder: str, interval: str | None = None
-) -> list[StreamingQuery]:
+def start_record_feed(lines: DataFrame, stations: Lookup, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append valid lines, typed, to the table `feed_records`, and the others to `quarantined_lines`, each once.
 
     Repeats are recognised in the tables themselves, within the partition of their arrival time. Unlike streaming
     state this neither grows without bound nor needs a watermark that would drop late lines.
     """
 
-    def ingest(batch: DataFrame, _: int) -> None:
+    def ingest(batch: DataFrame) -> None:
         judged = materialize(batch)
         typed = decoding.typed_records(judged.where("status = 'valid'"), ["line_id", *STATION, "received_at"])
         outputs = {
@@ -76,4 +97,4 @@ def start_record_feed(
             table = table_by_time(batch.sparkSession, f"{folder}/{name}", "received_at")
             insert_absent(table, rows, ["line_id"], "received_at")
 
-    return [launch(each_batch(decoding.with_status(lines, stations), ingest), folder, "records", interval)]
+    return launch(decoding.with_status(lines, stations), ingest, folder, "records", interval)

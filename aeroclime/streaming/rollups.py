@@ -5,18 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.functions.times import instant_of, minute_of_instant, timestamp_of
-from aeroclime.jobs.loading import STATION_BUCKETS
-from aeroclime.jobs.merges import merge_daily, table_by_time, upsert
+from aeroclime.functions.times import timestamp_of
+from aeroclime.jobs.merges import beside_stored, insert_absent, merge_daily, merge_hourly, table_by_time
 from aeroclime.measures import STATION, TEMPERATURE, WEATHER, YEARS
 from aeroclime.operators import corrected
-from aeroclime.operators.cleaning import in_units, readings, timed_readings, with_times
-from aeroclime.operators.frames import filter_after, last_per_key, summarize
+from aeroclime.operators.cleaning import in_units, timed_readings, with_times
+from aeroclime.operators.frames import last_per_key
 from aeroclime.operators.lookup import Lookup
-from aeroclime.sources.fileio import qualified
+from aeroclime.session import materialize
 from aeroclime.sources.stored import StoredTable
-from aeroclime.streaming.repeats import first_occurrences
-from aeroclime.streaming.runner import RUN_WITHOUT_DATA, each_batch, launch, stateful_settings
+from aeroclime.streaming.runner import launch
 
 
 def start_hourly_means(
@@ -25,70 +23,55 @@ def start_hourly_means(
     folder: str,
     years: Sequence[int] = YEARS,
     max_delay_hours: int = 24,
-    disorder_hours: int = 24,
     interval: str | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the stored table `means` at the corrected hourly means of the reports that came within the delay.
 
-    Reports that are 'late', 'early' or 'untimed' go to the Parquet table `set_aside` with that reason. State is
-    kept only for the hours that can still change, allowing for files that land `disorder_hours` out of order.
+    Reports that are 'late', 'early' or 'untimed' go to the stored table `set_aside`, each once, with that reason. Only
+    a report's own received_at decides, not when its file lands.
     """
+
+    def store(batch: DataFrame) -> None:
+        judged = materialize(batch)
+        set_aside = table_by_time(batch.sparkSession, f"{folder}/set_aside", "received_at")
+        insert_absent(set_aside, judged.where("reason IS NOT NULL"), ["report_id"], "received_at")
+        merge_hourly(judged.where("reason IS NULL"), folder)
+
     reports = corrected.at_airports(raw, stations, years)
     delay = f"received_at - {timestamp_of('utc_minute')}"
     reason = f"""
         CASE WHEN utc_minute IS NULL THEN 'untimed'
              WHEN {delay} < INTERVAL 0 HOURS THEN 'early'
-             WHEN {delay} > INTERVAL {max_delay_hours} HOURS THEN 'late' END"""
-    judged = with_times(reports).selectExpr(*reports.columns, f"{reason} AS reason")
-    set_aside = filter_after(judged, "reason IS NOT NULL").writeStream.format("parquet")
-
-    punctual = filter_after(readings(reports, ["icao", "received_at"]), f"{reason} IS NULL").drop("received_at")
-    accepted = first_occurrences(punctual, instant_of("utc_minute"), max_delay_hours + disorder_hours)
-    hours = summarize(accepted, ["icao", "window(instant, '1 hour')"], *corrected.MEANS)
-    utc_hour = f"{timestamp_of(minute_of_instant('window.start'))} AS utc_hour"
-    means = hours.selectExpr("icao", utc_hour, "* EXCEPT (icao, window)")
-
-    def store(changed: DataFrame, _: int) -> None:
-        upsert(table_by_time(changed.sparkSession, f"{folder}/means", "utc_hour"), changed, ["icao", "utc_hour"])
-
-    # Changed hours are stored at once, so extra batches that only expire state are not worth running.
-    with stateful_settings(raw.sparkSession, {RUN_WITHOUT_DATA: "false"}):
-        return [
-            launch(each_batch(means, store, "update"), folder, "means", interval),
-            launch(set_aside.option("path", f"{qualified(folder)}/set_aside"), folder, "set_aside", interval),
-        ]
+             WHEN {delay} > INTERVAL {max_delay_hours} HOURS THEN 'late' END AS reason"""
+    return launch(with_times(reports).selectExpr(*reports.columns, reason), store, folder, "means", interval)
 
 
 def start_daily_extremes(
     raw: DataFrame, stations: Lookup, folder: str, years: Sequence[int] = YEARS, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep the stored table `extremes` at the corrected daily extremes, with each day's last_received_at.
 
-    A report widens its day however late it is, so the table itself is the state and no day is ever closed.
+    A report widens its day however late it is, so no day is ever closed.
     """
 
-    def store(dated: DataFrame, _: int) -> None:
+    def store(dated: DataFrame) -> None:
         merge_daily(corrected.daily_extremes(dated, "max(received_at) AS last_received_at"), f"{folder}/extremes")
 
     dated = corrected.dated_readings(corrected.at_airports(raw, stations, years), ["received_at"])
-    return [launch(each_batch(dated, store), folder, "extremes", interval)]
+    return launch(dated, store, folder, "extremes", interval)
 
 
-def start_latest_conditions(
-    raw: DataFrame, folder: str, buckets: int = STATION_BUCKETS, interval: str | None = None
-) -> list[StreamingQuery]:
+def start_latest_conditions(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the stored table `conditions` at each station's newest report that has a temperature.
 
-    Newest means by time of observation, so an old report that arrives last replaces nothing. The state is one row
-    per station.
+    Newest means by time of observation, so an old report that arrives last replaces nothing.
     """
-    order = ["utc_minute", "received_at", "report_id"]
-    reports = timed_readings(raw, [*STATION, "received_at", "report_id"], WEATHER, required=[TEMPERATURE])
-    latest = last_per_key(reports.selectExpr(*STATION, *order, *(field.name for field in WEATHER)), STATION, order)
+    order = ["utc_time", "received_at", "report_id"]
 
-    def store(changed: DataFrame, _: int) -> None:
-        bucket = f"pmod(xxhash64(usaf_station, wban_station), {buckets})"
-        upsert(StoredTable(changed.sparkSession, f"{folder}/conditions", bucket), in_units(changed, WEATHER), STATION)
+    def store(batch: DataFrame) -> None:
+        table = StoredTable(batch.sparkSession, f"{folder}/conditions", keys=STATION)
+        table.add(last_per_key(beside_stored(table, last_per_key(batch, STATION, order)), STATION, order))
 
-    with stateful_settings(raw.sparkSession):
-        return [launch(each_batch(latest, store, "update"), folder, "conditions", interval)]
+    timed = timed_readings(raw, [*STATION, "received_at", "report_id"], WEATHER, required=[TEMPERATURE])
+    reports = in_units(timed, WEATHER).select(*STATION, *order, *(field.name for field in WEATHER))
+    return launch(reports, store, folder, "conditions", interval)

@@ -1,80 +1,44 @@
 """Starting streams, and feeding them from stored history."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.session import setting
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.tables import SCHEMAS
 
-# Spark ignores a new file that is a week older than the newest it has seen, but copies keep their old dates.
-ANY_AGE = {"maxFileAge": "36500d"}
-STATE_PARTITIONS_SETTING = "spark.aeroclime.stream.partitions"
-RUN_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-
-_STARTING = threading.Lock()
+FILE_SOURCE_OPTIONS = {
+    # Spark ignores a new file that is a week older than the newest it has seen, but copies keep their old dates.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in batches, each of which is committed.
+    "maxBytesPerTrigger": 64 << 30,
+}
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that land in `inbox`, as a stream with the schema of one of the input tables."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE).parquet(qualified(inbox))
+    return spark.readStream.schema(SCHEMAS[table]).options(**FILE_SOURCE_OPTIONS).parquet(qualified(inbox))
 
 
-def each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """A writer that hands each micro-batch to `handle`.
+def launch(
+    rows: DataFrame, store: Callable[[DataFrame], object], folder: str, name: str, interval: str | None
+) -> StreamingQuery:
+    """Hand each micro-batch to `store`, every `interval` or, without one, until what has arrived is worked off.
 
-    Stateful streams switch adaptive execution off, but the handler's own joins and writes need it against skew.
+    After a stop the last batch may come again, so `store` must be idempotent.
     """
-
-    def adaptively(batch: DataFrame, number: int) -> None:
-        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            handle(batch, number)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
-
-
-def launch(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that runs every `interval` or, without one, works off what has arrived and then stops."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint_of(folder, name)).trigger(**trigger).start()
-
-
-@contextmanager
-def stateful_settings(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Within this block, a new stream takes `settings` and one state partition per core, unless configured otherwise.
-
-    That number is fixed for the stream's life, and every partition writes files in every batch, so the generous
-    shuffle setting of a batch session does not suit it. Streams copy the session's settings when they start, so
-    threads take turns here.
-    """
-    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    with _STARTING, ExitStack() as changes:
-        for name, value in {"spark.sql.shuffle.partitions": partitions, **(settings or {})}.items():
-            changes.enter_context(setting(spark, name, value))
-        yield
-
-
-def checkpoint_of(folder: str, name: str) -> str:
-    """Where the stream with that name records its progress and state."""
-    return f"{qualified(folder)}/checkpoints/{name}"
+    writer = rows.writeStream.foreachBatch(lambda batch, _: store(batch)).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{qualified(folder)}/checkpoints/{name}").start()
 
 
-def finish(streams: Sequence[StreamingQuery]) -> None:
-    """Wait for the streams to stop. Input so far out of order that a watermark discarded rows is an error."""
+def finish(stream: StreamingQuery) -> None:
+    """Wait for the stream to end, and raise its failure if it has one. An interrupt stops it."""
     try:
-        for stream in streams:
-            stream.awaitTermination()
+        stream.awaitTermination()
     finally:
-        for stream in streams:
-            stream.stop()
-    operators = (operator for stream in streams for batch in stream.recentProgress for operator in batch.stateOperators)
-    n_dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if n_dropped:
-        raise RuntimeError(f"{n_dropped} rows came too far out of arrival order; rebuild with more disorder_hours")
+        stream.stop()
 
 
 def deliveries(history: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
@@ -87,7 +51,7 @@ def deliveries(history: DataFrame, arrival: str, count: int) -> Iterator[DataFra
 
 
 def backfill(
-    history: DataFrame, table: str, inbox: str, start: Callable[[DataFrame], Sequence[StreamingQuery]], runs: int = 3
+    history: DataFrame, table: str, inbox: str, start: Callable[[DataFrame], StreamingQuery], runs: int = 3
 ) -> None:
     """Bring a new stream up to date from stored rows, in several runs that each take the next stretch of arrivals."""
     for delivery in deliveries(history, "received_at", runs):

@@ -3,50 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroclime.functions.times import seconds_of
+from aeroclime.functions.text import listed
+from aeroclime.functions.times import HOUR, seconds_of, timestamp_of
+from aeroclime.jobs.merges import pool_with_stored, table_by_time
 from aeroclime.measures import STATION
-from aeroclime.operators.frames import summarize
-from aeroclime.sources.fileio import qualified
-from aeroclime.streaming.repeats import first_occurrences
-from aeroclime.streaming.runner import RUN_WITHOUT_DATA, checkpoint_of, launch, stateful_settings
+from aeroclime.operators.frames import derive, summarize
+from aeroclime.sources.stored import StoredTable
+from aeroclime.streaming.runner import launch
 
+SPELL = (*STATION, "period")
 SESSION_SCHEMA = """
     usaf_station string, wban_station string, first_received_at timestamp_ntz, last_received_at timestamp_ntz,
     n_reports bigint"""
-MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
-def start_delivery_sessions(
-    raw: DataFrame, folder: str, gap_hours: int = 6, disorder_hours: int = 24, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append to `closed_sessions` each run of a station's arrivals once over `gap_hours` of silence end it.
+def start_delivery_sessions(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Keep the stored table `spells`: per station and hour, its first and last arrival and its number of reports.
 
-    Removing repeats spreads a station's reports over all tasks, and each task merges its share into sessions before
-    these are brought together, so the busiest station never passes through one task report by report.
+    Each report is noted once in `arrivals`, and the hours that a batch touches are counted afresh from there.
     """
-    instant = f"timestamp_seconds({seconds_of('received_at')})"
-    arrivals = first_occurrences(raw.selectExpr("report_id", *STATION, "received_at"), instant, disorder_hours)
-    sessions = summarize(
-        arrivals,
-        [*STATION, f"session_window(instant, '{gap_hours} hours')"],
-        "min(received_at) AS first_received_at",
-        "max(received_at) AS last_received_at",
-        "count(*) AS n_reports",
-    ).drop("session_window")
-    writer = sessions.writeStream.format("parquet").option("path", f"{qualified(folder)}/closed_sessions")
-    with stateful_settings(raw.sparkSession, {MERGE_BEFORE_SHUFFLE: "true", RUN_WITHOUT_DATA: "true"}):
-        return [launch(writer, folder, "sessions", interval)]
-
-
-def read_delivery_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """All sessions so far: the closed ones from the table, and those still open from the stream's state."""
-    closed = spark.read.schema(SESSION_SCHEMA).parquet(f"{qualified(folder)}/closed_sessions")
-    state = spark.read.format("statestore").load(checkpoint_of(folder, "sessions"))
-    still_open = state.selectExpr(*(f"value.{name}" for name in (*STATION, "min", "max", "count")))
-    # While a batch is being committed, a session that it closes is in both places.
+
+    def store(batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        pooled = pool_with_stored(table_by_time(spark, f"{folder}/arrivals", "period"), batch.distinct(), SPELL)
+        ends = ("min(received_at) AS first_received_at", "max(received_at) AS last_received_at")
+        spells = summarize(pooled, SPELL, *ends, "count(*) AS n_reports")
+        table_by_time(spark, f"{folder}/spells", "period", SPELL).add(spells)
+
+    period = timestamp_of(f"floor({seconds_of('received_at')} / {60 * HOUR}) * {HOUR}")
+    arrivals = raw.selectExpr("report_id", *STATION, "received_at", f"{period} AS period")
+    return launch(arrivals, store, folder, "sessions", interval)
+
+
+def read_delivery_sessions(spark: SparkSession, folder: str, gap_hours: int = 6) -> DataFrame:
+    """Each station's runs of arrivals, open or closed, that over `gap_hours` of silence (1 at least) separate.
+
+    No such silence fits inside a spell, so the window sees one row per hour, however much the station sends.
+    """
+    spells = StoredTable(spark, f"{folder}/spells")
+    if not spells.version():
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    in_time = f"OVER (PARTITION BY {listed(STATION)} ORDER BY period)"
+    opens = f"first_received_at > lag(last_received_at) {in_time} + INTERVAL {gap_hours} HOURS"
     return summarize(
-        closed.union(still_open),
-        [*STATION, "first_received_at"],
+        derive(derive(spells.read(), opens=opens), session=f"count_if(opens) {in_time}"),
+        [*STATION, "session"],
+        "min(first_received_at) AS first_received_at",
         "max(last_received_at) AS last_received_at",
-        "max(n_reports) AS n_reports",
-    )
+        "sum(n_reports) AS n_reports",
+    ).drop("session")

@@ -2,10 +2,12 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from aeroclime.jobs import merges
 from aeroclime.operators import corrected
+from aeroclime.operators.frames import derive
 from aeroclime.sources.stored import StoredTable
 from tests.builders import frame, report, report_at
 from tests.comparing import rows
@@ -27,7 +29,7 @@ def test_hourly_merge_survives_a_stop_between_its_two_tables(spark, tmp_path, mo
         raise ConnectionError("stopped before the means were stored")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(merges, "upsert", stop)
+        patch.setattr(corrected, "hourly_means", stop)
         merges.merge_hourly(later, str(tmp_path))
     for _ in range(2):
         means = merges.merge_hourly(later, str(tmp_path))
@@ -53,3 +55,18 @@ def test_an_older_version_loaded_later_never_wins(spark, tmp_path):
         current = merges.merge_report_versions(frame(spark, "raw_observations", load), str(tmp_path))
     assert rows(current.read(), "report_id", "temperature") == [(correction["report_id"], None)]
     assert rows(StoredTable(spark, f"{tmp_path}/untimed").read(), "obs_date") == [("20230230",)]
+
+
+@pytest.mark.parametrize("table", ["versions", "hourly", "daily"])
+def test_one_late_report_writes_a_small_share_of_its_month(spark, tmp_path, table):
+    def merge(reports) -> int:
+        if table == "daily":
+            merges.merge_daily(corrected.daily_extremes(corrected.dated_readings(reports)), str(tmp_path))
+        else:
+            (merges.merge_hourly if table == "hourly" else merges.merge_report_versions)(reports, str(tmp_path))
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    one = tagged(spark, report_at(1, NOON, 100))
+    others = one.selectExpr("*", "explode(sequence(1, 20000)) AS n")
+    first = merge(one.union(derive(others, report_id="-n", icao="string(n)", usaf_station="string(n)").drop("n")))
+    assert first > 20_000 and 1 <= merge(tagged(spark, report_at(1, NOON, 200, received_at=JULY))) - first <= 2

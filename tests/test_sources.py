@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import json
 import os
 import zlib
 from pathlib import Path
@@ -13,7 +14,7 @@ from aeroclime.sources import archives, fileio, staging
 from aeroclime.sources.folders import list_files, unpack
 from aeroclime.sources.lists import read_list, write_list
 from aeroclime.sources.outputs import current_run, publish_table
-from aeroclime.sources.stored import StoredTable
+from aeroclime.sources.stored import MAX_LAYERS, StoredTable
 from tests.builders import STAGED_HEADER, frame, packed, record, staged_file, station
 from tests.comparing import assert_same_rows, rows
 
@@ -134,22 +135,34 @@ def test_a_failed_run_leaves_the_last_result_current(spark, tmp_path):
     assert spark.read.parquet(current_run(folder)).count() == 5
 
 
-def test_a_stored_table_changes_only_the_touched_partitions(spark, tmp_path):
+def test_a_stored_table_keeps_its_layout_its_versions_and_nothing_of_a_failed_change(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id div 10")
-    table.append(spark.range(30))
-    untouched = set(table.read_around(spark.range(10, 30)).inputFiles())
-    table.replace_partitions(spark.range(2))
-    StoredTable(spark, str(tmp_path), partition="id + 7").append(spark.range(1))
-    assert table.read_around(spark.range(5, 6)).count() == 3
+    untouched = set(table.add(spark.range(30)).inputFiles())
+    StoredTable(spark, str(tmp_path), partition="id + 7").add(spark.range(1))
+    assert table.read_around(spark.range(5, 6)).count() == 11
     with pytest.raises(Exception, match="lost"):
-        table.replace_partitions(spark.range(30).selectExpr("if(id = 29, raise_error('lost'), id) AS id"))
-    assert [row[0] for row in rows(table.read())] == [0, 0, 1, *range(10, 30)]
+        table.add(spark.range(30).selectExpr("if(id = 29, raise_error('lost'), id) AS id"))
+    assert [row[0] for row in rows(table.read())] == [0, *range(30)]
     assert untouched < set(table.read().inputFiles())
     assert table.read(version=1).count() == 30
     with pytest.raises(ValueError, match="other columns"):
-        table.append(spark.range(1).selectExpr("id", "1 AS extra"))
-    (superseded,) = table.superseded_folders()
-    assert rows(spark.read.parquet(superseded)) == [(number,) for number in range(10)]
+        table.add(spark.range(1).selectExpr("id", "1 AS extra"))
+
+
+def test_many_small_changes_keep_the_list_of_layers_short_and_spare_the_bulk(spark, tmp_path):
+    table, wanted = StoredTable(spark, str(tmp_path), keys=["id"]), {}
+    bulk = set(table.add(spark.range(100_000).selectExpr("id", "xxhash64(id) AS value")).inputFiles())
+    for step in range(2 * MAX_LAYERS + 3):
+        changed, cleared = step * 3 % 7, (step * 3 + 1) % 7
+        table.add(spark.sql(f"SELECT {changed}L AS id, {step}L AS value"), spark.range(cleared, cleared + 1))
+        wanted |= {changed: step, cleared: None}
+    assert rows(table.read().where("id < 7")) == sorted(item for item in wanted.items() if item[1] is not None)
+    assert table.version() == 2 * MAX_LAYERS + 4 and bulk < set(table.read().inputFiles())
+    lists = [json.loads(file.read_text())["layers"]["part=all"] for file in tmp_path.glob("version-*.json")]
+    assert max(map(len, lists)) == MAX_LAYERS
+    in_use = {file.rsplit("/", 3)[1] for file in table.read().inputFiles()}
+    superseded = {folder.rsplit("/", 2)[1] for folder in table.superseded_folders()}
+    assert superseded and in_use ^ superseded == {path.name for path in tmp_path.glob("layer=*")}
 
 
 def test_relative_paths_and_uris_name_the_same_folder(tmp_path):

@@ -1,5 +1,6 @@
 """Streams across batches, restarts and failures."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
@@ -10,8 +11,7 @@ from aeroclime import cli
 from aeroclime.operators import corrected, decoding
 from aeroclime.sources.stored import StoredTable
 from aeroclime.streaming import ingest, rollups, sessions
-from aeroclime.streaming.repeats import thin_out_copies
-from aeroclime.streaming.runner import RUN_WITHOUT_DATA, deliveries, finish, read_arrivals, stateful_settings
+from aeroclime.streaming.runner import deliveries, finish, read_arrivals
 from tests.builders import archive_name, four_airports, frame, packed, record, report, report_at, station, write_dataset
 from tests.comparing import rows
 
@@ -37,24 +37,6 @@ def test_deliveries_keep_every_row_and_the_arrival_order(spark):
     assert all(slices) and sum(slices, []) == rows(history, "received_at")
 
 
-def test_streams_that_start_together_keep_their_settings_to_themselves(spark):
-    def seen_while_starting(value: str) -> str:
-        with stateful_settings(spark, {RUN_WITHOUT_DATA: value}):
-            spark.range(1).count()
-            return spark.conf.get(RUN_WITHOUT_DATA)
-
-    values = ["false", "true"] * 8
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        assert list(pool.map(seen_while_starting, values)) == values
-    assert spark.conf.get(RUN_WITHOUT_DATA) == "true"
-
-
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    flood = spark.range(0, 200_000, 1, 2).selectExpr("if(id % 1000 = 0, id, NULL) AS reading", "'x' AS station")
-    kept = [reading for reading, _ in rows(thin_out_copies(flood))]
-    assert set(kept) == {None, *range(0, 200_000, 1000)} and kept.count(None) <= 20
-
-
 def test_an_archive_batch_that_fails_midway_is_not_counted_twice(spark, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", str(tmp_path / "stream")
     landing.mkdir()
@@ -66,14 +48,41 @@ def test_an_archive_batch_that_fails_midway_is_not_counted_twice(spark, tmp_path
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(decoding, "daily_inventory", stop)
-        finish(ingest.start_archive_ingest(spark, str(landing), folder))
+        ingest.watch_archives(spark, str(landing), folder)
     (landing / archive_name(3, 2023)).write_bytes(packed(record(time="2400")))
-    finish(ingest.start_archive_ingest(spark, str(landing), folder))
+    ingest.watch_archives(spark, str(landing), folder)
 
     inventory = ingest.read_inventory(spark, folder)
     assert rows(inventory, "wban", "utc_date", "n_records") == [("00001", NOON.date(), 2), ("00003", None, 1)]
     assert StoredTable(spark, f"{folder}/landed_records").read().count() == 3
-    assert rows(StoredTable(spark, f"{folder}/quarantined_archives").read(), "file_name") == [(archive_name(2, 2023),)]
+    assert rows(ingest.read_quarantine(spark, folder), "file_name") == [(archive_name(2, 2023),)]
+
+
+def test_repaired_archives_are_loaded_exactly_once_while_the_watch_runs(spark, tmp_path):
+    landing, folder, whole = tmp_path / "landing", str(tmp_path / "stream"), packed(record(), record())
+    landing.mkdir()
+    for number, content in ((1, whole[:-9]), (2, b"")):
+        (landing / archive_name(number, 2023)).write_bytes(content)
+
+    def wait_for_quarantine(n_files: int) -> None:
+        deadline, ledger = time.monotonic() + 180, StoredTable(spark, f"{folder}/ledger")
+        while not ledger.version() or ingest.read_quarantine(spark, folder).count() != n_files:
+            assert time.monotonic() < deadline and not watch.done()
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        watch = pool.submit(ingest.watch_archives, spark, str(landing), folder, "1 second", sweep_seconds=1)
+        try:
+            wait_for_quarantine(2)
+            for file in landing.iterdir():
+                file.write_bytes(whole)
+            wait_for_quarantine(0)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    watch.result()
+    assert rows(ingest.read_inventory(spark, folder), "wban", "n_records") == [("00001", 2), ("00002", 2)]
+    assert StoredTable(spark, f"{folder}/landed_records").read().count() == 4
 
 
 def test_a_line_is_stored_once_however_late_its_copy_comes(spark, tmp_path, arrive):
@@ -101,7 +110,23 @@ def test_hourly_means_accept_a_day_of_delay_and_set_the_rest_aside(spark, tmp_pa
         finish(rollups.start_hourly_means(arrive(*batch), stations, str(tmp_path)))
     means = StoredTable(spark, f"{tmp_path}/means").read()
     assert rows(means, "utc_hour", "temperature_c") == [(NOON, 15.0), (tomorrow, 5.0)]
-    assert rows(spark.read.parquet(f"{tmp_path}/set_aside"), "reason") == [("early",), ("late",), ("untimed",)]
+    assert rows(StoredTable(spark, f"{tmp_path}/set_aside").read(), "reason") == [("early",), ("late",), ("untimed",)]
+
+
+def test_hourly_means_lose_nothing_to_disorder_or_to_a_failing_side_table(spark, tmp_path, arrive, monkeypatch):
+    stations = corrected.station_lookup(frame(spark, "station_catalog", [station(1, "KSEA")]))
+    next_week = NOON + 7 * 24 * HOUR
+
+    def stop(*_):
+        raise ConnectionError("the side table cannot be written")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="side table"):
+        patch.setattr(rollups, "insert_absent", stop)
+        arrivals = arrive(report_at(1, NOON, 100), report_at(1, next_week, 50))
+        finish(rollups.start_hourly_means(arrivals, stations, str(tmp_path), interval="1 second"))
+    finish(rollups.start_hourly_means(arrive(report_at(1, NOON, 200)), stations, str(tmp_path)))
+    means = StoredTable(spark, f"{tmp_path}/means")
+    assert means.version() == 2 and rows(means.read(), "utc_hour", "temperature_c") == [(NOON, 15.0), (next_week, 5.0)]
 
 
 def test_daily_extremes_take_a_report_that_is_a_year_late(spark, tmp_path, arrive):
@@ -120,19 +145,20 @@ def test_daily_extremes_take_a_report_that_is_a_year_late(spark, tmp_path, arriv
 def test_a_late_report_about_an_earlier_time_replaces_nothing(spark, tmp_path, arrive):
     late = report_at(1, NOON - HOUR, 50, received_at=NOON + HOUR)
     for batch in ([report_at(1, NOON, 100)], [late, report_at(1, NOON + HOUR, 9999), report_at(2, NOON, 70)]):
-        finish(rollups.start_latest_conditions(arrive(*batch), str(tmp_path), buckets=1))
+        finish(rollups.start_latest_conditions(arrive(*batch), str(tmp_path)))
     conditions = StoredTable(spark, f"{tmp_path}/conditions").read()
     assert rows(conditions, "wban_station", "temperature") == [("00001", 10.0), ("00002", 7.0)]
 
 
 def test_exactly_six_hours_continue_a_session_across_restarts(spark, tmp_path, arrive):
     times = [NOON, NOON + 6 * HOUR, NOON + 12 * HOUR + TICK, NOON + 500 * HOUR]
-    first, second, third, fourth = (report_at(1, time) for time in times)
+    first, second, third, fourth = (report_at(1, arrival) for arrival in times)
     for batch in ([first], [first, second], [third, fourth]):
         finish(sessions.start_delivery_sessions(arrive(*batch), str(tmp_path)))
     found = rows(sessions.read_delivery_sessions(spark, str(tmp_path)), "* EXCEPT (usaf_station, wban_station)")
     assert found == [(times[0], times[1], 2), (times[2], times[2], 1), (times[3], times[3], 1)]
-    assert spark.read.parquet(f"{tmp_path}/closed_sessions").count() == 2
 
-    with pytest.raises(RuntimeError, match="out of arrival order"):
-        finish(sessions.start_delivery_sessions(arrive(report_at(1, NOON)), str(tmp_path)))
+    # A file that lands weeks out of order closes the gap between the first two sessions.
+    finish(sessions.start_delivery_sessions(arrive(second, report_at(1, NOON + 9 * HOUR)), str(tmp_path)))
+    found = rows(sessions.read_delivery_sessions(spark, str(tmp_path)), "* EXCEPT (usaf_station, wban_station)")
+    assert found == [(times[0], times[2], 4), (times[3], times[3], 1)]
