@@ -24,6 +24,9 @@ FIXED_FIELDS = {
     "temperature_dewpoint": (94, 5),
     "air_pressure": (100, 5),
 }
+# The same for the codes that describe a report.
+CODE_FIELDS = {"report_type": (42, 5), "temperature_quality": (93, 1)}
+ALL_FIXED_FIELDS = FIXED_FIELDS | CODE_FIELDS
 
 # The optional fields that the jobs use. Each pattern spells out its whole group and captures the field.
 OPTIONAL_FIELDS = {
@@ -47,8 +50,8 @@ def has_stated_length(line: str) -> str:
 
 
 def fixed_field(line: str, name: str) -> str:
-    """The text of one of the `FIXED_FIELDS`, untouched."""
-    start, length = FIXED_FIELDS[name]
+    """The text of one of `ALL_FIXED_FIELDS`, untouched."""
+    start, length = ALL_FIXED_FIELDS[name]
     return f"substr({line}, {start}, {length})"
 
 

@@ -21,7 +21,8 @@ def _fixed(name: str) -> str:
 def decode(lines: DataFrame, keep: Sequence[str], fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The `keep` columns and the text of `fields` for every line that is a record. Nothing is trimmed or checked."""
     whole = lines.where(records.is_record("record_text"))
-    cut = [_fixed(name) if name in records.FIXED_FIELDS else records.optional_field("section", name) for name in fields]
+    optional = {name: records.optional_field("section", name) for name in records.OPTIONAL_FIELDS}
+    cut = [optional.get(name) or _fixed(name) for name in fields]
     sectioned = derive(whole, section=records.optional_section("record_text"))
     return sectioned.selectExpr(*keep, *(f"{text} AS {name}" for text, name in zip(cut, fields)))
 

@@ -5,33 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aeroclime.functions import records
-from aeroclime.functions.optional_groups import TAG_WIDTH, group_columns, groups_of
+from aeroclime.functions.optional_groups import GROUPS, TAG_WIDTH, Layouts, group_columns, group_pattern
+from aeroclime.functions.text import literal
 from aeroclime.operators.frames import derive
 
+MAX_LAYOUT_FIELDS = 20_000
 
-def _with_groups(lines: DataFrame) -> DataFrame:
-    whole = lines.where(records.is_record("record_text"))
-    return derive(derive(whole, section=records.optional_section("record_text")), groups=groups_of("section"))
 
+def read_layouts(group_fields: DataFrame) -> Layouts:
+    """The layouts in a table of tag, field_no, column_name and pattern, for feeds with groups of their own."""
+    fields = group_fields.select("tag", "field_no", "column_name", "pattern").distinct().take(MAX_LAYOUT_FIELDS + 1)
+    if len(fields) > MAX_LAYOUT_FIELDS:
+        raise ValueError(f"Over {MAX_LAYOUT_FIELDS} fields do not make one table.")
+    layouts = {}
+    for tag, _, column, pattern in sorted(fields):
+        layouts.setdefault(tag, {})[column] = pattern
+    return layouts
 
-def tags_in(lines: DataFrame) -> list[str]:
-    """The tags of the groups that occur in the lines. The format defines under two hundred."""
-    tags = _with_groups(lines).selectExpr("explode(groups) AS text").selectExpr(f"left(text, {TAG_WIDTH}) AS tag")
-    return sorted(row.tag for row in tags.distinct().collect())
 
+def _with_groups(lines: DataFrame, layouts: Layouts) -> DataFrame:
+    sections = derive(lines.where(records.is_record("record_text")), section=records.optional_section("record_text"))
+    found = derive(sections, groups=f"regexp_extract_all(section, {literal(group_pattern(layouts))}, 0)")
+    return derive(found, tags=f"transform(groups, text -> left(text, {TAG_WIDTH}))")
 
-def wide_records(lines: DataFrame, keep: Sequence[str], tags: Sequence[str] | None = None) -> DataFrame:
+
+def tags_in(lines: DataFrame, layouts: Layouts = GROUPS) -> list[str]:
+    """The tags, out of those with a layout, of the groups that occur in the lines."""
+    tags = _with_groups(lines, layouts).selectExpr("explode_outer(tags) AS tag").distinct()
+    return sorted(row.tag for row in tags.collect() if row.tag)
+
+
+def wide_records(
+    lines: DataFrame, keep: Sequence[str], tags: Sequence[str] | None = None, layouts: Layouts = GROUPS
+) -> DataFrame:
     """Every record with its fixed fields and one text column per field of each group in `tags`.
 
     Without `tags`, a first pass finds the groups that occur, as a pivot would. A group that a record lacks gives
-    nulls, and of a repeated group the first counts. `undecoded` holds the rest of the optional section from the first
-    unknown or broken-off group on, so that nothing is lost silently.
+    nulls, and of a repeated group the first counts. After an unknown, garbled or broken-off group, decoding resumes at
+    the next complete, well-shaped one; `undecoded` holds the text that was skipped.
     """
-    tags = tags_in(lines) if tags is None else tags
-    found = {f"group_{tag}": f"get(filter(groups, text -> startswith(text, '{tag}')), 0)" for tag in tags}
-    return derive(_with_groups(lines), **found).selectExpr(
+    tags = tags_in(lines, layouts) if tags is None else tags
+    found = {f"group_{n}": f"get(groups, int(array_position(tags, {literal(tag)})) - 1)" for n, tag in enumerate(tags)}
+    skipped = f"regexp_replace(section, {literal(group_pattern(layouts))}, '')"
+    return derive(_with_groups(lines, layouts), **found).selectExpr(
         *keep,
-        *(f"{records.fixed_field('record_text', name)} AS {name}" for name in records.FIXED_FIELDS),
-        *(column for tag in tags for column in group_columns(f"group_{tag}", tag)),
-        "nullif(substr(section, length(array_join(groups, '')) + 1), '') AS undecoded",
+        *(f"{records.fixed_field('record_text', name)} AS {name}" for name in records.ALL_FIXED_FIELDS),
+        *(column for group, tag in zip(found, tags) for column in group_columns(group, layouts[tag])),
+        f"CASE WHEN array_join(groups, '') <> section THEN {skipped} END AS undecoded",
     )

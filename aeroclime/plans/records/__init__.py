@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroclime.functions.records import FIXED_FIELDS, OPTIONAL_FIELDS
 from aeroclime.jobs.loading import screen_record_feed
 from aeroclime.operators.decoding import decode
-from aeroclime.operators.wide_records import wide_records
+from aeroclime.operators.wide_records import read_layouts, wide_records
 from aeroclime.plans.dataset import Dataset
 
 
@@ -24,6 +24,13 @@ def decode_all_optional_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_records(Dataset(spark, data_dir).table("record_feed"), ["line_id"])
 
 
+def decode_detailed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every detailed record as a wide row, with its groups cut by the layouts that the table group_fields gives."""
+    data = Dataset(spark, data_dir)
+    layouts = read_layouts(data.table("group_fields"))
+    return wide_records(data.table("detailed_records"), ["line_id"], list(layouts), layouts)
+
+
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on the valid lines, quarantine the others with a reason, and list the status of each."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,10 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""The input tables of a data folder, each as `<name>.parquet` or as a stored table that jobs keep in `<name>`."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from aeroclime.sources.stored import StoredTable
 
 SCHEMAS = {
     "airport_dim": "airport_code string, city_name string, country string",
@@ -17,6 +21,8 @@ SCHEMAS = {
         ceiling_height string, visibility_distance string, air_pressure string, aa1_depth string,
         ga1_coverage_code string, aa1_period_hours string, temperature_quality string, received_at timestamp_ntz""",
     "record_feed": "line_id bigint, record_text string, received_at timestamp_ntz",
+    "detailed_records": "line_id bigint, record_text string, received_at timestamp_ntz",
+    "group_fields": "column_name string, tag string, field_no int, pattern string",
     "station_archives": "file_name string, landed_at timestamp_ntz, file_bytes binary",
     "staged_files": "file_name string, modified_at timestamp_ntz, file_text string",
 }
@@ -24,4 +30,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan a table by its declared schema: extra columns are ignored and absent ones are null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not (kept := StoredTable(spark, f"{folder}/{name}")).version():
+            raise
+        return kept.read().select(StructType.fromDDL(SCHEMAS[name]).names)

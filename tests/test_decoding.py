@@ -1,14 +1,19 @@
 """Cutting raw records into fields."""
 
 import random
+import re
 import string
 
 from aeroclime.functions.optional_groups import GROUPS
+from aeroclime.functions.records import ALL_FIXED_FIELDS
 from aeroclime.operators.decoding import decode, typed_records
-from aeroclime.operators.wide_records import tags_in, wide_records
+from aeroclime.operators.wide_records import read_layouts, tags_in, wide_records
 from aeroclime.plans import records
+from aeroclime.sources.tables import read_table
 from tests.builders import frame, record
-from tests.comparing import rows
+from tests.comparing import assert_same_rows, rows
+
+FILLERS = {"9": string.digits, "S": "+-", "X": string.digits + "+- AG"}
 
 
 def feed(spark, *rests):
@@ -40,7 +45,7 @@ def test_every_group_of_the_format_survives_encoding_and_decoding(spark):
     dice.shuffle(tags)
     sent = [
         {
-            tag: {name: "".join(dice.choices(string.digits + "+- AG", k=width)) for name, width in GROUPS[tag].items()}
+            tag: {name: "".join(dice.choice(FILLERS[mark]) for mark in marks) for name, marks in GROUPS[tag].items()}
             for tag in tags[start::9]
         }
         for start in range(9)
@@ -48,8 +53,7 @@ def test_every_group_of_the_format_survives_encoding_and_decoding(spark):
     rests = ["ADD" + "".join(tag + "".join(fields.values()) for tag, fields in groups.items()) for groups in sent]
     for row in wide_records(feed(spark, *rests), ["line_id"]).collect():
         found = {name: value for name, value in row.asDict().items() if name[:3].upper() in GROUPS and value}
-        groups = sent[row.line_id].items()
-        assert found == {f"{tag.lower()}_{name}": value for tag, fields in groups for name, value in fields.items()}
+        assert found == {name: value for fields in sent[row.line_id].values() for name, value in fields.items()}
         assert row.undecoded is None
 
 
@@ -57,17 +61,50 @@ def test_the_wide_table_steps_from_group_to_group(spark):
     lines = feed(spark, "ADDOC101475ZZ9xxAA101000595", "ADDAA1OC101475GA107", "ADDMW1025MW1615REMKA1", "")
     assert tags_in(lines) == ["AA1", "MW1", "OC1"]
     assert rows(wide_records(lines, ["line_id"]), "line_id", "oc1_gust_speed", "mw1_weather_code", "undecoded") == [
-        (0, "0147", None, "ZZ9xxAA101000595"),
-        (1, None, None, "GA107"),
+        (0, "0147", None, "ZZ9xx"),
+        (1, "0147", None, "AA1GA107"),
         (2, None, "02", None),
         (3, None, None, None),
     ]
 
 
+def test_decoding_resumes_after_groups_that_are_unknown_or_broken(spark):
+    skipped = {"CO199-08": None, "ZQ199-08": "ZQ199-08", "ga1": "ga1", "KA1240M+01": "KA1240M+01", "MA1x": "MA1x"}
+    lines = feed(spark, *(f"ADDAA101000595{text}GA1075+006105999OC101475" for text in skipped))
+    wide = wide_records(lines, ["line_id"])
+    found = rows(wide, "line_id", "aa1_depth", "ga1_base_height", "oc1_gust_speed", "undecoded")
+    assert found == [(line_id, "0005", "+00610", "0147", rest) for line_id, rest in enumerate(skipped.values())]
+    assert rows(wide.where("line_id = 0"), "co1_climate_division", "co1_utc_offset") == [("99", "-08")]
+
+
 def test_the_wide_table_agrees_with_the_narrow_one(spark, data_dir):
     wide, narrow = records.decode_all_optional_groups(spark, data_dir), records.decode_optional_groups(spark, data_dir)
-    assert wide.count() == narrow.count()
     assert {"aa2_depth", "ga2_base_height", "oc1_gust_speed"} <= set(wide.columns)
-    regular = wide.where(r"undecoded IS NULL AND concat(aa1_depth, ga1_coverage_code) RLIKE r'^\d+$'")
-    assert regular.count() > 0.7 * narrow.count()
-    assert regular.select(narrow.columns).exceptAll(narrow).isEmpty()
+    assert_same_rows(wide.select(narrow.columns), narrow)
+
+
+def walked(line: str, layouts: dict) -> dict:
+    """The fields and skipped text of a record, found by stepping through it character by character."""
+    rest = re.split("REM|EQD|QNN", line[108:])[0] if line[105:108] == "ADD" else ""
+    found, skipped = {}, ""
+    while rest:
+        fields = layouts.get(rest[:3], {})
+        marks = "".join(fields.values())
+        if marks and len(rest) >= 3 + len(marks) and all(m == "X" or c in FILLERS[m] for m, c in zip(marks, rest[3:])):
+            rest = rest[3:]
+            for name, pattern in fields.items():
+                found.setdefault(name, rest[: len(pattern)])
+                rest = rest[len(pattern) :]
+        else:
+            skipped, rest = skipped + rest[0], rest[1:]
+    return found | ({"undecoded": skipped} if skipped else {})
+
+
+def test_detailed_records_are_cut_by_the_layouts_of_their_table(spark, data_dir):
+    layouts = read_layouts(read_table(spark, data_dir, "group_fields"))
+    lines = rows(read_table(spark, data_dir, "detailed_records").where("length(record_text) >= 105"))
+    wanted = {line_id: walked(text, layouts) for line_id, text, _ in lines}
+    wide = records.decode_detailed_records(spark, data_dir).drop(*ALL_FIXED_FIELDS).toArrow().to_pylist()
+    assert len(wide) == len(lines)
+    for row in wide:
+        assert wanted[row.pop("line_id")] == {name: value for name, value in row.items() if value is not None}
