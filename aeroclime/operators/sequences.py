@@ -29,21 +29,24 @@ def in_bounded_slices(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct timed readings of `reports`, with `SLICE` columns that follow utc_minute and then report_id.
 
     A slice is a day. A first pass counts the rows: a crowded day is cut into its minutes, and a crowded minute into
-    ranges of report_id.
+    equal ranges of report_id. A range that is still crowded, as when ids cluster, is cut again until none is.
     """
-    is_crowded = f"n > {int(reports.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))}"
-    day, minute, by_day = [*keys, "slice_start"], [*keys, "utc_minute"], in_day_slices(reports)
-    sliced = in_day_slices(reports.distinct())
-    days = Lookup(summarize(by_day, day, "count(*) AS n").where(is_crowded).selectExpr(*day, "true AS by_minute"))
+    limit = int(reports.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    day, part, sliced = [*keys, "slice_start"], [*keys, *SLICE], in_day_slices(reports.distinct())
+    counts = summarize(in_day_slices(reports), day, "count(*) AS n")
+    days = Lookup(counts.where(f"n > {limit}").select(day))
     if days.is_empty:
         return sliced
-    sizes = ("count(*) AS n", "min(report_id) AS first_id", "max(report_id) AS last_id")
-    minutes = Lookup(summarize(days.join(by_day, day), minute, *sizes).where(is_crowded))
-    return derive(
-        minutes.join(days.join(sliced, day, "left"), minute, "left"),
-        slice_start="if(by_minute, utc_minute, slice_start)",
-        slice_block="coalesce(width_bucket(report_id, first_id, last_id, ceil(sqrt(n))), 0)",
-    ).selectExpr(*sliced.columns)
+    crowded = materialize(derive(days.join(sliced, day, "left_semi"), slice_start="utc_minute"))
+    width = "(max(decimal_id) - min(decimal_id)) DIV (ceil(sqrt(count(*))) + 2) + 1 AS width"
+    ends = ("min(decimal_id) AS first_id", "max(decimal_id) AS last_id")
+    while True:
+        exact = derive(crowded, decimal_id="CAST(report_id AS DECIMAL(20))")
+        sizes = summarize(exact, part, "count(*) AS n", *ends, width)
+        if (ranges := Lookup(sizes.where(f"n > {limit} AND first_id < last_id"))).is_empty:
+            return days.join(sliced, day, "left_anti").unionByName(crowded)
+        block = "coalesce(bigint(decimal_id - (decimal_id - first_id) % width), slice_block)"
+        crowded = materialize(derive(ranges.join(exact, part, "left"), slice_block=block).select(sliced.columns))
 
 
 def _in_slice(keys: Sequence[str], ties: Sequence[str]) -> str:

@@ -86,7 +86,9 @@ def test_results_do_not_depend_on_slicing(spark, hostile_dir, name):
         assert_same_rows(QUERIES[name](spark, hostile_dir), expected(hostile_dir, name))
 
 
-@pytest.mark.parametrize("report_id", ["id", "xxhash64(id)"])
+@pytest.mark.parametrize(
+    "report_id", ["id", "xxhash64(id)", "if(id = 0, 1000000000000, id)", "id DIV 2 + id % 2 * 1000000000000"]
+)
 def test_a_report_sent_again_and_again_is_cut_into_small_slices(spark, report_id):
     resends = spark.range(400_000).selectExpr("0 AS key", "5L AS utc_minute", f"{report_id} AS report_id")
     sizes = [size for (size,) in rows(in_bounded_slices(resends, ["key"]).groupBy(*SLICE).count(), "count")]
