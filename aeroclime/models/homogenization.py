@@ -36,17 +36,16 @@ class StepTest:
 
 
 def daily_temperatures(raw: DataFrame) -> DataFrame:
-    """Each station's mean temperature per UTC date, as the mean of the day's four quarters.
+    """Each station's mean temperature per UTC date, as the mean of those of the day's four quarters that have one.
 
-    A day counts only if all its quarters have a reading, so that an outage at night does not pass for warming.
+    `is_complete` tells whether all four do. Only such days are searched for steps, so that an outage at night does not
+    pass for warming.
     """
-    quarters = [f"avg(temperature) FILTER (WHERE hour(utc_hour) div 6 = {quarter})" for quarter in QUARTERS]
-    days = summarize(
-        station_hours(raw, [TEMPERATURE]),
-        [*STATION, "CAST(utc_hour AS DATE) AS date"],
-        f"({' + '.join(quarters)}) / {len(quarters)} AS temperature",
-    )
-    return days.where("temperature IS NOT NULL")
+    quarters = listed(f"avg(temperature) FILTER (WHERE hour(utc_hour) div 6 = {quarter})" for quarter in QUARTERS)
+    hours = station_hours(raw, [TEMPERATURE]).where("temperature IS NOT NULL")
+    days = summarize(hours, [*STATION, "CAST(utc_hour AS DATE) AS date"], f"array_compact(array({quarters})) AS means")
+    mean = "aggregate(means, 0D, (total, mean) -> total + mean) / size(means)"
+    return derive(days, temperature=mean, is_complete=f"size(means) = {len(QUARTERS)}").drop("means")
 
 
 def _differences(days: DataFrame, catalog: DataFrame, test: StepTest) -> DataFrame:
@@ -106,7 +105,7 @@ def find_steps(days: DataFrame, catalog: DataFrame, test: StepTest = StepTest())
     A step in a pair happened some time between two shared days. It is the station's own when enough neighbours, and
     most of those that were there to see it, show a step of the same sign at about that time.
     """
-    segments = _segments(_differences(days, catalog, test), test)
+    segments = _segments(_differences(days.where("is_complete"), catalog, test), test)
     in_time = f"PARTITION BY {listed(STATION)}, is_rise ORDER BY earliest, first_date, usaf, wban"
     seen_until = f"max(first_date) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sightings = derive(

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from aeroclime.models import clusters, forecasts
+from aeroclime.operators.cleaning import typed_observations
 from aeroclime.operators.frames import derive
 from aeroclime.plans import models
 from aeroclime.sources.tables import read_table
@@ -140,7 +141,7 @@ def test_planted_steps_are_found_blamed_on_the_right_station_and_removed(spark,
         report_at(number, start + timedelta(day, hours=hour), measure(number, day))
         for number in range(1, 7)
         for day in range(len(weather))
-        for hour in range(0, 24, 6)
+        for hour in range(0, 24 if day % 25 else 12, 6)
     ]
     catalog = [station(number, None, 47 + number / 10, 8.0 if number < 6 else 80.0) for number in range(1, 7)]
     folder = write_dataset(tmp_path, raw_observations=reports, station_catalog=catalog)
@@ -155,3 +156,11 @@ def test_planted_steps_are_found_blamed_on_the_right_station_and_removed(spark,
         day, number = (row.date - start.date()).days, int(row.wban_station)
         wanted = (bias(1, len(weather)) - bias(1, day)) / 10 if number == 1 else 0
         assert row.adjusted_temperature - row.temperature == pytest.approx(wanted, abs=0.15)
+
+
+def test_every_day_with_a_temperature_is_in_the_adjusted_series(spark, data_dir):
+    reports = typed_observations(read_table(spark, data_dir, "raw_observations"))
+    timed = reports.dropna(subset=["utc_time", "temperature"])
+    days = set(rows(timed, "usaf_station", "wban_station", "date(utc_time)"))
+    series = models.homogenize_station_series(spark, data_dir).where("adjusted_temperature IS NOT NULL").collect()
+    assert sorted(row[:3] for row in series) == sorted(days) and {row.is_complete for row in series} == {True, False}
