@@ -59,22 +59,17 @@ def airport_coverage(
 ) -> DataFrame:
     """For every wanted airport code, whether it gets weather or the step at which it is lost."""
     reporting = fetched_in(raw, years).selectExpr("usaf_station AS usaf", "wban_station AS wban", "true AS reports")
-    by_icao = summarize(
-        catalog.join(reporting.distinct(), ["usaf", "wban"], "left"),
-        ["icao"],
-        f"count_if({HAS_REAL_IDS}) AS n_stations",
-        f"count_if({HAS_REAL_IDS} AND reports) AS n_reporting",
-    )
+    stations = catalog.select("icao", "usaf", "wban").distinct().join(reporting.distinct(), ["usaf", "wban"], "left")
     directory = airport_directory(airports).selectExpr("code", "icao", "true AS is_listed").distinct()
     codes = wanted_airports(airport_dim).select("code").where("code IS NOT NULL").distinct()
     totals = summarize(
-        codes.join(directory, "code", "left").join(by_icao, "icao", "left"),
+        codes.join(directory, "code", "left").join(stations.selectExpr("*", "true AS is_catalogued"), "icao", "left"),
         ["code"],
         "count(is_listed) AS n_listed",
         "count(icao) AS n_icao",
-        "count(n_stations) AS n_catalogued",
-        "coalesce(sum(n_stations), 0) AS n_stations",
-        "coalesce(sum(n_reporting), 0) AS n_reporting",
+        "count(is_catalogued) AS n_catalogued",
+        f"count(DISTINCT usaf, wban) FILTER (WHERE {HAS_REAL_IDS}) AS n_stations",
+        f"count(DISTINCT usaf, wban) FILTER (WHERE {HAS_REAL_IDS} AND reports) AS n_reporting",
     )
     status = """
         CASE WHEN n_listed = 0 THEN 'unknown_code'

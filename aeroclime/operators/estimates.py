@@ -9,8 +9,8 @@ from aeroclime.measures import MEASURES, STATION
 from aeroclime.operators.cleaning import readings, timed_readings
 from aeroclime.operators.frames import derive, summarize
 
-# HyperLogLog sketches of 2^14 registers have a standard error of about 0.8%.
-SKETCH_BITS = 14
+# The standard error of distinct counts.
+COUNT_ERROR = 0.0125
 UTC_DATE = date_of("utc_minute")
 
 
@@ -31,23 +31,23 @@ def measure_quantiles(raw: DataFrame, accuracy: int = 500) -> DataFrame:
 
 
 def network_coverage(raw: DataFrame) -> DataFrame:
-    """Estimated distinct stations and station-hours per month; the row 'all' merges the months' sketches."""
-    months = summarize(
-        timed_readings(raw, STATION, []),
-        [f"{month_of(UTC_DATE)} AS month"],
-        "count(*) AS n_rows",
-        f"hll_sketch_agg(xxhash64({listed(STATION)}), {SKETCH_BITS}) AS stations",
-        f"hll_sketch_agg(xxhash64({listed(STATION)}, {hour_start('utc_minute')}), {SKETCH_BITS}) AS station_hours",
+    """Estimated distinct stations and station-hours per month, and in the row 'all' over all months.
+
+    These HyperLogLog estimates depend on the set of values alone, not on repeats or on how the rows are divided.
+    """
+    periods = timed_readings(raw, STATION, []).selectExpr(
+        f"explode(array(left(CAST({month_of(UTC_DATE)} AS STRING), 7), 'all')) AS period",
+        f"xxhash64({listed(STATION)}) AS station",
+        f"xxhash64({listed(STATION)}, {hour_start('utc_minute')}) AS station_hour",
     )
-    periods = months.selectExpr("*", "explode(array(left(CAST(month AS STRING), 7), 'all')) AS period")
     # The total is reported even when there are no reports.
-    blank = raw.sparkSession.range(1).selectExpr("'all' AS period", "0L AS n_rows")
+    blank = raw.sparkSession.range(1).selectExpr("'all' AS period")
     return summarize(
         periods.unionByName(blank, allowMissingColumns=True),
         ["period"],
-        "sum(n_rows) AS n_rows",
-        "hll_sketch_estimate(hll_union_agg(stations, true)) AS n_stations",
-        "hll_sketch_estimate(hll_union_agg(station_hours, true)) AS n_station_hours",
+        "count(station) AS n_rows",
+        f"approx_count_distinct(station, {COUNT_ERROR}) AS n_stations",
+        f"approx_count_distinct(station_hour, {COUNT_ERROR}) AS n_station_hours",
     )
 
 
