@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.functions.text import MISSING, listed, literal
 from aeroclime.measures import MEASURE_NAMES
+from aeroclime.operators.frames import summarize
 from aeroclime.operators.staged import IS_CSV, STAGED_COLUMNS
 from aeroclime.session import scratch_folder
 from aeroclime.sources.fileio import BLOCK_BYTES, Folder, qualified, rest_of_line, slices_by
@@ -78,8 +79,8 @@ def read_own_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.csv(qualified(folder)).selectExpr("icao", year, "date", "time", *MEASURE_NAMES)
 
 
-def _write_parts(lines: DataFrame, target: Folder, parts: Folder) -> None:
-    """Stream lines, grouped by file_name and part, into files. A file in one piece goes straight to the target."""
+def _write_parts(lines: DataFrame, target: Folder, parts: Folder) -> DataFrame:
+    """Stream lines, grouped by file_name and part, into files, and name these. A whole file goes to the target."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, part), group in itertools.groupby(slices_by(batches, ["file_name", "part"]), operator.itemgetter(0)):
@@ -87,9 +88,9 @@ def _write_parts(lines: DataFrame, target: Folder, parts: Folder) -> None:
                 stream.write(HEADER if part == WHOLE else b"")
                 for _, rows in group:
                     stream.write(b"".join(rows["line"].to_pylist()))
-            yield pa.record_batch({"file_name": [name]})
+            yield pa.record_batch({"file_name": [name], "part": [part]})
 
-    run_for_effect(lines.mapInArrow(write, "file_name string"))
+    return lines.mapInArrow(write, "file_name string, part bigint")
 
 
 def _join_parts(files: DataFrame, target: Folder, parts: Folder) -> None:
@@ -98,8 +99,8 @@ def _join_parts(files: DataFrame, target: Folder, parts: Folder) -> None:
             for file in batch.to_pylist():
                 with target.create(file["file_name"]) as staged:
                     staged.write(HEADER)
-                    for part in filter(parts.has, (f"{file['file_name']}.{n}" for n in range(file["n_parts"]))):
-                        with parts.open(part) as stream:
+                    for part in file["parts"]:
+                        with parts.open(f"{file['file_name']}.{part}") as stream:
                             shutil.copyfileobj(stream, staged, BLOCK_BYTES)
             yield batch.select(["file_name"])
 
@@ -110,25 +111,28 @@ def write_files(rows: DataFrame, units: DataFrame, folder: str, part_rows: int =
     """Stage `rows` as one file per icao and year, replacing older versions and touching nothing else.
 
     `units` lists the airport-years. It and the rows carry `n_records`, which bounds the airport-year's rows. One
-    above `part_rows` is formatted, sorted and written by several tasks, and its parts are then joined by a plain byte
-    copy. A file gets its name only once it is complete, so a stop never leaves half of one.
+    above `part_rows` is cut into ranges of time, which several tasks sort and write, and is then joined by a byte copy
+    into the very file that one task would have written. A file gets its name only once it is complete.
     """
     spark, target = rows.sparkSession, Folder(folder)
     parts = Folder(scratch_folder(spark, "staged-parts"))
     target.make()
-    file_name, n_parts = f"{STAGED_NAME} AS file_name", f"ceil(n_records / {part_rows})"
-    n_rows, n_large = units.selectExpr("coalesce(sum(n_records), 0)", f"count_if({n_parts} > 1)").first()
-
+    is_large = f"n_records > {part_rows}"
+    n_rows, n_large_rows, n_large = units.selectExpr(
+        "coalesce(sum(n_records), 0)", f"sum(n_records) FILTER (WHERE {is_large})", f"count_if({is_large})"
+    ).first()
+    named, order = rows.selectExpr("*", f"{STAGED_NAME} AS file_name"), ("file_name", *STAGED_COLUMNS)
     options = listed(literal(str(item)) for option in CSV_OPTIONS.items() for item in option)
-    cells = listed(STAGED_COLUMNS)
-    part = f"if({n_parts} > 1, pmod(xxhash64({cells}), {n_parts}), {WHOLE}) AS part"
-    lines = (
-        rows.selectExpr(file_name, part, *STAGED_COLUMNS)
-        .repartition(max(spark.sparkContext.defaultParallelism, n_rows // PART_ROWS), "file_name", "part")
-        .sortWithinPartitions("file_name", "part", *STAGED_COLUMNS)
-        .selectExpr("file_name", "part", rf"binary(concat(to_csv(struct({cells}), map({options})), '\n')) AS line")
-    )
-    _write_parts(lines, target, parts)
+    line = rf"binary(concat(to_csv(struct({listed(STAGED_COLUMNS)}), map({options})), '\n')) AS line"
+
+    def write(divided: DataFrame, part: str | int) -> DataFrame:
+        lines = divided.sortWithinPartitions(*order).selectExpr("file_name", f"{part} AS part", line)
+        return _write_parts(lines, target, parts)
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // PART_ROWS)
+    run_for_effect(write(named.where(f"NOT {is_large}").repartition(n_tasks, "file_name"), WHOLE))
     if n_large:
-        large = units.selectExpr(file_name, f"{n_parts} AS n_parts").where("n_parts > 1")
-        _join_parts(large.repartition(n_large), target, parts)
+        ranges = named.where(is_large).repartitionByRange(n_large_rows // part_rows + 1, *order)
+        in_turn = "sort_array(collect_list(part)) AS parts"
+        files = summarize(write(ranges, "spark_partition_id()"), ["file_name"], in_turn)
+        _join_parts(files.repartition(n_large), target, parts)
