@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.text import listed, literal
-from aeroclime.functions.times import HOUR, period_of, timestamp_of
+from aeroclime.functions.times import DAY, HOUR, period_of, timestamp_of
 from aeroclime.measures import DEWPOINT, POSITION, PRESSURE, STATION, TEMPERATURE, WIND_SPEED, Field
 from aeroclime.operators.cleaning import in_units, readings, timed_readings
 from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.lookup import Lookup
 from aeroclime.operators.sequences import between_neighbours, chain_runs, find_runs, in_bounded_slices
 
 # Synoptic stations report every three hours, so only a longer silence breaks a series.
@@ -65,26 +66,35 @@ def position_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def broken_rules(reports: DataFrame) -> DataFrame:
+    """Each report, in true units, once per plausibility `rule` that it breaks, with the measure and its value."""
+    verdicts = listed(
+        f"{literal(rule)}, {literal(column)}, if({broken}, {column}, NULL)"
+        for rule, (column, broken) in PLAUSIBILITY_RULES.items()
+    )
+    judged = reports.selectExpr("*", f"stack({len(PLAUSIBILITY_RULES)}, {verdicts}) AS (rule, measure, value)")
+    return judged.where("value IS NOT NULL")
+
+
 def implausible_values(raw: DataFrame) -> DataFrame:
-    """One row per report and `PLAUSIBILITY_RULES` rule that it breaks, with the offending value."""
+    """One row per report and plausibility rule that it breaks, with the offending value."""
     fields = [TEMPERATURE, DEWPOINT, WIND_SPEED, PRESSURE]
     reports = in_units(readings(raw, ["report_id", *STATION, "temperature_quality"], fields), fields)
-    verdicts = listed(
-        f"{literal(rule)}, if({broken}, {column}, NULL)" for rule, (column, broken) in PLAUSIBILITY_RULES.items()
-    )
-    judged = reports.selectExpr("*", f"stack({len(PLAUSIBILITY_RULES)}, {verdicts}) AS (rule, value)")
-    return judged.where("value IS NOT NULL").selectExpr("report_id", "rule", *STATION, "utc_time", "value").distinct()
+    return broken_rules(reports).selectExpr("report_id", "rule", *STATION, "utc_time", "value").distinct()
 
 
-def temperature_spikes(raw: DataFrame, jump: float = 8.0, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
-    """The readings that lie over `jump` degrees above both their neighbours in time, or below both."""
+def spiking_readings(series: DataFrame, jump: float = 8.0, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """The rows of a sliced temperature series that lie over `jump` degrees above both their neighbours, or below."""
     limit = round(jump * TEMPERATURE.divisor, 6)
     above = f"temperature - greatest(previous.temperature, next.temperature) > {limit}"
     below = f"least(previous.temperature, next.temperature) - temperature > {limit}"
     close = f"greatest(utc_minute - previous.utc_minute, next.utc_minute - utc_minute) <= {max_gap_minutes}"
-    spikes = between_neighbours(
-        _series(raw, [TEMPERATURE]), STATION, ["report_id"], "temperature", f"{close} AND ({above} OR {below})"
-    )
+    return between_neighbours(series, STATION, ["report_id"], "temperature", f"{close} AND ({above} OR {below})")
+
+
+def temperature_spikes(raw: DataFrame, jump: float = 8.0, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """The `spiking_readings` of all stations in degrees, with the readings before and after them."""
+    spikes = spiking_readings(_series(raw, [TEMPERATURE]), jump, max_gap_minutes)
     return in_units(spikes, [TEMPERATURE]).selectExpr(
         "report_id",
         *STATION,
@@ -94,9 +104,30 @@ def temperature_spikes(raw: DataFrame, jump: float = 8.0, max_gap_minutes: int =
     )
 
 
+def _stuck_runs(series: DataFrame, min_hours: int, max_gap_minutes: int, lowest: Sequence[str] = ()) -> DataFrame:
+    is_long = f"run_end - run_start >= {min_hours * HOUR}"
+    return find_runs(series, STATION, ["temperature"], ["report_id"], max_gap_minutes, lowest, is_long)
+
+
 def stuck_sensor_runs(raw: DataFrame, min_hours: int = 12, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """The unbroken runs in which a station repeats one temperature for at least `min_hours`."""
-    series, is_long = _series(raw, [TEMPERATURE]), f"run_end - run_start >= {min_hours * HOUR}"
-    runs = find_runs(series, STATION, ["temperature"], ["report_id"], max_gap_minutes, wanted=is_long)
+    runs = _stuck_runs(_series(raw, [TEMPERATURE]), min_hours, max_gap_minutes)
     ends = [f"{timestamp_of(end)} AS {end}" for end in ("run_start", "run_end")]
     return in_units(runs, [TEMPERATURE]).selectExpr(*STATION, *ends, "temperature", "n_rows AS n_reports")
+
+
+def stuck_readings(series: DataFrame, min_hours: int = 12, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """The rows of a sliced temperature series that belong to a stuck run.
+
+    A run may begin or end among the reports of one minute, so its ends include the report_id; its last place is the
+    least of the inverted ones. Rows meet runs by day, of which only a few long runs can have a part.
+    """
+    placed = derive(series, first="array(utc_minute, report_id)", last="array(~utc_minute, ~report_id)")
+    runs = _stuck_runs(placed, min_hours, max_gap_minutes, ["first", "last"])
+    days = f"explode(sequence({period_of('run_start', DAY)}, {period_of('run_end', DAY)})) AS day"
+    ends = ("run_start", "run_end", "first[1] AS first_id", "~last[1] AS last_id")
+    near = Lookup(runs.selectExpr(*STATION, "temperature", *ends, days)).join(
+        derive(series, day=period_of("utc_minute", DAY)), [*STATION, "temperature", "day"]
+    )
+    is_inside = "array(utc_minute, report_id) BETWEEN array(run_start, first_id) AND array(run_end, last_id)"
+    return near.where(is_inside).select(series.columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeroclime.jobs.reports import control_quality
 from aeroclime.operators import quality
 from aeroclime.plans.dataset import Dataset
 
@@ -29,3 +30,9 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a station repeats one temperature for half a day or more."""
     return quality.stuck_sensor_runs(Dataset(spark, data_dir).raw())
+
+
+def quality_control_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports fit for use: corrections applied, and doubtful values removed and kept for review."""
+    data = Dataset(spark, data_dir)
+    return control_quality(data.raw(), data.new_folder("output"))

@@ -7,6 +7,7 @@ verified in one pass and only the sound ones are read in a second. Both passes s
 import zlib
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,9 +45,10 @@ def verify(files: DataFrame, folder: str | None = None, is_archive: str = HAS_AR
         with source.open(name) if source else pa.BufferReader(batch["file_bytes"][row].as_buffer()) as stream:
             try:
                 for block in whole_lines(inflate(stream)):
-                    lengths = [len(line) for line in block.split(b"\n") if line]
-                    n_lines += len(lengths)
-                    n_records += sum(length >= FIXED_WIDTH for length in lengths)
+                    ends = np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n"))
+                    lengths = np.diff(ends, prepend=-1, append=len(block)) - 1
+                    n_lines += np.count_nonzero(lengths)
+                    n_records += np.count_nonzero(lengths >= FIXED_WIDTH)
             except zlib.error:
                 return None
         return {"n_records": n_records, "n_short_lines": n_lines - n_records}
@@ -73,20 +75,23 @@ def _blocks(files: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, name in enumerate(batch["file_name"].to_pylist()):
-                keys = batch.select(kept).take([row])
+                keys, first_line = batch.select(kept).take([row]), 1
                 with source.open(name) as stream:
-                    for number, block in enumerate(whole_lines(inflate(stream))):
-                        yield keys.append_column("block_number", [number]).append_column("block", [block])
+                    for block in whole_lines(inflate(stream)):
+                        yield keys.append_column("first_line", [first_line]).append_column("block", [block])
+                        first_line += block.count(b"\n")
 
-    schema = files.selectExpr(*keep, "0L AS block_number", "binary('') AS block").schema
+    schema = files.selectExpr(*keep, "0L AS first_line", "binary('') AS block").schema
     return files.selectExpr(*dict.fromkeys(["file_name", *keep])).mapInArrow(read, schema)
 
 
-def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_records: int = LARGE_RECORDS) -> DataFrame:
+def read_lines(
+    files: DataFrame, folder: str, keep: Sequence[str], large_records: int = LARGE_RECORDS, numbered: bool = False
+) -> DataFrame:
     """Every line of the archives that `verify` found sound, as `record_text` beside its file's `keep` columns.
 
     Gzip cannot be split, so one task inflates each file. The blocks of a file above `large_records` are then dealt
-    out over the cluster, since decoding them costs far more than inflating.
+    out over the cluster, since decoding them costs far more than inflating. `numbered` adds each `line_number`.
     """
     spark, is_large = files.sparkSession, f"n_records > {large_records}"
     n_files, n_bytes, n_large, n_large_records = files.selectExpr(
@@ -96,5 +101,6 @@ def read_lines(files: DataFrame, folder: str, keep: Sequence[str], large_records
     if n_large:
         large = _blocks(files.where(is_large).repartition(n_large), folder, keep)
         n_shares = max(n_large_records // large_records, spark.sparkContext.defaultParallelism)
-        blocks = blocks.unionByName(large.repartition(n_shares, *keep, "block_number"))
-    return blocks.selectExpr(*keep, r"explode(split(decode(block, 'ISO-8859-1'), '\n')) AS record_text")
+        blocks = blocks.unionByName(large.repartition(n_shares, *keep, "first_line"))
+    lines = blocks.selectExpr("*", r"posexplode(split(decode(block, 'ISO-8859-1'), '\n')) AS (place, record_text)")
+    return lines.selectExpr(*keep, *(["first_line + place AS line_number"] if numbered else []), "record_text")

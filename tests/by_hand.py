@@ -13,6 +13,7 @@ from tests.builders import STAGED_HEADER
 from tests.comparing import connect
 
 MEASURES = STAGED_HEADER.split(",", 3)[3]
+VERSIONS = f"list_sort(list(DISTINCT [{MEASURES}, wind_direction]::VARCHAR))"
 
 
 def lines_of(content: bytes) -> list[str] | None:
@@ -55,6 +56,7 @@ def archive_results(data_dir: str) -> dict[str, pa.Table]:
         results[name] = database.sql(rows).to_arrow_table() if isinstance(rows, str) else rows
         database.register(name, results[name])
 
+    keep("fetched", statement("parse_observations"))
     files = dict(database.sql("SELECT file_name, file_bytes FROM station_archives").fetchall())
     verdicts = [_verdict(name, content) for name, content in files.items()]
     keep("check_archives", pa.Table.from_pylist(verdicts))
@@ -74,6 +76,21 @@ def archive_results(data_dir: str) -> dict[str, pa.Table]:
         f"""SELECT usaf_station AS usaf, wban_station AS wban, source_year AS year, utc_time, {MEASURES}, wind_direction
             FROM ({statement("parse_observations")})""",
     )
+    keep(
+        "reconcile_archives",
+        f"""WITH a AS (SELECT usaf, wban, year, utc_time, {VERSIONS} AS archived FROM load_archives GROUP BY ALL),
+                 t AS (SELECT usaf_station AS usaf, wban_station AS wban, source_year AS year, utc_time,
+                              {VERSIONS} AS tabled FROM fetched GROUP BY ALL),
+                 slots AS (FROM a FULL JOIN t USING (usaf, wban, year, utc_time) WHERE utc_time IS NOT NULL),
+                 files AS (SELECT file_name[1:6] AS usaf, file_name[8:12] AS wban, file_name[14:17]::INT AS year, status
+                           FROM check_archives WHERE status <> 'ignored')
+            SELECT usaf, wban, year, coalesce(status, 'absent') AS archive_status,
+                   count(archived) FILTER (tabled IS NULL) AS n_archive_only,
+                   count(tabled) FILTER (archived IS NULL) AS n_table_only,
+                   count(*) FILTER (archived = tabled) AS n_equal, count(*) FILTER (archived <> tabled) AS n_different
+            FROM (SELECT usaf, wban, year FROM t UNION SELECT usaf, wban, year FROM files)
+            LEFT JOIN files USING (usaf, wban, year) LEFT JOIN slots USING (usaf, wban, year) GROUP BY ALL""",
+    )
     keep(
         "stream_archive_ingest",
         """SELECT usaf, wban, year, utc_time::DATE AS utc_date, count(*) AS n_records,
