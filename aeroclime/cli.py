@@ -3,10 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
-from aeroclime.jobs import loading, staging, weather
+from aeroclime.functions.times import US_DST_SEASONS
+from aeroclime.jobs import loading, reports, staging, weather
 from aeroclime.jobs.ingest import report_station_years
 from aeroclime.jobs.inputs import InputFolder
 from aeroclime.measures import YEARS
@@ -35,12 +37,12 @@ def _hourly(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write the classic daily table from the wanted archives."""
-    weather.run_daily_job(InputFolder(spark, given.input), given.output, given.years)
+    weather.run_daily_job(InputFolder(spark, given.input), given.output, given.years, given.dst)
 
 
 def _both(spark: SparkSession, given: argparse.Namespace) -> None:
     """Write both classic tables in one run and print its totals."""
-    weather.run_both_jobs(InputFolder(spark, given.input), given.output, given.years).show(vertical=True)
+    weather.run_both_jobs(InputFolder(spark, given.input), given.output, given.years, given.dst).show(vertical=True)
 
 
 def _corrected(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -68,9 +70,24 @@ def _load(spark: SparkSession, given: argparse.Namespace) -> None:
     loading.load_archive_folder(spark, given.archives, given.output)
 
 
+def _reports(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Load the archives into a data folder's table of fetched reports, on which the named queries run."""
+    reports.load_reports(spark, given.archives, given.data)
+
+
+def _check(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Publish the fetched reports without their doubtful values, and those values for review."""
+    reports.control_quality(Dataset(spark, given.data).raw(), given.output)
+
+
+def _reconcile(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Compare the download folder with the fetched reports."""
+    reports.reconcile(Dataset(spark, given.data).raw(), given.archives, given.output)
+
+
 def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decode archives as they land in the download folder."""
-    finish(ingest.start_archive_ingest(spark, given.archives, given.output, given.interval))
+    ingest.watch_archives(spark, given.archives, given.output, given.interval)
 
 
 def _stream(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -104,12 +121,20 @@ COMMANDS = {
     "refresh": (_refresh, ["input", "staging", "output"]),
     "compact": (_compact, ["staging", "output"]),
     "load": (_load, ["archives", "output"]),
+    "reports": (_reports, ["archives", "data"]),
+    "check": (_check, ["data", "output"]),
+    "reconcile": (_reconcile, ["archives", "data", "output"]),
     "watch": (_watch, ["archives", "output"]),
     "stream": (_stream, ["inbox", "data", "output"]),
     "query": (_query, ["data", "output"]),
 }
 
 
+def _season(text: str) -> tuple[str, str]:
+    first, last = (date.fromisoformat(day).isoformat() for day in text.split(":"))
+    return first, last
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="aeroclime", description="Airport weather tables from station reports.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("table", choices=["records", "hourly", "daily", "latest", "sessions"])
         if name in ("watch", "stream"):
             command.add_argument("--interval", help="such as '5 minutes'; without it, catch up once and stop")
+        if name in ("daily", "both"):
+            about = "the days of daylight saving, such as 2025-03-09:2025-11-02; default: the US ones of 2023 and 2024"
+            command.add_argument("--dst", type=_season, nargs="+", default=US_DST_SEASONS, help=about)
         for folder in folders:
             command.add_argument(f"--{folder}", required=True, help=FOLDERS[folder])
         if "input" in folders or name == "stream":

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.operators.stations import airport_stations
-from aeroclime.operators.zones import offset_table
+from aeroclime.operators.zones import offset_table, with_timezone
 from aeroclime.sources.fileio import Folder, qualified
 from aeroclime.sources.lists import read_list
 from aeroclime.sources.tables import read_table
@@ -18,7 +18,7 @@ class InputFolder:
     """A folder with the three CSV lists, the download folder `archives`, and the zone tables for local time.
 
     The zone tables are `zone_polygons.parquet` and, optionally, `zone_offsets.parquet`. They rarely change, so they
-    may lie in a `zone_folder` of their own.
+    may lie in a `zone_folder` of their own. A catalog with a `timezone` column needs no polygons.
     """
 
     spark: SparkSession
@@ -34,13 +34,15 @@ class InputFolder:
         """The stations at the wanted airports."""
         return airport_stations(*(read_list(self.spark, self.folder, name) for name in STATION_LISTS), nulls_match)
 
-    def zone_polygons(self) -> DataFrame:
-        """The map of time zones."""
-        return read_table(self.spark, qualified(self.zone_folder or self.folder), "zone_polygons")
+    def zone_polygons(self) -> DataFrame | None:
+        """The map of time zones, if there is one."""
+        zones = Folder(self.zone_folder or self.folder)
+        return read_table(self.spark, zones.address, "zone_polygons") if zones.has("zone_polygons.parquet") else None
 
     def zone_offsets(self, year: int) -> DataFrame:
-        """The offset table that was supplied or, without one, the offsets that the mapped zones took in `year`."""
+        """The offset table that was supplied or, without one, the offsets that the stations' zones took in `year`."""
         zones = Folder(self.zone_folder or self.folder)
         if zones.has("zone_offsets.parquet"):
             return read_table(self.spark, zones.address, "zone_offsets")
-        return offset_table(self.zone_polygons(), year)
+        zoned = with_timezone(self.stations(), self.zone_polygons())
+        return offset_table(zoned.selectExpr("timezone AS tz_name"), year)

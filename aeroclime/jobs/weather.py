@@ -5,13 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.functions.text import cell_value
+from aeroclime.functions.text import cell_value, listed
+from aeroclime.functions.times import US_DST_SEASONS, Seasons
 from aeroclime.jobs.ingest import raw_reports, report_station_years
 from aeroclime.jobs.inputs import InputFolder
 from aeroclime.jobs.staging import read_staged_rows, stage_archives
 from aeroclime.measures import YEARS
 from aeroclime.operators import classic, corrected, staged
-from aeroclime.operators.frames import derive, in_order
+from aeroclime.operators.frames import derive, in_order, sorted_by
 from aeroclime.operators.lookup import Lookup
 from aeroclime.operators.zones import airport_zones, with_timezone
 from aeroclime.session import materialize
@@ -25,52 +26,72 @@ DAILY_UNIT = ("station_order", "year")
 log = logging.getLogger(__name__)
 
 
-def _publish_hourly(means: DataFrame, output_dir: str) -> DataFrame:
-    ordered = in_order(means, "file_name", "date", "icao", "time_utc")
+def _publish_hourly(means: DataFrame, output_dir: str, numbered: bool = False) -> DataFrame:
+    ordered = (in_order if numbered else sorted_by)(means, "file_name", "date", "icao", "time_utc")
     publish_csv(ordered.drop("position", "file_name"), f"{output_dir}/{HOURLY_OUTPUT}")
-    return ordered
+    return ordered if numbered else means
 
 
-def _publish_daily(
-    reports: DataFrame, inputs: InputFolder, stations: DataFrame, output_dir: str, years: Sequence[int]
+def _publish_daily(days: DataFrame, output_dir: str, numbered: bool = False) -> DataFrame:
+    ordered = (in_order if numbered else sorted_by)(days, *DAILY_UNIT, "date")
+    written = publish_csv(ordered.drop("position", *DAILY_UNIT), f"{output_dir}/{DAILY_OUTPUT}")
+    result = ordered if numbered else written
+    if result.isEmpty():
+        log.warning("The daily table has no rows; see %s/ingest_status for what was read.", output_dir)
+    return result
+
+
+def _local_days(
+    reports: DataFrame, inputs: InputFolder, stations: DataFrame, years: Sequence[int], seasons: Seasons
 ) -> DataFrame:
+    if bare := [year for year in years if not any(int(first[:4]) <= year <= int(last[:4]) for first, last in seasons)]:
+        log.warning("There are no daylight-saving dates for %s, so standard time is used all year.", listed(bare))
     offsets = classic.airport_offsets(with_timezone(stations, inputs.zone_polygons()), inputs.zone_offsets(max(years)))
-    ordered = in_order(classic.daily_extremes(reports, offsets, DAILY_UNIT), *DAILY_UNIT, "date")
-    if ordered.isEmpty():
-        log.warning("The daily table has no rows; see %s/ingest_status for what was read.", output_dir)
-    publish_csv(ordered.drop("position", *DAILY_UNIT), f"{output_dir}/{DAILY_OUTPUT}")
-    return ordered
+    return classic.daily_extremes(Lookup(classic.offset_lists(offsets)).join(reports, ["icao"]), DAILY_UNIT, seasons)
 
 
-def average_staging(spark: SparkSession, staging_dir: str, output_dir: str) -> DataFrame:
-    """Average every usable file in the staging folder by UTC hour, publish the hourly table and return it."""
-    return _publish_hourly(staged.hourly_means(read_staged_rows(spark, staging_dir, output_dir)), output_dir)
+def average_staging(spark: SparkSession, staging_dir: str, output_dir: str, numbered: bool = False) -> DataFrame:
+    """Average every usable file in the staging folder by UTC hour and publish the hourly table.
 
+    Returns its rows with the staged file that each came from and, if `numbered`, its position in the table.
+    """
+    return _publish_hourly(staged.hourly_means(read_staged_rows(spark, staging_dir, output_dir)), output_dir, numbered)
 
-def run_hourly_job(inputs: InputFolder, staging_dir: str, output_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
-    """Stage the wanted archives over the existing folder, then average all that it holds.
+
+def run_hourly_job(
+    inputs: InputFolder, staging_dir: str, output_dir: str, years: Sequence[int] = YEARS, numbered: bool = False
+) -> DataFrame:
+    """Stage the wanted archives over the existing folder, then average all that it holds, as `average_staging` does.
 
     Files of earlier runs stay and are averaged too, so a failed download falls back on its last good version.
-    Returns the published rows with their position and the staged file that each came from.
     """
     status = report_station_years(inputs.stations(), inputs.archives, output_dir, years)
     stage_archives(status, inputs.archives, staging_dir)
-    return average_staging(inputs.spark, staging_dir, output_dir)
+    return average_staging(inputs.spark, staging_dir, output_dir, numbered)
 
 
-def run_daily_job(inputs: InputFolder, output_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def run_daily_job(
+    inputs: InputFolder,
+    output_dir: str,
+    years: Sequence[int] = YEARS,
+    seasons: Seasons = US_DST_SEASONS,
+    numbered: bool = False,
+) -> DataFrame:
     """Take the extremes of every wanted archive per local day and publish the daily table, even if it is empty.
 
-    Returns the published rows with their position, station_order and archive year.
+    `seasons` are the first and last days of daylight saving; a year without any is warned of. Returns the published
+    rows, if `numbered` with their position, station_order and archive year.
     """
     stations = materialize(inputs.stations())
     status = report_station_years(stations, inputs.archives, output_dir, years)
     keep = [*DAILY_UNIT, "icao"]
     reports = classic.clean(raw_reports(status, inputs.archives, keep), keep)
-    return _publish_daily(reports, inputs, stations, output_dir, years)
+    return _publish_daily(_local_days(reports, inputs, stations, years, seasons), output_dir, numbered)
 
 
-def run_both_jobs(inputs: InputFolder, output_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
+def run_both_jobs(
+    inputs: InputFolder, output_dir: str, years: Sequence[int] = YEARS, seasons: Seasons = US_DST_SEASONS
+) -> DataFrame:
     """Publish the hourly and the daily table from one decoding of the archives, and return one row of totals.
 
     No staging folder is involved: the hourly table is what `run_hourly_job` gives when that folder starts empty.
@@ -81,9 +102,10 @@ def run_both_jobs(inputs: InputFolder, output_dir: str, years: Sequence[int] = Y
     reports = materialize(classic.clean(raw_reports(status, inputs.archives, keep), keep))
 
     distinct = classic.without_repeats(reports.where("staged").drop("station_order", "staged"))
-    means = classic.hourly_means(derive(distinct, time=cell_value("time")))
+    means = materialize(classic.hourly_means(derive(distinct, time=cell_value("time"))))
     hourly = _publish_hourly(means.selectExpr(f"{STAGED_NAME} AS file_name", "* EXCEPT (year)"), output_dir)
-    daily = _publish_daily(reports, inputs, stations, output_dir, years)
+    daily = materialize(_local_days(reports, inputs, stations, years, seasons))
+    _publish_daily(daily, output_dir)
     return _totals(status, hourly, daily)
 
 

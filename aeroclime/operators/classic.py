@@ -32,7 +32,7 @@ from aeroclime.functions.times import (
 from aeroclime.measures import CLASSIC_MEASURES, MEASURE_NAMES, STATION, YEARS
 from aeroclime.operators.cleaning import fetched_in, in_units, readings
 from aeroclime.operators.frames import derive, last_per_key, summarize
-from aeroclime.operators.lookup import Lookup
+from aeroclime.operators.lookup import Lookup, join_matching_nulls
 from aeroclime.operators.rollups import MEAN_COLUMNS, extremes
 from aeroclime.operators.stations import report_sources
 
@@ -133,18 +133,41 @@ def hourly_with_local_time(
     )
 
 
-def _with_offsets(reports: DataFrame, offsets: Lookup, seasons: Seasons) -> DataFrame:
-    return offsets.join(derive(reports, is_dst=in_dst_season("date", seasons)), ["icao", "is_dst"])
+def offset_lists(offsets: DataFrame) -> DataFrame:
+    """`airport_offsets` as one row per icao, with a list of `offsets` that is no longer than the offset table."""
+    return summarize(offsets, ["icao"], "collect_list(struct(timezone, is_dst, utc_offset_h, n_stations)) AS offsets")
 
 
-def localized_reports(reports: DataFrame, offsets: DataFrame, seasons: Seasons = US_DST_SEASONS) -> DataFrame:
-    """The `airport_reports` that the daily table keeps, once per station of their airport, in local time.
+def station_offsets(stations: DataFrame, offsets: DataFrame) -> Lookup:
+    """Each station's icao, station_order and `offset_lists`, so that one join gives a report all that it needs."""
+    return Lookup(join_matching_nulls(report_sources(stations), offset_lists(offsets), ["icao"]))
 
-    `offsets` comes from `airport_offsets`. In the result `date` is local, while `hour` stays in UTC.
+
+def offset_reports(raw: DataFrame, stations: Lookup, years: Sequence[int] = YEARS) -> DataFrame:
+    """The cleaned reports that the stations of `station_offsets` gave in `years`, with the columns of that lookup."""
+    tagged = stations.join(_by_year(raw, years), STATION)
+    return clean(tagged, ["report_id", *STATION_YEAR, "icao", "station_order", "offsets"])
+
+
+def _in_season(reports: DataFrame, seasons: Seasons) -> DataFrame:
+    """Each report once for each of its `offsets` that applies on its date."""
+    each = derive(reports, in_season=in_dst_season("date", seasons)).selectExpr("* EXCEPT (offsets)", "inline(offsets)")
+    return each.where("is_dst <=> in_season")
+
+
+def localized_reports(
+    raw: DataFrame, stations: Lookup, years: Sequence[int] = YEARS, seasons: Seasons = US_DST_SEASONS
+) -> DataFrame:
+    """The `offset_reports` that the daily table keeps, once per station of their airport, in local time.
+
+    In the result `date` is local, while `hour` stays in UTC. The reports are searched for failed station-years only if
+    some station has a fractional offset.
     """
-    local = _with_offsets(reports, Lookup(offsets), seasons)
-    failed = Lookup(local.where(IS_FRACTIONAL).selectExpr(*STATION_YEAR).distinct())
-    kept = _once_per_station(failed.join(local, STATION_YEAR, "left_anti")).selectExpr(
+    local = _in_season(offset_reports(raw, stations, years), seasons)
+    if not stations.rows.selectExpr("inline(offsets)").where(IS_FRACTIONAL).isEmpty():
+        failed = Lookup(local.where(IS_FRACTIONAL).selectExpr(*STATION_YEAR).distinct())
+        local = failed.join(local, STATION_YEAR, "left_anti")
+    kept = _once_per_station(local).selectExpr(
         "report_id",
         f"{timestamp_of(LOCAL_MINUTE)} AS local_date_time",
         f"{date_of(LOCAL_MINUTE)} AS date",
@@ -161,16 +184,15 @@ def localized_reports(reports: DataFrame, offsets: DataFrame, seasons: Seasons =
 
 
 def daily_extremes(
-    reports: DataFrame, offsets: DataFrame, unit: Sequence[str] = STATION_YEAR, seasons: Seasons = US_DST_SEASONS
+    reports: DataFrame, unit: Sequence[str] = STATION_YEAR, seasons: Seasons = US_DST_SEASONS
 ) -> DataFrame:
-    """Minima and maxima of cleaned reports per station-year, named by the `unit` columns, and local date.
+    """Minima and maxima of cleaned reports with `offsets` per station-year, named by `unit`, and local date.
 
     Station-years that meet a fractional offset are dropped after the aggregation, where a window over one of them
     holds only its days. The reports are therefore read once and shuffled only as partial aggregates.
     """
-    local = _with_offsets(reports, Lookup(offsets.selectExpr("icao", "is_dst", "utc_offset_h").distinct()), seasons)
     days = summarize(
-        local,
+        _in_season(reports, seasons),
         [*unit, f"{date_of(LOCAL_MINUTE)} AS date", "icao"],
         *extremes(CLASSIC_MEASURES),
         f"bool_or({IS_FRACTIONAL}) AS failed",

@@ -53,6 +53,11 @@ def with_position(rows: DataFrame, name: str = "position") -> DataFrame:
     return marked.selectExpr(f"_id + array({by_part})[_part] AS {name}", *map(identifier, rows.columns))
 
 
+def sorted_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sort by `keys`, nulls last."""
+    return rows.orderBy(*map(F.asc_nulls_last, keys))
+
+
 def in_order(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort by `keys`, nulls last, and put each row's `position` in front."""
-    return with_position(rows.orderBy(*map(F.asc_nulls_last, keys)))
+    return with_position(sorted_by(rows, *keys))

@@ -51,7 +51,8 @@ def airport_stations(
     The classic tables let a missing code match a missing code; the corrected ones pass `nulls_match=False`.
     """
     served = _having(airport_directory(airports), "code", wanted_airports(airport_dim), nulls_match)
-    return _having(catalog.where(HAS_REAL_IDS).selectExpr(*STATION_COLUMNS), "icao", served, nulls_match)
+    columns = [*STATION_COLUMNS, *{"timezone"}.intersection(catalog.columns)]
+    return _having(catalog.where(HAS_REAL_IDS).select(columns), "icao", served, nulls_match)
 
 
 def airport_positions(airport_dim: DataFrame, airports: DataFrame) -> DataFrame:

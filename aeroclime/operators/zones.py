@@ -46,13 +46,18 @@ def _strips(polygons: DataFrame) -> DataFrame:
     ).selectExpr("tz_name AS _zone", "band AS _band", "west AS _west", "east AS _east", "edges AS _edges")
 
 
-def with_timezone(places: DataFrame, polygons: DataFrame) -> DataFrame:
+def with_timezone(places: DataFrame, polygons: DataFrame | None) -> DataFrame:
     """Add to distinct rows with `lat` and `lon` the `timezone` whose polygon contains them, or null.
 
     A position is inside when a ray towards the east crosses an odd number of edges. Holes are thus outside, and a
     border belongs to the polygon east or north of it. Where polygons overlap, the first name in sort order wins.
-    Positions meet polygons in an equi-join on the band of latitude, so each is tested against few edges.
+    Positions meet polygons in an equi-join on the band of latitude, so each is tested against few edges. Rows
+    that already have a timezone are left as they are.
     """
+    if "timezone" in places.columns:
+        return places
+    if polygons is None:
+        raise ValueError("Time zones need either zone_polygons.parquet or a timezone column in the station catalog.")
     crossing = "e.south.lon + (lat - e.south.lat) * (e.north.lon - e.south.lon) / (e.north.lat - e.south.lat)"
     crossed = f"filter(_edges, e -> e.south.lat <= lat AND lat < e.north.lat AND {crossing} > lon)"
     inside = f"_band = {_band('lat')} AND if(lon >= _west AND lon <= _east, size({crossed}) % 2 = 1, false)"
@@ -60,12 +65,12 @@ def with_timezone(places: DataFrame, polygons: DataFrame) -> DataFrame:
     return summarize(hits, [identifier(name) for name in places.columns], "min(_zone) AS timezone")
 
 
-def airport_zones(stations: DataFrame, polygons: DataFrame) -> DataFrame:
+def airport_zones(stations: DataFrame, polygons: DataFrame | None) -> DataFrame:
     """One zone per icao, that of its last station in the catalog.
 
     `timezone` is the name on the map, and `iana_zone` repeats it only if clocks can be set by it.
     """
-    last = last_per_key(stations.selectExpr("icao", "station_order", "lat", "lon"), ["icao"], ["station_order"])
+    last = last_per_key(stations.drop("usaf", "wban", "station_name"), ["icao"], ["station_order"])
     return with_timezone(last, polygons).selectExpr("icao", "timezone", f"{known_zone('timezone')} AS iana_zone")
 
 

@@ -75,6 +75,10 @@ class Dataset:
         """The fixed UTC offsets of each wanted airport."""
         return classic.airport_offsets(self.zoned_stations(), self.table("zone_offsets"))
 
+    def station_offsets(self) -> Lookup:
+        """The airport and fixed UTC offsets of each station that the classic tables use."""
+        return classic.station_offsets(self.stations(), self.classic_offsets())
+
     def classic_reports(self) -> DataFrame:
         """The cleaned reports of the wanted airports."""
         return classic.airport_reports(self.raw(), self.stations())

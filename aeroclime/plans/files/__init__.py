@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeroclime.jobs import loading, staging, weather
+from aeroclime.jobs import loading, reports, staging, weather
 from aeroclime.jobs.ingest import STATUS_COLUMNS, raw_reports, report_station_years
 from aeroclime.measures import YEARS
 from aeroclime.plans.dataset import Dataset
@@ -24,6 +24,18 @@ def load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_archive_folder(spark, data.restore_archives(), data.new_folder("output"))
 
 
+def archives_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of fetched reports from the download folder, with report ids that reloading does not change."""
+    data = Dataset(spark, data_dir)
+    return reports.load_reports(spark, data.restore_archives(), data.new_folder("data"), data.table("station_archives"))
+
+
+def reconcile_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare archives and fetched reports time by time, to tell which station-years to fetch or load again."""
+    data = Dataset(spark, data_dir)
+    return reports.reconcile(data.raw(), data.restore_archives(), data.new_folder("output"))
+
+
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every wanted station-year whether its archive was saved, empty or failed."""
     data = Dataset(spark, data_dir)
@@ -75,19 +87,20 @@ def compact_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_from_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the staging folder as it stands by airport and UTC hour, and write the hourly table."""
     data = Dataset(spark, data_dir)
-    return weather.average_staging(spark, data.restore_staging(), data.new_folder("output")).drop("position")
+    return weather.average_staging(spark, data.restore_staging(), data.new_folder("output"))
 
 
 def hourly_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole hourly job, from the CSV lists and archives over the existing staging folder to the ordered CSV."""
     data = Dataset(spark, data_dir)
-    return weather.run_hourly_job(data.restore_inputs(), data.restore_staging(), data.new_folder("output"))
+    inputs, staging_dir = data.restore_inputs(), data.restore_staging()
+    return weather.run_hourly_job(inputs, staging_dir, data.new_folder("output"), numbered=True)
 
 
 def daily_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job, from the CSV lists and archives to the ordered CSV."""
     data = Dataset(spark, data_dir)
-    return weather.run_daily_job(data.restore_inputs(), data.new_folder("output"))
+    return weather.run_daily_job(data.restore_inputs(), data.new_folder("output"), numbered=True)
 
 
 def weather_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aeroclime.operators import classic, cleaning, corrected, rollups
+from aeroclime.operators.frames import sorted_by
 from aeroclime.plans.dataset import Dataset
+from aeroclime.session import materialize
 from aeroclime.sources.outputs import publish_csv
 
 
@@ -31,7 +33,7 @@ def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def localize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows behind the classic daily table, in local time by fixed daylight-saving dates."""
     data = Dataset(spark, data_dir)
-    return classic.localized_reports(data.classic_reports(), data.classic_offsets())
+    return classic.localized_reports(data.raw(), data.station_offsets())
 
 
 def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,26 +44,28 @@ def hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_weather_local(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classic hourly means with zone, daylight-saving flag, UTC offset and local time."""
     data = Dataset(spark, data_dir)
-    hourly = classic.hourly_means(data.classic_distinct_reports())
-    return classic.hourly_with_local_time(hourly, data.zoned_stations(), data.table("zone_offsets"))
+    stations = materialize(data.zoned_stations())
+    hourly = classic.hourly_means(classic.distinct_reports(data.raw(), stations))
+    return classic.hourly_with_local_time(hourly, stations, data.table("zone_offsets"))
 
 
 def daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classic minima and maxima of the eight measures per station, source year and local day."""
     data = Dataset(spark, data_dir)
-    return classic.daily_extremes(data.classic_reports(), data.classic_offsets())
+    return classic.daily_extremes(classic.offset_reports(data.raw(), data.station_offsets()))
 
 
 def write_hourly_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the classic hourly table as ordered CSV, and return what a reader finds in the files."""
-    table = hourly_weather(spark, data_dir).orderBy("icao", "year", "date", "time_utc").drop("year")
+    table = sorted_by(hourly_weather(spark, data_dir), "icao", "year", "date", "time_utc").drop("year")
     return publish_csv(table, Dataset(spark, data_dir).new_folder("output"))
 
 
 def write_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the classic daily table as ordered CSV, and return what a reader finds in the files."""
-    table = daily_weather(spark, data_dir).orderBy(*classic.STATION_YEAR, "date").drop(*classic.STATION_YEAR)
-    return publish_csv(table, Dataset(spark, data_dir).new_folder("output"))
+    """Publish the classic daily table as CSV in catalog order, and return what a reader finds in the files."""
+    data, unit = Dataset(spark, data_dir), ("station_order", "year")
+    days = classic.daily_extremes(classic.offset_reports(data.raw(), data.station_offsets()), unit)
+    return publish_csv(sorted_by(days, *unit, "date").drop(*unit), data.new_folder("output"))
 
 
 def localize_observations_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

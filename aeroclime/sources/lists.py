@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aeroclime.functions.text import identifier
+from aeroclime.functions.text import cell_value, identifier
 from aeroclime.operators.frames import with_position
 from aeroclime.sources.fileio import qualified
 from aeroclime.sources.outputs import CSV_OPTIONS
@@ -34,7 +34,8 @@ def read_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<name>.csv`, a file or a folder of parts, into the schema of the table with that name.
 
     Columns are found by header, whatever their case, order and company. Everything is read as text and then cast,
-    so ids keep their leading zeros. A catalog without station_order is numbered in the order of its lines.
+    so ids keep their leading zeros. A catalog without station_order is numbered in the order of its lines, and
+    one that names each station's `timezone` keeps that column.
     """
     cells = spark.read.options(**_READ_OPTIONS).csv(f"{qualified(folder)}/{name}.csv")
     headers = {_column_name(header): identifier(header) for header in reversed(cells.columns)}
@@ -43,11 +44,13 @@ def read_list(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise ValueError(f"{name}.csv lacks the columns {', '.join(lacking)}")
     if name == "station_catalog" and "station_order" not in headers:
         cells, headers["station_order"] = with_position(cells, "station_order"), "station_order"
+    has_zones = name == "station_catalog" and "timezone" in headers
     return cells.selectExpr(
         *(
             f"try_cast({headers.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in StructType.fromDDL(SCHEMAS[name])
-        )
+        ),
+        *([f"{cell_value(headers['timezone'])} AS timezone"] if has_zones else []),
     )
 
 

@@ -1,6 +1,7 @@
 """The file jobs: what they write, and how they recover."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -99,6 +100,27 @@ def test_daily_job_derives_the_offsets_when_none_are_supplied(inputs, tmp_path):
     ]
 
 
+def test_a_later_year_gets_its_daylight_saving_dates_or_a_warning(inputs, tmp_path, caplog):
+    Path(inputs.folder, "archives", archive_name(1, 2025)).write_bytes(packed(record(date="20250701", time="0730")))
+    command = ["daily", "--input", inputs.folder, "--output", str(tmp_path), "--years", "2025"]
+    cli.main([*command, "--dst", "2025-03-09:2025-11-02"])
+    assert csv_lines(tmp_path / "daily_weather")[1].startswith("2025-07-01") and "daylight" not in caplog.text
+    cli.main(command)
+    assert csv_lines(tmp_path / "daily_weather")[1].startswith("2025-06-30")
+    assert "no daylight-saving dates for 2025" in caplog.text
+
+
+def test_a_catalog_with_zones_needs_no_polygons(spark, inputs, tmp_path):
+    bare = InputFolder(spark, inputs.folder, zone_folder=str(tmp_path / "no_zones"))
+    with pytest.raises(ValueError, match="timezone column"):
+        bare.zone_offsets(2023)
+    catalog = "USAF,WBAN,STATION NAME,ICAO,LAT,LON,TimeZone\n700001,00001,S1,KSEA,,,Pacific/Kiritimati\n"
+    Path(inputs.folder, "station_catalog.csv").write_text(catalog)
+    daily = weather.run_daily_job(bare, str(tmp_path), [2023])
+    _, corrected = weather.run_corrected_job(bare, str(tmp_path), [2023])
+    assert rows(daily, "string(date)") == rows(corrected, "string(date)") == [("2023-01-15",), ("2023-01-16",)]
+
+
 def test_an_empty_daily_table_is_reported_and_still_written(inputs, tmp_path, caplog):
     (totals,) = weather.run_both_jobs(inputs, str(tmp_path), years=[1999]).collect()
     assert tuple(totals) == (4, 0, 0, 4, 0, 0, 0, 0, True)
@@ -137,7 +159,7 @@ def test_refresh_resumes_after_a_stop_and_skips_what_is_current(inputs, staging_
         raise ConnectionError("stopped before the journal was written")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(StoredTable, "append", stop)
+        patch.setattr(StoredTable, "add", stop)
         refresh().stage([2024])
     (staging_dir / "_unfinished" / "draft").write_text(f"{STAGED_HEADER}\n2023-01")
 
@@ -177,7 +199,7 @@ def test_a_large_airport_year_is_staged_in_parts_even_if_every_task_is_lost_once
     assert_same_rows(staging.read_own_files(spark, str(tmp_path)), reports.drop("n_records"))
 
 
-def test_loading_an_archive_again_replaces_only_its_rows(spark, tmp_path):
+def test_loading_an_archive_again_replaces_only_its_rows(spark, tmp_path, capsys):
     deliveries = [
         {1: packed(record(), record()), 2: packed(record()), 3: packed(record()), 4: packed(record())},
         {1: packed(record(temperature="+0200")), 2: b"", 4: packed()},
@@ -186,9 +208,21 @@ def test_loading_an_archive_again_replaces_only_its_rows(spark, tmp_path):
         (tmp_path / str(index)).mkdir()
         for number, content in files.items():
             (tmp_path / str(index) / archive_name(number, 2023 if number < 4 else 2024)).write_bytes(content)
-        table = loading.load_archive_folder(spark, str(tmp_path / str(index)), str(tmp_path), buckets=1)
+        table = loading.load_archive_folder(spark, str(tmp_path / str(index)), str(tmp_path))
     assert rows(table, "wban", "temperature") == [("00001", 20.0), ("00002", 10.0), ("00003", 10.0)]
     assert rows(published(spark, tmp_path / "damaged_archives"), "file_name") == [(archive_name(2, 2023),)]
+    table.where("year = 2023").explain("formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2023", capsys.readouterr().out)
+
+
+def test_a_staged_file_has_the_same_bytes_however_it_is_divided(spark, tmp_path):
+    measures = [f"double(nullif(hash(id) % 50, 0)) AS {name}" for name in STAGED_HEADER.split(",")[3:]]
+    keys = ["concat('K', id % 3) AS icao", "2023 AS year", "date_add(DATE '2023-01-01', hash(id) & 63) AS date"]
+    reports = spark.range(900).selectExpr(*keys, "string(id % 7) AS time", *measures, "300 AS n_records")
+    units = reports.select("icao", "year", "n_records").distinct()
+    for part_rows in (1000, 299, 40):
+        staging.write_files(reports, units, str(tmp_path / str(part_rows)), part_rows)
+    assert contents(tmp_path / "1000") == contents(tmp_path / "299") == contents(tmp_path / "40")
 
 
 def test_the_command_line_lists_and_runs_queries(spark, data_dir, tmp_path, capsys):

@@ -2,20 +2,24 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from aeroclime.plans.catalog import named_queries
-from aeroclime.plans.statements import FILES
-from tests import by_hand
-from tests.builders import write_dataset
-from tests.comparing import assert_same_rows, expected
+from aeroclime.plans.statements import FILES, statement
+from tests import by_hand, hostile
+from tests.builders import packed, station, write_dataset, write_table
+from tests.comparing import assert_same_rows, connect, expected
 
 QUERIES = named_queries()
 READING_ARCHIVES = [
     "check_archives",
     "load_archives",
+    "reconcile_archives",
     "ingest_status",
     "scan_station_years",
     "stage_station_years",
@@ -27,14 +31,54 @@ READING_ARCHIVES = [
     "stream_archive_ingest",
 ]
 EXACT = [name for name in QUERIES if name in FILES or name in READING_ARCHIVES]
+PROOF_AGAINST_REPEATS = [
+    "airport_coverage",
+    "apply_report_corrections",
+    "approx_network_coverage",
+    "conditions_on_the_hour",
+    "daily_precipitation_totals",
+    "daily_weather",
+    "daily_weather_corrected",
+    "daily_weather_job",
+    "distinct_observations",
+    "flight_category_hours",
+    "hourly_null_loss_audit",
+    "hourly_weather",
+    "hourly_weather_corrected",
+    "low_visibility_episodes",
+    "quality_control_job",
+    "reconcile_archives",
+]
 ALWAYS_ONE_ROW = {"weather_run_summary", "country_rollup", "approx_network_coverage"}
 
 archive_results = cache(by_hand.archive_results)
 
 
+def doubled(data_dir: str, folder: Path) -> str:
+    """A copy in which every report, record and airport comes twice, and the reports in other files and order."""
+    for name in ("station_catalog", "zone_polygons", "zone_offsets"):
+        (folder / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
+    for name in ("raw_observations", "airport_dim", "airports"):
+        table = pq.read_table(f"{data_dir}/{name}.parquet")
+        mixed = table.take(np.random.default_rng(0).permutation(2 * len(table)) // 2)
+        n_rows = len(mixed) // 5 + 1
+        pq.write_to_dataset(mixed, folder / f"{name}.parquet", max_rows_per_file=n_rows, row_group_size=n_rows)
+    files = pq.read_table(f"{data_dir}/station_archives.parquet").to_pylist()
+    for file in files:
+        if (lines := by_hand.lines_of(file["file_bytes"])) is not None:
+            file["file_bytes"] = packed(*reversed(lines), *lines)
+    write_table(folder, "station_archives", files)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def folders(data_dir, hostile_dir, tmp_path_factory):
-    return {"given": data_dir, "hostile": hostile_dir, "empty": write_dataset(tmp_path_factory.mktemp("empty"))}
+    return {
+        "given": data_dir,
+        "hostile": hostile_dir,
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+        "doubled": doubled(data_dir, tmp_path_factory.mktemp("doubled")),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +89,9 @@ def results(spark, folders, request):
         return QUERIES[name](spark, folders[folder]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases += [{**case, "folder": "given"} for case in cases if case["folder"] == "doubled"]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["folder"], case["name"]): pool.submit(run, **case) for case in cases}
+    yield {key: pool.submit(run, *key) for key in dict.fromkeys((case["folder"], case["name"]) for case in cases)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -64,6 +109,37 @@ def test_query_copes_with_empty_tables(results, folder, name):
     assert results[folder, name].result().num_rows == (1 if name in ALWAYS_ONE_ROW else 0)
 
 
+@pytest.mark.parametrize("folder", ["doubled"])
+@pytest.mark.parametrize("name", PROOF_AGAINST_REPEATS)
+def test_repeating_and_redividing_the_input_changes_nothing(results, folder, name):
+    assert_same_rows(results[folder, name].result(), results["given", name].result())
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "order"),
+    [
+        ("write_hourly_csv", "({})", "icao, year, date, time_utc"),
+        ("write_daily_csv", "({}) JOIN catalog ON (usaf, wban) = (usaf_station, wban_station)", "place, year, date"),
+    ],
+)
+def test_csv_lines_are_written_in_order(spark, data_dir, name, source, order):
+    parts = sorted(Path(address.removeprefix("file:")) for address in QUERIES[name](spark, data_dir).inputFiles())
+    written = [tuple(line.split(",")[:3]) for part in parts for line in part.read_text().splitlines()[1:]]
+    table, third = ("hourly_weather", "time_utc") if "hourly" in name else ("daily_weather", "min_temperature")
+    wanted = connect(data_dir).sql(
+        f"""WITH catalog AS (SELECT usaf, wban, station_order AS place FROM station_catalog)
+            SELECT date, icao, {third} FROM {source.format(statement(table))} ORDER BY {order}"""
+    )
+    assert written == [tuple("NA" if cell is None else str(cell) for cell in row) for row in wanted.fetchall()]
+
+
+def test_a_station_that_is_catalogued_twice_counts_once(spark, tmp_path):
+    tables = hostile.tables()
+    tables["station_catalog"] += [station(1, "KAAA", station_order=90), station(1, "KBBB", station_order=91)]
+    folder = write_dataset(tmp_path, **tables)
+    assert_same_rows(QUERIES["airport_coverage"](spark, folder), expected(folder, "airport_coverage"))
+
+
 @pytest.mark.parametrize(
     "other",
     [
