@@ -106,9 +106,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The trees learn from the URLs that the rules decide, and judge the others."""
+    """Allow or block every page's URL, by the rules or else by trees that learn from the plainly unwanted hosts."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return url_filter.judge(pages, url_filter.train(url_filter.labelled_by_rules(pages, URL_RULES)), URL_RULES)
+    return url_filter.judge(pages, url_filter.train(url_filter.labelled_by_terms(pages)), URL_RULES)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from aeroclime.functions.text import literal
+from aeroclime.functions.text import listed, literal
 from aeroclime.llm.boosting import Boosting, Split, fit_trees, tree_sql
 from aeroclime.llm.relations import bounded_sample
 from aeroclime.operators.frames import derive
@@ -18,6 +18,9 @@ from aeroclime.operators.frames import derive
 ALLOW, BLOCK = "allow", "block"
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
+# Words that mark the hosts of gambling, adult, pill-selling, advertising and spam sites.
+UNWANTED_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "tracker", "xxx")
+
 
 class Rule(NamedTuple):
     """A verdict for the URLs of a host and its subdomains whose path starts with `path`."""
@@ -134,9 +137,13 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return derive(rows, rule=f"CASE {names} END", rule_verdict=f"CASE {verdicts} END")
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Every `url` with `blocked` as the rules have it, or null; training data that extends a curated list."""
-    return _with_rule(_described(pages), rules).selectExpr("url", f"rule_verdict = '{BLOCK}' AS blocked")
+def labelled_by_terms(pages: DataFrame, terms: Sequence[str] = UNWANTED_TERMS) -> DataFrame:
+    """Training data for a crawl without labels: every `url`, `blocked` if a word of its host is one of `terms`.
+
+    No feature spells those words, so the trees must learn what such URLs look like, and find others of their kind.
+    """
+    words = f"array({listed(map(literal, terms))})"
+    return _described(pages).selectExpr("url", f"arrays_overlap(split(host, '[^a-z]+'), {words}) AS blocked")
 
 
 def judge(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -147,7 +154,7 @@ def judge(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), thresho
     """
     rated = derive(_described(pages, "page_id"), **{f"{affix}_rate": _rate(affix, model) for affix in AFFIXES})
     # Summed as an array, the trees stay out of one generated method that would be too long to compile.
-    log_odds = f"aggregate(array({', '.join(map(tree_sql, model.trees))}), 0D, (total, value) -> total + value)"
+    log_odds = f"aggregate(array({listed(map(tree_sql, model.trees))}), 0D, (total, value) -> total + value)"
     scored = _with_rule(derive(rated, block_probability=f"1 / (1 + exp(-{log_odds}))"), rules)
     verdict = f"coalesce(rule_verdict, if(block_probability > {threshold}, '{BLOCK}', '{ALLOW}')) AS verdict"
     return scored.selectExpr("page_id", "host", "path", "rule", verdict, "block_probability")

@@ -61,10 +61,19 @@ def test_held_out_accuracy_from_a_bounded_sample(spark):
     assert np.mean([(row.verdict == "block") == (row.page_id % 3 == 0) for row in judged.collect()]) > 0.98
 
 
+def test_the_trees_find_unwanted_hosts_that_they_never_saw(spark, data_root):
+    pages = queries.read_corpus_table(spark, str(data_root / "sf0.1"), "pages")
+    is_held_out = "url RLIKE 'casino|pills' OR page_id % 4 = 0"
+    model = url_filter.train(url_filter.labelled_by_terms(pages.where(f"NOT ({is_held_out})")))
+    judged = url_filter.judge(pages.where(is_held_out), model).collect()
+    unwanted = [any(term in row.host for term in url_filter.UNWANTED_TERMS) for row in judged]
+    assert sum(unwanted) > 20 and [row.verdict == "block" for row in judged] == unwanted
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     rows = [(page_id, url, "x", "x") for page_id, (url, *_) in enumerate(ODD_URLS)]
     pages = spark.createDataFrame(rows * 2, "page_id long, url string, host string, verdict string")
-    model = url_filter.train(url_filter.labelled_by_rules(pages, queries.URL_RULES))
+    model = url_filter.train(url_filter.labelled_by_terms(pages, ["www", "planet"]))
     found = sorted(url_filter.judge(pages, model, queries.URL_RULES).collect())
     assert found[::2] == found[1::2]
     assert [row[1:4] for row in found[::2]] == [case[1:] for case in ODD_URLS]
