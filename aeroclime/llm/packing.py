@@ -19,6 +19,7 @@ from aeroclime.llm.arrays import Batches
 from aeroclime.llm.bin_genetics import Packing, evolve, fitness, founders
 from aeroclime.llm.tokens import ID
 from aeroclime.operators.frames import in_order, summarize
+from aeroclime.operators.lookup import join_matching_nulls
 from aeroclime.session import materialize
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids_crc32")
@@ -36,20 +37,18 @@ class Search:
     seed: int = 0
 
 
-def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Cut each document's packed ids into pieces of `capacity`; only the first may be shorter.
-
-    Gives doc_id, piece (from 0), start, length and ids_crc32, by which a loader can check the ids that it fetches.
-    """
-    sized = tokens.selectExpr("doc_id", "ids", f"length(ids) DIV {ID.itemsize} AS n")
+def _cut(tokens: DataFrame, capacity: int) -> DataFrame:
+    """Each document's packed ids in pieces of `capacity`, of which only the first may be shorter."""
+    sized = tokens.selectExpr("doc_id", "ids AS all_ids", f"length(ids) DIV {ID.itemsize} AS n")
     numbered = sized.selectExpr("*", f"explode(sequence(0, int((n - 1) DIV {capacity}))) AS piece")
-    ended = numbered.selectExpr("doc_id", "piece", "ids", f"(n - 1) % {capacity} + 1 + piece * {capacity}L AS end")
+    ended = numbered.selectExpr("*", f"(n - 1) % {capacity} + 1 + piece * {capacity}L AS end")
     return ended.where("end > 0").selectExpr(
         "doc_id",
         "piece",
         f"greatest(end - {capacity}, 0) AS start",
         "end - start AS length",
-        f"crc32(substring(ids, int(start * {ID.itemsize} + 1), int(length * {ID.itemsize}))) AS ids_crc32",
+        f"substring(all_ids, int(start * {ID.itemsize} + 1), int(length * {ID.itemsize})) AS ids",
+        "crc32(ids) AS ids_crc32",
     )
 
 
@@ -101,10 +100,11 @@ def _slot_runs(packing: Packing) -> np.ndarray:
 def pack(tokens: DataFrame, capacity: int = 1024, search: Search = Search()) -> DataFrame:
     """Place every piece of every document, given as doc_id and packed ids, in a sequence of at most `capacity` ids.
 
-    Gives the columns of `cut_pieces`, a sequence_id from 0 and the piece's offset there, without gaps. A document with
-    null or no ids has no piece. Repeated rows are all placed, and pieces of equal length take their slots by doc_id.
+    Gives doc_id, piece (from 0), start, length, ids_crc32, a sequence_id from 0 and the piece's offset there, without
+    gaps. Only a longer document is cut, and only its first piece may be short. One with null or no ids has no piece.
+    Repeated rows are all placed, and pieces of equal length take their slots by doc_id.
     """
-    pieces = materialize(cut_pieces(tokens, capacity))
+    pieces = materialize(_cut(tokens, capacity).select(*PIECE_COLUMNS))
     items = dict(sorted(summarize(pieces, ["length"], "count(*)").collect()))
     best = search_packing(tokens.sparkSession, items, capacity, search)
     lengths, n_slots, each, first_bins, offsets = _slot_runs(best)
@@ -120,3 +120,19 @@ def pack(tokens: DataFrame, capacity: int = 1024, search: Search = Search()) ->
 
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes) + ", sequence_id bigint, offset bigint"
     return in_order(pieces, "length", "doc_id", "piece", "start", "ids_crc32").mapInArrow(seat, schema)
+
+
+def assemble(tokens: DataFrame, placed: DataFrame) -> DataFrame:
+    """The sequences themselves, from the `tokens` that `pack` `placed`: sequence_id, packed ids, doc_ids and offsets.
+
+    This is the only step that shuffles ids. A piece must still have its checksum, or the tokens are not those packed.
+    """
+    pieces = _cut(tokens, placed.selectExpr("coalesce(max(length), 1)").first()[0]).dropDuplicates(PIECE_COLUMNS)
+    ids = "coalesce(ids, raise_error('The tokens have changed since they were packed.')) AS ids"
+    in_turn = f"sort_array(collect_list(struct(offset, doc_id, {ids}))) AS parts"
+    return summarize(join_matching_nulls(placed, pieces, PIECE_COLUMNS, "left"), ["sequence_id"], in_turn).selectExpr(
+        "sequence_id",
+        "aggregate(parts, X'', (joined, part) -> concat(joined, part.ids)) AS ids",
+        "parts.doc_id AS doc_ids",
+        "parts.offset AS offsets",
+    )

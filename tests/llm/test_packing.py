@@ -9,9 +9,9 @@ from tokenizers import Tokenizer
 
 from aeroclime.llm import queries
 from aeroclime.llm.bin_genetics import best_fit, crossover, evolve, fitness, founders, mutate
-from aeroclime.llm.packing import Search, pack, search_packing
+from aeroclime.llm.packing import Search, assemble, pack, search_packing
 from aeroclime.llm.tokens import ID, tokenize, tokenizer_file
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_table
 
 ITEMS = st.dictionaries(st.integers(1, 40), st.integers(1, 30), max_size=25)
 
@@ -92,7 +92,12 @@ def test_odd_repeated_and_equally_long_documents(spark):
     tokens = tokenize(documents(spark, texts, doc_ids), path, 2).selectExpr("*", "0 AS length", "0 AS position")
     encodings = Tokenizer.from_file(path).encode_batch([text or "" for text in texts])
     wanted = [(doc_id, [*encoding.ids, 2]) for doc_id, encoding in zip(doc_ids, encodings)]
-    assert_sequences(pack(tokens, 64, Search(islands=2, epochs=2)).collect(), wanted, 64)
+    placed = pack(tokens, 64, Search(islands=2, epochs=2))
+    sequences, ids = by_id(assemble(tokens, placed), "sequence_id"), dict(wanted)
+    assert assert_sequences(placed.collect(), wanted, 64) == len(sequences)
+    for row in placed.collect():
+        held = np.frombuffer(sequences[row.sequence_id].ids, ID)[row.offset :].tolist()
+        assert held[: row.length] == ids[row.doc_id][row.start :][: row.length]
 
 
 def test_nothing_to_pack(spark):
