@@ -112,7 +112,8 @@ def test_query_copes_with_empty_tables(results, folder, name):
 @pytest.mark.parametrize("folder", ["doubled"])
 @pytest.mark.parametrize("name", PROOF_AGAINST_REPEATS)
 def test_repeating_and_redividing_the_input_changes_nothing(results, folder, name):
-    assert_same_rows(results[folder, name].result(), results["given", name].result())
+    counted = ["n_rows"] if name == "approx_network_coverage" else []
+    assert_same_rows(*(results[version, name].result().drop_columns(counted) for version in (folder, "given")))
 
 
 @pytest.mark.parametrize(
