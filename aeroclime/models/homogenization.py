@@ -105,7 +105,7 @@ def find_steps(days: DataFrame, catalog: DataFrame, test: StepTest = StepTest())
     A step in a pair happened some time between two shared days. It is the station's own when enough neighbours, and
     most of those that were there to see it, show a step of the same sign at about that time.
     """
-    segments = _segments(_differences(days.where("is_complete"), catalog, test), test)
+    segments = _segments(_differences(days.where("is_complete").drop("is_complete"), catalog, test), test)
     in_time = f"PARTITION BY {listed(STATION)}, is_rise ORDER BY earliest, first_date, usaf, wban"
     seen_until = f"max(first_date) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     sightings = derive(
