@@ -56,7 +56,8 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     """
     texts, trusted = id_and_text(docs), trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted")
     digests = texts.selectExpr("doc_id", "xxhash64(text) AS digest").join(trusted.distinct(), "doc_id", "left")
-    originals = summarize(digests, ["digest"], "min(doc_id) AS doc_id", "max(is_trusted) AS is_trusted").drop("digest")
+    firsts = summarize(digests, ["digest"], "min(doc_id) AS doc_id", "max(is_trusted) AS is_trusted")
+    originals = summarize(firsts, ["doc_id"], "max(is_trusted) AS is_trusted")
     marked = _with_words(join_matching_nulls(texts, as_join_side(stored(originals, "originals")), ["doc_id"]))
     words = marked.selectExpr("is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
