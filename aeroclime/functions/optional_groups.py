@@ -40,7 +40,7 @@ _FAMILIES = (
     ("AX", "123456", "weather_code:2+ period_hours:2+"),
     ("AY", "12", "weather_code:1+ period_hours:2+"),
     ("AZ", "12", "weather_code:1+ period_hours:2+"),
-    # Climate reference stations
+    # Instruments of climate stations
     ("CB", "12", "period_minutes:2 depth:s6++"),
     ("CF", "123", "fan_speed:4++"),
     ("CG", "123", "depth:s6++"),

@@ -26,7 +26,8 @@ DAILY_UNIT = ("station_order", "year")
 log = logging.getLogger(__name__)
 
 
-def _publish_hourly(means: DataFrame, output_dir: str, numbered: bool = False) -> DataFrame:
+def publish_hourly(means: DataFrame, output_dir: str, numbered: bool = False) -> DataFrame:
+    """Write the means of staged files as the ordered hourly table. Returns them, if `numbered` with their position."""
     ordered = (in_order if numbered else sorted_by)(means, "file_name", "date", "icao", "time_utc")
     publish_csv(ordered.drop("position", "file_name"), f"{output_dir}/{HOURLY_OUTPUT}")
     return ordered if numbered else means
@@ -55,7 +56,7 @@ def average_staging(spark: SparkSession, staging_dir: str, output_dir: str, numb
 
     Returns its rows with the staged file that each came from and, if `numbered`, its position in the table.
     """
-    return _publish_hourly(staged.hourly_means(read_staged_rows(spark, staging_dir, output_dir)), output_dir, numbered)
+    return publish_hourly(staged.hourly_means(read_staged_rows(spark, staging_dir, output_dir)), output_dir, numbered)
 
 
 def run_hourly_job(
@@ -103,7 +104,7 @@ def run_both_jobs(
 
     distinct = classic.without_repeats(reports.where("staged").drop("station_order", "staged"))
     means = materialize(classic.hourly_means(derive(distinct, time=cell_value("time"))))
-    hourly = _publish_hourly(means.selectExpr(f"{STAGED_NAME} AS file_name", "* EXCEPT (year)"), output_dir)
+    hourly = publish_hourly(means.selectExpr(f"{STAGED_NAME} AS file_name", "* EXCEPT (year)"), output_dir)
     daily = materialize(_local_days(reports, inputs, stations, years, seasons))
     _publish_daily(daily, output_dir)
     return _totals(status, hourly, daily)

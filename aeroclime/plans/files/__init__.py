@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aeroclime.jobs import loading, reports, staging, weather
 from aeroclime.jobs.ingest import STATUS_COLUMNS, raw_reports, report_station_years
 from aeroclime.measures import YEARS
+from aeroclime.operators import staged
 from aeroclime.plans.dataset import Dataset
+from aeroclime.session import materialize
 from aeroclime.sources import archives
 from aeroclime.sources.staging import read_own_files
 
@@ -87,7 +89,9 @@ def compact_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_from_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the staging folder as it stands by airport and UTC hour, and write the hourly table."""
     data = Dataset(spark, data_dir)
-    return weather.average_staging(spark, data.restore_staging(), data.new_folder("output"))
+    output_dir = data.new_folder("output")
+    means = staged.hourly_means(staging.read_staged_rows(spark, data.restore_staging(), output_dir))
+    return weather.publish_hourly(materialize(means), output_dir)
 
 
 def hourly_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,7 @@ def test_an_archive_batch_that_fails_midway_is_not_counted_twice(spark, tmp_path
 def test_repaired_archives_are_loaded_exactly_once_while_the_watch_runs(spark, tmp_path):
     landing, folder, whole = tmp_path / "landing", str(tmp_path / "stream"), packed(record(), record())
     landing.mkdir()
+    # Both broken downloads are made up for the test.
     for number, content in ((1, whole[:-9]), (2, b"")):
         (landing / archive_name(number, 2023)).write_bytes(content)
 
