@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from aeroclime.llm.arrays import Batches, bounds_of, flatten, small_batches
-from aeroclime.llm.tokens import ID, TextEncoder, encode_with, pack_ids, read_definition
+from aeroclime.llm.tokens import ID, TextEncoder, encode_with, read_definition
 
 MERGED_AWAY = -1
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -68,8 +68,8 @@ class MergeEncoder:
         self.added_pattern = re.compile(f"({longest_first or '(?!)'})")
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def __call__(self, chunks: list[str]) -> list[bytes]:
-        return pack_ids(map(self._ids, chunks))
+    def __call__(self, chunks: list[str]) -> list[list[int]]:
+        return list(map(self._ids, chunks))
 
     def _ids(self, text: str) -> list[int]:
         ids = []

@@ -1,8 +1,8 @@
 """Turning texts into token ids. A document's ids travel as one binary value of little-endian 32-bit integers."""
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -16,15 +16,16 @@ from aeroclime.llm.relations import id_and_text
 ID = np.dtype("<u4")
 TOKENS_SCHEMA = "doc_id bigint, n_tokens bigint, ids binary"
 
-CACHED_CHUNKS = 600_000
-CACHED_CHUNK_BYTES = 48
-CHUNKS_PER_CALL = 256
+ENCODING_BYTES = 6 << 20
+REMEMBERED_BYTES = 12 << 20
+WORDS_PER_STRING = 64
+STRINGS_PER_CALL = 64
 # The first bytes of all white space outside ASCII, in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 PUNCTUATION = b"!#$%&*,.:;?"
 PROBE = "It's  one of the\n\n 12 345 naïve , tests \t. Mr. X, e.g. a.m., etc.; C# and http://a.com? Yes! No:\xa0 y "
 
-ChunkEncoder = Callable[[list[str]], list[bytes]]
+ChunkEncoder = Callable[[list[str]], list[list[int]]]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,7 +43,7 @@ class TextEncoder:
 
     A chunk ends before a space that is followed by a visible character, and between a letter and a punctuation mark,
     as the usual word splitters always cut there. A tokenizer that fails to show this on a probe gets whole texts
-    instead. `encode_chunks` gives the packed ids of new chunks, and defaults to the tokenizer itself.
+    instead. `encode_chunks` gives the ids of new chunks, and defaults to the tokenizer itself.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode_chunks: ChunkEncoder | None = None):
@@ -51,8 +52,8 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.encode_chunks = encode_chunks
-        self.cache: dict[str, bytes] = {}
+        self.encode_chunks = encode_chunks or self._ids
+        self._forget()
         added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.follows_space = np.arange(256) > ord(" ")
         self.follows_space[[*WIDE_SPACE_LEADS, *(token[0] for token in added)]] = False
@@ -61,7 +62,7 @@ class TextEncoder:
         is_probe_right = self.encode(pa.array([PROBE]))[0].tolist() == self._ids([PROBE])[0]
         if not is_probe_right or any(b" " in token for token in added):
             self.follows_space[:] = self.follows_letter[:] = False
-            self.cache.clear()
+            self._forget()
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's bounds in them. `end_id`, if given, closes every text."""
@@ -75,40 +76,44 @@ class TextEncoder:
         is_cut[text_bounds[1:] - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = binaries(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed(chunks.dictionary.cast(pa.string()).to_pylist()), pa.large_binary())
-        ids, chunk_bounds = flatten(packed.take(chunks.indices), ID)
+        ids, chunk_bounds = flatten(self._packed(binaries(data, cuts)), ID)
         bounds = chunk_bounds[np.searchsorted(cuts, text_bounds)]
         if end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _packed(self, chunks: list[str]) -> list[bytes]:
-        if len(self.cache) > CACHED_CHUNKS:
-            self.cache.clear()
-        packed = list(map(self.cache.get, chunks))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        encode_chunks = self.encode_chunks or self._by_tokenizer
-        for first in range(0, len(missing), CHUNKS_PER_CALL):
-            some = missing[first : first + CHUNKS_PER_CALL]
-            for place, ids in zip(some, encode_chunks([chunks[place] for place in some])):
-                packed[place] = ids
-                if len(chunks[place]) <= CACHED_CHUNK_BYTES:
-                    self.cache[chunks[place]] = ids
-        return packed
-
-    def _by_tokenizer(self, chunks: list[str]) -> list[bytes]:
-        """Words are encoded in one string where token sizes can tell them apart again, which halves the cost."""
-        words = [chunk for chunk in chunks if chunk[0] == " " and chunk[1:] and self.follows_space[chunk.encode()[1]]]
-        packed = {}
-        if words and self.token_bytes is not None:
-            ids = np.array(self._ids(["".join(words)])[0], ID)
-            word_bounds = flatten(pa.array(words))[1]
-            bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), word_bounds).clip(max=len(ids))
-            packed = dict(zip(words, binaries(ids, bounds).to_pylist()))
-        others = [chunk for chunk in chunks if chunk not in packed]
-        packed.update(zip(others, pack_ids(self._ids(others))))
-        return [packed[chunk] for chunk in chunks]
+    def _forget(self) -> None:
+        self.known_chunks = self.known_ids = pa.array([], pa.binary())
+
+    def _packed(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk. The known chunks keep their numbers, so those after them are the new ones."""
+        if self.known_chunks.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        n_known, numbered = len(self.known_chunks), pa.concat_arrays([self.known_chunks, chunks]).dictionary_encode()
+        self.known_chunks = numbered.dictionary
+        self.known_ids = pa.concat_arrays([self.known_ids, self._encoded(numbered.dictionary[n_known:])])
+        return self.known_ids.take(numbered.indices[n_known:])
+
+    def _encoded(self, chunks: pa.Array) -> pa.Array:
+        """Words are encoded many to a string where token sizes can tell them apart again, which halves the cost."""
+        data, bounds = flatten(chunks)
+        is_word = (np.diff(bounds) > 1) & (data[bounds[:-1]] == ord(" ")) & (self.token_bytes is not None)
+        is_word[is_word] = self.follows_space[data[bounds[:-1][is_word] + 1]]
+        others = binaries(*self._flat_ids(chunks.filter(~is_word)))
+        if not is_word.any():
+            return others
+        data, bounds = flatten(chunks.filter(is_word))
+        ids, _ = self._flat_ids(binaries(data, np.append(bounds[:-1:WORDS_PER_STRING], bounds[-1])))
+        words = binaries(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds).clip(max=len(ids)))
+        return pa.concat_arrays([others, words]).take(np.argsort(np.argsort(is_word, kind="stable"), kind="stable"))
+
+    def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = array("I"), []
+        for first in range(0, len(texts), STRINGS_PER_CALL):
+            for found in self.encode_chunks(texts[first : first + STRINGS_PER_CALL].view(pa.string()).to_pylist()):
+                ids.fromlist(found)
+                sizes.append(len(found))
+        return np.array(ids, ID), bounds_of(sizes)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -123,20 +128,12 @@ def _token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def pack_ids(lists: Iterable[list[int]]) -> list[bytes]:
-    """Each list of ids in its binary form."""
-    lists = list(lists)
-    packed = np.fromiter(chain.from_iterable(lists), ID).tobytes()
-    bounds = bounds_of(np.fromiter(map(len, lists), np.int64)) * ID.itemsize
-    return [packed[start:end] for start, end in pairwise(bounds.tolist())]
-
-
 def encode_with(docs: DataFrame, make_encoder: Callable[[], TextEncoder], end_id: int | None = None) -> DataFrame:
     """The doc_id, n_tokens and ids of every document, by an encoder that each task makes for itself."""
 
     def encode(batches: Batches) -> Batches:
         encoder = None
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, n_bytes=ENCODING_BYTES):
             encoder = encoder or make_encoder()
             ids, bounds = encoder.encode(batch["text"], end_id)
             packed = binaries(ids, bounds)
