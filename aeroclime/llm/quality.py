@@ -23,6 +23,7 @@ from aeroclime.operators.lookup import join_matching_nulls
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
+PRIOR_COUNT = 10
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
 # The hashes of the n-grams that end in word i.
@@ -50,8 +51,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
 def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[int]:
     """Per bucket, the log-ratio of its share in the documents whose doc_id is trusted to its share in all documents.
 
-    The corpus is scaled to the size of the trusted part and one is added to both counts, so a ratio without evidence
-    is near 0. Without trusted documents all are 0. Copies of a text count once, or a good text with very many copies
+    The corpus is scaled to the size of the trusted part and a prior is added to both counts, so a ratio without
+    evidence is near 0. Without trusted documents all are 0. Copies of a text count once, or a good text with very many copies
     would make its own n-grams look typical of the raw corpus.
     """
     texts, trusted = id_and_text(docs), trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted")
@@ -67,7 +68,8 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     trusted_share = sum(row.n_trusted for row in counts) / max(sum(row.n_raw for row in counts), 1)
     ratios = [0] * 2**bucket_bits
     for row in counts:
-        ratios[row.bucket] = round(RATIO_SCALE * math.log((row.n_trusted + 1) / (row.n_raw * trusted_share + 1)))
+        ratio = (row.n_trusted + PRIOR_COUNT) / (row.n_raw * trusted_share + PRIOR_COUNT)
+        ratios[row.bucket] = round(RATIO_SCALE * math.log(ratio))
     return ratios
 
 
