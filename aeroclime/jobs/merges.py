@@ -44,7 +44,7 @@ def insert_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], arri
             if first is None:
                 return
             stored = stored.where(f"{arrival} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-        held = Lookup(rows.select(*keys)).join(stored.select(*keys), keys, "left_semi")
+        held = Lookup(rows.select(*keys), salted=False).join(stored.select(*keys), keys, "left_semi")
         rows = rows.join(held, list(keys), "left_anti").selectExpr(*rows.columns)
     table.add(rows)
 
@@ -54,7 +54,7 @@ def beside_stored(table: StoredTable, rows: DataFrame) -> DataFrame:
     if not table.version():
         return rows
     rows = materialize(rows)
-    touched = Lookup(rows.select(table.keys).distinct())
+    touched = Lookup(rows.select(table.keys).distinct(), salted=False)
     return rows.unionByName(touched.join(table.read_around(touched.rows), table.keys, "left_semi"))
 
 
@@ -62,7 +62,7 @@ def pool_with_stored(table: StoredTable, rows: DataFrame, group: Sequence[str])
     """Add those of the distinct `rows` that the table lacks, and return all its rows in the groups that they touch."""
     pooled = rows = materialize(rows)
     if table.version():
-        touched = Lookup(rows.select(*group).distinct())
+        touched = Lookup(rows.select(*group).distinct(), salted=False)
         known = materialize(touched.join(table.read_around(touched.rows), group, "left_semi"))
         rows = join_matching_nulls(rows, known, rows.columns, "left_anti")
         pooled = rows.unionByName(known)

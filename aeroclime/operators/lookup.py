@@ -35,12 +35,13 @@ class Lookup:
 
     Station lists grow with the network, and Spark cannot estimate their size through the joins that build them, so
     it would shuffle the facts before learning that it need not have. A lookup within the broadcast limit is
-    broadcast. A larger one is joined on its keys plus a salt, which spreads a hot key over many tasks.
+    broadcast. A larger one is joined on its keys plus a salt, which spreads a hot key over many tasks. That
+    multiplies the dimension, so pass `salted=False` for one that has about as many keys as the facts.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, salted: bool = True):
         row_bytes = " + ".join([f"{SLOT_BYTES}L", *map(_bytes_of, rows.schema)])
-        self.rows = materialize(rows)
+        self.rows, self.is_salted = materialize(rows), salted
         # Told that there is only one partition, Spark sums it without a shuffle.
         measured = self.rows.coalesce(1) if self.rows.rdd.getNumPartitions() == 1 else self.rows
         (self.n_bytes,) = measured.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
@@ -54,6 +55,8 @@ class Lookup:
         spark = self.rows.sparkSession
         if self.n_bytes <= broadcast_limit(spark):
             return join_matching_nulls(facts, F.broadcast(self.rows), keys, how)
+        if not self.is_salted:
+            return join_matching_nulls(facts, self.rows.hint("merge"), keys, how)
         salts = int(spark.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
         # The partition number, unlike a random salt, comes out the same when a lost task is run again.
         salted = facts.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")

@@ -129,7 +129,7 @@ class StoredTable:
         """Only the keys of the upper layers are gathered, so the bulk of a partition is not shuffled for a few."""
         rows, upper = self._scan(state, layers), {path: held[1:] for path, held in layers.items()}
         if self.keys and any(upper.values()):
-            newest = Lookup(summarize(self._scan(state, upper), self.keys, "max(layer) AS newest_layer"))
+            newest = Lookup(summarize(self._scan(state, upper), self.keys, "max(layer) AS newest_layer"), salted=False)
             rows = newest.join(rows, self.keys, "left").where("newest_layer IS NULL OR newest_layer = layer")
         return rows.drop("layer", "newest_layer")
 
