@@ -14,16 +14,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeroclime.functions.text import listed
-from aeroclime.llm.relations import TEXT, as_join_side, id_and_text, stored
+from aeroclime.llm.relations import TEXT, as_join_side, id_and_text
 from aeroclime.operators.frames import derive, filter_after, summarize
-from aeroclime.operators.lookup import join_matching_nulls
+from aeroclime.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 PRIOR_COUNT = 10
+COMMON_TEXT_SHARE = 1e-5
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
 # The hashes of the n-grams that end in word i.
@@ -48,23 +50,32 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return derive(hashes, pairs="transform(hashes, (hash, i) -> xxhash64(get(hashes, i - 1), hash))")
 
 
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add a `weight`: 1, except that all copies of a very common text together weigh 1.
+
+    Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus. At most
+    1 / COMMON_TEXT_SHARE texts can be that common, which bounds the broadcast.
+    """
+    digested = derive(texts, digest="xxhash64(text)")
+    counts = summarize(digested, ["digest"], "count(*) AS n_copies")
+    common = counts.where(f"n_copies > {max(1, COMMON_TEXT_SHARE * texts.count())}")
+    return derive(digested.join(F.broadcast(materialize(common)), "digest", "left"), weight="coalesce(1 / n_copies, 1)")
+
+
 def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[int]:
     """Per bucket, the log-ratio of its share in the documents whose doc_id is trusted to its share in all documents.
 
     The corpus is scaled to the size of the trusted part and a prior is added to both counts, so a ratio without
-    evidence is near 0. Without trusted documents all are 0. Copies of a text count once, or a good text with very many copies
-    would make its own n-grams look typical of the raw corpus.
+    evidence is near 0. Without trusted documents all are 0.
     """
-    texts, trusted = id_and_text(docs), trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted")
-    digests = texts.selectExpr("doc_id", "xxhash64(text) AS digest").join(trusted.distinct(), "doc_id", "left")
-    firsts = summarize(digests, ["digest"], "min(doc_id) AS doc_id", "max(is_trusted) AS is_trusted")
-    originals = summarize(firsts, ["doc_id"], "max(is_trusted) AS is_trusted")
-    marked = _with_words(join_matching_nulls(texts, as_join_side(stored(originals, "originals")), ["doc_id"]))
-    words = marked.selectExpr("is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
+    trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
+    marked = _with_words(_weighted(id_and_text(docs)).join(as_join_side(trusted), "doc_id", "left"))
+    words = marked.selectExpr("weight", "is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
-    ngrams = words.selectExpr("is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
+    ngrams = words.selectExpr("weight", "is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
     bucket = f"int(ngram & {2**bucket_bits - 1}) AS bucket"
-    counts = summarize(ngrams, [bucket], "count(*) AS n_raw", "count(is_trusted) AS n_trusted").collect()
+    totals = ("sum(weight) AS n_raw", "sum(if(is_trusted, weight, 0)) AS n_trusted")
+    counts = summarize(ngrams, [bucket], *totals).collect()
     trusted_share = sum(row.n_trusted for row in counts) / max(sum(row.n_raw for row in counts), 1)
     ratios = [0] * 2**bucket_bits
     for row in counts:

@@ -45,6 +45,11 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, broadcast_ids):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(120), 119, None])
 
 
+def test_a_good_text_stays_however_many_untrusted_copies_it_has(spark):
+    docs = documents(spark, [prose(seed, 100) for seed in range(100)] + [prose(100, 100)] * 100)
+    assert quality.keep_good(docs, quality.fit(docs, docs.where("doc_id < 80"))).count() == 200
+
+
 def test_without_trusted_or_any_documents(spark):
     docs = documents(spark, [prose(1, 100)])
     assert not any(quality.fit(docs, docs.limit(0)))
