@@ -101,7 +101,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """The doc_id, n_tokens and packed ids of every document.
 
     Nothing is added, truncated or padded. The string of a special token gives that token, a character outside the
-    vocabulary is left out, and a null or empty text has no ids. Each row is encoded on its own, repeated or not.
+    vocabulary is left out, and a null or empty text has no ids. Each row is encoded on its own, repeated or not. Long
+    texts are encoded whole, and of equal merges the leftmost comes first. A null doc_id is kept. Other columns are
+    ignored, and no rows give no rows.
     """
     definition = read_definition(tokenizer_path)
     _supported_spec(definition)

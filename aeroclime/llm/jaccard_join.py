@@ -145,8 +145,9 @@ def similarity_classes(
 
     Words are runs of characters other than ASCII white space, compared exactly. A text of fewer than `shingle_words`
     words is a single shingle, so null and empty texts are copies of each other. A similarity equal to the threshold is
-    a link. Rows with the same doc_id are one document, whose text is that with the least digest. A row without a
-    doc_id cannot be named in a link and is left out.
+    a link. Rows with the same doc_id are one document, whose text is that with the least digest. A row without a doc_id
+    cannot be named in a link and is left out. Long texts are compared whole. Other columns are ignored, and no rows
+    give no rows.
     """
     classified = _classified(docs, shingle_words, threshold, forest, block_bytes)
     return classified.selectExpr("doc_id", "class_id", "n_alike - 1 AS n_links")

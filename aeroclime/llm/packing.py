@@ -102,7 +102,8 @@ def pack(tokens: DataFrame, capacity: int = 1024, search: Search = Search()) ->
 
     Gives doc_id, piece (from 0), start, length, ids_crc32, a sequence_id from 0 and the piece's offset there, without
     gaps. Only a longer document is cut, and only its first piece may be short. One with null or no ids has no piece.
-    Repeated rows are all placed, and pieces of equal length take their slots by doc_id.
+    Repeated rows are all placed, and pieces of equal length take their slots by doc_id. A null doc_id is kept. Other
+    columns are ignored, and no rows give no rows.
     """
     pieces = materialize(_cut(tokens, capacity).select(*PIECE_COLUMNS))
     items = dict(sorted(summarize(pieces, ["length"], "count(*)").collect()))

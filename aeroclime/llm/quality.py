@@ -30,6 +30,7 @@ COMMON_TEXT_SHARE = 1e-5
 RATIO_SCALE = 1000
 # The hashes of the n-grams that end in word i.
 NGRAMS = ("hashes[i]", "pairs[i]", "hash(substring(word, -2))")
+# When windows are sorted, the low bits of a window's hash carry its start.
 POSITION_MASK = 2**28 - 1
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -121,7 +122,9 @@ def assess(docs: DataFrame, ratios: Sequence[int], thresholds: Thresholds = Thre
 
     Gives doc_id, n_words, word_chars (code points in words), n_symbols, n_dup_lines (lines with a word that repeat an
     earlier line), n_repeat_words (words in a window of eight that occurs twice or more), base_failed (too short or too
-    repetitive), kept and log_ratio. A null or empty text has zeros throughout and is not kept.
+    repetitive), kept and log_ratio. A null or empty text has zeros throughout and is not kept. A value exactly at its
+    threshold passes. Long texts are read whole, repeated rows repeat their result and a null doc_id is kept. Other
+    columns are ignored, and no rows give no rows.
     """
     judged = _judged(id_and_text(docs), ratios, thresholds)
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")

@@ -252,7 +252,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's doc_id, n_tokens, n_known (those seen in training) and two log10 probabilities.
 
     `base_score` is that of the root alone, a unigram model, and `score` that of the tree. A null or empty text is just
-    the end token. Rows with the same doc_id, or without one, are taken for copies and give one row: their mean.
+    the end token. Rows with the same doc_id, or without one, are taken for copies and give one row: their mean. Long
+    texts are scored whole. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(docs)
     in_tree = _scores_in_tree(texts, model.tree, model.n_tokens > 0)

@@ -51,7 +51,8 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Scheme =
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Scheme = Scheme()) -> DataFrame:
     """The `keys` and `fingerprint` of every document. Equal texts have equal fingerprints, and null is as empty.
 
-    Rows with equal keys, null ones too, are one document. Anchors are reduced in the task that finds them.
+    Rows with equal keys, null ones too, are one document. Anchors are reduced in the task that finds them. Long texts
+    are read whole, and of equal anchors the first counts. Other columns are ignored, and no rows give no rows.
     """
     carried = [identifier(key) for key in keys]
     entry = f"shiftleft(shiftrightunsigned(anchor, 33), 32) + position + {scheme.k} AS _entry"

@@ -84,9 +84,10 @@ def _segment(batch: pa.RecordBatch) -> bytes:
 def write_token_files(tokens: DataFrame, folder: str, max_bits: int = 18, block_ids: int = 256) -> None:
     """Write rows of doc_id and packed ids into a new or empty `folder`, one file per range of doc_ids.
 
-    `tokens` is read more than once, so it should be stored. Ids are coded before they are shuffled into order. Null
-    ids count as none. Rows with the same doc_id are all written, in the order of their bytes. A row without a doc_id
-    has no place in the order and is left out.
+    `tokens` is read more than once, so it should be stored. Ids are coded before they are shuffled into order. Null ids
+    count as none. Rows with the same doc_id are all written, in the order of their bytes. A row without a doc_id has no
+    place in the order and is left out. A long document simply has more blocks. Other columns are ignored, and no rows
+    give no files.
     """
     target = Folder(folder)
     if target.entries():

@@ -184,7 +184,9 @@ def _toxicity(model: ToxicityModel) -> Column:
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Each document's doc_id, its `score` from 0 to 1, and `predicted`: 1 from `threshold` on, else 0.
 
-    Only the text enters the score. A null or empty one scores as any text without a term does.
+    Only the text enters the score. A null or empty one scores as any text without a term does. Long texts are read
+    whole, repeated rows repeat their score and a null doc_id is kept. Other columns are ignored, and no rows give no
+    rows.
     """
     scored = id_and_text(docs).select("doc_id", _toxicity(model).alias("score"))
     return scored.selectExpr("*", f"int(score >= {threshold}) AS predicted")

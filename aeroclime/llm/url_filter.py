@@ -151,6 +151,8 @@ def judge(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), thresho
 
     The host follows the first `://`, with A to Z in lower case; the path follows it up to `?` or `#`. Both are empty
     for a null URL or one without `://`. Where no rule fits, `rule` is null and a probability above `threshold` blocks.
+    Long URLs are read whole, repeated rows repeat their result and a null page_id is kept. Other columns are ignored,
+    and no rows give no rows.
     """
     rated = derive(_described(pages, "page_id"), **{f"{affix}_rate": _rate(affix, model) for affix in AFFIXES})
     # Summed as an array, the trees stay out of one generated method that would be too long to compile.

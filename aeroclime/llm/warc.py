@@ -98,7 +98,8 @@ def write_archives(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the largest page_id is the response and the others
     revisit it. A page without an id is always a response, and a repeated row repeats its record. A null html is an
-    empty payload, a null url is `about:blank`, and spaces and control characters in a url are percent-encoded.
+    empty payload, a null url is `about:blank`, and spaces and control characters in a url are percent-encoded. Long
+    pages are written whole. Other columns are ignored, and no rows give no files.
     """
     target = Folder(folder)
     if target.entries():

@@ -3,13 +3,14 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from aeroclime.llm import queries
 from aeroclime.llm.bin_genetics import best_fit, crossover, evolve, fitness, founders, mutate
-from aeroclime.llm.packing import Search, assemble, pack, search_packing
+from aeroclime.llm.packing import Search, _live_an_epoch, assemble, pack, search_packing
 from aeroclime.llm.tokens import ID, tokenize, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_table
 
@@ -76,6 +77,14 @@ def test_evolution_improves_on_its_founders():
     assert fitness(evolve(population, 1000, 6, 150, Random(0))[0]) < min(map(fitness, population))
 
 
+def test_an_island_sends_its_best_packing_to_the_next():
+    last_island = pa.record_batch({"island": [2], "rank": [0]})
+    (batch,) = _live_an_epoch(triplets(50), 1000, Search(islands=3), 0, iter([last_island]))
+    *residents, migrant = batch.to_pylist()
+    assert {row["island"] for row in residents} == {2} and migrant["island"] == 0
+    assert migrant["kinds"] == residents[0]["kinds"] and migrant["n_bins"] == min(row["n_bins"] for row in residents)
+
+
 def test_islands_beat_best_fit_at_any_scale_and_repeat_themselves(spark):
     items = {length: n * 10**9 for length, n in triplets(300).items()}
     packing = search_packing(spark, items, 1000)
