@@ -51,7 +51,9 @@ def stretches(values: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of values that hold about `n_bytes` each. No value is cut."""
     starts = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts, len(values)]))
+    # Python workers outlive their tasks, and Arrow would keep what was used for these values.
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = SLICE_BYTES) -> Batches:

@@ -52,7 +52,7 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self.encode_chunks = encode_chunks or self._ids
+        self.encode_chunks = encode_chunks
         self._forget()
         added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         self.follows_space = np.arange(256) > ord(" ")
@@ -108,9 +108,9 @@ class TextEncoder:
         return pa.concat_arrays([others, words]).take(np.argsort(np.argsort(is_word, kind="stable"), kind="stable"))
 
     def _flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = array("I"), []
+        ids, sizes, encode_chunks = array("I"), [], self.encode_chunks or self._ids
         for first in range(0, len(texts), STRINGS_PER_CALL):
-            for found in self.encode_chunks(texts[first : first + STRINGS_PER_CALL].view(pa.string()).to_pylist()):
+            for found in encode_chunks(texts[first : first + STRINGS_PER_CALL].view(pa.string()).to_pylist()):
                 ids.fromlist(found)
                 sizes.append(len(found))
         return np.array(ids, ID), bounds_of(sizes)
@@ -138,6 +138,7 @@ def encode_with(docs: DataFrame, make_encoder: Callable[[], TextEncoder], end_id
             ids, bounds = encoder.encode(batch["text"], end_id)
             packed = binaries(ids, bounds)
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "ids": packed})
+            pa.default_memory_pool().release_unused()
 
     return id_and_text(docs).mapInArrow(encode, TOKENS_SCHEMA)
 
