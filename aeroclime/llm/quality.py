@@ -5,7 +5,7 @@ multinomial over the hash buckets is estimated from the trusted documents and on
 al., "Data Selection for Language Models via Importance Resampling" (2023). A document's score is its mean
 log-likelihood ratio per n-gram, and a fixed threshold decides: nothing is drawn at random.
 
-Everything is a Spark SQL expression. Counting shuffles digests and one row per bucket and task; judging, nothing.
+Everything is a Spark SQL expression. Counting shuffles sketches and one row per bucket and task; judging, nothing.
 """
 
 import json
@@ -25,7 +25,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 PRIOR_COUNT = 10
-COMMON_TEXT_SHARE = 1e-5
+SKETCH_SHINGLES = 6
+COMMON_SHINGLE_SHARE = 1e-5
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
 # The hashes of the n-grams that end in word i.
@@ -51,16 +52,38 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return derive(hashes, pairs="transform(hashes, (hash, i) -> xxhash64(get(hashes, i - 1), hash))")
 
 
-def _weighted(texts: DataFrame) -> DataFrame:
-    """Add a `weight`: 1, except that all copies of a very common text together weigh 1.
+def _exploded(rows: DataFrame, items: str, item: str, *carried: str) -> DataFrame:
+    """The `carried` columns with each place `i` and `item` of an array.
 
-    Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus. At most
-    1 / COMMON_TEXT_SHARE texts can be that common, which bounds the broadcast.
+    For a plain explode, Spark would compute the array once more, with all that it is made of, to skip empty ones.
     """
-    digested = derive(texts, digest="xxhash64(text)")
-    counts = summarize(digested, ["digest"], "count(*) AS n_copies")
-    common = counts.where(f"n_copies > {max(1, COMMON_TEXT_SHARE * texts.count())}")
-    return derive(digested.join(F.broadcast(materialize(common)), "digest", "left"), weight="coalesce(1 / n_copies, 1)")
+    return rows.selectExpr(*carried, f"posexplode_outer({items}) AS (i, {item})").where("i IS NOT NULL")
+
+
+def _with_sketch(rows: DataFrame) -> DataFrame:
+    """Add the words and a `sketch`, the least hashes of their five-word shingles. Near copies share most of it."""
+    shingles = "transform(pairs, (pair, i) -> xxhash64(get(hashes, i - 4), get(pairs, i - 2), pair))"
+    return derive(_with_words(rows), sketch=f"array_distinct(slice(sort_array({shingles}), 1, {SKETCH_SHINGLES}))")
+
+
+def _common_shingles(texts: DataFrame) -> DataFrame:
+    """Each `shingle` that many sketches hold, with their number. There are at most 600,000 at any size of corpus."""
+    counts = summarize(_exploded(_with_sketch(texts), "sketch", "shingle"), ["shingle"], "count(*) AS n_texts")
+    return materialize(counts.where(f"n_texts > {max(1, COMMON_SHINGLE_SHARE * texts.count())}"))
+
+
+def _weighted(sketched: DataFrame, common: DataFrame) -> DataFrame:
+    """Add a `weight`: 1, except that a large family of copies and near copies together weighs about 1.
+
+    Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus. The family's size
+    is the median count over a text's sketch, so neither a few edits nor a short shared passage changes it.
+    """
+    counts = [f"n_texts_{place}" for place in range(SKETCH_SHINGLES)]
+    for place, count in enumerate(counts):
+        side = F.broadcast(common.toDF("shingle", count))
+        sketched = sketched.join(side, F.expr(f"get(sketch, {place}) = shingle"), "left").drop("shingle")
+    median = f"sort_array(array({listed(counts)}), false)[int((size(sketch) - 1) DIV 2)]"
+    return derive(sketched, weight=f"coalesce(1 / {median}, 1)")
 
 
 def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[int]:
@@ -70,8 +93,9 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     evidence is near 0. Without trusted documents all are 0.
     """
     trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    marked = _with_words(_weighted(id_and_text(docs)).join(as_join_side(trusted), "doc_id", "left"))
-    words = marked.selectExpr("weight", "is_trusted", "hashes", "pairs", "posexplode(words) AS (i, word)")
+    texts = id_and_text(docs)
+    marked = _weighted(_with_sketch(texts.join(as_join_side(trusted), "doc_id", "left")), _common_shingles(texts))
+    words = _exploded(marked, "words", "word", "weight", "is_trusted", "hashes", "pairs")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
     ngrams = words.selectExpr("weight", "is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
     bucket = f"int(ngram & {2**bucket_bits - 1}) AS bucket"

@@ -50,6 +50,22 @@ def test_a_good_text_stays_however_many_untrusted_copies_it_has(spark):
     assert quality.keep_good(docs, quality.fit(docs, docs.where("doc_id < 80"))).count() == 200
 
 
+def test_a_good_text_stays_when_its_untrusted_near_copies_are_a_third_of_the_corpus(spark):
+    words = prose(100, 100).split()
+    family = [" ".join([*words[:at], prose(500 + at, 1), *words[at + 1 :]]) for at in range(100)]
+    docs = documents(spark, [prose(seed, 100) for seed in range(300, 500)] + family)
+    assert quality.keep_good(docs, quality.fit(docs, docs.where("doc_id < 150"))).count() == 300
+
+
+def test_junk_that_shares_a_footer_is_not_taken_for_one_family(spark):
+    footer = prose(999, 25)
+    good = [f"{prose(seed, 200)}\n{footer}" for seed in range(100)]
+    junk = [f"{prose(seed, 200).upper().replace(' ', '!! ')}\n{footer}" for seed in range(200, 230)]
+    docs = documents(spark, good + junk)
+    kept = quality.keep_good(docs, quality.fit(docs, docs.where("doc_id < 70")))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 def test_without_trusted_or_any_documents(spark):
     docs = documents(spark, [prose(1, 100)])
     assert not any(quality.fit(docs, docs.limit(0)))
