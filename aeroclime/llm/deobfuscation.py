@@ -17,23 +17,35 @@ from aeroclime.llm.arrays import Batches, bounds_of, flatten, places, small_batc
 from aeroclime.llm.relations import id_and_text
 from aeroclime.operators.frames import summarize
 
+# Cyrillic and then Greek letters that pass for Latin ones.
+FOREIGN_LOOK_ALIKES = {
+    "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "ѕ": "s", "і": "i", "ј": "j",
+    "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u",
+}
 # The letters for which a digit or symbol commonly stands.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il",
-}
-SEPARATORS = " ._*-"
+} | FOREIGN_LOOK_ALIKES
+# The soft hyphen and the characters without width, which split a word unseen.
+INVISIBLE = "\xad\u200b\u200c\u200d\u2060\ufeff"
+SEPARATORS = f"{INVISIBLE} ._*/~-"
+WIDEST_GAP = 3
 
 # The channel's log-probabilities.
 LOOK_ALIKE, SYMBOL_MEANT = -0.7, -3.0
 STRETCHED, DOUBLED = -0.7, -5.0
 SPACING_ADDED, SPACING_MEANT = -0.1, -3.0
 
-LETTER, GLYPH = "a-zß-ɏ", "a-zß-ɏ0-9@$"
-_TRIPLES = "|".join(letter * 3 for letter in string.ascii_lowercase)
-_SIGNS = f"[{LETTER}][0-9@$]|[0-9@$][{LETTER}]|[{GLYPH}][!+|][{GLYPH}]|{_TRIPLES}"
-_SPACED_OUT = f"(?:^|[^{GLYPH}])[{GLYPH}](?:[{SEPARATORS}][{GLYPH}]){{2,}}(?:$|[^{GLYPH}])"
-SUSPECT = f"{_SPACED_OUT}|[!+|]?[{GLYPH}]*(?:{_SIGNS}|[!+|][{LETTER}])(?:[!+|]?[{GLYPH}])*"
+LETTER, STAND_IN = "a-zß-ɏ", "0-9@$" + "".join(FOREIGN_LOOK_ALIKES)
+GLYPH = LETTER + STAND_IN
+_INNER = f"[!+|{INVISIBLE}]"
+_DOUBLES, _TRIPLES = ("|".join(letter * times for letter in string.ascii_lowercase) for times in (2, 3))
+_SIGNS = f"[{LETTER}][{STAND_IN}]|[{STAND_IN}][{LETTER}]|[{GLYPH}]{_INNER}[{GLYPH}]|{_TRIPLES}|(?:{_DOUBLES}){{3}}"
+# The gaps within a spaced-out word are equally wide, so a wider one ends it.
+_GAPS = "|".join(f"(?:[{SEPARATORS}]{{{width}}}[{GLYPH}]){{2,}}" for width in range(1, WIDEST_GAP + 1))
+_SPACED_OUT = f"(?:^|[^{GLYPH}])[{GLYPH}](?:{_GAPS})(?:$|[^{GLYPH}])"
+SUSPECT = f"{_SPACED_OUT}|[!+|]?[{GLYPH}]*(?:{_SIGNS}|[!+|][{LETTER}])(?:{_INNER}?[{GLYPH}])*"
 MARK = "\x00"
 
 # The model's symbols: a word boundary, a to z, any digit and any character outside ASCII.
@@ -93,16 +105,19 @@ def character_model(docs: DataFrame) -> np.ndarray:
 def lattice(span: str) -> list[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and the channel's log-probability of that."""
     runs = [(character, len(list(run))) for character, run in groupby(span)]
+    # One doubled letter is ordinary spelling; a span that repeats most of its letters was stretched.
+    doubled = STRETCHED if sum(n > 1 for _, n in runs) > max(2, len(runs) / 2) else DOUBLED
     columns = []
     for place, (character, n) in enumerate(runs):
         if character in SEPARATORS and 0 < place < len(runs) - 1:
             columns.append([(character * n, SPACING_MEANT), ("", SPACING_ADDED)])
             continue
-        letters = [(character, 0.0)] if character.isalpha() else []
+        is_letter = character.isalpha() and character not in LOOK_ALIKES
+        letters = [(character, 0.0)] if is_letter else []
         letters += [(letter, LOOK_ALIKE) for letter in LOOK_ALIKES.get(character, "")]
-        repeats = [(n, 0.0), (2, STRETCHED), (1, STRETCHED)] if n > 2 else [(n, 0.0), (1, DOUBLED)][:n]
+        repeats = [(n, 0.0), (2, STRETCHED), (1, STRETCHED)] if n > 2 else [(n, 0.0), (1, doubled)][:n]
         readings = [(letter * times, cost + more) for letter, cost in letters for times, more in repeats]
-        columns.append(readings if character.isalpha() else [(character * n, SYMBOL_MEANT), *readings])
+        columns.append(readings if is_letter else [(character * n, SYMBOL_MEANT), *readings])
     return columns
 
 

@@ -2,7 +2,8 @@
 
 Texts are first restored (see `deobfuscation`). The score is a logistic regression over a lexicon learned from
 labelled documents, whose terms are words and the stems that open them. Terms can only raise a score, so an insult
-counts as much in a long text as in a short one and cannot be buried under harmless words.
+counts as much in a long text as in a short one and cannot be buried under harmless words. A term that clean texts use
+too is measured against what a clean text of that length would hold by chance.
 """
 
 from collections.abc import Iterator
@@ -38,6 +39,11 @@ LONGEST_TERM = 64
 PUNCTUATION_TO_SPACE = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Punctuation outside ASCII that clings to words.
 WIDE_PUNCTUATION = " ¡«»¿–—‘’‚“”„…"
+RESTORED_WORD = r"[a-z0-9\P{ASCII}]+"
+# A text is a full witness for a term that it uses once in so many words, and counts in proportion below that.
+WITNESS_WORDS = 100
+# Words come in bursts, so a clean text may hold a term many times more often than the mean rate suggests.
+CHANCE_MARGIN = 10
 FITTING_STEPS = 200
 PRIOR_LOG_ODDS = -4.0
 
@@ -46,29 +52,36 @@ PRIOR_LOG_ODDS = -4.0
 class Training:
     """At most `max_examples` labelled documents are learned from, and the lexicon has at most `max_terms` terms.
 
-    A term must be toxic in `min_precision` of its documents and have a likelihood-ratio statistic of `min_evidence`.
+    A term must be toxic in `min_precision` of its witnesses and have a likelihood-ratio statistic of `min_evidence`.
     `lasso` and `ridge` are the penalties on the weights.
     """
 
     max_examples: int = 200_000
     max_terms: int = 20_000
     min_precision: float = 0.3
-    min_evidence: float = 10.0
+    min_evidence: float = 6.0
     lasso: float = 0.1
     ridge: float = 0.1
 
 
+class Lexicon(NamedTuple):
+    """Terms, and how often each occurs per word of clean text."""
+
+    terms: pa.Array
+    clean_rates: np.ndarray
+
+
 class ToxicityModel(NamedTuple):
     """The character model, the lexicon with each term's weight, and the log-odds of a document without any term."""
 
     characters: np.ndarray
-    terms: pa.Array
+    lexicon: Lexicon
     weights: np.ndarray
     intercept: float
 
 
-def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different terms of restored texts, and for every occurrence the number of its text and of its term."""
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The different terms of restored texts, the text and the term of every occurrence, and the words of each text."""
     data, bounds = flatten(texts)
     bare = binaries(np.frombuffer(data.tobytes().translate(PUNCTUATION_TO_SPACE), np.uint8), bounds)
     words, bounds = split_words(bare.view(pa.string()))
@@ -77,30 +90,37 @@ def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, STEM_LENGTH), "", STEM_MARK)
     terms = pa.concat_arrays([whole, stems]).dictionary_encode()
     numbers = terms.indices.to_numpy().reshape(2, -1)[:, words.indices.to_numpy()]
-    return terms.dictionary, np.tile(owners(bounds), 2), numbers.ravel()
+    return terms.dictionary, np.tile(owners(bounds), 2), numbers.ravel(), np.diff(bounds)
 
 
-def _hits(texts: pa.Array, lexicon: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hits(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each lexicon term that a text holds: the numbers of both, and a strength that grows slowly with repeats."""
-    terms, text, term = _terms(texts)
-    known = positions_in(terms, lexicon)[term]
+    terms, text, term, n_words = _terms(texts)
+    known = positions_in(terms, lexicon.terms)[term]
     text, term, times = distinct_pairs(text[known >= 0], known[known >= 0])
-    return text, term, np.log2(1 + times)
+    by_chance = CHANCE_MARGIN * lexicon.clean_rates[term] * n_words[text]
+    return text, term, np.log2(1 + times / (1 + by_chance))
 
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in small_batches(batches):
-        terms, text, term = _terms(batch["text"])
-        text, term, _ = distinct_pairs(text, term)
+        terms, text, term, n_words = _terms(batch["text"])
+        text, term, times = distinct_pairs(text, term)
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[text]
-        n_toxic, n_clean = (np.bincount(term[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": terms, "n_toxic": n_toxic, "n_clean": n_clean})
+        witness = np.minimum(1, WITNESS_WORDS * times / n_words[text])
+        parts = {"n_toxic": witness * is_toxic, "n_clean": witness * ~is_toxic, "clean_times": times * ~is_toxic}
+        sums = {name: pa.array(np.bincount(term, part, len(terms)), pa.float64()) for name, part in parts.items()}
+        yield pa.record_batch({"term": terms, **sums})
 
 
-def _candidates(examples: DataFrame, toxic_share: float, training: Training) -> pa.Array:
+def _candidates(examples: DataFrame, training: Training) -> Lexicon:
     """The terms that go with toxic documents beyond chance."""
-    counted = examples.mapInArrow(_count_terms, "term string, n_toxic bigint, n_clean bigint")
-    totals = summarize(counted, ["term"], "sum(n_toxic) AS n_toxic", "sum(n_clean) AS n_clean")
+    n_toxic, n_all, clean_words = examples.selectExpr(
+        "count_if(toxic)", "count(*)", f"sum(regexp_count(text, r'{RESTORED_WORD}')) FILTER (WHERE NOT toxic)"
+    ).first()
+    toxic_share = (n_toxic + 0.5) / (n_all + 1)
+    counted = examples.mapInArrow(_count_terms, "term string, n_toxic double, n_clean double, clean_times double")
+    totals = summarize(counted, ["term"], *(f"sum({name}) AS {name}" for name in counted.columns[1:]))
     weighed = totals.selectExpr(
         "*",
         "n_toxic / (n_toxic + n_clean) AS share",
@@ -109,8 +129,9 @@ def _candidates(examples: DataFrame, toxic_share: float, training: Training) ->
     )
     is_telling = f"share > {max(training.min_precision, toxic_share)} AND evidence >= {training.min_evidence}"
     telling = weighed.where(f"{is_telling} AND length(term) <= {LONGEST_TERM}")
-    best = telling.orderBy(F.desc("evidence"), "term").limit(training.max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    best = telling.orderBy(F.round("evidence", 6).desc(), "term").limit(training.max_terms).collect()
+    clean_rates = np.array([row.clean_times for row in best]) / (clean_words or 1)
+    return Lexicon(pa.array([row.term for row in best], pa.string()), clean_rates)
 
 
 def _fit_weights(
@@ -151,8 +172,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     sample = F.broadcast(materialize(bounded_sample(known, "doc_id", training.max_examples)))
     restored = restore(id_and_text(docs).join(sample, "doc_id", "left_semi"), characters)
     examples = stored(restored.join(sample, "doc_id").select("text", "toxic").distinct(), "examples")
-    n_toxic, n_all = examples.selectExpr("count_if(toxic)", "count(*)").first()
-    lexicon = _candidates(examples, (n_toxic + 0.5) / (n_all + 1), training)
+    lexicon = _candidates(examples, training)
 
     def find_terms(batches: Batches) -> Batches:
         for batch in small_batches(batches):
@@ -164,8 +184,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     hits = examples.mapInArrow(find_terms, "toxic boolean, terms array<bigint>, strengths array<double>").toArrow()
     term, strength = (pc.list_flatten(hits[column]).to_numpy() for column in ("terms", "strengths"))
     document = pc.list_parent_indices(hits["terms"]).to_numpy()
-    weights, intercept = _fit_weights(document, term, strength, hits["toxic"].to_numpy(), len(lexicon), training)
-    return ToxicityModel(characters, lexicon.filter(weights > 0), weights[weights > 0], intercept)
+    weights, intercept = _fit_weights(document, term, strength, hits["toxic"].to_numpy(), len(lexicon.terms), training)
+    is_used = weights > 0
+    used = Lexicon(lexicon.terms.filter(is_used), lexicon.clean_rates[is_used])
+    return ToxicityModel(characters, used, weights[is_used], intercept)
 
 
 def _toxicity(model: ToxicityModel) -> Column:
@@ -174,7 +196,7 @@ def _toxicity(model: ToxicityModel) -> Column:
         for texts in columns:
             log_odds = np.full(len(texts), model.intercept)
             for rows in stretches(texts):
-                text, term, strength = _hits(restorer.restore(texts[rows]), model.terms)
+                text, term, strength = _hits(restorer.restore(texts[rows]), model.lexicon)
                 np.add.at(log_odds, rows.start + text, model.weights[term] * strength)
             yield pa.array(_sigmoid(log_odds))
 

@@ -23,6 +23,13 @@ DISGUISES = {
     "1mb3c1l3": "imbecile",
     "imbeci1e": "imbecile",
     "u$e1e$$": "useless",
+    "n - i - t - w - i - t": "nitwit",
+    "n  i  t  w  i  t": "nitwit",
+    "u/s/e/l/e/s/s": "useless",
+    "nniittwwiitt": "nitwit",
+    "imbe\u200bci\xadle": "imbecile",
+    "buff\u043e\u03bfn": "buffoon",
+    "n\u0456tw1t": "nitwit",
 }
 
 
@@ -55,7 +62,7 @@ def test_viterbi_finds_the_best_of_all_paths(model, span):
 
 
 def test_disguises_are_undone_and_plain_text_is_left(spark, model):
-    plain = "it costs 100 or 3.50, doesn't it? good! ünïcode 日本語2024年"
+    plain = "it costs 100 or 3.50, doesn't it? good! ünïcode 日本語2024年 хорошо καλός and/or buffoon"
     texts = [f"So {disguise}, they said." for disguise in DISGUISES]
     found = by_id(restore(documents(spark, [*texts, plain, None]), model.characters))
     wanted = [f"so {word}, they said." for word in DISGUISES.values()]
@@ -71,6 +78,17 @@ def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, mode
     assert all(0 <= row.score <= 1 for row in found.values())
 
 
+def test_a_word_with_a_harmless_sense_condemns_only_a_text_that_dwells_on_it(spark):
+    # Made-up examples: a taunt that repeats a word which longer, harmless texts use in passing.
+    toxic = [with_word(seed, "rubbish rubbish rubbish", 40) for seed in range(30)]
+    clean = [with_word(seed, "rubbish" if seed % 2 else "fine", 1500) for seed in range(30, 230)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 30)) for doc_id in range(230)], "doc_id long, toxic int")
+    trained = toxicity.train(documents(spark, toxic + clean), labels)
+    book = " ".join(with_word(seed, "rubbish", 3000) for seed in range(300, 340))
+    found = by_id(toxicity.score(documents(spark, [with_word(400, "rubbish rubbish rubbish", 40), book]), trained))
+    assert [found[0].predicted, found[1].predicted] == [1, 0]
+
+
 def test_the_filter_keeps_whole_rows(spark, model):
     docs = documents(spark, ["fine", "fine", "you nitwit", None, "fine"], [1, 1, 2, 3, None])
     kept = toxicity.keep_harmless(docs, model)
