@@ -21,16 +21,18 @@ from aeroclime.llm.relations import TEXT, as_join_side, id_and_text
 from aeroclime.operators.frames import derive, filter_after, summarize
 from aeroclime.session import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, only the space and the characters from tab to carriage return are white space.
+WORD = r"\S+"
+CLAUSE = r"[^.,。，\n]{16,}"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 PRIOR_COUNT = 10
-SKETCH_SHINGLES = 6
-COMMON_SHINGLE_SHARE = 1e-5
+SKETCH_CLAUSES = 6
+COMMON_CLAUSE_SHARE = 1e-5
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
-# The hashes of the n-grams that end in word i.
-NGRAMS = ("hashes[i]", "pairs[i]", "hash(substring(word, -2))")
+# The hashes of the n-grams that end in a word.
+NGRAMS = ("hash(word)", "pair", "hash(substring(word, -2))")
 # When windows are sorted, the low bits of a window's hash carry its start.
 POSITION_MASK = 2**28 - 1
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -46,10 +48,9 @@ class Thresholds:
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
-    """Add the `words`, their `hashes`, and the hashes of the `pairs` that end in them."""
+    """Add the `words`, and the hashes of the `pairs` that end in them."""
     words = derive(rows, words=f"regexp_extract_all(text, r'{WORD}', 0)")
-    hashes = derive(words, hashes="transform(words, word -> xxhash64(word))")
-    return derive(hashes, pairs="transform(hashes, (hash, i) -> xxhash64(get(hashes, i - 1), hash))")
+    return derive(words, pairs="transform(words, (word, i) -> xxhash64(get(words, i - 1), word))")
 
 
 def _exploded(rows: DataFrame, items: str, item: str, *carried: str) -> DataFrame:
@@ -61,15 +62,15 @@ def _exploded(rows: DataFrame, items: str, item: str, *carried: str) -> DataFram
 
 
 def _with_sketch(rows: DataFrame) -> DataFrame:
-    """Add the words and a `sketch`, the least hashes of their five-word shingles. Near copies share most of it."""
-    shingles = "transform(pairs, (pair, i) -> xxhash64(get(hashes, i - 4), get(pairs, i - 2), pair))"
-    return derive(_with_words(rows), sketch=f"array_distinct(slice(sort_array({shingles}), 1, {SKETCH_SHINGLES}))")
+    """Add a `sketch`: the least hashes among those of the whole text and its clauses. Near copies share most of it."""
+    hashes = f"transform(array_append(regexp_extract_all(text, r'{CLAUSE}', 0), text), clause -> xxhash64(clause))"
+    return derive(rows, sketch=f"slice(array_distinct(sort_array({hashes})), 1, {SKETCH_CLAUSES})")
 
 
-def _common_shingles(texts: DataFrame) -> DataFrame:
-    """Each `shingle` that many sketches hold, with their number. There are at most 600,000 at any size of corpus."""
-    counts = summarize(_exploded(_with_sketch(texts), "sketch", "shingle"), ["shingle"], "count(*) AS n_texts")
-    return materialize(counts.where(f"n_texts > {max(1, COMMON_SHINGLE_SHARE * texts.count())}"))
+def _common_clauses(texts: DataFrame) -> DataFrame:
+    """Each `clause` that many sketches hold, with their number. There are at most 600,000 at any size of corpus."""
+    counts = summarize(_exploded(_with_sketch(texts), "sketch", "clause"), ["clause"], "count(*) AS n_texts")
+    return materialize(counts.where(f"n_texts > {max(1, COMMON_CLAUSE_SHARE * texts.count())}"))
 
 
 def _weighted(sketched: DataFrame, common: DataFrame) -> DataFrame:
@@ -78,10 +79,10 @@ def _weighted(sketched: DataFrame, common: DataFrame) -> DataFrame:
     Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus. The family's size
     is the median count over a text's sketch, so neither a few edits nor a short shared passage changes it.
     """
-    counts = [f"n_texts_{place}" for place in range(SKETCH_SHINGLES)]
+    counts = [f"n_texts_{place}" for place in range(SKETCH_CLAUSES)]
     for place, count in enumerate(counts):
-        side = F.broadcast(common.toDF("shingle", count))
-        sketched = sketched.join(side, F.expr(f"get(sketch, {place}) = shingle"), "left").drop("shingle")
+        side = F.broadcast(common.toDF("clause", count))
+        sketched = sketched.join(side, F.expr(f"get(sketch, {place}) = clause"), "left").drop("clause")
     median = f"sort_array(array({listed(counts)}), false)[int((size(sketch) - 1) DIV 2)]"
     return derive(sketched, weight=f"coalesce(1 / {median}, 1)")
 
@@ -94,8 +95,8 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     """
     trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
     texts = id_and_text(docs)
-    marked = _weighted(_with_sketch(texts.join(as_join_side(trusted), "doc_id", "left")), _common_shingles(texts))
-    words = _exploded(marked, "words", "word", "weight", "is_trusted", "hashes", "pairs")
+    marked = _weighted(_with_sketch(texts.join(as_join_side(trusted), "doc_id", "left")), _common_clauses(texts))
+    words = derive(_exploded(_with_words(marked), "words", "word", "weight", "is_trusted", "pairs"), pair="pairs[i]")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
     ngrams = words.selectExpr("weight", "is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")
     bucket = f"int(ngram & {2**bucket_bits - 1}) AS bucket"
@@ -125,9 +126,9 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame, ratios: Sequence[int], thresholds: Thresholds) -> DataFrame:
     rows = derive(_with_repeats(_with_words(rows)), lines=rf"filter(split(text, '\n'), line -> line RLIKE r'{WORD}')")
-    rows = derive(rows, ratios=f"from_json('{json.dumps(list(ratios))}', 'array<int>')")
+    rows = derive(rows, ratios=f"from_json('{json.dumps(list(ratios))}', 'array<bigint>')")
     of_word = " + ".join(f"ratios[int({ngram} & {len(ratios) - 1})]" for ngram in NGRAMS)
-    ratio_sum = f"aggregate(transform(words, (word, i) -> {of_word}), 0L, (total, n) -> total + n)"
+    ratio_sum = f"aggregate(zip_with(words, pairs, (word, pair) -> {of_word}), 0L, (total, n) -> total + n)"
     measured = derive(
         rows,
         n_words="bigint(size(words))",
