@@ -23,11 +23,11 @@ from aeroclime.session import materialize
 
 # In Java, only the space and the characters from tab to carriage return are white space.
 WORD = r"\S+"
-CLAUSE = r"[^.,。，\n]{16,}"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 PRIOR_COUNT = 10
 SKETCH_CLAUSES = 6
+LEAST_CLAUSE_BYTES = 16
 COMMON_CLAUSE_SHARE = 1e-5
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
@@ -63,7 +63,10 @@ def _exploded(rows: DataFrame, items: str, item: str, *carried: str) -> DataFram
 
 def _with_sketch(rows: DataFrame) -> DataFrame:
     """Add a `sketch`: the least hashes among those of the whole text and its clauses. Near copies share most of it."""
-    hashes = f"transform(array_append(regexp_extract_all(text, r'{CLAUSE}', 0), text), clause -> xxhash64(clause))"
+    # A split at one character needs no regular expression and is several times as fast as one at any of three.
+    pieces = r"split(replace(replace(text, ',', '.'), '\n', '.'), r'\.')"
+    clauses = f"filter({pieces}, piece -> octet_length(piece) >= {LEAST_CLAUSE_BYTES})"
+    hashes = f"transform(array_append({clauses}, text), clause -> xxhash64(clause))"
     return derive(rows, sketch=f"slice(array_distinct(sort_array({hashes})), 1, {SKETCH_CLAUSES})")
 
 
