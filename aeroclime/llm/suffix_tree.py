@@ -1,75 +1,68 @@
 """Scoring documents with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
 Tokens are the words of a text, with A to Z in lower case, and one end token. The root predicts every word of the
-vocabulary, which grows with the corpus and stays a distributed table. Deeper nodes are contexts of one or more tokens.
-As usual for the method, only strings with a minimum probability are considered, and a context is retained only if
-what follows it diverges significantly from what follows its suffix. A token is scored in the longest retained context.
+vocabulary. Deeper nodes are contexts of one or more tokens. Every string with a small, fixed count is considered, and a
+context is retained only if what follows it diverges significantly from what follows its suffix. A token is scored in
+the longest retained context.
 
-The minimum probability p bounds the tree at 1/p entries per level, so the tree is sent to the tasks. Words rarer than
-p share one symbol in it and get their exact share of that symbol by a join to the vocabulary.
+The tree grows with the corpus and stays a distributed table, in which a string of tokens goes by a 64-bit hash, its
+key. A retained context multiplies its suffix's probabilities by a backoff, and those of the tokens that it lists by a
+further lift. A text's log-probability is therefore a sum over its strings, which are looked up one by one.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh64_intdigest
 
-from aeroclime.llm.arrays import Batches, distinct_pairs, owners, positions_in, small_batches, split_words
+from aeroclime.llm.arrays import Batches, distinct_pairs, owners, places, positions_in, small_batches, split_words
 from aeroclime.llm.relations import id_and_text, stored
-from aeroclime.operators.frames import summarize
+from aeroclime.operators.frames import derive, summarize
 
-START, END, RARE, FIRST_WORD = range(4)
-LONGEST_SYMBOL_BYTES = 32
+# No word holds a space.
+START, END = np.array([xxh64_intdigest(b" start"), xxh64_intdigest(b" end")], np.uint64).view(np.int64).tolist()
+KEY_MULTIPLIER = 0x2545F4914F6CDD1D
 ROOT_SMOOTHING = 0.5
-COUNTING_BYTES = 8 << 20
+COUNTING_BYTES = 4 << 20
+BUCKET_TOKENS = 500_000
+RANKED_SYMBOLS = 1 << 18
+FILTER_BLOCKS, BLOCK_SLOTS = 64, 1 << 21
+TERMS = ("n_known", "base_score", "gain")
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts are considered, which are retained, and how they are smoothed.
 
-    A string needs `min_probability` and `min_count`. A context is retained if its count times its Kullback-Leibler
-    divergence from its suffix exceeds `penalty` nats for every probability that it adds. `discount` is taken from each
-    count, and that mass and `prior` further observations follow the suffix's distribution.
+    A string needs `min_count` occurrences in a corpus of any size. A context is retained if its count times its
+    Kullback-Leibler divergence from its suffix exceeds `penalty` nats for every probability that it adds. `discount` is
+    taken from each count, and that mass and `prior` further observations follow the suffix's distribution.
     """
 
     max_context: int = 3
-    min_probability: float = 1e-6
     min_count: int = 3
     penalty: float = 3.0
     discount: float = 0.75
     prior: float = 10.0
 
 
-class Level(NamedTuple):
-    """The contexts of one length and the symbols that commonly follow them.
+class LanguageModel(NamedTuple):
+    """The tree, its longest context, and the numbers of training tokens: all and distinct.
 
-    A gram is the number of a context times the alphabet's size plus a symbol. The grams of one level, numbered in
-    order, are the contexts of the next. `backoff` scales the suffix's distribution for a symbol that has no gram.
+    The tree has a row for each word, retained context and listed continuation: its `key`, its count `n`, the log10 of
+    its `lift` and `backoff` if it has them, and what it adds to the `n_known` and `base_score` of an unknown token.
     """
 
-    grams: np.ndarray
-    chances: np.ndarray
-    is_retained: np.ndarray
-    backoff: np.ndarray
-
-
-class Tree(NamedTuple):
-    """The words with a symbol of their own, the root's probability of each symbol, and the deeper levels."""
-
-    words: pa.Array
-    root: np.ndarray
-    levels: tuple[Level, ...]
-
-
-class LanguageModel(NamedTuple):
-    """The tree, the table of rare words with their counts, and the numbers of training tokens: all and distinct."""
-
-    tree: Tree
-    rare_words: DataFrame
+    tree: DataFrame
+    max_context: int
     n_tokens: int
     n_distinct: int
 
@@ -79,189 +72,217 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + ROOT_SMOOTHING * (n_distinct + 1)
 
 
-def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    return split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
+def word_symbols(words: pa.Array) -> np.ndarray:
+    """The hash of each word."""
+    coded = words.cast(pa.binary()).dictionary_encode()
+    hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes.view(np.int64)[coded.indices.to_numpy()]
+
 
+def string_keys(strings: np.ndarray) -> np.ndarray:
+    """The key of each column of symbols. A single symbol is its own key."""
+    return reduce(lambda keys, symbols: (keys ^ (keys >> 32 & 0xFFFFFFFF)) * KEY_MULTIPLIER + symbols, strings)
 
-def _symbols(batch: pa.RecordBatch, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Each text as START, the symbols of its words, and END."""
-    words, word_bounds = _words(batch)
+    words, word_bounds = split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
     bounds = word_bounds + 2 * np.arange(len(word_bounds))
-    symbols = np.full(bounds[-1], RARE, np.int32)
+    symbols = np.zeros(bounds[-1], np.int64)
     symbols[bounds[:-1]], symbols[bounds[1:] - 1] = START, END
-    # A word that is not found has position -1, which makes it RARE.
-    symbols[symbols == RARE] = FIRST_WORD + positions_in(words, tree.words)
+    symbols[symbols == 0] = word_symbols(words)
     return symbols, bounds
 
 
-def _extensions(symbols: np.ndarray, states: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a longer gram may be common, because the strings that end there and just before are; and that gram."""
-    ends = 1 + np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0) & (symbols[1:] != START))
-    return ends, states[ends - 1].astype(np.int64) * n_symbols + symbols[ends]
+def _strings(symbols: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
+    """A column for each of the `ends`: the `depth` symbols before it, and its own."""
+    return np.stack([symbols[ends - back] for back in range(depth, -1, -1)])
 
 
-def _descend(symbols: np.ndarray, states: np.ndarray, level: Level, n_symbols: int) -> np.ndarray:
-    """The number in `level` of the gram that ends at each position, or -1."""
-    ends, grams = _extensions(symbols, states, n_symbols)
-    deeper = np.full(len(symbols), -1, np.int32)
-    deeper[ends] = positions_in(grams, level.grams)
-    return deeper
+def _count_symbols(batches: Batches) -> Batches:
+    for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
+        keys, counts = np.unique(_symbols(batch)[0], return_counts=True)
+        yield pa.record_batch({"key": keys, "n": counts})
 
 
-def symbol_chances(symbols: np.ndarray, tree: Tree) -> np.ndarray:
-    """The probability of each symbol in the longest retained context that precedes it."""
-    chances, states = tree.root[symbols], symbols
-    for level in tree.levels:
-        deeper = _descend(symbols, states, level, len(tree.root))
-        at = 1 + np.flatnonzero((states[:-1] >= 0) & (symbols[1:] != START))
-        at = at[level.is_retained[states[at - 1]]]
-        chances[at] *= level.backoff[states[at - 1]]
-        listed = at[deeper[at] >= 0]
-        chances[listed] = level.chances[deeper[listed]]
-        states = deeper
-    return chances
+def _packed(numbers: np.ndarray) -> bytes:
+    """Longs, compressed with bytes of equal significance side by side, so that small ones take little room."""
+    return pa.compress(numbers.ravel().view(np.uint8).reshape(-1, 8).T.copy(), "zstd", asbytes=True)
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-        yield pa.RecordBatch.from_struct_array(_words(batch)[0].value_counts()).rename_columns(["word", "n"])
+def _unpacked(data: bytes, height: int, width: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * height * width, "zstd"), np.uint8)
+    return planes.reshape(8, -1).T.copy().view(np.int64).reshape(height, width)
+
+
+def _occupied_slots(rows: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size. A key whose bit is not set is certainly not among `rows`."""
 
+    def fill(slots: pa.Table) -> pa.Table:
+        is_set = np.zeros(BLOCK_SLOTS, bool)
+        is_set[slots["slot"].to_numpy() % BLOCK_SLOTS] = True
+        return pa.table({"block": slots["block"][:1], "bits": [np.packbits(is_set, bitorder="little").tobytes()]})
 
-def _common_grams(texts: DataFrame, tree: Tree, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The grams of the next level that occur `min_count` times in all texts, in order, and their counts."""
+    slots = rows.selectExpr(f"pmod(key, {FILTER_BLOCKS * BLOCK_SLOTS}) AS slot")
+    blocks = derive(slots, block=f"slot DIV {BLOCK_SLOTS}").groupBy("block")
+    occupied = np.zeros((FILTER_BLOCKS, BLOCK_SLOTS // 8), np.uint8)
+    for row in blocks.applyInArrow(fill, "block bigint, bits binary").toArrow().to_pylist():
+        occupied[row["block"]] = np.frombuffer(row["bits"], np.uint8)
+    return occupied.ravel()
 
-    def count(batches: Batches) -> Batches:
+
+def _may_hold(occupied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys & (FILTER_BLOCKS * BLOCK_SLOTS - 1)
+    return (occupied[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def _grams(
+    texts: DataFrame, shorter: DataFrame, depth: int, frequent: np.ndarray, n_buckets: int, min_count: int
+) -> DataFrame:
+    """Every context of `depth` symbols with a token that follows it `min_count` times: n, key, context and suffix.
+
+    A gram cannot occur more often than its context or its suffix, so only those with both in `shorter` are counted.
+    Counts travel in one parcel per batch and bucket of keys, in which `frequent` symbols are shortened to their rank.
+    """
+    occupied = _occupied_slots(shorter)
+
+    def deal(batches: Batches) -> Batches:
         for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-            states = symbols = _symbols(batch, tree)[0]
-            for level in tree.levels:
-                states = _descend(symbols, states, level, len(tree.root))
-            grams, counts = np.unique(_extensions(symbols, states, len(tree.root))[1], return_counts=True)
-            yield pa.record_batch({"gram": grams, "n": counts})
-
-    totals = summarize(texts.mapInArrow(count, "gram bigint, n bigint"), ["gram"], "sum(n) AS n")
-    common = totals.where(f"n >= {min_count}").toArrow().sort_by("gram")
-    return common["gram"].to_numpy(), common["n"].to_numpy()
-
-
-def _tested_level(
-    grams: np.ndarray,
-    context: np.ndarray,
-    counts: np.ndarray,
-    totals: np.ndarray,
-    inherited: np.ndarray,
-    growth: Growth,
-) -> Level:
-    """Test and smooth contexts that occur `totals` times. `inherited` is each gram's probability after the suffix."""
-
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(totals))
-
-    n_listed, n_other = per_context(None), totals - per_context(counts)
-    inherited_other = np.maximum(1 - per_context(inherited), 1e-12)
-    divergence = n_other * np.log(np.maximum(n_other, 1) / (np.maximum(totals, 1) * inherited_other))
-    divergence += per_context(counts * np.log(counts / (totals[context] * inherited)))
-    is_retained = (n_listed > 0) & (divergence > growth.penalty * n_listed)
-
-    shared = growth.discount * n_listed + growth.prior
-    own = (counts - growth.discount + shared[context] * inherited) / (totals[context] + growth.prior)
-    backoff = (n_other / inherited_other + shared) / (totals + growth.prior)
-    return Level(grams, np.where(is_retained[context], own, inherited), is_retained, backoff)
-
-
-def _grown(texts: DataFrame, tree: Tree, symbol_counts: np.ndarray, min_count: int, growth: Growth) -> Tree:
-    """Add one level per pass over the texts."""
-    totals, suffixes = symbol_counts, None
-    for _ in range(growth.max_context):
-        grams, counts = _common_grams(texts, tree, min_count)
-        if not len(grams):
-            break
-        context, symbol = np.divmod(grams, len(tree.root))
-        if tree.levels:
-            suffixes = np.searchsorted(tree.levels[-1].grams, suffixes[context] * len(tree.root) + symbol)
-            inherited = tree.levels[-1].chances[suffixes]
-        else:
-            suffixes, inherited = symbol, tree.root[symbol]
-        tree = tree._replace(levels=(*tree.levels, _tested_level(grams, context, counts, totals, inherited, growth)))
-        totals = counts
-    return tree
+            symbols, bounds = _symbols(batch)
+            ends = np.flatnonzero((place := places(bounds)) >= depth - 1)
+            is_common = np.zeros(len(symbols), bool)
+            is_common[ends] = _may_hold(occupied, string_keys(_strings(symbols, ends, depth - 1)))
+            ends = np.flatnonzero(is_common & np.roll(is_common, 1) & (place >= depth))
+            if not len(ends):
+                continue
+            keys = string_keys(_strings(symbols, ends, depth))
+            order, firsts = _runs(keys)
+            chosen, ranks = order[firsts], positions_in(symbols, frequent)
+            codes = _strings(np.where(ranks < 0, symbols, ranks), ends[chosen], depth)
+            counted = np.vstack([codes, np.diff(firsts, append=len(keys))])
+            buckets, cuts = np.unique((keys[chosen] >> 32) * n_buckets >> 32, return_index=True)
+            cuts = np.append(cuts, len(chosen))
+            parcels = [_packed(counted[:, first:end]) for first, end in pairwise(cuts)]
+            yield pa.record_batch({"bucket": buckets, "width": np.diff(cuts), "parcel": parcels})
+
+    def total(bucket: pa.Table) -> pa.Table:
+        parcels = zip(bucket["parcel"].to_pylist(), bucket["width"].to_pylist())
+        counted = np.hstack([_unpacked(parcel, depth + 2, width) for parcel, width in parcels])
+        for codes in counted[:-1]:
+            is_rank = (codes >= 0) & (codes < len(frequent))
+            codes[is_rank] = frequent[codes[is_rank]]
+        order, firsts = _runs(string_keys(counted[:-1]))
+        counts = np.add.reduceat(counted[-1, order], firsts)
+        grams = counted[:-1, order[firsts[counts >= min_count]]]
+        keys = {"key": string_keys(grams), "context": string_keys(grams[:-1]), "suffix": string_keys(grams[1:])}
+        return pa.table({"n": counts[counts >= min_count], **keys})
+
+    dealt = texts.mapInArrow(deal, "bucket bigint, width bigint, parcel binary")
+    return dealt.groupBy("bucket").applyInArrow(total, "n bigint, key bigint, context bigint, suffix bigint")
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts `keys`, and where in it each run of equal ones begins."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
+
+
+def _tested_level(grams: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
+    """Test and smooth the contexts of `grams`. Each gets its `chance`, and a `backoff` if its context is retained."""
+    rows = grams.join(shorter.selectExpr("key AS suffix", "chance AS inherited"), "suffix")
+    rows = derive(
+        rows.join(shorter.selectExpr("key AS context", "n AS total"), "context"),
+        n_listed="count(*) OVER (PARTITION BY context)",
+        n_other="total - sum(n) OVER (PARTITION BY context)",
+        inherited_other="greatest(1 - sum(inherited) OVER (PARTITION BY context), 1e-12)",
+        listed_divergence="sum(n * ln(n / (total * inherited))) OVER (PARTITION BY context)",
+    )
+    divergence = "listed_divergence + n_other * ln(greatest(n_other, 1) / (total * inherited_other))"
+    is_retained = f"{divergence} > {growth.penalty}D * n_listed"
+    shared, mass = f"({growth.discount}D * n_listed + {growth.prior}D)", f"(total + {growth.prior}D)"
+    chance = f"if({is_retained}, (n - {growth.discount}D + {shared} * inherited) / {mass}, inherited) AS chance"
+    backoff = f"if({is_retained}, (n_other / inherited_other + {shared}) / {mass}, NULL) AS backoff"
+    return rows.selectExpr("key", "n", "context", "total", "inherited", chance, backoff)
 
 
 def train(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row of `docs`, repeated or not. Without rows, every token has probability 1."""
     texts = id_and_text(docs).select("text")
-    counted = summarize(texts.mapInArrow(_count_words, "word string, n bigint"), ["word"], "sum(n) AS n")
-    vocabulary = stored(counted, "vocabulary")
-    n_texts = texts.count()
-    n_words, n_distinct_words = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    n_tokens, n_distinct = n_words + n_texts, n_distinct_words + (n_texts > 0)
-
-    min_count = max(growth.min_count, int(np.ceil(growth.min_probability * n_tokens)))
-    has_symbol = f"n >= {min_count} AND octet_length(word) <= {LONGEST_SYMBOL_BYTES}"
-    common = vocabulary.where(has_symbol).toArrow().sort_by("word")
-    word_counts = common["n"].to_numpy()
-    symbol_counts = np.concatenate([[n_texts, n_texts, n_words - word_counts.sum()], word_counts])
-    root = (symbol_counts + ROOT_SMOOTHING) / _root_total(n_tokens, n_distinct)
-    root[RARE] += ROOT_SMOOTHING * (n_distinct_words - len(common)) / _root_total(n_tokens, n_distinct)
-    root[START] = 1
-    seedling = Tree(common["word"].combine_chunks().cast(pa.string()), root, ())
-    tree = _grown(texts, seedling, symbol_counts, min_count, growth)
-    return LanguageModel(tree, vocabulary.where(f"NOT ({has_symbol})"), n_tokens, n_distinct)
-
-
-def _scores_in_tree(texts: DataFrame, tree: Tree, is_trained: bool) -> DataFrame:
-    """Per text: the root's score of all but its rare words, and what the contexts gain over the root."""
+    counted = summarize(texts.mapInArrow(_count_symbols, "key bigint, n bigint"), ["key"], "sum(n) AS n")
+    symbols = stored(counted, "vocabulary")
+    tokens = symbols.where(f"key <> {START}")
+    n_tokens, n_distinct = tokens.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+
+    frequent = symbols.orderBy(symbols.n.desc()).limit(RANKED_SYMBOLS).toArrow()["key"].to_numpy()
+    common = symbols.where(f"n >= {growth.min_count}")
+    level = derive(common, chance=f"(n + {ROOT_SMOOTHING}D) / {_root_total(n_tokens, n_distinct)}D")
+    parts = derive(tokens, base_score=f"log10(1 + n / {ROOT_SMOOTHING}D)", lift="double(NULL)", backoff="double(NULL)")
+    for depth in range(1, growth.max_context + 1):
+        grams = _grams(texts, level, depth, frequent, n_tokens // BUCKET_TOKENS + 1, growth.min_count)
+        level = stored(_tested_level(grams, level, growth), "level")
+        retained = level.where("backoff IS NOT NULL")
+        lifts = retained.selectExpr("key", "n", "log10(chance / (backoff * inherited)) AS lift")
+        backoffs = retained.selectExpr("context AS key", "total AS n", "log10(backoff) AS backoff")
+        parts = parts.unionByName(lifts, allowMissingColumns=True).unionByName(backoffs, allowMissingColumns=True)
+    merged = (f"max({name}) AS {name}" for name in ("n", "base_score", "lift", "backoff"))
+    tree = stored(summarize(parts, ["key"], "count(base_score) AS n_known", *merged), "tree")
+    return LanguageModel(tree, growth.max_context, n_tokens, n_distinct)
+
+
+def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_context: int) -> DataFrame:
+    """Per text, a row with its sums over the strings of `head`, and one for each other key that may be in the tree."""
+    whole_numbers = dict.fromkeys(("doc_id", "n_tokens", "key", "times"), pa.int64())
+    schema = pa.schema(whole_numbers | dict.fromkeys(TERMS, pa.float64()))
+
+    def rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
+        blank = {field.name: pa.nulls(len(given["doc_id"]), field.type) for field in schema}
+        return pa.record_batch(blank | given, schema)
 
     def walk(batches: Batches) -> Batches:
-        for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-            symbols, bounds = _symbols(batch, tree)
-            at_root, is_common = tree.root[symbols], symbols != RARE
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(bounds) - 1,
-                    "n_known": (np.add.reduceat(is_common, bounds[:-1], dtype=np.int64) - 1) * is_trained,
-                    "base_score": np.add.reduceat(np.log10(at_root) * is_common, bounds[:-1]),
-                    "gain": np.add.reduceat(np.log10(symbol_chances(symbols, tree) / at_root), bounds[:-1]),
-                }
-            )
-
-    return texts.mapInArrow(walk, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, gain double")
-
-
-def _rare_word_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The root's score of each text's rare words. Common words never reach this join, so they cannot skew it."""
-    common = model.tree.words
-
-    def find(batches: Batches) -> Batches:
-        for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-            words, bounds = _words(batch)
-            is_rare = positions_in(words, common) < 0
-            rare = words.filter(is_rare).dictionary_encode()
-            text, word, times = distinct_pairs(owners(bounds)[is_rare], rare.indices.to_numpy())
-            doc_ids = batch["doc_id"].take(text)
-            yield pa.record_batch({"doc_id": doc_ids, "word": rare.dictionary.take(word), "times": times})
-
-    uses = texts.mapInArrow(find, "doc_id bigint, word string, times bigint")
-    chance = f"(coalesce(n, 0) + {ROOT_SMOOTHING}D) / {_root_total(model.n_tokens, model.n_distinct)}D"
-    return uses.join(model.rare_words, "word", "left").selectExpr(
-        "doc_id", "if(n IS NULL, 0, times) AS n_known", f"times * log10({chance}) AS base_score"
-    )
-
-
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+        known = {name: head[name].to_numpy() for name in ("key", *TERMS)}
+        for batch in small_batches(batches):
+            symbols, bounds = _symbols(batch)
+            place = places(bounds)
+            ends = [np.flatnonzero(place >= depth) for depth in range(max_context + 1)]
+            keys = np.concatenate([string_keys(_strings(symbols, at, depth)) for depth, at in enumerate(ends)])
+            text, found = owners(bounds)[np.concatenate(ends)], positions_in(keys, known["key"])
+            in_head = found >= 0
+            finder, found = text[in_head], found[in_head]
+            sums = {name: np.bincount(finder, known[name][found], len(batch)) for name in TERMS}
+            yield rows(doc_id=batch["doc_id"], n_tokens=np.diff(bounds) - 1, **sums)
+
+            is_wanted = ~in_head & _may_hold(occupied, keys)
+            wanted = pa.array(keys[is_wanted]).dictionary_encode()
+            text, key, times = distinct_pairs(text[is_wanted], wanted.indices.to_numpy())
+            yield rows(doc_id=batch["doc_id"].take(text), key=wanted.dictionary.take(key), times=times)
+
+    return texts.mapInArrow(walk, from_arrow_schema(schema))
+
+
+def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6) -> DataFrame:
     """Each document's doc_id, n_tokens, n_known (those seen in training) and two log10 probabilities.
 
     `base_score` is that of the root alone, a unigram model, and `score` that of the tree. A null or empty text is just
     the end token. Rows with the same doc_id, or without one, are taken for copies and give one row: their mean. Long
     texts are scored whole. Other columns are ignored, and no rows give no rows.
+
+    Strings with more than `broadcast_share` of the training tokens are sent to the tasks, so that they cannot skew the
+    join which finds all others. The scores do not depend on it.
     """
-    texts = id_and_text(docs)
-    in_tree = _scores_in_tree(texts, model.tree, model.n_tokens > 0)
+    tree = derive(model.tree, base_score="coalesce(base_score, 0)", gain="coalesce(lift, 0) + coalesce(backoff, 0)")
+    is_frequent = f"n > {math.ceil(broadcast_share * model.n_tokens)}"
+    head, tail = tree.where(is_frequent).select("key", *TERMS).toArrow(), tree.where(f"NOT ({is_frequent})")
+    uses = _looked_up(id_and_text(docs), head, _occupied_slots(tail), model.max_context)
+    # A row of sums needs nothing from the join, and gets a key only to be spread evenly over the tasks.
+    joined = derive(uses, key="coalesce(key, xxhash64(doc_id))").alias("own").join(tail.alias("tail"), "key", "left")
+    terms = (f"coalesce(own.{name}, times * tail.{name}) AS {name}" for name in TERMS)
+    unknown = math.log10(ROOT_SMOOTHING / _root_total(model.n_tokens, model.n_distinct))
+    base_score = f"sum(n_tokens) * {unknown}D + sum(base_score)"
     return summarize(
-        in_tree.unionByName(_rare_word_scores(texts, model), allowMissingColumns=True),
+        joined.selectExpr("doc_id", "n_tokens", *terms),
         ["doc_id"],
         "sum(n_tokens) DIV count(n_tokens) AS n_tokens",
-        "sum(n_known) DIV count(n_tokens) AS n_known",
-        "sum(base_score) / count(n_tokens) AS base_score",
-        "(sum(base_score) + sum(gain)) / count(n_tokens) AS score",
+        "bigint(sum(n_known)) DIV count(n_tokens) AS n_known",
+        f"({base_score}) / count(n_tokens) AS base_score",
+        f"({base_score} + sum(gain)) / count(n_tokens) AS score",
     )

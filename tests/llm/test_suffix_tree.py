@@ -1,15 +1,17 @@
+import functools
 import itertools
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeroclime.llm import queries, suffix_tree
-from aeroclime.llm.suffix_tree import END, FIRST_WORD, START
+from aeroclime.llm.suffix_tree import END, START
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, prose, sample_table
 
@@ -26,27 +28,93 @@ def model(spark):
     return suffix_tree.train(documents(spark, [with_memory(seed) for seed in range(200)]))
 
 
-def chance(model, text: str) -> float:
-    words = model.tree.words.to_pylist()
-    symbols = np.array([START, *(FIRST_WORD + words.index(word) for word in text.split())])
-    return suffix_tree.symbol_chances(symbols, model.tree)[-1]
+@pytest.fixture(scope="module")
+def tree(model):
+    return by_id(model.tree, "key")
+
+
+def symbols_of(text: str) -> list[int]:
+    return suffix_tree.word_symbols(pa.array(text.split(), pa.string())).tolist()
+
+
+def factor(tree, symbols, name: str) -> float | None:
+    row = tree.get(suffix_tree.string_keys(np.array(symbols)[:, None])[0])
+    return row and row[name]
 
 
-def test_only_contexts_that_diverge_from_their_suffix_are_used(model):
-    assert chance(model, "a x p") > 0.99 and chance(model, "m n b x q") > 0.99 and 0 < chance(model, "a x q") < 0.01
-    assert chance(model, "m x p") == pytest.approx(0.5, abs=0.05)
-    assert chance(model, "m a x p") == chance(model, "n a x p")
-    assert model.tree.levels[-1].is_retained.mean() < 0.1
+def last_chance(model, tree, symbols: list[int]) -> float:
+    terms = [factor(tree, symbols[-1:], "base_score")]
+    for first in range(len(symbols) - 1):
+        terms += [factor(tree, symbols[first:-1], "backoff"), factor(tree, symbols[first:], "lift")]
+    return 10 ** sum(filter(None, terms)) * 0.5 / (model.n_tokens + 0.5 * (model.n_distinct + 1))
 
 
-def test_every_state_has_a_distribution(model):
-    following = range(END, len(model.tree.root))
-    for context in itertools.product(following[1:], repeat=2):
-        for history in ([START, *context], [START, FIRST_WORD, *context]):
-            chances = [suffix_tree.symbol_chances(np.array([*history, symbol]), model.tree)[-1] for symbol in following]
+def test_only_contexts_that_diverge_from_their_suffix_are_used(model, tree):
+    def chance(text):
+        return last_chance(model, tree, [START, *symbols_of(text)])
+
+    assert chance("a x p") > 0.99 and chance("m n b x q") > 0.99 and 0 < chance("a x q") < 0.01
+    assert chance("m x p") == pytest.approx(0.5, abs=0.05)
+    assert chance("m a x p") == chance("n a x p")
+    texts = [[START, *symbols_of(with_memory(seed)), END] for seed in range(200)]
+    longest = Counter(context for text in texts for context in zip(text, text[1:], text[2:]))
+    assert np.mean([factor(tree, context, "backoff") is not None for context, n in longest.items() if n >= 3]) < 0.1
+
+
+def test_every_state_has_a_distribution(model, tree):
+    common, (unknown,) = symbols_of("a b m n p q x"), symbols_of("unknown")
+    rare = [key for key, row in tree.items() if row.n_known and row.n == 1]
+    following = dict.fromkeys([END, unknown, *common], 1) | {rare[0]: len(rare)}
+    for context in itertools.product([rare[0], *common], repeat=2):
+        for history in ([START, *context], [START, common[0], *context]):
+            chances = [n * last_chance(model, tree, [*history, symbol]) for symbol, n in following.items()]
             assert sum(chances) == pytest.approx(1)
 
 
+def scores_by_hand(training: list[str], texts: list[str]) -> list[float]:
+    def steps(text):
+        tokens = [START, *text.split(), END]
+        return [(tuple(tokens[max(at - 3, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+
+    after = defaultdict(Counter)
+    for context, token in itertools.chain(*map(steps, training)):
+        for first in range(len(context) + 1):
+            after[context[first:]][token] += 1
+
+    @functools.cache
+    def chance(context, token):
+        counts, total = after[context], after[context].total()
+        if not context:
+            return (counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))
+        inherited = chance(context[1:], token)
+        listed = [(n, chance(context[1:], word)) for word, n in counts.items() if n >= 3]
+        n_other, other = total - sum(n for n, _ in listed), 1 - sum(p for _, p in listed)
+        divergence = sum(n * math.log(n / (total * p)) for n, p in [*listed, (n_other, other)] if n)
+        if not listed or divergence <= 3 * len(listed):
+            return inherited
+        own = counts[token] - 0.75 if counts[token] >= 3 else n_other * inherited / other
+        return (own + (0.75 * len(listed) + 10) * inherited) / (total + 10)
+
+    return [sum(math.log10(chance(*step)) for step in steps(text)) for text in texts]
+
+
+def test_scores_are_those_of_the_whole_tree_however_much_of_it_is_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BUCKET_TOKENS", 1000)
+    training = [f"{prose(seed % 25, 60)} {with_memory(seed, 30)}" for seed in range(70)]
+    texts = [*training[15:25], with_memory(99), prose(99, 200), ""]
+    trained, wanted = suffix_tree.train(documents(spark, training).repartition(3)), scores_by_hand(training, texts)
+    for share in (0, 0.002, 1):
+        found = by_id(suffix_tree.score(documents(spark, texts), trained, share))
+        assert [found[at].score for at in range(len(texts))] == pytest.approx(wanted, rel=1e-9)
+
+
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    phrase, swapped = f"quiet {'long' * 10} harbour lights", f"quiet harbour {'long' * 10} lights"
+    trained = suffix_tree.train(documents(spark, ["m n " * 2500] * 1000 + [phrase] * 4))
+    found = by_id(suffix_tree.score(documents(spark, [phrase, swapped]), trained))
+    assert found[0].score > found[1].score + 10
+
+
 def test_unseen_text_scores_above_the_root_and_shuffled_text_below(spark, model):
     words = with_memory(999).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
