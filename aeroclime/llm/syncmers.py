@@ -3,30 +3,60 @@
 A k-mer, a run of k bytes of UTF-8, is an anchor if the least of its s-mers by hash is its first or its last. The k-mer
 alone decides, so a passage has the same anchors wherever it stands, and they are never more than k - s bytes apart.
 
-A fingerprint deals a text's anchors into slots by hash and keeps the least of each slot with its position. It has
-the same bounded size for any text, and two of them are compared anchor by anchor and position by position.
+A fingerprint holds every anchor of a text with its position, so it grows with the text. Two of them are compared anchor
+by anchor and position by position.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from aeroclime.functions.text import identifier, listed
+from aeroclime.functions.text import identifier
 from aeroclime.llm.relations import TEXT
 from aeroclime.operators.frames import summarize
 
 # An entry is a long, written as 16 hexadecimal digits: the anchor's hash, then its position in the padded text.
-HASH_DIGITS = 8
+POSITION_BITS = 32
+# No position reaches this bit. In a comparison, it marks the entries of the second text.
+SIDE_BIT = POSITION_BITS - 1
 
 
 @dataclass(frozen=True)
 class Scheme:
-    """The sizes of k-mers and s-mers in bytes, and the slots of a fingerprint. 2 in k - s + 1 k-mers are anchors."""
+    """The sizes of k-mers and s-mers in bytes. 2 in k - s + 1 k-mers are anchors."""
 
     k: int = 20
     s: int = 9
-    slots: int = 48
+
+
+def _given(body: str, **values: str) -> str:
+    """`body` with each of the `values` named in turn, and computed once even if a lambda uses it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def _padded(text: str, scheme: Scheme) -> str:
+    padding = f"X'{'00' * (scheme.k - 1)}'"
+    return f"concat({padding}, binary({text}), {padding})"
+
+
+def _anchor_starts(scheme: Scheme) -> str:
+    """An expression for the places in `_bytes`, from 1, at which anchors begin."""
+    k, s = scheme.k, scheme.s
+    if not 0 < s < k:
+        raise ValueError("s must be positive and less than k.")
+    smers = ["_smers[_at]", *(f"_smers[_at + {step}]" for step in range(1, k - s + 1))]
+
+    def is_least(edge: str, *others: str) -> str:
+        # Nested so that most k-mers fail after a few s-mers.
+        return reduce(lambda rest, test: f"{test} AND ({rest})", (f"{edge} <= {other}" for other in others))
+
+    is_closed = f"({is_least(*smers)}) OR ({is_least(*reversed(smers))})"
+    hashes = f"transform(sequence(0, length(_bytes) - {s - 1}), _at -> hash(substring(_bytes, _at, {s})))"
+    return _given(f"filter(sequence(1, length(_bytes) - {k - 1}), _at -> {is_closed})", _smers=hashes)
 
 
 def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Scheme = Scheme()) -> DataFrame:
@@ -35,49 +65,57 @@ def anchors(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Scheme =
     Texts are padded with k - 1 zero bytes at both ends, so that even an empty one has an anchor and every byte lies in
     one. Anchors that begin in the padding have a negative position.
     """
-    k, s, carried = scheme.k, scheme.s, [identifier(key) for key in keys]
-    if not 0 < s < k:
-        raise ValueError("s must be positive and less than k.")
-    padding = f"X'{'00' * (k - 1)}'"
-    padded = docs.selectExpr(*carried, f"concat({padding}, binary({TEXT}), {padding}) AS _bytes")
-    kmers = padded.selectExpr("*", f"explode(sequence(1, length(_bytes) - {k - 1})) AS _at")
-    first, *inner, last = (f"hash(substring(_bytes, _at + {step}, {s}))" for step in range(k - s + 1))
-    # The generator has the edges hashed once per k-mer; most k-mers then fail after a few inner s-mers.
-    edged = kmers.selectExpr("*", f"stack(1, least({first}, {last})) AS _edge")
-    closed = edged.where(" AND ".join(f"_edge <= {smer}" for smer in inner) or "true")
+    k, carried = scheme.k, [identifier(key) for key in keys]
+    padded = docs.selectExpr(*carried, f"{_padded(TEXT, scheme)} AS _bytes")
+    closed = padded.selectExpr("*", f"explode({_anchor_starts(scheme)}) AS _at")
     return closed.selectExpr(*carried, f"_at - {k} AS position", f"xxhash64(substring(_bytes, _at, {k})) AS anchor")
 
 
+def entries(text: str = TEXT, scheme: Scheme = Scheme()) -> str:
+    """An expression for the sorted entries of all anchors of a text that is not null."""
+    anchor = f"shiftrightunsigned(xxhash64(substring(_bytes, _at, {scheme.k})), {POSITION_BITS + 1})"
+    found = f"transform({_anchor_starts(scheme)}, _at -> shiftleft({anchor}, {POSITION_BITS}) + _at)"
+    return f"sort_array({_given(found, _bytes=_padded(text, scheme))})"
+
+
+def spelled(numbers: str) -> str:
+    """An expression for the fingerprint that holds an array of `entries`."""
+    return f"lower(array_join(transform({numbers}, entry -> lpad(hex(entry), 16, '0')), ','))"
+
+
 def fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), scheme: Scheme = Scheme()) -> DataFrame:
     """The `keys` and `fingerprint` of every document. Equal texts have equal fingerprints, and null is as empty.
 
-    Rows with equal keys, null ones too, are one document. Anchors are reduced in the task that finds them. Long texts
-    are read whole, and of equal anchors the first counts. Other columns are ignored, and no rows give no rows.
+    Rows with equal keys, null ones too, are one document. Long texts are read whole, and an anchor that recurs is kept
+    at each of its positions. Other columns are ignored, and no rows give no rows.
     """
     carried = [identifier(key) for key in keys]
-    entry = f"shiftleft(shiftrightunsigned(anchor, 33), 32) + position + {scheme.k} AS _entry"
-    entries = anchors(docs, keys, scheme).selectExpr(*carried, f"pmod(anchor, {scheme.slots}) AS _slot", entry)
-    least = listed(f"min(if(_slot = {slot}, _entry, NULL))" for slot in range(scheme.slots))
-    sketches = summarize(entries, carried, f"array({least}) AS _entries")
-    spelled = "array_join(transform(_entries, entry -> lower(lpad(hex(entry), 16, '0'))), ',', '')"
-    # The generator keeps the lambda out of the aggregate, which could otherwise not run as generated code.
-    return sketches.selectExpr(*carried, f"stack(1, {spelled}) AS fingerprint")
+    found = docs.selectExpr(*carried, f"{entries(TEXT, scheme)} AS _entries")
+    united = "sort_array(array_distinct(flatten(collect_set(_entries))))"
+    return summarize(found, carried, f"{spelled(united)} AS fingerprint")
 
 
-def likeness(first: str, second: str, drift: int = 256) -> str:
-    """An expression for how alike two fingerprints are, from 0 to 1.
+def entry_likeness(first: str, second: str, drift: int = 256) -> str:
+    """An expression for how alike two arrays of `entries` are, from 0 to 1.
 
-    It is the share of occupied slots that hold the same anchor at a matching place. Each shared anchor is shifted by
-    some distance between the two texts. It matches if it, or another shared anchor's shift, lies within `drift` bytes:
-    a passage moves as a whole, while a common phrase that recurs by chance has no company.
+    It is the share of all their anchors that both hold at a matching place. The occurrences of a recurring anchor are
+    paired in order. Each shared anchor is shifted by some distance between the two texts. It matches if it, or another
+    shared anchor's shift, lies within `drift` bytes: a passage moves as a whole, while a common phrase that recurs by
+    chance has no company. A passage of k + 2 (k - s) bytes has two anchors, so it may move any distance.
     """
-    left, right = f"split({first}, ',')", f"split({second}, ',')"
-    position = f"bigint(conv(substring({{}}, {HASH_DIGITS + 1}), 16, 10))".format
-    is_shared = f"a <> '' AND left(a, {HASH_DIGITS}) = left(b, {HASH_DIGITS})"
-    shift = f"CASE WHEN {is_shared} THEN {position('b')} - {position('a')} END"
-    shifts = f"array_compact(zip_with({left}, {right}, (a, b) -> {shift}))"
-    nearest = "least(abs(shift), shift - get(shifts, i - 1), get(shifts, i + 1) - shift)"
-    matching = f"size(filter(shifts, (shift, i) -> {nearest} <= {drift}))"
-    n_matching = f"transform(array(sort_array({shifts})), shifts -> {matching})[0]"
-    n_occupied = f"size(array_remove(zip_with({left}, {right}, (a, b) -> concat(a, b)), ''))"
-    return f"{n_matching} / {n_occupied}"
+    merged = f"sort_array(concat({first}, transform({second}, entry -> entry + {1 << SIDE_BIT}L)))"
+    # A run is the occurrences of one anchor in one text. A shared anchor has two runs, one after the other.
+    continues = "shiftright(get(_merged, at), {0}) <=> shiftright(get(_merged, at - 1), {0})".format
+    runs = f"filter(sequence(0, size(_merged)), at -> NOT ({continues(SIDE_BIT)}))"
+    ranks = "sequence(0, least(at - _runs[run - 1], _runs[run + 1] - at) - 1)"
+    paired = f"transform({ranks}, i -> _merged[at + i] - _merged[_runs[run - 1] + i] - {1 << SIDE_BIT}L)"
+    shifts = f"sort_array(flatten(transform(_runs, (at, run) -> if({continues(POSITION_BITS)}, {paired}, array()))))"
+    nearest = "least(abs(shift), shift - get(_shifts, i - 1), get(_shifts, i + 1) - shift)"
+    share = f"size(filter(_shifts, (shift, i) -> {nearest} <= {drift})) / (size(_merged) - size(_shifts))"
+    return _given(share, _merged=merged, _runs=runs, _shifts=shifts)
+
+
+def likeness(first: str, second: str, drift: int = 256) -> str:
+    """An expression for how alike two fingerprints are: the `entry_likeness` of what they hold."""
+    parsed = "transform(array_remove(split({}, ','), ''), digits -> bigint(conv(digits, 16, 10)))".format
+    return entry_likeness(parsed(first), parsed(second), drift)

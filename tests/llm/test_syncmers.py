@@ -48,6 +48,21 @@ def test_likeness_follows_the_shared_part(spark):
     assert likenesses(spark, [*zip(ODD_TEXTS, ODD_TEXTS), (None, ""), ("", "one")]) == [1] * (len(ODD_TEXTS) + 1) + [0]
 
 
+def test_a_fingerprint_holds_every_anchor_with_its_position(spark):
+    docs, wanted = documents(spark, [prose(1, 3000), prose(2, 40) * 5, "x" * 200]), defaultdict(list)
+    for row in anchors(docs).collect():
+        wanted[row.doc_id].append(f"{row.anchor % 2**64 >> 33:08x}{row.position + Scheme().k:08x}")
+    for doc_id, row in by_id(fingerprints(docs)).items():
+        assert row.fingerprint.split(",") == sorted(wanted[doc_id])
+
+
+def test_a_short_passage_is_found_anywhere_in_long_texts(spark):
+    passage = prose(0, 60)
+    pairs = [(f"{passage} {prose(seed, 5000)}", f"{prose(seed + 50, 5000).upper()} {passage}") for seed in range(1, 9)]
+    shares = [len(passage) / (len(first) + len(second) - len(passage)) for first, second in pairs]
+    assert likenesses(spark, pairs) == pytest.approx(shares, rel=0.3)
+
+
 def test_a_lone_anchor_far_from_its_place_does_not_match(spark):
     first = "0000000a00000010,0000000b00000020,0000000c00000030,"
     second = "0000000a00001010,0000000b00001020,0000000c00009000,"
