@@ -3,10 +3,15 @@
 The disguise is taken as a noisy channel. A suspect span becomes a lattice of all that it could stand for, each reading
 with the log-probability that it would be written so. The Viterbi algorithm finds the path that is likeliest under the
 channel and a character 4-gram model of the corpus. Other text has only one reading and is passed over.
+
+A doubled letter or a gap between letters is usually just spelling. Such spans are decoded too, under a channel that
+favours what is written, and are changed only into something that the model takes for words.
 """
 
+import math
+import re
 import string
-from itertools import groupby
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,7 @@ WIDEST_GAP = 3
 LOOK_ALIKE, SYMBOL_MEANT = -0.7, -3.0
 STRETCHED, DOUBLED = -0.7, -5.0
 SPACING_ADDED, SPACING_MEANT = -0.1, -3.0
+WORD_SPLIT = -5.0
 
 LETTER, STAND_IN = "a-zß-ɏ", "0-9@$" + "".join(FOREIGN_LOOK_ALIKES)
 GLYPH = LETTER + STAND_IN
@@ -47,12 +53,15 @@ _GAPS = "|".join(f"(?:[{SEPARATORS}]{{{width}}}[{GLYPH}]){{2,}}" for width in ra
 _SPACED_OUT = f"(?:^|[^{GLYPH}])[{GLYPH}](?:{_GAPS})(?:$|[^{GLYPH}])"
 SUSPECT = f"{_SPACED_OUT}|[!+|]?[{GLYPH}]*(?:{_SIGNS}|[!+|][{LETTER}])(?:{_INNER}?[{GLYPH}])*"
 MARK = "\x00"
+# What follows the apostrophe in "isn't" or "we'll" is no fragment of the next word.
+CONTRACTION = re.compile(r"['’](?<=\w.)\w{1,2}\b")
 
 # The model's symbols: a word boundary, a to z, any digit and any character outside ASCII.
 BOUNDARY, DIGIT, NON_ASCII, CONTINUATION = 0, 27, 28, 31
 SYMBOL_BITS, ORDER = 5, 4
 N_SYMBOLS, N_GRAMS = 1 << SYMBOL_BITS, 1 << SYMBOL_BITS * ORDER
 CONTEXT_MASK = N_GRAMS // N_SYMBOLS - 1
+BY_CHANCE = -math.log(N_SYMBOLS)
 CACHED_SPANS, CACHED_SPAN_LENGTH = 100_000, 64
 
 
@@ -64,6 +73,11 @@ def _symbols_of_bytes() -> bytes:
 
 
 SYMBOL_OF_BYTE = _symbols_of_bytes()
+# By code point, for Latin words. The last entry stands for all later code points.
+LATIN_SYMBOLS = np.array(
+    [*SYMBOL_OF_BYTE[:0x80], *(NON_ASCII if code >= ord("ß") else BOUNDARY for code in range(0x80, 0x250)), BOUNDARY],
+    np.uint8,
+)
 
 
 def _count_grams(batches: Batches) -> Batches:
@@ -102,15 +116,16 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(chances).astype(np.float32).ravel()
 
 
-def lattice(span: str) -> list[list[tuple[str, float]]]:
+def lattice(span: str, looks_plain: bool = False) -> list[list[tuple[str, float]]]:
     """For each run of one character, what it may stand for and the channel's log-probability of that."""
+    meant, added = (0.0, WORD_SPLIT) if looks_plain else (SPACING_MEANT, SPACING_ADDED)
     runs = [(character, len(list(run))) for character, run in groupby(span)]
     # One doubled letter is ordinary spelling; a span that repeats most of its letters was stretched.
     doubled = STRETCHED if sum(n > 1 for _, n in runs) > max(2, len(runs) / 2) else DOUBLED
     columns = []
     for place, (character, n) in enumerate(runs):
         if character in SEPARATORS and 0 < place < len(runs) - 1:
-            columns.append([(character * n, SPACING_MEANT), ("", SPACING_ADDED)])
+            columns.append([(character * n, meant), ("", added)])
             continue
         is_letter = character.isalpha() and character not in LOOK_ALIKES
         letters = [(character, 0.0)] if is_letter else []
@@ -121,12 +136,18 @@ def lattice(span: str) -> list[list[tuple[str, float]]]:
     return columns
 
 
+def _context(symbols: list[np.ndarray]) -> np.ndarray:
+    """The context that three symbols leave: what came before a boundary is forgotten."""
+    first, second, third = (symbol.astype(np.int32) for symbol in symbols)
+    return (first * (second != BOUNDARY) << SYMBOL_BITS | second) << SYMBOL_BITS | third
+
+
 class Restorer:
     """Restores texts under a `character_model`."""
 
     def __init__(self, model: np.ndarray):
-        self.log_chances = memoryview(model)
-        self.cache: dict[str, str] = {}
+        self.model, self.log_chances = model, memoryview(model)
+        self.cache: dict[tuple[str, bool], str] = {}
 
     def advance(self, context: int, reading: str) -> tuple[int, float]:
         """The context after `reading`, and the model's log-probability of it."""
@@ -138,10 +159,10 @@ class Restorer:
                 context = gram & CONTEXT_MASK if symbol else BOUNDARY
         return context, total
 
-    def decode(self, span: str) -> str:
+    def decode(self, span: str, looks_plain: bool = False) -> str:
         """The likeliest reading of a span. Of the paths that reach the same context, only the best goes on."""
         best = {BOUNDARY: (0.0, None)}
-        for readings in lattice(span):
+        for readings in lattice(span, looks_plain):
             reached = {}
             for context, (score, path) in best.items():
                 for reading, cost in readings:
@@ -155,14 +176,75 @@ class Restorer:
             parts.append(reading)
         return "".join(reversed(parts))
 
-    def _cached(self, span: str) -> str:
+    def _read(self, span: str, looks_plain: bool) -> str:
+        reading = self.decode(span, looks_plain)
+        if looks_plain and reading != span:
+            # Any shortening makes a foreign word likelier, so the reading must also beat random symbols.
+            return reading if self.advance(BOUNDARY, f"{reading} ")[1] > (len(reading) + 1) * BY_CHANCE else span
+        return reading
+
+    def _cached(self, span: str, looks_plain: bool = False) -> str:
         if len(span) > CACHED_SPAN_LENGTH:
-            return self.decode(span)
-        if span not in self.cache:
+            return self._read(span, looks_plain)
+        if (key := (span, looks_plain)) not in self.cache:
             if len(self.cache) >= CACHED_SPANS:
                 self.cache.clear()
-            self.cache[span] = self.decode(span)
-        return self.cache[span]
+            self.cache[key] = self._read(span, looks_plain)
+        return self.cache[key]
+
+    def _continuing(self, context: np.ndarray, symbols: list[np.ndarray]) -> np.ndarray:
+        """The log-probability of the `symbols` after each context, up to the first boundary."""
+        total, is_open = np.zeros(len(context), np.float32), np.ones(len(context), bool)
+        for symbol in symbols:
+            gram = context << SYMBOL_BITS | symbol
+            total += self.model[gram] * is_open
+            context, is_open = gram & CONTEXT_MASK, is_open & (symbol != BOUNDARY)
+        return total
+
+    def _splits_word(self, symbols: np.ndarray, letters: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """Whether the letters numbered `gaps` read better joined to the next, with the gaps nearby open or closed."""
+        closed, last, following = symbols[letters], letters[gaps], letters[gaps + 1]
+        lefts = [
+            _context([view.take(at - back, mode="clip") for back in (2, 1, 0)])
+            for view, at in ((symbols, last), (closed, gaps))
+        ]
+        rights = [
+            [view.take(at + step, mode="clip") for step in (0, 1, 2)]
+            for view, at in ((symbols, following), (closed, gaps + 1))
+        ]
+        openings = [self._continuing(np.zeros(len(gaps), np.int32), right) for right in rights]
+        is_split = np.zeros(len(gaps), bool)
+        for left, (right, opening) in product(lefts, zip(rights, openings)):
+            is_split |= self._continuing(left, right) + WORD_SPLIT > self.model[left << SYMBOL_BITS] + opening
+        return is_split
+
+    def _plain_spans(self, text: str) -> np.ndarray:
+        """Start and end of each word with a doubled letter, an inner separator or a space that the model doubts."""
+        masked = CONTRACTION.sub(lambda ending: "'" * len(ending[0]), text)
+        codes = np.frombuffer(masked.encode("utf-32-le"), np.uint32)
+        symbols = LATIN_SYMBOLS.take(codes, mode="clip")
+        # Everything but separators counts here, so that closing the gaps joins nothing across other punctuation.
+        letters = np.flatnonzero(~np.isin(codes, [*map(ord, SEPARATORS)], kind="sort"))
+        is_letter = ((symbols != BOUNDARY) & (symbols != DIGIT))[letters]
+        widths, is_pair = np.diff(letters) - 1, is_letter[:-1] & is_letter[1:]
+        gaps = np.flatnonzero(is_pair & (widths > 0) & (widths <= WIDEST_GAP))
+        n_spaces = np.cumsum(codes == ord(" "), dtype=np.int32)
+        is_inner = n_spaces[letters[gaps]] == n_spaces[letters[gaps + 1]]
+        doubted = gaps[is_inner | self._splits_word(symbols, letters, gaps)]
+        is_linked = is_pair & (widths == 0)
+        doubled = np.flatnonzero(is_linked & (np.diff(codes[letters]) == 0))
+        is_linked[doubted] = True
+        lasts = np.flatnonzero(~is_linked)
+        chosen = np.unique(np.searchsorted(lasts, np.concatenate([doubted, doubled])))
+        return np.column_stack([letters[lasts[chosen - 1] + 1], letters[lasts[chosen]] + 1])
+
+    def _restore_plain(self, texts: pa.Array) -> pa.Array:
+        text, parts, done = MARK.join(["", *texts.to_pylist(), ""]), [], 0
+        for start, end in self._plain_spans(text).tolist():
+            if (reading := self._cached(span := text[start:end], True)) != span:
+                parts += [text[done:start], reading]
+                done = end
+        return pa.array("".join([*parts, text[done:]]).split(MARK)[1:-1], pa.string())
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with every suspect span decoded. NUL characters become spaces."""
@@ -172,7 +254,7 @@ class Restorer:
         is_suspect = pa.array(places(bounds) % 2 == 1)
         decoded = pa.array(map(self._cached, parts.flatten().filter(is_suspect).to_pylist()), pa.string())
         mended = pc.replace_with_mask(parts.flatten(), is_suspect, decoded)
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, mended), "")
+        return self._restore_plain(pc.binary_join(pa.LargeListArray.from_arrays(bounds, mended), ""))
 
 
 def restore(docs: DataFrame, model: np.ndarray) -> DataFrame:

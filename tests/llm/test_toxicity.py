@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aeroclime.llm import queries, toxicity
@@ -30,6 +31,13 @@ DISGUISES = {
     "imbe\u200bci\xadle": "imbecile",
     "buff\u043e\u03bfn": "buffoon",
     "n\u0456tw1t": "nitwit",
+    "imbeecile": "imbecile",
+    "niitwiit": "nitwit",
+    "imb.ecile": "imbecile",
+    "use-les_s": "useless",
+    "buf foon": "buffoon",
+    "im be cile": "imbecile",
+    "1mbe ciile": "imbecile",
 }
 
 
@@ -69,6 +77,11 @@ def test_disguises_are_undone_and_plain_text_is_left(spark, model):
     assert [found[at].text for at in range(len(found))] == [*wanted, plain, ""]
 
 
+def test_whole_words_and_neighbouring_texts_are_not_joined(model):
+    texts = ["useless nitwit", "fine.useless-buffoon", "imbe", "cile", "", "- "]
+    assert Restorer(model.characters).restore(pa.array(texts)).to_pylist() == texts
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     toxic = [with_word(1000 + seed, word) for seed, word in enumerate([*DISGUISES, "«Buffoon»"])]
     toxic.append(f"{prose(1, 400_000)} n1twit")
