@@ -5,7 +5,7 @@ multinomial over the hash buckets is estimated from the trusted documents and on
 al., "Data Selection for Language Models via Importance Resampling" (2023). A document's score is its mean
 log-likelihood ratio per n-gram, and a fixed threshold decides: nothing is drawn at random.
 
-Everything is a Spark SQL expression. Counting shuffles sketches and one row per bucket and task; judging, nothing.
+Everything is a Spark SQL expression. Counting shuffles clause hashes and one row per bucket and task; judging, nothing.
 """
 
 import json
@@ -26,9 +26,7 @@ WORD = r"\S+"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 PRIOR_COUNT = 10
-SKETCH_CLAUSES = 6
 LEAST_CLAUSE_BYTES = 16
-COMMON_CLAUSE_SHARE = 1e-5
 # Ratios are whole thousandths, so a sum is the same in any order.
 RATIO_SCALE = 1000
 # The hashes of the n-grams that end in a word.
@@ -61,33 +59,47 @@ def _exploded(rows: DataFrame, items: str, item: str, *carried: str) -> DataFram
     return rows.selectExpr(*carried, f"posexplode_outer({items}) AS (i, {item})").where("i IS NOT NULL")
 
 
-def _with_sketch(rows: DataFrame) -> DataFrame:
-    """Add a `sketch`: the least hashes among those of the whole text and its clauses. Near copies share most of it."""
+def _clauses(texts: DataFrame) -> DataFrame:
+    """The hash and size of each `clause` of each text, and whether it `is_first` there. The whole text is one too."""
     # A split at one character needs no regular expression and is several times as fast as one at any of three.
     pieces = r"split(replace(replace(text, ',', '.'), '\n', '.'), r'\.')"
-    clauses = f"filter({pieces}, piece -> octet_length(piece) >= {LEAST_CLAUSE_BYTES})"
-    hashes = f"transform(array_append({clauses}, text), clause -> xxhash64(clause))"
-    return derive(rows, sketch=f"slice(array_distinct(sort_array({hashes})), 1, {SKETCH_CLAUSES})")
+    clauses = f"array_append(filter({pieces}, piece -> octet_length(piece) >= {LEAST_CLAUSE_BYTES}), text)"
+    hashed = f"transform({clauses}, piece -> struct(xxhash64(piece) AS clause, octet_length(piece) AS n_bytes))"
+    whole = ("xxhash64(text) AS digest", "octet_length(text) AS text_bytes")
+    rows = texts.selectExpr(*whole, f"sort_array({hashed}) AS items")
+    return _exploded(rows, "items", "item", *rows.columns).selectExpr(
+        "digest", "text_bytes", "item.*", "NOT (item.clause <=> get(items, i - 1).clause) AS is_first"
+    )
+
 
+def family_sizes(texts: DataFrame) -> DataFrame:
+    """The `digest` of each text that has copies or near copies, and its `family_size`.
 
-def _common_clauses(texts: DataFrame) -> DataFrame:
-    """Each `clause` that many sketches hold, with their number. There are at most 600,000 at any size of corpus."""
-    counts = summarize(_exploded(_with_sketch(texts), "sketch", "clause"), ["clause"], "count(*) AS n_texts")
-    return materialize(counts.where(f"n_texts > {max(1, COMMON_CLAUSE_SHARE * texts.count())}"))
+    That is the greatest n for which clauses held by n texts or more make up over half of the text's bytes, so neither a
+    few edits nor some shared lines change it. Every clause counts, and so does a family of two in a corpus of any size.
+    """
+    clauses = _clauses(texts)
+    shared = summarize(clauses.where("is_first"), ["clause"], "count(*) AS n_texts").where("n_texts > 1")
+    sums = ("sum(n_bytes) AS n_bytes", "sum(if(clause = digest, n_bytes, 0)) AS copied_bytes")
+    uses = clauses.join(shared.hint("shuffle_hash"), "clause")
+    by_count = summarize(uses, ["digest", "text_bytes", "n_texts"], *sums)
+    # Exact copies have one digest, so their bytes add up on both sides of the comparison.
+    covered = derive(
+        by_count,
+        covered="sum(n_bytes) OVER (PARTITION BY digest ORDER BY n_texts DESC)",
+        whole="greatest(text_bytes, sum(copied_bytes) OVER (PARTITION BY digest))",
+    )
+    return summarize(covered.where("2 * covered > whole"), ["digest"], "max(n_texts) AS family_size")
 
 
-def _weighted(sketched: DataFrame, common: DataFrame) -> DataFrame:
-    """Add a `weight`: 1, except that a large family of copies and near copies together weighs about 1.
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add a `weight`: 1, except that a family of copies and near copies together weighs about 1.
 
-    Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus. The family's size
-    is the median count over a text's sketch, so neither a few edits nor a short shared passage changes it.
+    Otherwise a good text with many copies would make its own n-grams look typical of the raw corpus.
     """
-    counts = [f"n_texts_{place}" for place in range(SKETCH_CLAUSES)]
-    for place, count in enumerate(counts):
-        side = F.broadcast(common.toDF("clause", count))
-        sketched = sketched.join(side, F.expr(f"get(sketch, {place}) = clause"), "left").drop("clause")
-    median = f"sort_array(array({listed(counts)}), false)[int((size(sketch) - 1) DIV 2)]"
-    return derive(sketched, weight=f"coalesce(1 / {median}, 1)")
+    families = as_join_side(materialize(family_sizes(texts)))
+    sized = texts.join(families, F.expr("xxhash64(text) = digest"), "left")
+    return derive(sized, weight="coalesce(1 / family_size, 1)")
 
 
 def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[int]:
@@ -97,8 +109,7 @@ def fit(docs: DataFrame, trusted_ids: DataFrame, bucket_bits: int = 14) -> list[
     evidence is near 0. Without trusted documents all are 0.
     """
     trusted = trusted_ids.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct()
-    texts = id_and_text(docs)
-    marked = _weighted(_with_sketch(texts.join(as_join_side(trusted), "doc_id", "left")), _common_clauses(texts))
+    marked = _weighted(id_and_text(docs)).join(as_join_side(trusted), "doc_id", "left")
     words = derive(_exploded(_with_words(marked), "words", "word", "weight", "is_trusted", "pairs"), pair="pairs[i]")
     as_longs = listed(f"bigint({ngram})" for ngram in NGRAMS)
     ngrams = words.selectExpr("weight", "is_trusted", f"stack({len(NGRAMS)}, {as_longs}) AS ngram")

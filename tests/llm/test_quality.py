@@ -66,6 +66,21 @@ def test_junk_that_shares_a_footer_is_not_taken_for_one_family(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
 
 
+def test_a_family_of_two_weighs_as_one_text_among_many_rows(spark):
+    texts, blanks = [prose(1, 200), prose(2, 200)], spark.range(10, 250_000).selectExpr("id AS doc_id", "'' AS text")
+    once, twice = (documents(spark, rows, clashing=False) for rows in (texts, [*texts, texts[1]]))
+    trusted = once.where("doc_id = 0")
+    assert quality.fit(twice.union(blanks), trusted) == quality.fit(once, trusted)
+
+
+def test_many_short_shared_lines_do_not_weigh_a_different_text_down(spark):
+    lines = "\n".join(f"shared menu line {number}" for number in range(30))
+    own = [" ".join(f"w{text}x{number}" for number in range(300)) for text in range(5)]
+    docs = documents(spark, [f"{text}\n{lines}" for text in own] + [f"a short text\n{lines}"] + [own[0]] * 2)
+    sizes = docs.selectExpr("doc_id", "xxhash64(text) AS digest").join(quality.family_sizes(docs), "digest")
+    assert {row.doc_id: row.family_size for row in sizes.collect()} == {0: 3, 5: 6, 6: 3, 7: 3}
+
+
 def test_without_trusted_or_any_documents(spark):
     docs = documents(spark, [prose(1, 100)])
     assert not any(quality.fit(docs, docs.limit(0)))
