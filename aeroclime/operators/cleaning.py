@@ -1,6 +1,6 @@
 """Typing raw reports, whose fields are all text."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +8,11 @@ from aeroclime.functions.numbers import reading, scaled
 from aeroclime.functions.text import digits, identifier, listed
 from aeroclime.functions.times import compact_date, report_minute, timestamp_of
 from aeroclime.measures import MEASURES, POSITION, STATION, WEATHER, Field
-from aeroclime.operators.frames import derive, filter_after
+from aeroclime.operators.frames import derive, filter_after, summarize, tasks_for
 
 # Columns that a delivery leaves out altogether when its stations never report them.
 OPTIONAL_COLUMNS = ("aa1_depth", "aa1_period_hours", "ga1_coverage_code")
+LOTS_PER_TASK = 64
 
 
 def with_optional_columns(raw: DataFrame) -> DataFrame:
@@ -55,12 +56,27 @@ def timed_readings(
     return filter_after(readings(raw, keep, fields), present)
 
 
-def unique_reports(raw: DataFrame, fields: Sequence[Field] = MEASURES, required: Sequence[Field] = ()) -> DataFrame:
+def unique_reports(
+    raw: DataFrame, fields: Sequence[Field] = MEASURES, required: Sequence[Field] = (), n_tasks: int | None = None
+) -> DataFrame:
     """The timed readings by station, with a report that was delivered twice counted once.
 
-    Rows with one report_id are copies, so `distinct` removes them, and does so on the map side first.
+    Rows with one report_id are copies. They are rare, so looking for them before the shuffle would only fill memory.
+    Each id belongs to a `lot`, and the lots are dealt over `n_tasks`, by default as many as the reports need.
+    """
+    n_tasks = n_tasks or tasks_for(raw.sparkSession, raw.count())
+    timed = timed_readings(raw, ["report_id", *STATION], fields, required)
+    lots = derive(timed, lot=f"pmod(xxhash64(report_id), {n_tasks * LOTS_PER_TASK})")
+    return lots.repartition(n_tasks, "lot").distinct()
+
+
+def report_totals(reports: DataFrame, keys: Sequence[str], n_tasks: int, totals: Mapping[str, str]) -> DataFrame:
+    """Sums or counts of `unique_reports`, by name, for groups that may be nearly as many as the reports.
+
+    Each lot is summed where it lies, so a crowded group sends one row a lot to the task that completes it.
     """
-    return timed_readings(raw, ["report_id", *STATION], fields, required).distinct()
+    parts = summarize(reports, [*keys, "lot"], *(f"{total} AS {name}" for name, total in totals.items()))
+    return summarize(parts.drop("lot").repartition(n_tasks, *keys), keys, *(f"sum({n}) AS {n}" for n in totals))
 
 
 def in_units(rows: DataFrame, fields: Sequence[Field] = MEASURES) -> DataFrame:

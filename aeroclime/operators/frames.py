@@ -2,13 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroclime.functions.numbers import last_by
 from aeroclime.functions.text import identifier, listed
 from aeroclime.session import materialize
 
+TASK_ROWS_SETTING = "spark.aeroclime.task.rows"
+DEFAULT_TASK_ROWS = 500_000
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The partitions for a step that holds its rows in memory: more rows get more tasks rather than larger ones."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(-(-n_rows // task_rows), min(spark.sparkContext.defaultParallelism, 100 * n_rows // task_rows + 1))
+
 
 def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by the `keys` expressions and compute the `aggregates`."""

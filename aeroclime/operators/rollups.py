@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.times import hour_start, timestamp_of
 from aeroclime.measures import MEASURES, STATION, Field, Measure
-from aeroclime.operators.cleaning import unique_reports
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.cleaning import report_totals, unique_reports
+from aeroclime.operators.frames import derive, summarize, tasks_for
 
 MEAN_COLUMNS = tuple(measure.hourly for measure in MEASURES)
 
@@ -30,5 +30,10 @@ def per_hour(timed: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
 
 def station_hours(raw: DataFrame, fields: Sequence[Field] = MEASURES) -> DataFrame:
     """Per station and `utc_hour`, the number of reports and the unrounded mean of each field, skipping nulls."""
-    means = (f"{scaled(f'avg({field.name})', field)} AS {field.name}" for field in fields)
-    return per_hour(unique_reports(raw, fields), STATION, "count(*) AS n_reports", *means)
+    n_tasks, totals = tasks_for(raw.sparkSession, raw.count()), {"n_reports": "count(*)"}
+    for field in fields:
+        totals |= {f"sum_{field.name}": f"sum({field.name})", f"n_{field.name}": f"count({field.name})"}
+    reports = derive(unique_reports(raw, fields, n_tasks=n_tasks), utc_hour=hour_start("utc_minute"))
+    hours = report_totals(reports, [*STATION, "utc_hour"], n_tasks, totals)
+    means = (f"{scaled(f'try_divide(sum_{field.name}, n_{field.name})', field)} AS {field.name}" for field in fields)
+    return hours.selectExpr(*STATION, f"{timestamp_of('utc_hour')} AS utc_hour", "n_reports", *means)
