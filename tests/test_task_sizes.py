@@ -3,6 +3,7 @@
 import pytest
 
 from aeroclime.models.seasonal import fit_seasonal_cycles
+from aeroclime.operators.proximity import neighbour_agreement
 from aeroclime.operators.rollups import station_hours
 from aeroclime.session import setting
 from tests.builders import frame, report
@@ -32,6 +33,14 @@ def in_small_tasks(spark, query) -> list:
     return found
 
 
+def test_neighbours_are_compared_in_small_tasks(spark, raw):
+    airport = ("'AAA' AS code", "0D AS latitude", "0D AS longitude")
+    nearby = spark.range(3).selectExpr(*airport, "id AS station_order", "string(id) AS usaf", "'00001' AS wban")
+    found = in_small_tasks(spark, lambda: neighbour_agreement(raw, nearby))
+    wanted = [(0, 1, 2000, -0.1), (0, 2, 2000, -0.2), (1, 2, 2000, -0.1)]
+    assert sorted((*row[:3], round(row.mean_difference, 9)) for row in found) == wanted
+
+
 def test_a_crowded_hour_is_averaged_in_small_tasks(spark, raw):
     crowded = raw.drop("usaf_station", "obs_date", "obs_time", "temperature").selectExpr(
         "*", "'1' AS usaf_station", "'20230101' AS obs_date", "'0' AS obs_time", "string(report_id % 2) AS temperature"
