@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from aeroclime.functions.numbers import scaled
 from aeroclime.functions.times import date_of
 from aeroclime.measures import STATION, TEMPERATURE
-from aeroclime.operators.cleaning import unique_reports
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.cleaning import report_totals, unique_reports
+from aeroclime.operators.frames import derive, summarize, tasks_for
 from aeroclime.operators.lookup import Lookup
 from aeroclime.session import materialize
 
-NORMAL_KEYS = (*STATION, "month", "n_values")
+GROUP = (*STATION, "month")
+NORMAL_KEYS = (*GROUP, "n_values")
 
 # Exact aggregates over bins that each hold `n` readings of one temperature. SPREAD is the variance times sum(n)^2.
 TOTAL = "sum(CAST(n AS DECIMAL(18)) * temperature)"
@@ -20,7 +21,7 @@ SPREAD = f"sum(n) * sum(CAST(n AS DECIMAL(18)) * temperature * temperature) - {T
 
 
 def _clip_in_tasks(bins: DataFrame, deviations: int) -> DataFrame:
-    """The bins that survive clipping, for groups whose whole histogram fits one row."""
+    """The bins that survive clipping, with their group's n_values, for groups whose whole histogram fits one row."""
 
     @F.pandas_udf("lowest int, highest int")
     def surviving_range(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
@@ -37,7 +38,7 @@ def _clip_in_tasks(bins: DataFrame, deviations: int) -> DataFrame:
         ranges = [clip(list(zip(value.tolist(), count.tolist()))) for value, count in zip(values, counts)]
         return pd.DataFrame(ranges, columns=["lowest", "highest"])
 
-    groups = summarize(bins, NORMAL_KEYS, "collect_list(struct(temperature, n)) AS bins")
+    groups = summarize(bins, GROUP, "sum(n) AS n_values", "collect_list(struct(temperature, n)) AS bins")
     clipped = groups.withColumn("kept", surviving_range("bins.temperature", "bins.n"))
     survivors = "filter(bins, bin -> bin.temperature >= kept.lowest AND bin.temperature <= kept.highest)"
     return clipped.selectExpr(*NORMAL_KEYS, f"inline({survivors})")
@@ -61,14 +62,16 @@ def clipped_normals(raw: DataFrame, deviations: int = 3, max_bins: int = 10_000)
     The reports are read once, into a histogram per group. A thermometer gives under two thousand distinct readings,
     so one task clips such a histogram to the end; one with over `max_bins` stays spread over the cluster.
     """
-    group, reports = [*STATION, "month"], unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE])
-    month = f"month({date_of('utc_minute')}) AS month"
-    bins = materialize(summarize(reports, [*STATION, month, "temperature"], "count(*) AS n"))
-    sizes = Lookup(summarize(bins, group, "sum(n) AS n_values", f"count(*) > {max_bins} AS is_wide"))
-    narrow, wide = (sizes.join(bins, group).where(kind).drop("is_wide") for kind in ("NOT is_wide", "is_wide"))
-    kept = _clip_in_tasks(narrow, deviations)
-    if not sizes.rows.where("is_wide").isEmpty():
-        kept = kept.unionByName(_clip_by_joins(wide, deviations))
+    n_tasks = tasks_for(raw.sparkSession, raw.count())
+    reports = unique_reports(raw, [TEMPERATURE], required=[TEMPERATURE], n_tasks=n_tasks)
+    dated = derive(reports, month=f"month({date_of('utc_minute')})")
+    bins = materialize(report_totals(dated, [*GROUP, "temperature"], n_tasks, {"n": "count(*)"}))
+    sizes = summarize(bins, GROUP, "sum(n) AS n_values", "count(*) AS n_bins")
+    wide = Lookup(sizes.where(f"n_bins > {max_bins}").drop("n_bins"))
+    narrow = bins if wide.is_empty else wide.join(bins, GROUP, "left_anti")
+    kept = _clip_in_tasks(narrow.repartition(n_tasks, *GROUP), deviations)
+    if not wide.is_empty:
+        kept = kept.unionByName(_clip_by_joins(wide.join(bins, GROUP), deviations))
     statistics = {
         "mean": f"double({TOTAL}) / sum(n)",
         "sd": f"sqrt({SPREAD}) / sum(n)",

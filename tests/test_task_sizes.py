@@ -3,6 +3,7 @@
 import pytest
 
 from aeroclime.models.seasonal import fit_seasonal_cycles
+from aeroclime.operators.normals import clipped_normals
 from aeroclime.operators.proximity import neighbour_agreement
 from aeroclime.operators.rollups import station_hours
 from aeroclime.session import setting
@@ -51,3 +52,8 @@ def test_a_crowded_hour_is_averaged_in_small_tasks(spark, raw):
 
 def test_seasonal_cycles_are_fitted_in_small_tasks(spark, raw):
     assert [row.n_hours for row in in_small_tasks(spark, lambda: fit_seasonal_cycles(raw))] == [2000] * 6
+
+
+def test_normals_are_clipped_in_small_tasks(spark, raw):
+    found = in_small_tasks(spark, lambda: clipped_normals(raw))
+    assert len(found) == 36 and sum(row.n_values for row in found) == N_REPORTS
