@@ -9,7 +9,7 @@ from aeroclime.measures import STATION, WEATHER
 from aeroclime.operators import decoding, quality_control
 from aeroclime.operators.cleaning import in_units, readings, untimed
 from aeroclime.operators.frames import derive, summarize
-from aeroclime.session import materialize
+from aeroclime.session import materialize, scratch_folder
 from aeroclime.sources import archives
 from aeroclime.sources.outputs import publish_table
 from aeroclime.sources.stored import StoredTable
@@ -74,7 +74,8 @@ def control_quality(raw: DataFrame, output_dir: str) -> DataFrame:
     `untimed_reports`.
     """
     publish_table(untimed(raw).distinct(), f"{output_dir}/untimed_reports")
-    current = materialize(quality_control.current_versions(raw))
+    versions = quality_control.current_versions(raw).drop("received_at")
+    current = publish_table(versions, scratch_folder(raw.sparkSession, "current-versions"))
     removed = publish_table(quality_control.failed_values(current), f"{output_dir}/removed_values")
     return publish_table(quality_control.without_values(current, removed), f"{output_dir}/checked_reports")
 

@@ -1,19 +1,31 @@
 """Taking impossible, suspect, spiking and stuck values out of the reports, by the checks of `quality`."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aeroclime.functions.numbers import scaled
 from aeroclime.measures import STATION, TEMPERATURE, WEATHER
 from aeroclime.operators import quality
 from aeroclime.operators.cleaning import in_units, timed_readings
-from aeroclime.operators.frames import last_per_key, summarize
-from aeroclime.operators.sequences import in_bounded_slices
+from aeroclime.operators.frames import derive, last_per_key, summarize
+from aeroclime.operators.sequences import SLICE, in_bounded_slices, in_day_slices, measure_days
+
+FILTER_WORDS = 1 << 19
 
 
 def current_versions(raw: DataFrame) -> DataFrame:
-    """The readings of the version received last of each station's report of one time and type."""
+    """The readings of the version received last of each station's report of one time and type.
+
+    Only crowded days are thinned out before the shuffle, as sorting the others there would remove next to nothing.
+    """
     timed = timed_readings(raw, [*STATION, "report_type", "report_id", "received_at", "temperature_quality"], WEATHER)
-    return last_per_key(timed, [*STATION, "utc_minute", "report_type"], ["received_at", "report_id"])
+    day, versions = [*STATION, "slice_start"], in_day_slices(timed)
+    slot, order = [*STATION, *SLICE, "utc_minute", "report_type"], ["received_at", "report_id"]
+    crowded, n_tasks = measure_days(versions, STATION)
+    if not crowded.is_empty:
+        thinned = last_per_key(crowded.join(versions, day, "left_semi"), slot, order)
+        versions = crowded.join(versions, day, "left_anti").unionByName(thinned)
+    return last_per_key(versions.repartition(n_tasks, *day), slot, order).drop(*SLICE)
 
 
 def failed_values(current: DataFrame) -> DataFrame:
@@ -31,10 +43,20 @@ def failed_values(current: DataFrame) -> DataFrame:
     return failed
 
 
+def _with_failures(reports: DataFrame, by_report: DataFrame) -> DataFrame:
+    """A left join on report_id that shuffles only the reports which a Bloom filter of fixed size cannot clear."""
+    word, bit = f"pmod(xxhash64(report_id), {FILTER_WORDS})", "shiftleft(1L, pmod(hash(report_id), 64))"
+    words = summarize(by_report, [f"{word} AS word"], f"bit_or({bit}) AS bits")
+    probed = derive(reports, word=word).join(F.broadcast(words), "word", "left")
+    cleared, doubtful = (probed.where(f"(coalesce(bits, 0) & {bit}) {test} 0") for test in ("=", "<>"))
+    joined = doubtful.select(reports.columns).join(by_report, "report_id", "left")
+    return joined.unionByName(cleared.select(reports.columns), allowMissingColumns=True)
+
+
 def without_values(current: DataFrame, failed: DataFrame) -> DataFrame:
     """The reports in true units with their `failed_values` made null, and the names of those checks in order."""
     checks = "array_join(sort_array(collect_list(check)), ',') AS failed_checks"
     by_report = summarize(failed, ["report_id"], checks, "collect_set(measure) AS removed")
     weather = (f"if(array_contains(removed, '{field.name}'), NULL, {field.name}) AS {field.name}" for field in WEATHER)
-    reports = in_units(current, WEATHER).join(by_report, "report_id", "left")
+    reports = in_units(_with_failures(current, by_report), WEATHER)
     return reports.selectExpr(*STATION, "utc_time", "report_type", "report_id", *weather, "failed_checks")

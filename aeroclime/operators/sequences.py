@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from aeroclime.functions.text import listed
 from aeroclime.functions.times import DAY, period_of
-from aeroclime.operators.frames import derive, summarize
+from aeroclime.operators.frames import derive, summarize, tasks_for
 from aeroclime.operators.lookup import Lookup
 from aeroclime.session import materialize
 
@@ -25,26 +25,37 @@ def in_day_slices(rows: DataFrame) -> DataFrame:
     return derive(rows, slice_start=f"{period_of('utc_minute', DAY)} * {DAY}", slice_block="0L")
 
 
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
+def measure_days(sliced: DataFrame, keys: Sequence[str]) -> tuple[Lookup, int]:
+    """The days of `in_day_slices` that are too crowded for one slice, and the tasks that all the rows need."""
+    counts = materialize(summarize(sliced, [*keys, "slice_start"], "count(*) AS n"))
+    (n_rows,) = counts.selectExpr("coalesce(sum(n), 0)").first()
+    return Lookup(counts.where(f"n > {_slice_rows(sliced)}").drop("n")), tasks_for(sliced.sparkSession, n_rows)
+
+
 def in_bounded_slices(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct timed readings of `reports`, with `SLICE` columns that follow utc_minute and then report_id.
 
     A slice is a day. A first pass counts the rows: a crowded day is cut into its minutes, and a crowded minute into
     equal ranges of report_id. A range that is still crowded, as when ids cluster, is cut again until none is.
+    Each slice comes whole in one partition, so windows over slices need no further shuffle.
     """
-    limit = int(reports.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    day, part, sliced = [*keys, "slice_start"], [*keys, *SLICE], in_day_slices(reports.distinct())
-    counts = summarize(in_day_slices(reports), day, "count(*) AS n")
-    days = Lookup(counts.where(f"n > {limit}").select(day))
+    limit = _slice_rows(reports)
+    day, part, sliced = [*keys, "slice_start"], [*keys, *SLICE], in_day_slices(reports)
+    days, n_tasks = measure_days(sliced, keys)
     if days.is_empty:
-        return sliced
-    crowded = materialize(derive(days.join(sliced, day, "left_semi"), slice_start="utc_minute"))
+        return sliced.repartition(n_tasks, *day).distinct()
+    crowded = materialize(derive(days.join(sliced, day, "left_semi").distinct(), slice_start="utc_minute"))
     width = "(max(decimal_id) - min(decimal_id)) DIV (ceil(sqrt(count(*))) + 2) + 1 AS width"
     ends = ("min(decimal_id) AS first_id", "max(decimal_id) AS last_id")
     while True:
         exact = derive(crowded, decimal_id="CAST(report_id AS DECIMAL(20))")
         sizes = summarize(exact, part, "count(*) AS n", *ends, width)
         if (ranges := Lookup(sizes.where(f"n > {limit} AND first_id < last_id"))).is_empty:
-            return days.join(sliced, day, "left_anti").unionByName(crowded)
+            return days.join(sliced, day, "left_anti").unionByName(crowded).repartition(n_tasks, *part).distinct()
         block = "coalesce(bigint(decimal_id - (decimal_id - first_id) % width), slice_block)"
         crowded = materialize(derive(ranges.join(exact, part, "left"), slice_block=block).select(sliced.columns))
 

@@ -2,12 +2,17 @@
 
 import pytest
 
+from aeroclime.jobs.reports import control_quality
 from aeroclime.models.seasonal import fit_seasonal_cycles
+from aeroclime.operators import quality_control
 from aeroclime.operators.normals import clipped_normals
 from aeroclime.operators.proximity import neighbour_agreement
 from aeroclime.operators.rollups import station_hours
+from aeroclime.operators.sequences import SLICE_ROWS_SETTING
 from aeroclime.session import setting
+from aeroclime.sources.tables import read_table
 from tests.builders import frame, report
+from tests.comparing import assert_same_rows, expected
 from tests.usage import usage_of
 
 N_REPORTS, TASK_ROWS = 12_000, 1000
@@ -54,6 +59,20 @@ def test_seasonal_cycles_are_fitted_in_small_tasks(spark, raw):
     assert [row.n_hours for row in in_small_tasks(spark, lambda: fit_seasonal_cycles(raw))] == [2000] * 6
 
 
+def test_quality_control_shuffles_a_report_three_times_even_without_broadcasts(spark, raw, tmp_path):
+    found = []
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "0"):
+        usage = usage_of(spark, lambda: found.extend(control_quality(raw, str(tmp_path)).collect()))
+    assert len(found) == N_REPORTS and usage.shuffled_rows // N_REPORTS == 3
+
+
+def test_quality_control_is_exact_with_crowded_days_and_a_crowded_filter(spark, hostile_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality_control, "FILTER_WORDS", 1)
+    with setting(spark, SLICE_ROWS_SETTING, "10"):
+        found = control_quality(read_table(spark, hostile_dir, "raw_observations"), str(tmp_path))
+    assert_same_rows(found, expected(hostile_dir, "quality_control_job"))
+
+
 def test_normals_are_clipped_in_small_tasks(spark, raw):
     found = in_small_tasks(spark, lambda: clipped_normals(raw))
     assert len(found) == 36 and sum(row.n_values for row in found) == N_REPORTS
