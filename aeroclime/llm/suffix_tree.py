@@ -11,19 +11,21 @@ further lift. A text's log-probability is therefore a sum over its strings, whic
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh64_intdigest
 
-from aeroclime.llm.arrays import Batches, distinct_pairs, owners, places, positions_in, small_batches, split_words
+from aeroclime.llm.arrays import Batches, binaries, bounds_of, flatten, owners, places, small_batches
 from aeroclime.llm.relations import id_and_text, stored
 from aeroclime.operators.frames import derive, summarize
 
@@ -31,11 +33,20 @@ from aeroclime.operators.frames import derive, summarize
 START, END = np.array([xxh64_intdigest(b" start"), xxh64_intdigest(b" end")], np.uint64).view(np.int64).tolist()
 KEY_MULTIPLIER = 0x2545F4914F6CDD1D
 ROOT_SMOOTHING = 0.5
+SHORT_WORD_BYTES = 32
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+SPLITTING_BYTES = 256 << 10
 COUNTING_BYTES = 4 << 20
 BUCKET_TOKENS = 500_000
+BUCKET_TEXT_BYTES, BUCKET_TREE_ROWS = 16 << 20, 1_000_000
 RANKED_SYMBOLS = 1 << 18
 FILTER_BLOCKS, BLOCK_SLOTS = 64, 1 << 21
 TERMS = ("n_known", "base_score", "gain")
+SUMS = ("n_tokens", *TERMS)
+ANSWER = pa.schema({"origin": "int64", "n_docs": "int64", "docs": "binary", "sums": "binary"})
+QUESTION = pa.schema(
+    [*ANSWER, ("bucket", "int64"), ("n_keys", "int64"), ("keys", "binary"), ("times", "binary"), ("users", "binary")]
+)
 
 
 @dataclass(frozen=True)
@@ -72,26 +83,55 @@ def _root_total(n_tokens: int, n_distinct: int) -> float:
     return n_tokens + ROOT_SMOOTHING * (n_distinct + 1)
 
 
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """The finalizer of SplitMix64, in place."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers ^= numbers >> shift
+        numbers *= multiplier
+    numbers ^= numbers >> 31
+    return numbers
+
+
+def _span_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of each span of bytes. All short spans advance together, eight bytes a step."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    hashes = _mixed(sizes.astype(np.uint64) * KEY_MULTIPLIER + (eights[starts] & LOW_BYTES[np.minimum(sizes, 8)]))
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        at = np.flatnonzero(sizes > done)
+        hashes[at] = _mixed(hashes[at] + (eights[starts[at] + done] & LOW_BYTES[np.minimum(sizes[at] - done, 8)]))
+    for at in np.flatnonzero(sizes > SHORT_WORD_BYTES):
+        hashes[at] = xxh64_intdigest(data[starts[at] : starts[at] + sizes[at]])
+    return hashes.view(np.int64)
+
+
 def word_symbols(words: pa.Array) -> np.ndarray:
     """The hash of each word."""
-    coded = words.cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return hashes.view(np.int64)[coded.indices.to_numpy()]
+    data, bounds = flatten(words)
+    return _span_hashes(data, bounds[:-1], np.diff(bounds))
 
 
-def string_keys(strings: np.ndarray) -> np.ndarray:
+def string_keys(strings: Iterable[np.ndarray]) -> np.ndarray:
     """The key of each column of symbols. A single symbol is its own key."""
     return reduce(lambda keys, symbols: (keys ^ (keys >> 32 & 0xFFFFFFFF)) * KEY_MULTIPLIER + symbols, strings)
 
 
-def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as START, the symbols of its words, and END."""
-    words, word_bounds = split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
-    bounds = word_bounds + 2 * np.arange(len(word_bounds))
+def _split(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each text as START, the symbols of its words, and END; and how many symbols that makes."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(batch["text"].cast(pa.string())), "", " ")
+    data, byte_bounds = flatten(spaced)
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    bounds = np.searchsorted(starts, byte_bounds) + 2 * np.arange(len(byte_bounds))
     symbols = np.zeros(bounds[-1], np.int64)
     symbols[bounds[:-1]], symbols[bounds[1:] - 1] = START, END
-    symbols[symbols == 0] = word_symbols(words)
-    return symbols, bounds
+    symbols[symbols == 0] = _span_hashes(data, starts, ends - starts)
+    return symbols, np.diff(bounds)
+
+
+def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts and their bounds. Splitting takes many times a text's size, so few are split at once."""
+    symbols, sizes = zip(*map(_split, small_batches([batch], n_bytes=SPLITTING_BYTES)))
+    return np.concatenate(symbols), bounds_of(np.concatenate(sizes))
 
 
 def _strings(symbols: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
@@ -99,6 +139,16 @@ def _strings(symbols: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
     return np.stack([symbols[ends - back] for back in range(depth, -1, -1)])
 
 
+def _keys_ending(symbols: np.ndarray, depth: int) -> np.ndarray:
+    """For each symbol, the key of the `depth` symbols before it and itself; meaningless where its text has fewer."""
+    return string_keys(np.roll(symbols, back) for back in range(depth, -1, -1))
+
+
+def _bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Buckets are equal ranges of keys."""
+    return (keys >> 32) * n_buckets >> 32
+
+
 def _count_symbols(batches: Batches) -> Batches:
     for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
         keys, counts = np.unique(_symbols(batch)[0], return_counts=True)
@@ -115,16 +165,29 @@ def _unpacked(data: bytes, height: int, width: int) -> np.ndarray:
     return planes.reshape(8, -1).T.copy().view(np.int64).reshape(height, width)
 
 
-def _occupied_slots(rows: DataFrame) -> np.ndarray:
-    """A Bloom filter of fixed size. A key whose bit is not set is certainly not among `rows`."""
+def _cells_and_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's byte of a Bloom filter, and its two bits there."""
+    picks = (keys >> 32).astype(np.uint8)
+    return keys & (FILTER_BLOCKS * BLOCK_SLOTS // 8 - 1), 1 << (picks & 7) | 1 << (picks >> 5)
 
-    def fill(slots: pa.Table) -> pa.Table:
-        is_set = np.zeros(BLOCK_SLOTS, bool)
-        is_set[slots["slot"].to_numpy() % BLOCK_SLOTS] = True
-        return pa.table({"block": slots["block"][:1], "bits": [np.packbits(is_set, bitorder="little").tobytes()]})
 
-    slots = rows.selectExpr(f"pmod(key, {FILTER_BLOCKS * BLOCK_SLOTS}) AS slot")
-    blocks = derive(slots, block=f"slot DIV {BLOCK_SLOTS}").groupBy("block")
+def _occupied_slots(rows: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size. A key whose bits are not all set is certainly not among `rows`."""
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            cells, bits = _cells_and_bits(batch["key"].to_numpy())
+            marks = np.sort((cells << 8 | bits).astype(np.uint32))
+            blocks, cuts = np.unique((marks >> 8) // (BLOCK_SLOTS // 8), return_index=True)
+            yield pa.record_batch({"block": blocks.astype(int), "marks": binaries(marks, np.append(cuts, len(marks)))})
+
+    def fill(parcels: pa.Table) -> pa.Table:
+        marks, _ = flatten(parcels["marks"].combine_chunks(), np.uint32)
+        cells = np.zeros(BLOCK_SLOTS // 8, np.uint8)
+        np.bitwise_or.at(cells, (marks >> 8) % len(cells), marks.astype(np.uint8))
+        return pa.table({"block": parcels["block"][:1], "bits": [cells.tobytes()]})
+
+    blocks = rows.select("key").mapInArrow(deal, "block bigint, marks binary").groupBy("block")
     occupied = np.zeros((FILTER_BLOCKS, BLOCK_SLOTS // 8), np.uint8)
     for row in blocks.applyInArrow(fill, "block bigint, bits binary").toArrow().to_pylist():
         occupied[row["block"]] = np.frombuffer(row["bits"], np.uint8)
@@ -132,8 +195,8 @@ def _occupied_slots(rows: DataFrame) -> np.ndarray:
 
 
 def _may_hold(occupied: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys & (FILTER_BLOCKS * BLOCK_SLOTS - 1)
-    return (occupied[slots >> 3] >> (slots & 7) & 1).astype(bool)
+    cells, bits = _cells_and_bits(keys)
+    return occupied[cells] & bits == bits
 
 
 def _grams(
@@ -146,24 +209,22 @@ def _grams(
     """
     occupied = _occupied_slots(shorter)
 
+    def parcels_of(symbols: np.ndarray, bounds: np.ndarray, ranked: pd.Index) -> Batches:
+        is_common = _may_hold(occupied, _keys_ending(symbols, depth - 1))
+        ends = np.flatnonzero(is_common & np.roll(is_common, 1) & (places(bounds) >= depth))
+        if not len(ends):
+            return
+        keys, ends, counts = _counted(_keys_ending(symbols, depth)[ends], ends)
+        buckets, cuts = np.unique(_bucket_of(keys, n_buckets), return_index=True)
+        cuts, codes = np.append(cuts, len(keys)), ranked.get_indexer(symbols)
+        np.copyto(codes, symbols, where=codes < 0)
+        counted = (np.vstack([_strings(codes, ends[at:end], depth), counts[at:end]]) for at, end in pairwise(cuts))
+        yield pa.record_batch({"bucket": buckets, "width": np.diff(cuts), "parcel": list(map(_packed, counted))})
+
     def deal(batches: Batches) -> Batches:
+        ranked = pd.Index(frequent)
         for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-            symbols, bounds = _symbols(batch)
-            ends = np.flatnonzero((place := places(bounds)) >= depth - 1)
-            is_common = np.zeros(len(symbols), bool)
-            is_common[ends] = _may_hold(occupied, string_keys(_strings(symbols, ends, depth - 1)))
-            ends = np.flatnonzero(is_common & np.roll(is_common, 1) & (place >= depth))
-            if not len(ends):
-                continue
-            keys = string_keys(_strings(symbols, ends, depth))
-            order, firsts = _runs(keys)
-            chosen, ranks = order[firsts], positions_in(symbols, frequent)
-            codes = _strings(np.where(ranks < 0, symbols, ranks), ends[chosen], depth)
-            counted = np.vstack([codes, np.diff(firsts, append=len(keys))])
-            buckets, cuts = np.unique((keys[chosen] >> 32) * n_buckets >> 32, return_index=True)
-            cuts = np.append(cuts, len(chosen))
-            parcels = [_packed(counted[:, first:end]) for first, end in pairwise(cuts)]
-            yield pa.record_batch({"bucket": buckets, "width": np.diff(cuts), "parcel": parcels})
+            yield from parcels_of(*_symbols(batch), ranked)
 
     def total(bucket: pa.Table) -> pa.Table:
         parcels = zip(bucket["parcel"].to_pylist(), bucket["width"].to_pylist())
@@ -187,6 +248,12 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
 
 
+def _counted(keys: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, one of the `ends` of each, and how often each occurs."""
+    order, firsts = _runs(keys)
+    return keys[order[firsts]], ends[order[firsts]], np.diff(firsts, append=len(keys))
+
+
 def _tested_level(grams: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
     """Test and smooth the contexts of `grams`. Each gets its `chance`, and a `backoff` if its context is retained."""
     rows = grams.join(shorter.selectExpr("key AS suffix", "chance AS inherited"), "suffix")
@@ -229,34 +296,101 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     return LanguageModel(tree, growth.max_context, n_tokens, n_distinct)
 
 
-def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_context: int) -> DataFrame:
-    """Per text, a row with its sums over the strings of `head`, and one for each other key that may be in the tree."""
-    whole_numbers = dict.fromkeys(("doc_id", "n_tokens", "key", "times"), pa.int64())
-    schema = pa.schema(whole_numbers | dict.fromkeys(TERMS, pa.float64()))
+def _packed_steps(numbers: np.ndarray) -> bytes:
+    """Rows of longs as their differences, which are small where the rows ascend."""
+    return _packed(np.diff(numbers, prepend=0))
+
+
+def _unpacked_steps(data: bytes, height: int, width: int) -> np.ndarray:
+    return _unpacked(data, height, width).cumsum(axis=1)
+
+
+def _question(docs: np.ndarray, keys: np.ndarray, texts: np.ndarray) -> dict:
+    """A parcel of ascending `keys`: each different one, how often it is used, and by which columns of `docs`."""
+    firsts = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+    is_asking = np.bincount(texts, minlength=docs.shape[1]) > 0
+    return {
+        "n_docs": int(is_asking.sum()),
+        "docs": _packed_steps(docs[:, is_asking]),
+        "n_keys": len(firsts),
+        "keys": _packed_steps(keys[firsts]),
+        "times": _packed(np.diff(firsts, append=len(keys))),
+        "users": _packed((is_asking.cumsum() - 1)[texts]),
+    }
+
 
-    def rows(**given: np.ndarray | pa.Array) -> pa.RecordBatch:
-        blank = {field.name: pa.nulls(len(given["doc_id"]), field.type) for field in schema}
-        return pa.record_batch(blank | given, schema)
+def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_context: int, n_buckets: int) -> DataFrame:
+    """Per batch of texts, a parcel of their `SUMS` over the strings of `head`, and one `_question` for each bucket.
+
+    The questions hold all other keys that may be in the tree. A parcel names its documents, as their doc_ids over a
+    row that marks the null ones, so scores do not depend on how texts fall into batches.
+    """
+
+    def search_head(batch: pa.RecordBatch, known: pd.Index, terms: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        sums, wanted, users, n_before = [], [], [], 0
+        for part in small_batches([batch], n_bytes=SPLITTING_BYTES):
+            symbols, bounds = _symbols(part)
+            place, text = places(bounds), owners(bounds)
+            sums.append(np.vstack([np.diff(bounds) - 1, np.zeros((len(TERMS), len(part)))]))
+            for depth in range(max_context + 1):
+                keys = _keys_ending(symbols, depth)
+                found, is_whole = known.get_indexer(keys), place >= depth
+                at = np.flatnonzero(is_whole & (found >= 0))
+                sums[-1][1:] += [np.bincount(text[at], term[found[at]], len(part)) for term in terms]
+                at = np.flatnonzero(is_whole & (found < 0))
+                at = at[_may_hold(occupied, keys[at])]
+                wanted.append(keys[at])
+                users.append((n_before + text[at]).astype(np.int32))
+            n_before += len(part)
+        order = np.argsort(wanted := np.concatenate(wanted))
+        return np.hstack(sums), wanted[order], np.concatenate(users)[order]
+
+    def parcels_of(ids: pa.Array, sums: np.ndarray, keys: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
+        docs = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)])
+        origin, buckets = np.uint64(xxh64_intdigest(docs)).astype(np.int64), _bucket_of(keys, n_buckets)
+        own = {"n_docs": len(ids), "docs": _packed_steps(docs), "sums": _packed(sums)}
+        parcels = [own | {"bucket": _bucket_of(origin, n_buckets)}]
+        for first, end in pairwise([*np.flatnonzero(np.diff(buckets, prepend=n_buckets)), len(keys)]):
+            parcels.append(_question(docs, keys[first:end], users[first:end]) | {"bucket": buckets[first]})
+        return pa.RecordBatch.from_pylist([parcel | {"origin": origin} for parcel in parcels], QUESTION)
 
     def walk(batches: Batches) -> Batches:
-        known = {name: head[name].to_numpy() for name in ("key", *TERMS)}
-        for batch in small_batches(batches):
-            symbols, bounds = _symbols(batch)
-            place = places(bounds)
-            ends = [np.flatnonzero(place >= depth) for depth in range(max_context + 1)]
-            keys = np.concatenate([string_keys(_strings(symbols, at, depth)) for depth, at in enumerate(ends)])
-            text, found = owners(bounds)[np.concatenate(ends)], positions_in(keys, known["key"])
-            in_head = found >= 0
-            finder, found = text[in_head], found[in_head]
-            sums = {name: np.bincount(finder, known[name][found], len(batch)) for name in TERMS}
-            yield rows(doc_id=batch["doc_id"], n_tokens=np.diff(bounds) - 1, **sums)
-
-            is_wanted = ~in_head & _may_hold(occupied, keys)
-            wanted = pa.array(keys[is_wanted]).dictionary_encode()
-            text, key, times = distinct_pairs(text[is_wanted], wanted.indices.to_numpy())
-            yield rows(doc_id=batch["doc_id"].take(text), key=wanted.dictionary.take(key), times=times)
-
-    return texts.mapInArrow(walk, from_arrow_schema(schema))
+        known, terms = pd.Index(head["key"].to_numpy()), [head[name].to_numpy() for name in TERMS]
+        for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
+            yield parcels_of(batch["doc_id"], *search_head(batch, known, terms))
+
+    return texts.mapInArrow(walk, from_arrow_schema(QUESTION))
+
+
+def _answers(questions: pa.Table, entries: pa.Table) -> pa.Table:
+    """The parcels of one bucket, each with its documents' `SUMS` over the tree's `entries` in that bucket."""
+    entries = entries.sort_by("key")
+    known, terms, answers = entries["key"].to_numpy(), [entries[name].to_numpy() for name in TERMS], []
+    for row in range(len(questions)):
+        (parcel,) = questions.slice(row, 1).to_pylist()
+        if parcel["sums"] is None:
+            if not len(known):
+                continue
+            (keys,) = _unpacked_steps(parcel["keys"], 1, parcel["n_keys"])
+            (times,) = _unpacked(parcel["times"], 1, len(keys))
+            (users,) = _unpacked(parcel["users"], 1, times.sum())
+            found = np.searchsorted(known, keys).clip(max=len(known) - 1)
+            is_known = known[found] == keys
+            users, found = users[is_known.repeat(times)], found.repeat(times * is_known)
+            sums = np.zeros((len(SUMS), parcel["n_docs"]))
+            sums[1:] = [np.bincount(users, term[found], parcel["n_docs"]) for term in terms]
+            parcel["sums"] = _packed(sums)
+        answers.append({name: parcel[name] for name in ANSWER.names})
+    return pa.Table.from_pylist(answers, ANSWER)
+
+
+def _document_sums(batches: Batches) -> Batches:
+    """A row for each document of each answered parcel. Of a text's rows, exactly one has n_tokens above zero."""
+    for batch in small_batches(batches, "sums"):
+        for parcel in batch.to_pylist():
+            ids, is_null = _unpacked_steps(parcel["docs"], 2, parcel["n_docs"])
+            sums = _unpacked(parcel["sums"], len(SUMS), len(ids)).view(np.float64)
+            yield pa.record_batch([pa.array(ids, mask=is_null > 0), *sums], ["doc_id", *SUMS])
 
 
 def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6) -> DataFrame:
@@ -267,21 +401,27 @@ def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6)
     texts are scored whole. Other columns are ignored, and no rows give no rows.
 
     Strings with more than `broadcast_share` of the training tokens are sent to the tasks, so that they cannot skew the
-    join which finds all others. The scores do not depend on it.
+    join which finds all others. The scores do not depend on it. That join is by bucket of keys, and
+    strings and sums travel in compressed parcels, since a row for each would take several times the room of the texts.
     """
     tree = derive(model.tree, base_score="coalesce(base_score, 0)", gain="coalesce(lift, 0) + coalesce(backoff, 0)")
     is_frequent = f"n > {math.ceil(broadcast_share * model.n_tokens)}"
     head, tail = tree.where(is_frequent).select("key", *TERMS).toArrow(), tree.where(f"NOT ({is_frequent})")
-    uses = _looked_up(id_and_text(docs), head, _occupied_slots(tail), model.max_context)
-    # A row of sums needs nothing from the join, and gets a key only to be spread evenly over the tasks.
-    joined = derive(uses, key="coalesce(key, xxhash64(doc_id))").alias("own").join(tail.alias("tail"), "key", "left")
-    terms = (f"coalesce(own.{name}, times * tail.{name}) AS {name}" for name in TERMS)
+    texts = id_and_text(docs)
+    (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()
+    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, model.tree.count() // BUCKET_TREE_ROWS) + 1
+    questions = _looked_up(texts, head.combine_chunks(), _occupied_slots(tail), model.max_context, n_buckets)
+    entries = tail.selectExpr(f"shiftright(shiftright(key, 32) * {n_buckets}, 32) AS bucket", "key", *TERMS)
+    buckets = questions.groupBy("bucket").cogroup(entries.groupBy("bucket"))
+    answers = buckets.applyInArrow(_answers, from_arrow_schema(ANSWER))
+    # With a batch's answers in one task, each document's sums are combined before they are shuffled as rows.
+    sums = answers.repartition("origin").mapInArrow(_document_sums, f"doc_id bigint, {' double, '.join(SUMS)} double")
     unknown = math.log10(ROOT_SMOOTHING / _root_total(model.n_tokens, model.n_distinct))
     base_score = f"sum(n_tokens) * {unknown}D + sum(base_score)"
     return summarize(
-        joined.selectExpr("doc_id", "n_tokens", *terms),
+        derive(sums, n_tokens="nullif(n_tokens, 0)"),
         ["doc_id"],
-        "sum(n_tokens) DIV count(n_tokens) AS n_tokens",
+        "bigint(sum(n_tokens)) DIV count(n_tokens) AS n_tokens",
         "bigint(sum(n_known)) DIV count(n_tokens) AS n_known",
         f"({base_score}) / count(n_tokens) AS base_score",
         f"({base_score} + sum(gain)) / count(n_tokens) AS score",

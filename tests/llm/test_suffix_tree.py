@@ -14,6 +14,7 @@ from aeroclime.llm import queries, suffix_tree
 from aeroclime.llm.suffix_tree import END, START
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, WORD, by_id, documents, prose, sample_table
+from tests.usage import usage_of
 
 
 def with_memory(seed: int, n_phrases: int = 100) -> str:
@@ -156,3 +157,19 @@ def test_the_sample_matches_the_sql_and_gains_on_held_out_text(spark, data_dir):
     assert_same_rows(found.drop_columns("score"), database.sql(queries.UNIGRAM_SCORES_SQL).to_arrow_table())
     gains = [row["score"] > row["base_score"] for row in found.to_pylist() if row["held_out"]]
     assert np.mean(gains) > 0.85
+
+
+def test_scoring_does_not_shuffle_a_row_for_each_string_of_a_text(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BUCKET_TEXT_BYTES", 50_000, raising=False)
+    texts, ids = [prose(1, 300), prose(2, 300)], [None, -(2**63), 2**63 - 1, *range(297)]
+    trained, wanted, found = suffix_tree.train(documents(spark, texts * 3)), scores_by_hand(texts * 3, texts), {}
+    docs = documents(spark, texts * 150, ids)
+    assert usage_of(spark, lambda: found.update(by_id(suffix_tree.score(docs, trained, 1)))).shuffled_rows < 10_000
+    assert [found[doc_id].score for doc_id in ids] == pytest.approx(wanted * 150, rel=1e-9)
+
+
+def test_every_byte_of_a_word_and_nothing_beside_it_decides_its_symbol():
+    words = ["a" * n for n in range(1, 50)]
+    words += [f"{word[:at]}{other}{word[at + 1 :]}" for word in words for at in range(len(word)) for other in "b\0"]
+    symbols = symbols_of(" ".join(words))
+    assert len(set(symbols)) == len(words) and symbols_of(" ".join(words[::-1])) == symbols[::-1]
