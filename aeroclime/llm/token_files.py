@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aeroclime.llm.arrays import Batches, binaries, bounds_of, flatten, small_batches
 from aeroclime.llm.huffman import CanonicalCode, code_lengths
@@ -34,6 +35,7 @@ HEADER, SEGMENT, TRAILER = "<8sII", "<QQQI", "<QQ8s"
 NUMBER = np.dtype("<i8")
 MAX_VOCABULARY = 1 << 22
 CODING_BYTES = 512 << 10
+FILE_BYTES = 8 << 20
 
 
 def _id_counts(tokens: DataFrame) -> np.ndarray:
@@ -56,13 +58,24 @@ def _id_counts(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def _coded(tokens: DataFrame, code: CanonicalCode) -> DataFrame:
+def _last_doc_ids(tokens: DataFrame, n_files: int) -> np.ndarray:
+    """The doc_id at which each file but the last ends.
+
+    `repartitionByRange` would find these by computing its whole input once more, and so code every document twice.
+    """
+    shares = [(file + 1) / n_files for file in range(n_files)]
+    (ends,) = tokens.select(F.percentile_approx("doc_id", shares, 100 * n_files)).first()
+    return np.array(ends or [], np.int64)[:-1]
+
+
+def _coded(tokens: DataFrame, code: CanonicalCode, last_doc_ids: np.ndarray) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         for batch in small_batches(batches, "ids", CODING_BYTES):
             ids, bounds = flatten(batch["ids"], ID)
             data, byte_bounds, checkpoints = code.encode(ids, bounds)
             yield pa.record_batch(
                 {
+                    "file": np.searchsorted(last_doc_ids, batch["doc_id"].to_numpy()).astype(np.int32),
                     "doc_id": batch["doc_id"],
                     "n_ids": np.diff(bounds),
                     "checkpoints": binaries(checkpoints.astype(NUMBER), code.block_bounds(np.diff(bounds))),
@@ -70,7 +83,7 @@ def _coded(tokens: DataFrame, code: CanonicalCode) -> DataFrame:
                 }
             )
 
-    return tokens.mapInArrow(encode, "doc_id bigint, n_ids bigint, checkpoints binary, data binary")
+    return tokens.mapInArrow(encode, "file int, doc_id bigint, n_ids bigint, checkpoints binary, data binary")
 
 
 def _segment(batch: pa.RecordBatch) -> bytes:
@@ -94,7 +107,10 @@ def write_token_files(tokens: DataFrame, folder: str, max_bits: int = 18, block_
         raise FileExistsError(f"{target.address} is not empty")
     target.make()
     tokens = tokens.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "coalesce(ids, X'') AS ids")
-    code = CanonicalCode(code_lengths(_id_counts(tokens), max_bits), block_ids)
+    counts = _id_counts(tokens)
+    code = CanonicalCode(code_lengths(counts, max_bits), block_ids)
+    n_cores = tokens.sparkSession.sparkContext.defaultParallelism
+    n_files = max(int(counts @ code.lengths) // (8 * FILE_BYTES) + 1, n_cores)
 
     def write(batches: Batches) -> Batches:
         segments = small_batches(batches, "data")
@@ -109,7 +125,8 @@ def write_token_files(tokens: DataFrame, folder: str, max_bits: int = 18, block_
             stream.write(struct.pack(TRAILER, n_segments, n_ids, MAGIC))
         yield pa.record_batch({"file_name": [name]})
 
-    ordered = _coded(tokens, code).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "n_ids")
+    coded = _coded(tokens, code, _last_doc_ids(tokens, n_files))
+    ordered = coded.repartitionById(n_files, "file").sortWithinPartitions("doc_id", "data", "n_ids")
     run_for_effect(ordered.mapInArrow(write, "file_name string"))
 
 

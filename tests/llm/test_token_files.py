@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aeroclime.llm import queries
@@ -96,3 +97,17 @@ def test_the_round_trip_query_on_the_sample(spark, data_dir):
         ids = np.array([*tokenizer.encode(document["text"] or "", add_special_tokens=False).ids, 0], ID)
         assert found[document["doc_id"]][1:] == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
+
+
+def test_ids_are_read_once_to_be_counted_and_once_to_be_coded(spark, tmp_path):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def ids_of(doc_id):
+        n_reads.add(1)
+        return np.array([doc_id, 0], ID).tobytes()
+
+    write_token_files(spark.range(100).select(F.col("id").alias("doc_id"), ids_of("id").alias("ids")), str(tmp_path))
+    assert n_reads.value == 200
+    found = read_token_files(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.start) for row in found) == [(doc_id, 2 * doc_id) for doc_id in range(100)]
