@@ -28,6 +28,7 @@ from xxhash import xxh64_intdigest
 from aeroclime.llm.arrays import Batches, binaries, bounds_of, flatten, owners, places, small_batches
 from aeroclime.llm.relations import id_and_text, stored
 from aeroclime.operators.frames import derive, summarize
+from aeroclime.session import setting
 
 # No word holds a space.
 START, END = np.array([xxh64_intdigest(b" start"), xxh64_intdigest(b" end")], np.uint64).view(np.int64).tolist()
@@ -41,12 +42,16 @@ BUCKET_TOKENS = 500_000
 BUCKET_TEXT_BYTES, BUCKET_TREE_ROWS = 16 << 20, 1_000_000
 RANKED_SYMBOLS = 1 << 18
 FILTER_BLOCKS, BLOCK_SLOTS = 64, 1 << 21
+HEAD_ENDINGS = 1 << 21
+SCORING_PASSES = 2
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TERMS = ("n_known", "base_score", "gain")
 SUMS = ("n_tokens", *TERMS)
-ANSWER = pa.schema({"origin": "int64", "n_docs": "int64", "docs": "binary", "sums": "binary"})
-QUESTION = pa.schema(
-    [*ANSWER, ("bucket", "int64"), ("n_keys", "int64"), ("keys", "binary"), ("times", "binary"), ("users", "binary")]
+LEDGER = pa.struct(
+    {"n_docs": "int64", "docs": "binary", "sums": "binary", "n_keys": "int64", "times": "binary", "users": "binary"}
 )
+QUESTION = pa.schema({"origin": "int64", "bucket": "int64", "ledger": LEDGER, "keys": "binary"})
+ANSWER = pa.schema({"origin": "int64", "bucket": "int64", "ledger": LEDGER, "sizes": "binary", "terms": "binary"})
 
 
 @dataclass(frozen=True)
@@ -272,11 +277,17 @@ def _tested_level(grams: DataFrame, shorter: DataFrame, growth: Growth) -> DataF
     return rows.selectExpr("key", "n", "context", "total", "inherited", chance, backoff)
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store `rows`, and have Spark free their shuffle files then rather than at some later garbage collection."""
+    with setting(rows.sparkSession, SHUFFLE_CLEANUP_SETTING, "true"):
+        return stored(rows, purpose)
+
+
 def train(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every row of `docs`, repeated or not. Without rows, every token has probability 1."""
     texts = id_and_text(docs).select("text")
     counted = summarize(texts.mapInArrow(_count_symbols, "key bigint, n bigint"), ["key"], "sum(n) AS n")
-    symbols = stored(counted, "vocabulary")
+    symbols = _stored(counted, "vocabulary")
     tokens = symbols.where(f"key <> {START}")
     n_tokens, n_distinct = tokens.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
 
@@ -286,13 +297,13 @@ def train(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     parts = derive(tokens, base_score=f"log10(1 + n / {ROOT_SMOOTHING}D)", lift="double(NULL)", backoff="double(NULL)")
     for depth in range(1, growth.max_context + 1):
         grams = _grams(texts, level, depth, frequent, n_tokens // BUCKET_TOKENS + 1, growth.min_count)
-        level = stored(_tested_level(grams, level, growth), "level")
+        level = _stored(_tested_level(grams, level, growth), "level")
         retained = level.where("backoff IS NOT NULL")
         lifts = retained.selectExpr("key", "n", "log10(chance / (backoff * inherited)) AS lift")
         backoffs = retained.selectExpr("context AS key", "total AS n", "log10(backoff) AS backoff")
         parts = parts.unionByName(lifts, allowMissingColumns=True).unionByName(backoffs, allowMissingColumns=True)
     merged = (f"max({name}) AS {name}" for name in ("n", "base_score", "lift", "backoff"))
-    tree = stored(summarize(parts, ["key"], "count(base_score) AS n_known", *merged), "tree")
+    tree = _stored(summarize(parts, ["key"], "count(base_score) AS n_known", *merged), "tree")
     return LanguageModel(tree, growth.max_context, n_tokens, n_distinct)
 
 
@@ -305,39 +316,56 @@ def _unpacked_steps(data: bytes, height: int, width: int) -> np.ndarray:
     return _unpacked(data, height, width).cumsum(axis=1)
 
 
-def _question(docs: np.ndarray, keys: np.ndarray, texts: np.ndarray) -> dict:
-    """A parcel of ascending `keys`: each different one, how often it is used, and by which columns of `docs`."""
-    firsts = np.flatnonzero(np.append(True, np.diff(keys) != 0))
-    is_asking = np.bincount(texts, minlength=docs.shape[1]) > 0
-    return {
-        "n_docs": int(is_asking.sum()),
-        "docs": _packed_steps(docs[:, is_asking]),
-        "n_keys": len(firsts),
-        "keys": _packed_steps(keys[firsts]),
-        "times": _packed(np.diff(firsts, append=len(keys))),
-        "users": _packed((is_asking.cumsum() - 1)[texts]),
-    }
+def _indexed(entries: pa.Table) -> tuple[pd.Index, list[np.ndarray]]:
+    """The keys of `entries`, and each of their `TERMS`. Those end in a zero, for the keys that are not found."""
+    return pd.Index(entries["key"].to_numpy()), [np.append(entries[name].to_numpy(), 0.0) for name in TERMS]
 
 
-def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_context: int, n_buckets: int) -> DataFrame:
-    """Per batch of texts, a parcel of their `SUMS` over the strings of `head`, and one `_question` for each bucket.
+def _questions(batch: pa.RecordBatch, sums: np.ndarray, keys: np.ndarray, users: np.ndarray, n_buckets: int) -> Batches:
+    """A batch's ledger, and its different `keys` in a parcel for each bucket. The keys ascend, and so do the buckets.
 
-    The questions hold all other keys that may be in the tree. A parcel names its documents, as their doc_ids over a
-    row that marks the null ones, so scores do not depend on how texts fall into batches.
+    Only the ledger knows of documents: their doc_ids over a row that marks the null ones, their `sums` so far, how many
+    times each key is used, and by which of them. All rows share an origin, a hash of the batch's place and content.
     """
+    ids = batch["doc_id"]
+    docs = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)])
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
+    keys, times = keys[firsts], np.diff(firsts, append=len(keys))
+    ledger = {
+        "n_docs": len(ids),
+        "docs": _packed_steps(docs),
+        "sums": _packed(sums),
+        "n_keys": len(keys),
+        "times": _packed(times),
+        "users": _packed(users.astype(np.int64)),
+    }
+    origin = np.uint64(xxh64_intdigest(keys, xxh64_intdigest(docs, batch["row"][0].as_py()))).astype(np.int64)
+    own = {"origin": origin, "bucket": _bucket_of(origin, n_buckets), "ledger": ledger, "keys": b""}
+    yield pa.RecordBatch.from_pylist([own], QUESTION)
+    buckets = _bucket_of(keys, n_buckets)
+    cuts = np.flatnonzero(np.diff(buckets, prepend=n_buckets) != 0)
+    parcels = binaries(keys, np.append(cuts, len(keys)))
+    yield pa.record_batch([np.full(len(cuts), origin), buckets[cuts], pa.nulls(len(cuts), LEDGER), parcels], QUESTION)
+
+
+def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_context: int, n_buckets: int) -> DataFrame:
+    """Per batch of texts, their `SUMS` over the strings of `head`, and `_questions` for others the tree may hold."""
 
-    def search_head(batch: pa.RecordBatch, known: pd.Index, terms: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def search_head(
+        batch: pa.RecordBatch, known: pd.Index, has_ending: np.ndarray, terms: list[np.ndarray]
+    ) -> tuple[np.ndarray, ...]:
         sums, wanted, users, n_before = [], [], [], 0
         for part in small_batches([batch], n_bytes=SPLITTING_BYTES):
             symbols, bounds = _symbols(part)
             place, text = places(bounds), owners(bounds)
             sums.append(np.vstack([np.diff(bounds) - 1, np.zeros((len(TERMS), len(part)))]))
             for depth in range(max_context + 1):
-                keys = _keys_ending(symbols, depth)
-                found, is_whole = known.get_indexer(keys), place >= depth
-                at = np.flatnonzero(is_whole & (found >= 0))
-                sums[-1][1:] += [np.bincount(text[at], term[found[at]], len(part)) for term in terms]
-                at = np.flatnonzero(is_whole & (found < 0))
+                keys, is_sought = _keys_ending(symbols, depth), place >= depth
+                at = np.flatnonzero(is_sought & has_ending[keys & (HEAD_ENDINGS - 1)])
+                found, asking = known.get_indexer(keys[at]), text[at]
+                sums[-1][1:] += [np.bincount(asking, term[found], len(part)) for term in terms]
+                is_sought[at] = found < 0
+                at = np.flatnonzero(is_sought)
                 at = at[_may_hold(occupied, keys[at])]
                 wanted.append(keys[at])
                 users.append((n_before + text[at]).astype(np.int32))
@@ -345,52 +373,54 @@ def _looked_up(texts: DataFrame, head: pa.Table, occupied: np.ndarray, max_conte
         order = np.argsort(wanted := np.concatenate(wanted))
         return np.hstack(sums), wanted[order], np.concatenate(users)[order]
 
-    def parcels_of(ids: pa.Array, sums: np.ndarray, keys: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
-        docs = np.stack([ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(zero_copy_only=False)])
-        origin, buckets = np.uint64(xxh64_intdigest(docs)).astype(np.int64), _bucket_of(keys, n_buckets)
-        own = {"n_docs": len(ids), "docs": _packed_steps(docs), "sums": _packed(sums)}
-        parcels = [own | {"bucket": _bucket_of(origin, n_buckets)}]
-        for first, end in pairwise([*np.flatnonzero(np.diff(buckets, prepend=n_buckets)), len(keys)]):
-            parcels.append(_question(docs, keys[first:end], users[first:end]) | {"bucket": buckets[first]})
-        return pa.RecordBatch.from_pylist([parcel | {"origin": origin} for parcel in parcels], QUESTION)
-
     def walk(batches: Batches) -> Batches:
-        known, terms = pd.Index(head["key"].to_numpy()), [head[name].to_numpy() for name in TERMS]
+        known, terms = _indexed(head)
+        # Most longer strings are not in the head, and their last bits show that sooner than a search does.
+        has_ending = np.zeros(HEAD_ENDINGS, bool)
+        has_ending[known.to_numpy() & (HEAD_ENDINGS - 1)] = True
         for batch in small_batches(batches, n_bytes=COUNTING_BYTES):
-            yield parcels_of(batch["doc_id"], *search_head(batch, known, terms))
+            yield from _questions(batch, *search_head(batch, known, has_ending, terms), n_buckets)
 
-    return texts.mapInArrow(walk, from_arrow_schema(QUESTION))
+    return derive(texts, row="monotonically_increasing_id()").mapInArrow(walk, from_arrow_schema(QUESTION))
 
 
 def _answers(questions: pa.Table, entries: pa.Table) -> pa.Table:
-    """The parcels of one bucket, each with its documents' `SUMS` over the tree's `entries` in that bucket."""
-    entries = entries.sort_by("key")
-    known, terms, answers = entries["key"].to_numpy(), [entries[name].to_numpy() for name in TERMS], []
-    for row in range(len(questions)):
-        (parcel,) = questions.slice(row, 1).to_pylist()
-        if parcel["sums"] is None:
-            if not len(known):
-                continue
-            (keys,) = _unpacked_steps(parcel["keys"], 1, parcel["n_keys"])
-            (times,) = _unpacked(parcel["times"], 1, len(keys))
-            (users,) = _unpacked(parcel["users"], 1, times.sum())
-            found = np.searchsorted(known, keys).clip(max=len(known) - 1)
-            is_known = known[found] == keys
-            users, found = users[is_known.repeat(times)], found.repeat(times * is_known)
-            sums = np.zeros((len(SUMS), parcel["n_docs"]))
-            sums[1:] = [np.bincount(users, term[found], parcel["n_docs"]) for term in terms]
-            parcel["sums"] = _packed(sums)
-        answers.append({name: parcel[name] for name in ANSWER.names})
-    return pa.Table.from_pylist(answers, ANSWER)
-
-
-def _document_sums(batches: Batches) -> Batches:
-    """A row for each document of each answered parcel. Of a text's rows, exactly one has n_tokens above zero."""
-    for batch in small_batches(batches, "sums"):
-        for parcel in batch.to_pylist():
-            ids, is_null = _unpacked_steps(parcel["docs"], 2, parcel["n_docs"])
-            sums = _unpacked(parcel["sums"], len(SUMS), len(ids)).view(np.float64)
-            yield pa.record_batch([pa.array(ids, mask=is_null > 0), *sums], ["doc_id", *SUMS])
+    """The parcels of one bucket, with each key replaced by its `TERMS` among the tree's `entries` in that bucket.
+
+    Leading zeros are left out, and `sizes` tells how many terms remain: all for a word, the gain for a longer string,
+    and none for a key that is not in the tree. Ledgers pass through.
+    """
+    known, columns = _indexed(entries)
+    terms, answers = np.column_stack(columns), []
+    is_sent = np.logical_or.accumulate(terms != 0, axis=1)
+    n_sent = is_sent.sum(axis=1, dtype=np.uint8)
+    for batch in small_batches(questions.to_batches(), "keys", SPLITTING_BYTES):
+        keys, bounds = flatten(batch["keys"], np.int64)
+        found = known.get_indexer(keys)
+        sizes, sent = n_sent[found], terms.take(found, axis=0).compress(is_sent.take(found, axis=0).ravel())
+        answered = [binaries(sizes, bounds), binaries(sent, bounds_of(sizes)[bounds])]
+        answers.append(pa.record_batch([batch["origin"], batch["bucket"], batch["ledger"], *answered], ANSWER))
+    return pa.Table.from_batches(answers, ANSWER)
+
+
+def _document_sums(parcels: pa.Table) -> pa.Table:
+    """One row of `SUMS` for each text of a batch, from its ledger and the answers of all buckets."""
+    parcels = parcels.sort_by("bucket")
+    sizes, _ = flatten(parcels["sizes"].combine_chunks())
+    terms, _ = flatten(parcels["terms"].combine_chunks(), np.float64)
+    ledgers = parcels["ledger"].drop_null().to_pylist()
+    if [ledger["n_keys"] for ledger in ledgers] != [len(sizes)]:
+        raise RuntimeError("A repeated task read other documents than at first. Store them before they are scored.")
+    (ledger,) = ledgers
+    ids, is_null = _unpacked_steps(ledger["docs"], 2, ledger["n_docs"])
+    sums = _unpacked(ledger["sums"], len(SUMS), len(ids)).view(np.float64)
+    (times,) = _unpacked(ledger["times"], 1, len(sizes))
+    (users,) = _unpacked(ledger["users"], 1, times.sum())
+    sizes, ends = sizes.repeat(times), bounds_of(sizes)[1:].repeat(times)
+    for back in range(1, len(TERMS) + 1):
+        at = np.flatnonzero(sizes >= back)
+        sums[-back] += np.bincount(users[at], terms[ends[at] - back], len(ids))
+    return pa.table([pa.array(ids, mask=is_null > 0), *sums], ["doc_id", *SUMS])
 
 
 def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6) -> DataFrame:
@@ -401,8 +431,12 @@ def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6)
     texts are scored whole. Other columns are ignored, and no rows give no rows.
 
     Strings with more than `broadcast_share` of the training tokens are sent to the tasks, so that they cannot skew the
-    join which finds all others. The scores do not depend on it. That join is by bucket of keys, and
-    strings and sums travel in compressed parcels, since a row for each would take several times the room of the texts.
+    join which finds all others. The scores do not depend on it. That join is by bucket of keys, and strings and their
+    terms travel in parcels, since a row for each would take several times the room of the texts. Buckets answer string
+    by string and know nothing of documents, so a text's answers take the same room however many buckets there are.
+
+    The scores are computed at once and stored, in passes over equal shares of the documents, so that only one share's
+    parcels are on disk at a time.
     """
     tree = derive(model.tree, base_score="coalesce(base_score, 0)", gain="coalesce(lift, 0) + coalesce(backoff, 0)")
     is_frequent = f"n > {math.ceil(broadcast_share * model.n_tokens)}"
@@ -410,12 +444,19 @@ def score(docs: DataFrame, model: LanguageModel, broadcast_share: float = 1e-6)
     texts = id_and_text(docs)
     (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text) + 8), 0)").first()
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, model.tree.count() // BUCKET_TREE_ROWS) + 1
-    questions = _looked_up(texts, head.combine_chunks(), _occupied_slots(tail), model.max_context, n_buckets)
+    head, occupied = head.combine_chunks(), _occupied_slots(tail)
     entries = tail.selectExpr(f"shiftright(shiftright(key, 32) * {n_buckets}, 32) AS bucket", "key", *TERMS)
-    buckets = questions.groupBy("bucket").cogroup(entries.groupBy("bucket"))
-    answers = buckets.applyInArrow(_answers, from_arrow_schema(ANSWER))
-    # With a batch's answers in one task, each document's sums are combined before they are shuffled as rows.
-    sums = answers.repartition("origin").mapInArrow(_document_sums, f"doc_id bigint, {' double, '.join(SUMS)} double")
+    n_passes = min(SCORING_PASSES, n_buckets)
+
+    def sums_of(turn: int) -> DataFrame:
+        share = texts.where(f"pmod(xxhash64(doc_id), {n_passes}) = {turn}")
+        questions = _looked_up(share, head, occupied, model.max_context, n_buckets)
+        buckets = questions.groupBy("bucket").cogroup(entries.groupBy("bucket"))
+        answers = buckets.applyInArrow(_answers, from_arrow_schema(ANSWER))
+        batches = answers.repartition(n_buckets, "origin").groupBy("origin")
+        return _stored(batches.applyInArrow(_document_sums, f"doc_id bigint, {' double, '.join(SUMS)} double"), "sums")
+
+    sums = reduce(DataFrame.union, map(sums_of, range(n_passes)))
     unknown = math.log10(ROOT_SMOOTHING / _root_total(model.n_tokens, model.n_distinct))
     base_score = f"sum(n_tokens) * {unknown}D + sum(base_score)"
     return summarize(

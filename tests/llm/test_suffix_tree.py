@@ -168,6 +168,31 @@ def test_scoring_does_not_shuffle_a_row_for_each_string_of_a_text(spark, monkeyp
     assert [found[doc_id].score for doc_id in ids] == pytest.approx(wanted * 150, rel=1e-9)
 
 
+def test_scoring_does_not_shuffle_sums_for_each_document_and_bucket(spark, monkeypatch):
+    texts = [prose(seed, 200) for seed in range(400)]
+    trained, wanted = suffix_tree.train(documents(spark, texts[:50])), scores_by_hand(texts[:50], texts)
+    docs = documents(spark, texts).coalesce(1)
+
+    def shuffled_bytes(n_buckets):
+        monkeypatch.setattr(suffix_tree, "BUCKET_TEXT_BYTES", sum(map(len, texts)) // n_buckets)
+        found = {}
+        usage = usage_of(spark, lambda: found.update(by_id(suffix_tree.score(docs, trained, 1))))
+        assert [found[at].score for at in range(len(texts))] == pytest.approx(wanted, rel=1e-9)
+        return usage.shuffled_bytes
+
+    assert shuffled_bytes(50) < 1.2 * shuffled_bytes(5)
+
+
+def test_batches_with_the_same_ids_or_texts_keep_their_own_answers(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "BUCKET_TEXT_BYTES", 1000)
+    texts = [prose(1, 100), prose(2, 100)]
+    trained, (first, second) = suffix_tree.train(documents(spark, texts * 3)), scores_by_hand(texts * 3, texts)
+    straight, swapped = (documents(spark, order, [None, 7]).coalesce(1) for order in (texts, texts[::-1]))
+    found = by_id(suffix_tree.score(straight.union(straight).union(swapped), trained, 1))
+    wanted = {None: (2 * first + second) / 3, 7: (first + 2 * second) / 3}
+    assert {doc_id: row.score for doc_id, row in found.items()} == pytest.approx(wanted, rel=1e-9)
+
+
 def test_every_byte_of_a_word_and_nothing_beside_it_decides_its_symbol():
     words = ["a" * n for n in range(1, 50)]
     words += [f"{word[:at]}{other}{word[at + 1 :]}" for word in words for at in range(len(word)) for other in "b\0"]

@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 
 
 class Usage(NamedTuple):
-    """The rows written to shuffles, and the most that the tasks of one stage read from them on average."""
+    """The rows written to shuffles, the most that the tasks of one stage read from them on average, and the bytes."""
 
     shuffled_rows: int
     task_rows: float
+    shuffled_bytes: int
 
 
 def usage_of(spark: SparkSession, work: Callable[[], object]) -> Usage:
@@ -28,4 +29,5 @@ def usage_of(spark: SparkSession, work: Callable[[], object]) -> Usage:
     return Usage(
         sum(stage.shuffleWriteRecords() for stage in stages),
         max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
     )
